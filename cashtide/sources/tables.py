@@ -31,7 +31,8 @@ _WRITE_OPTIONS = {
     "parquet": {},
     "csv": {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
 }
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "lineSep": "\n"}}
+# An empty field is null whatever nullValue says; moving that elsewhere keeps "" an empty string.
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "lineSep": "\n", "nullValue": "\uffff"}}
 
 _VERSION_NAME = re.compile(r"(\d+)-(full|part)(?:-(.+))?")
 
