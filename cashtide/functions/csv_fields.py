@@ -7,6 +7,8 @@ split with string functions instead.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from cashtide.functions.expressions import literal
 
 # What spreadsheets and data tools write for a missing value.
@@ -35,7 +37,7 @@ NULL_TOKENS = (
 # A comma and all that follows up to the next comma outside quotes. The quantifiers are possessive,
 # so matching takes linear time and no stack however long the line is.
 _FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
-_PLAIN_DECIMAL = r"\A-?[0-9]{1,15}(\.[0-9]+)?\z"
+_PLAIN_DECIMAL = r"-?[0-9]{1,15}+(?:\.[0-9]++)?+"
 
 
 def is_blank(raw_bytes: str) -> str:
@@ -69,9 +71,12 @@ def is_null_token(field: str) -> str:
     return f"({field} IN ({', '.join(map(literal, NULL_TOKENS))}))"
 
 
-def is_number_or_null(field: str) -> str:
-    """Whether a field is a plain decimal or missing. '1,250.00' and '(310.40)' are neither."""
-    return f"({field} RLIKE {literal(_PLAIN_DECIMAL)} OR {is_null_token(field)})"
+def are_numbers(fields: Sequence[str]) -> str:
+    """Whether every field is a plain decimal or missing. '1,250.00' and '(310.40)' are neither."""
+    # No field holds a line feed, so one match can check them all.
+    ended = [f"concat(coalesce({typed_value(field, 'string')}, '0'), '\\n')" for field in fields]
+    pattern = rf"\A(?:{_PLAIN_DECIMAL}\n)*+\z"
+    return f"(concat({', '.join(ended)}) RLIKE {literal(pattern)})"
 
 
 def typed_value(field: str, data_type: str) -> str:

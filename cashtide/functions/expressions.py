@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 def literal(value: str | date | int | float) -> str:
     """A Python value as a SQL literal. Floats become doubles, not decimals."""
     if isinstance(value, str):
-        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+        # Spark would take ${...} for a variable, even between quotes.
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
         return f"'{escaped}'"
     if isinstance(value, date):
         return f"DATE'{value.isoformat()}'"

@@ -13,6 +13,7 @@ from cashtide.plans.calendars.days import (
 )
 from cashtide.plans.evaluation.outcomes import forecast_vs_actual, plan_vs_invoiced
 from cashtide.plans.evaluation.replay import forecast_parameter_sweep, receivables_backtest
+from cashtide.plans.evaluation.scorecard import prediction_rule_scorecard
 from cashtide.plans.forecast.receivables import (
     predict_open_invoices,
     receivables_dashboard,
@@ -46,6 +47,7 @@ from cashtide.plans.profiles.diagnostics import (
     dso_known_at_invoice,
     dso_mode_frequency,
     dso_outliers,
+    payment_run_cadence,
 )
 from cashtide.plans.profiles.habits import (
     agent_delay_profile,
@@ -72,6 +74,7 @@ from cashtide.plans.reports.overview import (
     approx_ledger_percentiles,
 )
 from cashtide.plans.reports.reconciliation import plan_reconciliation, receivables_reconciliation
+from cashtide.plans.reports.risk import billing_gaps, late_customer_stress, peak_exposure
 from cashtide.plans.reports.treasury import (
     cash_by_organisation,
     combined_dashboard,
@@ -117,6 +120,7 @@ JOBS = {
         dso_outliers,
         dso_known_at_invoice,
         customer_dso_trend,
+        payment_run_cadence,
         weekday_profile,
         dso_profiles_all_grains,
         agent_delay_profile,
@@ -141,6 +145,9 @@ JOBS = {
         approx_heavy_customers,
         receivables_reconciliation,
         plan_reconciliation,
+        late_customer_stress,
+        peak_exposure,
+        billing_gaps,
         forecast_dashboard_mapped,
         combined_dashboard,
         week_weekday_pivot,
@@ -155,6 +162,7 @@ JOBS = {
         plan_vs_invoiced,
         receivables_backtest,
         forecast_parameter_sweep,
+        prediction_rule_scorecard,
         ledger_upsert,
         dso_profile_refresh,
         invoice_version_history,

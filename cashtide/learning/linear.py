@@ -1,20 +1,20 @@
-"""Linear models that MLlib fits and that score as a SQL expression."""
+"""Linear models that are fitted on the cluster and score as a SQL expression."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import literal, named
 
 # Just enough ridge penalty to keep a fit stable when features are constant or collinear.
-_PENALTY = 1e-4
+_RIDGE = 1e-6
 # MLlib gives an infinite intercept when all labels are equal.
 _MAX_LOG_ODDS = 30.0
 
@@ -36,12 +36,16 @@ class LinearModel:
 def fit_least_squares(
     examples: DataFrame, features: Sequence[str], label: str, weight: str = "1", intercept: bool = True
 ) -> LinearModel:
-    """Weighted least squares, by the normal equations in one pass."""
-    regression = LinearRegression(
-        solver="normal", regParam=_PENALTY, weightCol="weight", fitIntercept=intercept
-    )
-    fitted = regression.fit(_labelled(examples, features, label, weight))
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray())))
+    """Weighted least squares. One aggregate sums the normal equations, whose size the features fix."""
+    terms = [*features, "1" if intercept else "0", label]
+    values = examples.selectExpr(f"{weight} AS weight", *(f"double({term}) AS x{n}" for n, term in enumerate(terms)))
+    upper = np.triu_indices(len(terms))
+    sums = values.selectExpr(f"array({', '.join(f'sum(weight * x{i} * x{j})' for i, j in zip(*upper))})").first()[0]
+    moments = np.zeros((len(terms), len(terms)))
+    moments[upper] = moments.T[upper] = [value or 0.0 for value in sums]
+    gram, targets = moments[:-1, :-1], moments[:-1, -1]
+    *weights, constant = np.linalg.lstsq(gram + _RIDGE * np.diag(gram.diagonal()), targets)[0]
+    return LinearModel(constant, dict(zip(features, weights)))
 
 
 def fit_median(
@@ -61,14 +65,13 @@ def fit_median(
 
 def fit_log_odds(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Logistic regression on a boolean label."""
-    regression = LogisticRegression(family="binomial", regParam=_PENALTY, maxIter=40, tol=1e-5)
-    fitted = regression.fit(_labelled(examples, features, label, "1"))
+    regression = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=40, tol=1e-5)
+    fitted = regression.fit(examples.select(feature_vector(features), *named(label=f"double({label})")))
     intercept = max(-_MAX_LOG_ODDS, min(_MAX_LOG_ODDS, fitted.intercept))
     return LinearModel(intercept, dict(zip(features, fitted.coefficients.toArray())))
 
 
-def _labelled(examples: DataFrame, features: Sequence[str], label: str, weight: str) -> DataFrame:
-    values = F.expr(f"array({', '.join(f'double({feature})' for feature in features)})")
-    return examples.select(
-        array_to_vector(values).alias("features"), *named(label=f"double({label})", weight=f"double({weight})")
-    )
+def feature_vector(features: Sequence[str]) -> Column:
+    """Numeric expressions as the ``features`` column that MLlib expects."""
+    values = ", ".join(f"double({feature})" for feature in features)
+    return array_to_vector(F.expr(f"array({values})")).alias("features")

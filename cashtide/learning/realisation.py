@@ -28,6 +28,8 @@ from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import Books, read_books
 
 RUN_RATE_MONTHS = 6
+# With this many customer months to learn from, the fitted blend is given half its weight.
+BLEND_PRIOR_EXAMPLES = 1000
 # The parts of a month, as (first day, last day). An invoice is placed in the middle of its part.
 MONTH_PARTS = ((1, 7), (8, 14), (15, 21), (22, 28), (29, 31))
 # A customer's invoices start out spread evenly over the month, as if it had this many.
@@ -96,22 +98,27 @@ def fit_realisation(monthly: DataFrame, billing: DataFrame, months: Sequence[dat
     """Learn from the past ``months``. Without anything to learn from, the plan stands as it is.
 
     Errors grow with a customer's size, so rows are weighted by its inverse. That also makes the
-    fitted amounts add up to the invoiced ones.
+    fitted amounts add up to the invoiced ones. A few large invoices can sway the blend, so with few
+    customers it stays close to one factor on the whole plan.
     """
     past = monthly.where(f"array_contains({array_of(months)}, plan_month)")
-    outcomes_differ, invoiced_with_plan, unmapped = past.selectExpr(
-        "stddev_pop(IF(cust_id IS NULL, NULL, invoiced)) > 0.01",
+    examples, planned, invoiced, unmapped = past.selectExpr(
+        "count(cust_id)",
+        "sum(IF(cust_id IS NULL, 0, planned))",
         "sum(invoiced)",
         "sum(IF(cust_id IS NULL, planned, 0))",
     ).first()
-    blend, unmapped_factor = LinearModel(weights={"planned": 1.0}), 1.0
-    if outcomes_differ:
-        mapped, weight = past.where("cust_id IS NOT NULL"), "1 / (planned + run_rate)"
-        blend = fit_least_squares(mapped, ("planned", "run_rate"), "invoiced", weight, intercept=False)
-    if unmapped:
-        invoiced = billing.selectExpr("sum(aggregate(map_values(invoiced), 0D, (a, b) -> a + b))").first()[0]
-        unmapped_factor = max((invoiced or 0.0) - invoiced_with_plan, 0.0) / unmapped
-    return Realisation(blend, unmapped_factor)
+    weights, unmapped_factor = {"planned": 1.0}, 1.0
+    if invoiced:
+        mapped, row_weight = past.where("cust_id IS NOT NULL"), "1 / (planned + run_rate)"
+        fitted = fit_least_squares(mapped, ("planned", "run_rate"), "invoiced", row_weight, intercept=False)
+        credibility = examples / (examples + BLEND_PRIOR_EXAMPLES)
+        weights = {feature: credibility * weight for feature, weight in fitted.weights.items()}
+        weights["planned"] += (1 - credibility) * invoiced / planned
+    if invoiced and unmapped:
+        everyone = billing.selectExpr("sum(aggregate(map_values(invoiced), 0D, (a, b) -> a + b))").first()[0]
+        unmapped_factor = max(everyone - invoiced, 0.0) / unmapped
+    return Realisation(LinearModel(weights=weights), unmapped_factor)
 
 
 def correct_plan_forecast(
@@ -124,9 +131,8 @@ def correct_plan_forecast(
     """
     invoices, billing = materialize_all(planned_invoices(books, settings), recent_billing(current_ledger, months))
     monthly = materialize(customer_months(invoices, billing))
-    factors = monthly.selectExpr(
-        "cust_id", "plan_month", "part_counts", "invoices", f"{fit_realisation(monthly, billing, months).factor} AS factor"
-    )
+    model = fit_realisation(monthly, billing, months)
+    factors = monthly.selectExpr("cust_id", "plan_month", "part_counts", "invoices", f"{model.factor} AS factor")
 
     def in_part(index: int, start: int, end: int) -> str:
         day = f"least(date_add(plan_month, {(start + end) // 2 - 1}), last_day(plan_month))"

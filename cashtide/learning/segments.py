@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import array_of, derive, literal, named
+from cashtide.learning.linear import feature_vector
 from cashtide.operators.cleaning import ACCOUNT
 from cashtide.operators.prediction import delay_statistics
 from cashtide.session import materialize
@@ -25,10 +24,10 @@ def segment_accounts(ledger: DataFrame, settings: Settings = DEFAULTS, segments:
     """Each account's features and k-means ``segment``, numbered from the fastest payers up."""
     statistics = delay_statistics(ledger, settings, statistics=("median", "iqr", "p100"))
     accounts = materialize(statistics.select(*ACCOUNT, *named(**FEATURES)))
-    if accounts.isEmpty():
-        return derive(accounts, segment="1")
     scaled = _standard_scores(accounts)
-    points = accounts.select(array_to_vector(F.expr(f"array({', '.join(scaled)})")).alias("features"))
+    if not scaled:
+        return derive(accounts, segment="1")
+    points = accounts.select(feature_vector(scaled))
     centres = KMeans(k=segments, seed=_SEED, maxIter=60, tol=5e-3).fit(points).clusterCenters()
 
     clustered = derive(accounts, cluster=_nearest(scaled, centres))
@@ -38,11 +37,12 @@ def segment_accounts(ledger: DataFrame, settings: Settings = DEFAULTS, segments:
 
 
 def _standard_scores(accounts: DataFrame) -> list[str]:
-    """Each feature scaled to mean 0 and standard deviation 1; a constant one becomes 0."""
+    """The features that vary at all, each scaled to mean 0 and standard deviation 1."""
     moments = accounts.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in FEATURES)).first()
     return [
-        f"({name} - {literal(mean)}) / {literal(deviation)}" if deviation > 1e-9 else "0D"
+        f"({name} - {literal(mean)}) / {literal(deviation)}"
         for name, (mean, deviation) in zip(FEATURES, moments)
+        if deviation and deviation > 1e-9
     ]
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from cashtide.functions.expressions import derive, named
 from cashtide.operators.joins import lookup
-from cashtide.session import materialize, materialize_all
+from cashtide.session import materialize, materialize_all, spread
 
 MAX_DISTANCE = 2
 MAX_PAIRS_PER_BLOCK = 10_000
@@ -90,7 +90,7 @@ def _sign(names: DataFrame, edited: bool) -> DataFrame:
     kept = (between("0", "head_end"), between("middle_start", "middle_end"), "substring(rest, tail_start + 1)")
     left_out = (between("head_end", "middle_start"), between("middle_end", "tail_start"))
     return (
-        derive(names, cut=f"explode(from_json('{cuts}', 'array<array<int>>'))", length="length(rest)")
+        derive(spread(names), cut=f"explode(from_json('{cuts}', 'array<array<int>>'))", length="length(rest)")
         .transform(derive, known_length="length - cut[5]")
         .transform(derive, pieces=f"least({_PIECES}, greatest(2, known_length))")
         .where("known_length >= 0 AND cut[3] <= pieces")

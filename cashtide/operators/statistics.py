@@ -109,11 +109,14 @@ def _has_few_values(values: DataFrame) -> bool:
 def _summarise(
     histogram: DataFrame, keys: Sequence[str], statistics: Sequence[str], few_values: bool
 ) -> DataFrame:
-    counted = (_count_in_windows if few_values else _count_in_slices)(histogram, keys)
+    # With a hash as the first key, sorting compares numbers instead of long and often equal names.
+    hashed = derive(histogram, group_hash=f"xxhash64({', '.join(keys)})")
+    counted = (_count_in_windows if few_values else _count_in_slices)(hashed, ["group_hash", *keys])
     return (
         derive(counted, group_mean="try_divide(group_sum, group_count)")
-        .groupBy(*keys)
+        .groupBy("group_hash", *keys)
         .agg(*named(**{name: _FORMULAS[name] for name in statistics}))
+        .drop("group_hash")
     )
 
 

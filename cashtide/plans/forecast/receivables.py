@@ -13,7 +13,7 @@ from cashtide.plans.profiles.habits import grain_outputs
 from cashtide.session import concurrently, materialize_all, materialized
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_ledger
-from cashtide.sources.exports import spread_extra_columns
+from cashtide.sources.exports import unpack_extra_columns
 from cashtide.sources.outputs import Outputs, Published
 
 DETAIL_COLUMNS = (
@@ -55,7 +55,7 @@ def publish_receivables(
             return outputs.publish(
                 tables={"receivables_dashboard": receivables_rows(detail)},
                 stamped_csv={
-                    "predict_open_invoices": spread_extra_columns(with_date_parts(detail)),
+                    "predict_open_invoices": unpack_extra_columns(with_date_parts(detail)),
                     "receivables_forecast": weekly_receivables(detail),
                 },
             )

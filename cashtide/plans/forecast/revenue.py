@@ -19,7 +19,7 @@ from cashtide.operators.weekdays import preferred_weekdays
 from cashtide.session import materialize_all, materialized
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_books
-from cashtide.sources.exports import spread_extra_columns
+from cashtide.sources.exports import unpack_extra_columns
 from cashtide.sources.outputs import Outputs, Published
 
 
@@ -43,7 +43,7 @@ def publish_plan_forecast(
             stamped_csv={
                 "trailing_mean_dso": trailing_delays(habits),
                 "trailing_invoice_day": trailing_invoice_days(habits),
-                "plan_invoice_schedule": spread_extra_columns(schedule),
+                "plan_invoice_schedule": unpack_extra_columns(schedule),
                 "plan_forecast_records": records,
                 "plan_cash_forecast": weekly_plan(records),
             }

@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.functions.expressions import literal, named
 from cashtide.functions.money import TOTAL
-from cashtide.operators.dashboards import weekly_by_source
+from cashtide.operators.dashboards import planned_rows, weekly_by_source
 from cashtide.operators.planning import billing_habits
 from cashtide.operators.prediction import delay_profiles
 from cashtide.operators.weekdays import weekday_profile, weekdays_from_profile
 from cashtide.plans.forecast.receivables import publish_receivables
 from cashtide.plans.forecast.revenue import publish_plan_forecast
 from cashtide.plans.ingest.inputs import prepare_exports
+from cashtide.plans.ingest.loads import load_whole
 from cashtide.session import concurrently, materialize_all
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_books, read_table
+from cashtide.sources.exports import read_export_files
 from cashtide.sources.outputs import Outputs, Published
+from cashtide.sources.schemas import ORGANISATION
 
 
 def run_cash_forecast(
@@ -63,6 +66,30 @@ def run_from_exports(
     return run_cash_forecast(ledger, plan, mapping, outputs, settings, profile)
 
 
+def run_from_files(
+    ledger_path: str,
+    plan_path: str,
+    mapping_path: str,
+    outputs: Outputs,
+    settings: Settings = DEFAULTS,
+    organisation_path: str | None = None,
+) -> dict[str, Published]:
+    """:func:`run_from_exports` on CSV files, folders or patterns, with its ``quarantine``.
+
+    It also publishes both forecasts together as ``final_dashboard``, where planned invoices get
+    their company and staff from the organisation export, if there is one.
+    """
+    paths = {"ledger": ledger_path, "plan": plan_path, "mapping": mapping_path}
+    published = run_from_exports(read_export_files(outputs.spark, paths), outputs, settings)
+    organisation = None
+    if organisation_path:
+        lines = read_export_files(outputs.spark, {ORGANISATION.name: organisation_path})
+        organisation = load_whole(lines, ORGANISATION, outputs)
+    planned = planned_rows(published["plan_forecast_records"].rows, organisation)
+    published |= outputs.publish({"final_dashboard": published["receivables_dashboard"].rows.unionByName(planned)})
+    return published | {"quarantine": Published(outputs.table("quarantine").read(), stamped=False)}
+
+
 def summarise_outputs(spark: SparkSession, published: Mapping[str, Published]) -> DataFrame:
     """Control totals: per output its rows and the sum of its amounts, in one aggregate."""
     counted = [

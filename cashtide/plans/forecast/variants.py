@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,9 @@ from cashtide.sources.books import Books, read_books, read_calendar, read_ledger
 # Ids that contain one of these are not trusted by the cautious plan forecast.
 UNUSABLE_ID_TOKENS = ("TBD", "NAN", "NaN", "0")
 
+# The extended ladder goes on for these many days beyond the longest delay seen.
+EXTRA_RUNGS = range(15, 136, 15)
+
 # Candidates from 6 days before the cutoff to 9 days after it are expected on its second day;
 # later ones a week sooner.
 NEAR_CUTOFF_DAYS = (-6, 9)
@@ -90,19 +94,21 @@ def predict_with_wider_grains(ledger: DataFrame, settings: Settings = DEFAULTS)
     )
 
 
-def predict_near_cutoff(ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Open invoices dated without a lead, but with candidates pulled towards the cutoff."""
+def pulled_towards_cutoff(delay: str, settings: Settings = DEFAULTS) -> str:
+    """The optimistic candidate date for a delay: no lead, but drawn into the first week or a week nearer."""
     earliest, latest = NEAR_CUTOFF_DAYS
+    days_out = f"datediff(day, {settings.cutoff_sql})"
+    moved = f"""CASE WHEN {days_out} > {latest} THEN date_sub(day, 7)
+                     WHEN {days_out} >= {earliest} THEN date_add({settings.cutoff_sql}, {NEAR_CUTOFF_TARGET})
+                     ELSE day END"""
+    return f"transform(array({after_delay(delay, 0)}), day -> {moved})[0]"
 
-    def pulled_in(delay: str) -> str:
-        days_out = f"datediff(day, {settings.cutoff_sql})"
-        moved = f"""CASE WHEN {days_out} > {latest} THEN date_sub(day, 7)
-                         WHEN {days_out} >= {earliest} THEN date_add({settings.cutoff_sql}, {NEAR_CUTOFF_TARGET})
-                         ELSE day END"""
-        return f"transform(array({after_delay(delay, 0)}), day -> {moved})[0]"
 
+def predict_near_cutoff(ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Open invoices dated by candidates that are :func:`pulled_towards_cutoff`."""
     invoices = PaymentHabits.learn(ledger, settings).attach(open_invoices(ledger, settings))
-    return with_week(date_by_ladder(invoices, settings, candidate=pulled_in), settings.cutoff_sql)
+    predicted = date_by_ladder(invoices, settings, candidate=partial(pulled_towards_cutoff, settings=settings))
+    return with_week(predicted, settings.cutoff_sql)
 
 
 def predict_by_other_keys(ledger: DataFrame, keys: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
@@ -187,7 +193,7 @@ def extended_candidates_prediction(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULTS,
-    beyond_longest: Iterable[int] = range(15, 136, 15),
+    beyond_longest: Iterable[int] = EXTRA_RUNGS,
 ) -> DataFrame:
     """Date the invoices that have outlived their customer's longest delay, on a longer ladder."""
     ledger = read_ledger(spark, data_dir)

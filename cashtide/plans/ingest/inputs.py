@@ -38,12 +38,12 @@ def prepare_exports(lines: DataFrame, outputs: Outputs, settings: Settings = DEF
         plan_feed(settings): cleaning.normalise_plan,
         MAPPING: cleaning.normalise_mapping,
     }
-    exports = Exports.check(lines, list(steps))
-    tables = {
-        f"prepared/{feed.name}": clean(exports.accepted(feed, keep=(), extras=True))
-        for feed, clean in steps.items()
-    }
-    stored = outputs.publish({**tables, "quarantine": exports.rejected()})
+    with Exports(lines, list(steps)) as exports:
+        tables = {
+            f"prepared/{feed.name}": clean(exports.accepted(feed, keep=(), extras=True))
+            for feed, clean in steps.items()
+        }
+        stored = outputs.publish({**tables, "quarantine": exports.rejected()})
     ledger, plan, mapping = (stored[name].rows for name in tables)
     profile = outputs.table("prepared/weekday_profile").replace(weekday_profile(ledger))
     return PreparedInputs(ledger, plan, mapping, profile)

@@ -26,7 +26,7 @@ def check_files(lines: DataFrame, feeds: Sequence[Feed], outputs: Outputs) -> Da
 
     Lines are parsed once: the counts of rejects come from the quarantine as written.
     """
-    exports = Exports.check(lines, feeds)
+    exports = Exports(lines, feeds)
     quarantine = outputs.table("quarantine").replace(exports.rejected())
     rejects = quarantine.groupBy("file_name").agg(
         *named(rejects="count(*)", **{reason: f"count_if(reason = '{reason}')" for reason in REASONS})
@@ -42,13 +42,13 @@ def check_files(lines: DataFrame, feeds: Sequence[Feed], outputs: Outputs) -> Da
 
 def load_ledger(lines: DataFrame, outputs: Outputs) -> DataFrame:
     """Add ledger exports to the typed ledger table and return it. A file is loaded only once."""
-    exports = Exports.check(of_feed(lines, LEDGER), [LEDGER])
     ledger = outputs.table("ledger")
-    concurrently(
-        outputs.spark,
-        partial(_append_new_files, ledger, exports.accepted(LEDGER)),
-        partial(_append_new_files, outputs.table("ledger_quarantine"), exports.rejected()),
-    )
+    with Exports(of_feed(lines, LEDGER), [LEDGER]) as exports:
+        concurrently(
+            outputs.spark,
+            partial(_append_new_files, ledger, exports.accepted(LEDGER)),
+            partial(_append_new_files, outputs.table("ledger_quarantine"), exports.rejected()),
+        )
     return ledger.read()
 
 
@@ -65,19 +65,19 @@ def load_plan(
     if month_headers is not None:
         settings = replace(settings, plan_months=len(month_headers))
     feed = plan_feed(settings, month_headers)
-    exports = Exports.check(of_feed(lines, feed), [feed])
     month_offset = months_apart("plan_month", literal(settings.plan_start))
-    months = unpivot_months(exports.accepted(feed), settings).selectExpr(
-        *POSITION, f"{month_offset} AS month_offset", "plan_month", *BILLING_KEY, "amount"
-    )
-    return outputs.publish({"plan": months, "plan_quarantine": exports.rejected()})["plan"].rows
+    with Exports(of_feed(lines, feed), [feed]) as exports:
+        months = unpivot_months(exports.accepted(feed), settings).selectExpr(
+            *POSITION, f"{month_offset} AS month_offset", "plan_month", *BILLING_KEY, "amount"
+        )
+        return outputs.publish({"plan": months, "plan_quarantine": exports.rejected()})["plan"].rows
 
 
-def load_mapping(lines: DataFrame, outputs: Outputs) -> DataFrame:
-    """Replace the mapping table by the exported mapping, all of it as text, and return it."""
-    exports = Exports.check(of_feed(lines, MAPPING), [MAPPING])
-    tables = {"mapping": exports.accepted(MAPPING), "mapping_quarantine": exports.rejected()}
-    return outputs.publish(tables)["mapping"].rows
+def load_whole(lines: DataFrame, feed: Feed, outputs: Outputs) -> DataFrame:
+    """Replace the table of a feed that is always exported in full, such as the mapping, and return it."""
+    with Exports(of_feed(lines, feed), [feed]) as exports:
+        tables = {feed.name: exports.accepted(feed), f"{feed.name}_quarantine": exports.rejected()}
+        return outputs.publish(tables)[feed.name].rows
 
 
 def _append_new_files(table: Table, records: DataFrame) -> None:
@@ -114,4 +114,4 @@ def plan_csv_ingest(
 
 def mapping_csv_ingest(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
     """Load the hand-kept customer mapping, leaving ids and names exactly as they were typed."""
-    return load_mapping(read_table(spark, data_dir, "export_lines"), outputs or Outputs(spark))
+    return load_whole(read_table(spark, data_dir, "export_lines"), MAPPING, outputs or Outputs(spark))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cashtide.functions.expressions import derive, named
 from cashtide.functions.ladders import TOLERANCE
 from cashtide.functions.money import share
-from cashtide.operators.cleaning import ACCOUNT, IS_PAID
+from cashtide.operators.cleaning import ACCOUNT, IS_PAID, NOT_AVAILABLE, delay_history
 from cashtide.operators.joins import lookup
 from cashtide.operators.prediction import delay_statistics, known_delays
 from cashtide.settings import DEFAULTS, Settings
@@ -125,6 +125,36 @@ def delay_trends(ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def payment_runs(ledger: DataFrame, settings: Settings = DEFAULTS, min_runs: int = 4) -> DataFrame:
+    """Per customer with enough history, the rhythm of its payment runs: the days on which it paid anything.
+
+    ``on_rhythm_share`` is the share of gaps between runs that lie within two days of the usual gap,
+    which is their lower median. ``next_run_date`` carries that gap on past the cutoff.
+    """
+    gaps_to_go = f"int(datediff({settings.cutoff_sql}, last_run_date) div usual_gap_days) + 1"
+    usual_gap = "int(percentile_disc(0.5) WITHIN GROUP (ORDER BY gap) OVER (PARTITION BY cust_id))"
+    return (
+        delay_history(ledger, settings.history_start)
+        .where(f"collection_date <= {settings.cutoff_sql} AND cust_id != {NOT_AVAILABLE}")
+        .groupBy("cust_id", "collection_date")
+        .agg(*named(invoices="count(*)"))
+        .transform(derive, previous="lag(collection_date) OVER (PARTITION BY cust_id ORDER BY collection_date)")
+        .transform(derive, gap="datediff(collection_date, previous)")
+        .transform(derive, usual_gap_days=usual_gap)
+        .groupBy("cust_id", "usual_gap_days")
+        .agg(
+            *named(
+                runs="count(*)",
+                invoices_per_run="avg(invoices)",
+                on_rhythm_share="avg(int(abs(gap - usual_gap_days) <= 2))",
+                last_run_date="max(collection_date)",
+            )
+        )
+        .where(f"runs >= {min_runs}")
+        .transform(derive, next_run_date=f"date_add(last_run_date, usual_gap_days * ({gaps_to_go}))")
+    )
+
+
 def dso_mode_frequency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How regular each account is: the share of its payments that took its most common delay."""
     return mode_frequencies(read_ledger(spark, data_dir), settings)
@@ -143,3 +173,8 @@ def dso_known_at_invoice(spark: SparkSession, data_dir: str, settings: Settings
 def customer_dso_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which accounts pay ever later or sooner, so that statistics of their past misjudge them."""
     return delay_trends(read_ledger(spark, data_dir), settings)
+
+
+def payment_run_cadence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How often each customer pays. Weekday alignment assumes weekly; for monthly payers it is early."""
+    return payment_runs(read_ledger(spark, data_dir), settings)

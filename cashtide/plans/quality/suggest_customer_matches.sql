@@ -5,7 +5,8 @@ WITH wanted AS (
     SELECT customer_name, cust_id, count(*) AS ledger_rows FROM {{clean_ledger}}
     WHERE upper(customer_name) <> 'NOT AVAILABLE' AND upper(cust_id) <> 'NOT AVAILABLE' GROUP BY ALL
 ), alphabet AS (
-    SELECT string_agg(letter, '') AS letters, array_to_string([chr(n::INT) FOR n IN range(1, count(*) + 1)], '') AS bytes
+    SELECT string_agg(letter, '') AS letters,
+           array_to_string([chr(n::INT) FOR n IN range(1, count(*) + 1)], '') AS bytes
     FROM (SELECT DISTINCT unnest(split(customer_name1, '')) AS letter
           FROM (FROM wanted UNION SELECT customer_name FROM known))
 ), near AS (

@@ -22,6 +22,9 @@ from cashtide.sources.books import read_ledger
 
 REPORTING_START = date(2023, 1, 1)
 
+# The day on which a traceable row leaves the balance; null while it is open.
+CLOSED_ON = f"IF({IS_PAID}, greatest(collection_date, doc_date), NULL)"
+
 # Overdue bands with the most days overdue that each holds, then the last band and the way out.
 OVERDUE_BANDS = {"current": 0, "1-30": 30, "31-60": 60, "61-90": 90}
 WORST_BAND, SETTLED = "91+", "paid"
@@ -34,20 +37,21 @@ def overdue_band(day: str) -> str:
     return f"CASE {' '.join(tests)} ELSE '{WORST_BAND}' END"
 
 
+def movements(ledger: DataFrame, *keys: str) -> DataFrame:
+    """Each traceable row as an amount ``billed`` on one ``day`` and, once it is, ``paid`` on another."""
+    both = f"stack(2, doc_date, amount, NULL, {CLOSED_ON}, NULL, amount) AS (day, billed, paid)"
+    return traceable(ledger).selectExpr(*keys, both).where("day IS NOT NULL")
+
+
 def daily_balances(ledger: DataFrame, first: date, last: date, sales_days: int = 90) -> DataFrame:
     """Per company and day: invoiced, collected, open balance and days sales outstanding.
 
-    A row is two movements, one in and one out. Movements before and after the days that matter are
-    folded into one day on either side.
+    Movements before and after the days that matter are folded into one day on either side.
     """
     opening, closing = literal(first - timedelta(sales_days)), literal(last + timedelta(1))
-    closed_on = f"IF({IS_PAID}, greatest(collection_date, doc_date), NULL)"
-    movements = f"stack(2, doc_date, amount, NULL, {closed_on}, NULL, amount) AS (day, billed, paid)"
     by_day = "PARTITION BY company ORDER BY balance_date"
     return (
-        traceable(ledger)
-        .selectExpr("company", movements)
-        .where("day IS NOT NULL")
+        movements(ledger, "company")
         .transform(derive, balance_date=f"least(greatest(day, {opening}), {closing})")
         .groupBy("company", "balance_date")
         .agg(*named(invoiced=total("billed"), collected=total("paid")))

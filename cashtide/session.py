@@ -15,18 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-RECOMMENDED_CONFIG = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join partition even when the next step then needs a shuffle of its own.
+# What the joins count on to share a hot key among tasks. Spark's defaults leave a partition whole
+# up to 256 MB and five times the median; rows of one key compress so well that this is far too late.
+SKEW_CONFIG = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+STARTUP_CONFIG = {
     # Recording the Python call site of every column costs more than building a plan does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 _MAX_CONCURRENT_JOBS = 8
+_BYTES_TO_FILL_A_CORE = 16 * 1024**2
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,7 +38,17 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     builder = SparkSession.builder.appName("cashtide")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_CONFIG, **(config or {})}).getOrCreate()
+    fill_in(spark, SKEW_CONFIG)
+    return spark
+
+
+def fill_in(spark: SparkSession, config: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which the session has made no choice of its own, and name them."""
+    unset = [key for key in config if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, config[key])
+    return unset
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -100,6 +114,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out over all cores, ahead of work that is heavy per row.
+
+    Spark sizes tasks by bytes, so it would leave such an input to one. A large input has enough
+    tasks already and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _BYTES_TO_FILL_A_CORE else rows
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cashtide.functions.business_days import BusinessCalendar
 from cashtide.functions.expressions import literal
 from cashtide.operators.cleaning import clean_ledger, normalise_mapping, normalise_plan
+from cashtide.session import SKEW_CONFIG, fill_in
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.schemas import TABLE_SCHEMAS, plan_feed
 
@@ -26,12 +27,18 @@ class Books(NamedTuple):
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
-    """One input table as it was exported."""
+    """One input table as it was exported.
+
+    Every job starts here, so this is also where a session built elsewhere gets the skew settings
+    that it has left open.
+    """
+    fill_in(spark, SKEW_CONFIG)
     return spark.read.schema(schema or TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream that picks up further files as they land."""
+    fill_in(spark, SKEW_CONFIG)
     # The stream source insists on a folder or a pattern; the braces let a single file qualify too.
     return (
         spark.readStream.schema(TABLE_SCHEMAS[name])

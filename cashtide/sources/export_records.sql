@@ -13,7 +13,8 @@ WITH feeds(feed, text_headers, number_headers) AS (
 ), decoded AS (
     SELECT file_name, line_no,
            array_to_string([chr(('0x' || byte)::INT)
-                            FOR byte IN regexp_extract_all(regexp_replace(hex(raw_bytes), '0D$', ''), '..')], '') AS line
+                            FOR byte IN regexp_extract_all(regexp_replace(hex(raw_bytes), '0D$', ''), '..')],
+                           '') AS line
     FROM export_lines
 ), split AS (
     SELECT file_name, line_no, split_part(file_name, '/', 1) AS feed,

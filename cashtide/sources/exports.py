@@ -7,24 +7,24 @@ whole file, so one huge export is spread over the cluster like many small ones.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashtide.functions.csv_fields import (
+    are_numbers,
     has_open_quote,
     is_blank,
-    is_number_or_null,
     line_text,
     split_fields,
     typed_value,
 )
 from cashtide.functions.expressions import array_of, derive, literal, named
 from cashtide.operators.joins import lookup
-from cashtide.session import materialize
-from cashtide.sources.schemas import Feed
+from cashtide.session import materialize, spread
+from cashtide.sources.schemas import Feed, Field
 
 REASONS = ("bad_header", "bad_shape", "bad_number")
 POSITION = ("file_name", "line_no")
@@ -86,13 +86,11 @@ def first_lines(lines: DataFrame) -> DataFrame:
 def file_layouts(headers: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Per header line, where the file keeps its feed's columns and whether it has each just once."""
 
-    def by_feed(numbers_only: bool) -> str:
-        branches = []
-        for feed in feeds:
-            fields = [field for field in feed.fields if not numbers_only or field.data_type != "string"]
-            branches.append(f"WHEN {literal(feed.name)} THEN {array_of(f.header for f in fields)}")
-        return f"CAST(CASE feed {' '.join(branches)} END AS array<string>)"
+    def by_feed(fields_of: Callable[[Feed], Sequence[Field]]) -> str:
+        cases = (f"WHEN {literal(feed.name)} THEN {array_of(f.header for f in fields_of(feed))}" for feed in feeds)
+        return f"CAST(CASE feed {' '.join(cases)} END AS array<string>)"
 
+    needed, numeric = by_feed(lambda feed: feed.fields), by_feed(lambda feed: feed.number_fields)
     position = "name -> int(array_position(header, name)) - 1"
     occurs_once = "name -> size(filter(header, other -> other = name)) = 1"
     unique_name = "IF(array_position(header, name) = at + 1, name, concat(name, '.', at))"
@@ -102,9 +100,9 @@ def file_layouts(headers: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         .transform(
             derive,
             width="size(header)",
-            header_ok=f"coalesce(forall({by_feed(False)}, {occurs_once}), false)",
-            positions=f"transform({by_feed(False)}, {position})",
-            number_positions=f"transform({by_feed(True)}, {position})",
+            header_ok=f"coalesce(forall({needed}, {occurs_once}), false)",
+            positions=f"transform({needed}, {position})",
+            number_positions=f"transform({numeric}, {position})",
         )
         .transform(derive, extras=f"filter({columns}, c -> NOT array_contains(positions, c.at))")
         .withColumnRenamed("line_no", "header_line_no")
@@ -118,56 +116,58 @@ class Exports:
     A record is rejected for the first of :data:`REASONS` that applies: its file is of an unknown
     feed or lacks or repeats a needed column; it has an open quote or the wrong number of fields; or
     a numeric column holds neither a plain decimal nor a null token. A reject never stops a load.
+
+    ``headers`` are the files' :func:`first_lines`, found in ``lines`` unless given. Within a
+    ``with`` block the parsed lines are cached, so that several writes parse them once.
     """
 
-    def __init__(self, lines: DataFrame, layouts: DataFrame) -> None:
-        self.lines = lines
-        self.layouts = layouts
+    def __init__(self, lines: DataFrame, feeds: Sequence[Feed], headers: DataFrame | None = None) -> None:
+        self.layouts = file_layouts(materialize(first_lines(lines)) if headers is None else headers, feeds)
+        most_numbers = max(len(feed.number_fields) for feed in feeds)
+        numbers = [f"get(fields, get(number_positions, {index}))" for index in range(most_numbers)]
+        reason = f"""CASE WHEN NOT header_ok THEN 'bad_header'
+                          WHEN size(fields) != width OR {has_open_quote("text")} THEN 'bad_shape'
+                          WHEN NOT {are_numbers(numbers)} THEN 'bad_number' END"""
+        self._records = (
+            lookup(spread(lines.where(f"NOT {is_blank('raw_bytes')}")), self.layouts, ["file_name"], "inner")
+            .where("line_no > header_line_no")
+            .transform(derive, text=line_text("raw_bytes"))
+            # As a generator's output a line is split once, not again in every filter on its fields.
+            .transform(derive, fields=f"explode(array({split_fields('text')}))")
+            .transform(derive, reason=reason)
+            .transform(derive, raw_bytes="IF(reason IS NULL, NULL, raw_bytes)")
+            .selectExpr(*POSITION, "header_line_no", "feed", "fields", "positions", "extras", "reason", "raw_bytes")
+        )
+
+    def __enter__(self) -> Exports:
+        self._records.persist()
+        return self
 
-    @classmethod
-    def check(cls, lines: DataFrame, feeds: Sequence[Feed]) -> Exports:
-        """Read each file's layout off its own first line."""
-        return cls(lines, materialize(file_layouts(first_lines(lines), feeds)))
+    def __exit__(self, *error: object) -> None:
+        self._records.unpersist()
 
     def accepted(self, feed: Feed, keep: Sequence[str] = POSITION, extras: bool = False) -> DataFrame:
-        """A feed's good records as typed columns, after the line or layout columns in ``keep``.
+        """A feed's good records as typed columns, after the columns in ``keep`` that say where they stood.
 
         With ``extras``, the columns that the feed does not list travel along in one array column,
-        which :func:`spread_extra_columns` unpacks.
+        which :func:`unpack_extra_columns` takes apart.
         """
         values = {
-            field.name: typed_value(f"get(fields, positions[{index}])", field.data_type)
+            field.name: typed_value(f"get(fields, get(positions, {index}))", field.data_type)
             for index, field in enumerate(feed.fields)
         }
         if extras:
             value = typed_value("get(fields, c.at)", "string")
-            values[feed.name + _EXTRAS_SUFFIX] = (
-                f"transform(extras, c -> named_struct('name', c.name, 'value', {value}))"
-            )
-        records = self._records(of_feed(self.lines, feed))
-        return records.where("reason IS NULL").select(*keep, *named(**values))
+            pairs = f"transform(extras, c -> named_struct('name', c.name, 'value', {value}))"
+            values[feed.name + _EXTRAS_SUFFIX] = pairs
+        return self._records.where(f"feed = {literal(feed.name)} AND reason IS NULL").select(*keep, *named(**values))
 
     def rejected(self, keep: Sequence[str] = POSITION) -> DataFrame:
         """The bad records of all feeds, with their reason and original bytes."""
-        records = self._records(self.lines)
-        return records.where("reason IS NOT NULL").selectExpr(*keep, "reason", "raw_bytes")
-
-    def _records(self, lines: DataFrame) -> DataFrame:
-        numbers_ok = f"forall(number_positions, at -> {is_number_or_null('get(fields, at)')})"
-        reason = f"""CASE WHEN NOT header_ok THEN 'bad_header'
-                          WHEN size(fields) != width OR {has_open_quote("text")} THEN 'bad_shape'
-                          WHEN NOT {numbers_ok} THEN 'bad_number' END"""
-        return (
-            lookup(lines.where(f"NOT {is_blank('raw_bytes')}"), self.layouts, ["file_name"], "inner")
-            .where("line_no > header_line_no")
-            .transform(derive, text=line_text("raw_bytes"))
-            # As a generator's output a line is split once, not again in every filter on its fields.
-            .transform(derive, fields=f"explode(array({split_fields('text')}))")
-            .transform(derive, reason=reason)
-        )
+        return self._records.where("reason IS NOT NULL").selectExpr(*keep, "reason", "raw_bytes")
 
 
-def spread_extra_columns(rows: DataFrame) -> DataFrame:
+def unpack_extra_columns(rows: DataFrame) -> DataFrame:
     """Give each unknown input column that travelled along its own column, under its own header.
 
     A header that clashes with another column gets trailing underscores.

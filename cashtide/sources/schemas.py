@@ -33,6 +33,10 @@ class Feed:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def number_fields(self) -> list[Field]:
+        return [field for field in self.fields if field.data_type != "string"]
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.data_type}" for field in self.fields)

@@ -11,7 +11,7 @@ from cashtide.operators.cleaning import IS_OPEN, IS_PAID, clean_ledger
 from cashtide.operators.joins import lookup
 from cashtide.session import concurrently, materialized
 from cashtide.sources.books import stream_table
-from cashtide.sources.exports import POSITION, Exports, file_layouts, first_lines, of_feed
+from cashtide.sources.exports import POSITION, Exports, first_lines, of_feed
 from cashtide.sources.schemas import LEDGER, TABLE_SCHEMAS
 from cashtide.sources.tables import KeyedTable, Table, no_rows
 from cashtide.streaming.job import TableJob
@@ -54,13 +54,13 @@ class ExportLoader(TableJob):
                 kept = lookup(self._lines.read(), files, ["file_name"], "inner")
                 new_lines = new_lines.join(kept, list(POSITION), "anti")
                 unread = new_lines.unionByName(kept.where("read_again").drop("read_again"))
-            exports = Exports(unread, file_layouts(headers, [LEDGER]))
             # Rows first: until lines and headers are stored, a repeated batch finds the same work.
-            concurrently(
-                self.spark,
-                lambda: self._ledger.append(clean_ledger(exports.accepted(LEDGER, _ORIGIN)), label),
-                lambda: self._quarantine.append(exports.rejected(_ORIGIN), label),
-            )
+            with Exports(unread, [LEDGER], headers) as exports:
+                concurrently(
+                    self.spark,
+                    lambda: self._ledger.append(clean_ledger(exports.accepted(LEDGER, _ORIGIN)), label),
+                    lambda: self._quarantine.append(exports.rejected(_ORIGIN), label),
+                )
             concurrently(
                 self.spark,
                 lambda: self._lines.append(new_lines, label),

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cashtide.session import materialized, new_folder
+from cashtide.session import fill_in, materialized, new_folder
 
 # State grows with the number of documents, so it is kept on disk rather than on the heap.
 STATE_CONFIG = {
@@ -85,10 +85,8 @@ class TableJob(StreamJob):
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a query copies them."""
-    wanted = {**STATE_CONFIG, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    unset = fill_in(spark, STATE_CONFIG | one_per_core)
     try:
         yield
     finally:

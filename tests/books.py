@@ -14,6 +14,7 @@ from cashtide.functions.dates import serial_of
 from cashtide.sources.schemas import BILLING_KEY, LEDGER, MAPPING, TABLE_SCHEMAS, Feed, plan_feed
 
 CUTOFF = date(2024, 7, 28)
+AWKWARD_SEED = 1
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -84,7 +85,8 @@ class _AwkwardBooks:
     IDS = [f"c{n}" for n in range(1, 25)]
     ODD_IDS = [None, "C1", " c1", "Not Available", "not available", "", "tbd-1", "nan", "007", "é9", "\U0001d538"]
     NAMES = ["Alder Mill", "Birch & Co", "Cedar, Inc.", 'The "Elm" Shop', "Fjørd Café", "Gum\\Tree", "Hazel", "Ivy"]
-    ODD_NAMES = [None, "ALDER MILL", "Alder Mill ", "Aldr Mil", "Not Available", "", "two\nlines", "NaN", "\U0001d538vy"]
+    ODD_NAMES = [None, "ALDER MILL", "Alder Mill ", "Aldr Mil", "Not Available"]
+    ODD_NAMES += ["", "two\nlines", "NaN", "\U0001d538vy"]
     ODD_SERIALS = [None, float("nan"), float("inf"), 0.0, 2958465.0, -1e300, 45501.0, 45381.99, 45380.0, 47000.5]
 
     def __init__(self, seed: int) -> None:

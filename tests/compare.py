@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterable
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.definitions import definition
 from cashtide.sources.schemas import TABLE_SCHEMAS
@@ -22,6 +22,16 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def defined_rows(name: str, data_dir: str) -> list[tuple]:
+    """The rows of the named SQL definition."""
+    return run_sql(data_dir, definition(name)).fetchall()
+
+
+def value_of(spark: SparkSession, expression: str) -> object:
+    """The value of a SQL expression without columns."""
+    return spark.sql(f"SELECT {expression}").first()[0]
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a repeatable order."""
     return _in_order((frame.selectExpr(*columns) if columns else frame).collect())

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from cashtide import build_session
-from tests.books import awkward_tables, write_books
+from cashtide.sources.tables import Table
+from tests.books import AWKWARD_SEED, awkward_tables, write_books
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +46,26 @@ def many_slices(configure: Callable[[dict[str, str]], None]) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"})
 
 
+@pytest.fixture
+def stopped_at(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], AbstractContextManager[None]]:
+    """Within the returned block, a write to a path containing the given text stops just before it ends."""
+    write = Table._write
+
+    @contextmanager
+    def block(part_of_path: str) -> Iterator[None]:
+        def write_or_stop(table, rows, version):
+            if part_of_path not in version.path:
+                return write(table, rows, version)
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(version.path)
+            raise RuntimeError("stopped for the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Table, "_write", write_or_stop)
+            yield
+
+    return block
+
+
 @pytest.fixture(scope="session")
 def small_books() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -56,7 +78,7 @@ def sample_books() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_books(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_books(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+    return write_books(tmp_path_factory.mktemp("awkward"), **awkward_tables(AWKWARD_SEED))
 
 
 @pytest.fixture(scope="session")
