@@ -14,6 +14,7 @@ from cashtide.operators.cleaning import IS_PAID, NO_ID, PAYER
 from cashtide.operators.joins import lookup
 from cashtide.operators.prediction import with_week
 from cashtide.operators.weekdays import preferred_weekdays
+from cashtide.session import spread
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.schemas import BILLING_KEY
 
@@ -48,7 +49,7 @@ def map_customers(plan: DataFrame, mapping: DataFrame) -> DataFrame:
     """
     shared = set(plan.columns).intersection(mapping.columns).difference(BILLING_KEY)
     customers = derive(mapping, mapped="true").withColumnsRenamed({c: f"mapping_{c}" for c in shared})
-    return derive(lookup(plan, customers, BILLING_KEY), mapped="mapped IS NOT NULL")
+    return derive(lookup(spread(plan), customers, BILLING_KEY), mapped="mapped IS NOT NULL")
 
 
 def id_contains(tokens: Iterable[str]) -> str:
@@ -205,11 +206,16 @@ def date_invoices(expected: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 
 def schedule_plan(
-    ledger: DataFrame, plan: DataFrame, mapping: DataFrame, settings: Settings = DEFAULTS
+    ledger: DataFrame,
+    plan: DataFrame,
+    mapping: DataFrame,
+    settings: Settings = DEFAULTS,
+    weekdays: DataFrame | None = None,
 ) -> DataFrame:
-    """The plan schedule, with all habits learned from a cleaned ledger."""
-    habits, weekdays = billing_habits(ledger, settings), preferred_weekdays(ledger)
-    return date_invoices(expected_invoices(plan, mapping, habits, weekdays, settings), settings)
+    """The plan schedule, with billing habits and, unless given, weekdays learned from a cleaned ledger."""
+    weekdays = preferred_weekdays(ledger) if weekdays is None else weekdays
+    expected = expected_invoices(plan, mapping, billing_habits(ledger, settings), weekdays, settings)
+    return date_invoices(expected, settings)
 
 
 def still_to_invoice(schedule: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -40,19 +40,14 @@ def near_names(wanted: DataFrame, known: DataFrame, max_pairs: int = MAX_PAIRS_P
     while True:
         wanted, known = _sign(wanted, edited=True), _sign(known, edited=False)
         blocks = materialize(_shared_blocks(wanted, known, max_pairs))
-        small = wanted.join(blocks.where("NOT crowded"), "block", "semi")
-        candidates.append(
-            lookup(
-                known.selectExpr("block", "name AS known"),
-                small.selectExpr("block", "name AS wanted"),
-                ["block"],
-                "inner",
-            )
-        )
-        crowded = blocks.where("crowded")
+        small, crowded = blocks.where("NOT crowded"), blocks.where("crowded")
+        left = _within(known, small).selectExpr("block", "name AS known")
+        right = _within(wanted, small).selectExpr("block", "name AS wanted")
+        # Spark's size estimates ignore that signing multiplies rows, so neither side may be broadcast.
+        candidates.append(lookup(left, right.hint("merge"), ["block"], "inner"))
         if crowded.isEmpty():
             break
-        wanted, known = materialize_all(*(side.join(crowded, "block", "semi") for side in (wanted, known)))
+        wanted, known = materialize_all(_within(wanted, crowded), _within(known, crowded))
     return (
         reduce(DataFrame.unionByName, candidates)
         .selectExpr("wanted", "known", f"levenshtein(wanted, known, {MAX_DISTANCE}) AS distance")
@@ -61,6 +56,10 @@ def near_names(wanted: DataFrame, known: DataFrame, max_pairs: int = MAX_PAIRS_P
     )
 
 
+def _within(names: DataFrame, blocks: DataFrame) -> DataFrame:
+    return names.join(blocks, "block", "semi")
+
+
 def _cuts(edited: bool) -> list[tuple[int, ...]]:
     """The ways to leave out two pieces, as (head_end, middle_start, middle_end, tail_start, ...).
 

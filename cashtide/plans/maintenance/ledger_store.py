@@ -52,7 +52,8 @@ class StoredLedger:
 
     def pending(self, updates: DataFrame) -> DataFrame:
         """The changes in a batch that are newer than what is stored, one per document."""
-        applied = self.documents.read().where("update_id IS NOT NULL")
+        changed_before = self.documents.read().where("update_id IS NOT NULL")
+        applied = lookup(changed_before, updates.select("ref_nbr").distinct(), ["ref_nbr"], "semi")
         return (
             lookup(latest_changes(updates), applied.selectExpr("ref_nbr", f"{POSTING_ORDER} AS applied"), ["ref_nbr"])
             .where(f"applied IS NULL OR {POSTING_ORDER} > applied")

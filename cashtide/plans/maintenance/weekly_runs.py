@@ -15,7 +15,7 @@ from cashtide.operators.changes import ledger_as_of, ledger_timeline
 from cashtide.operators.cleaning import IS_OPEN, clean_ledger
 from cashtide.operators.dashboards import dated, weekly_by_source
 from cashtide.operators.planning import forecast_records, schedule_plan
-from cashtide.operators.prediction import predict_payments
+from cashtide.operators.prediction import PaymentHabits, predict_payments
 from cashtide.plans.forecast.receivables import DETAIL_COLUMNS
 from cashtide.session import concurrently, materialize, materialized, new_folder
 from cashtide.settings import DEFAULTS, Settings
@@ -40,12 +40,11 @@ class ForecastArchive:
     def run(self, books: Books, settings: Settings) -> None:
         """Run both forecasts for ``settings.cutoff``, replacing that run and no other."""
         outputs = self.outputs(settings.cutoff)
-        stored = outputs.publish(
-            {
-                "open_invoices": predict_payments(books.ledger, settings).selectExpr(*DETAIL_COLUMNS),
-                "planned_invoices": forecast_records(schedule_plan(*books, settings), settings),
-            }
-        )
+        learned = PaymentHabits.learn(books.ledger, settings)
+        with materialized(learned.weekdays) as weekdays:
+            detail = predict_payments(books.ledger, settings, replace(learned, weekdays=weekdays))
+            records = forecast_records(schedule_plan(*books, settings, weekdays), settings)
+            stored = outputs.publish({"open_invoices": detail.selectExpr(*DETAIL_COLUMNS), "planned_invoices": records})
         weekly = weekly_by_source(stored["open_invoices"].rows, stored["planned_invoices"].rows)
         outputs.table("weekly").replace(
             weekly.selectExpr(f"{settings.cutoff_sql} AS cutoff", "source", "week", "row_count", "amount")

@@ -11,7 +11,6 @@ from cashtide.operators.dashboards import PLANNED, RECEIVABLES, dated, planned_r
 from cashtide.operators.ordering import fill_gaps
 from cashtide.operators.planning import forecast_records, schedule_plan
 from cashtide.operators.prediction import predict_payments
-from cashtide.session import concurrently, materialize
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import Books, read_books, read_ledger, read_table
 from cashtide.sources.outputs import Outputs
@@ -105,13 +104,10 @@ def combined_dashboard(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, outputs: Outputs | None = None
 ) -> DataFrame:
     """Publish the planned invoices as one dashboard, and with the open invoices as the final one."""
-    books, outputs = read_books(spark, data_dir, settings), outputs or Outputs(spark)
-    receivables, planned = concurrently(
-        spark,
-        lambda: materialize(receivables_rows(predict_payments(books.ledger, settings))),
-        lambda: outputs.table("forecast_dashboard").replace(planned_dashboard(books, settings)),
-    )
-    return outputs.table("final_dashboard").replace(receivables.unionByName(planned))
+    outputs = outputs or Outputs(spark)
+    both = outputs.table("final_dashboard").replace(full_dashboard(read_books(spark, data_dir, settings), settings))
+    outputs.table("forecast_dashboard").replace(both.where(f"type = {PLANNED}"))
+    return both
 
 
 def week_weekday_pivot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -26,6 +26,8 @@ SKEW_CONFIG = {
 STARTUP_CONFIG = {
     # Recording the Python call site of every column costs more than building a plan does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A full run has several hundred generated classes, many of them shared between its outputs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

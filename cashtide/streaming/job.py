@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ STATE_CONFIG = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A streaming query with its checkpoint and tables in one folder.
@@ -86,9 +89,10 @@ class TableJob(StreamJob):
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a query copies them."""
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = fill_in(spark, STATE_CONFIG | one_per_core)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _STARTING:
+        unset = fill_in(spark, STATE_CONFIG | one_per_core)
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

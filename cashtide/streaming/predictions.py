@@ -102,11 +102,11 @@ class MissedPayments(PredictingJob):
             return
         is_due = f"alert_date <= {literal(today)}"
 
-        mentioned = batch.selectExpr("ref_nbr", "true AS mentioned").distinct()
+        mentioned = batch.selectExpr("ref_nbr", "ref_nbr AS document").distinct()
         affected = (
             lookup(self._watches.read(), mentioned, ["ref_nbr"])
-            .where(f"mentioned OR {is_due} AND NOT alerted")
-            .drop("mentioned", "alerted")
+            .where(f"document IS NOT NULL OR {is_due} AND NOT alerted")
+            .drop("document", "alerted")
         )
         started = (
             self.predict(self.openings(batch.where(IS_VALID)))
@@ -114,8 +114,10 @@ class MissedPayments(PredictingJob):
             .transform(derive, alert_date=f"date_add(pred_date, {GRACE_DAYS + 1})")
             .select(*affected.columns)
         )
+        # Only a document in this batch can have a watch cleared, so no other activity is shuffled.
+        relevant = lookup(activity, mentioned.select("document"), ["document"], "semi")
         clears = F.expr(f"ref_nbr = document AND day < alert_date AND last_posting > {POSTING_ORDER}")
-        uncleared = affected.union(started).distinct().join(activity, clears, "anti")
+        uncleared = affected.union(started).distinct().join(relevant, clears, "anti")
         self._watches.upsert(derive(uncleared, alerted=is_due), affected, label)
 
     def result(self) -> DataFrame:

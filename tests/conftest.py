@@ -16,7 +16,12 @@ from tests.books import AWKWARD_SEED, awkward_tables, write_books
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    config = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"}
+    config = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[4]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -1,5 +1,7 @@
 """Every job with an exact result returns what its SQL definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cashtide.definitions import is_defined
@@ -7,8 +9,23 @@ from cashtide.jobs import JOBS
 from tests.compare import assert_as_defined
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, run a few at a time: on so few rows one job alone leaves most cores idle."""
+
+    def compare(name, data_dir):
+        assert_as_defined(JOBS[name](spark, data_dir), name, data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(3) as pool:
+        yield {
+            (case["name"], case["books"]): pool.submit(compare, case["name"], request.getfixturevalue(case["books"]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", list(filter(is_defined, JOBS)))
 @pytest.mark.parametrize("books", ["small_books", "awkward_books", "empty_books"])
-def test_job_returns_what_is_defined(spark, request, books, name):
-    data_dir = request.getfixturevalue(books)
-    assert_as_defined(JOBS[name](spark, data_dir), name, data_dir)
+def test_job_returns_what_is_defined(comparisons, books, name):
+    comparisons[name, books].result()

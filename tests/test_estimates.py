@@ -1,16 +1,15 @@
 """Approximate results stay within their stated error of the exact ones."""
 
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from cashtide.definitions import definition
 from cashtide.plans.forecast.uncertainty import QUANTILES, weekly_cash_range
 from cashtide.plans.reports.overview import PERCENTILES, approx_active_customers, approx_ledger_percentiles
 from tests.books import invoice, write_books
-from tests.compare import defined_rows, rows_of, run_sql
+from tests.compare import defined_rows, rows_of
 
 BOOKS = ["sample_books", "awkward_books", "empty_books"]
 
@@ -18,13 +17,7 @@ BOOKS = ["sample_books", "awkward_books", "empty_books"]
 @pytest.mark.parametrize("books", BOOKS)
 def test_percentiles_are_within_half_a_percent_in_rank(spark, request, books):
     data_dir = request.getfixturevalue(books)
-    exact = f"""
-        SELECT company, period, metric, list(value ORDER BY value)
-        FROM (SELECT company, unnest([strftime(collection_date, '%Y-%m'), 'all']) AS period,
-                     dso_days, amount::DOUBLE AS amount
-              FROM ({definition("clean_ledger")}) WHERE status = 'past' AND collection_date IS NOT NULL)
-        UNPIVOT (value FOR metric IN (dso_days, amount)) GROUP BY ALL"""
-    groups = {tuple(key): values for *key, values in run_sql(data_dir, exact).fetchall()}
+    groups = {tuple(key): values for *key, values in defined_rows("sorted_payment_values", data_dir)}
     for row in approx_ledger_percentiles(spark, data_dir).collect():
         values = groups.pop(row[:3])
         assert (row.value_count, row.min_value, row.max_value) == (len(values), values[0], values[-1])
@@ -37,13 +30,7 @@ def test_percentiles_are_within_half_a_percent_in_rank(spark, request, books):
 @pytest.mark.parametrize("books", BOOKS)
 def test_active_customers_are_within_five_percent(spark, request, books):
     data_dir = request.getfixturevalue(books)
-    exact = f"""
-        SELECT coalesce(company, 'All companies'), sunday::DATE, count(*), count(DISTINCT cust_id)
-        FROM ({definition("clean_ledger")}),
-             generate_series(DATE '2023-01-01', DATE '2024-07-28', INTERVAL 7 DAY) AS weeks(sunday)
-        WHERE sunday::DATE - doc_date BETWEEN 0 AND 90 AND cust_id <> 'Not Available'
-        GROUP BY sunday, ROLLUP (company)"""
-    windows = {row[:2]: row[2:] for row in run_sql(data_dir, exact).fetchall()}
+    windows = {row[:2]: row[2:] for row in defined_rows("exact_active_customers", data_dir)}
     for row in approx_active_customers(spark, data_dir).collect():
         invoices, customers = windows.pop(row[:2])
         assert row.invoices == invoices
@@ -58,10 +45,16 @@ def assert_range_matches_simulation(spark, data_dir):
         outcomes[number, amount].append((week, chance))
     generator, trials, weeks = np.random.default_rng(0), 20_000, np.arange(1, 14)
     cents, means = np.zeros((trials, 13), np.int64), np.zeros(13)
-    for (_, amount), options in outcomes.items():
+    alike = Counter((amount, tuple(sorted(options))) for (_, amount), options in outcomes.items())
+    for (amount, options), copies in sorted(alike.items()):
         paid_in, chances = map(np.array, zip(*options))
-        cents += round(amount * 100) * (generator.choice(paid_in, (trials, 1), p=chances) <= weeks)
-        means += amount * (chances @ (paid_in[:, None] <= weeks))
+        is_paid_by = paid_in[:, None] <= weeks
+        if copies == 1:
+            paid = is_paid_by[generator.choice(len(options), trials, p=chances)]
+        else:
+            paid = generator.multinomial(copies, chances, trials) @ is_paid_by
+        cents += round(amount * 100) * paid
+        means += copies * amount * (chances @ is_paid_by)
 
     rows = sorted(weekly_cash_range(spark, data_dir).collect())
     assert [row.week for row in rows] == list(weeks)

@@ -16,44 +16,18 @@ from cashtide.plans.evaluation.outcomes import read_current_ledger
 from cashtide.session import materialize_all
 from cashtide.sources.books import read_books
 from tests.books import invoice, write_books
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_as_defined, assert_same_rows, defined_rows, rows_of, run_sql
 
-CLEAN = f"({definition('clean_ledger')})"
-INVOICE = "ref_nbr, company, cust_id, doc_date, amount"
 WEEK_CHANCES = ["p_week_1", "p_week_2", "p_week_3", "p_week_4", "p_later"]
 
-# Per job: its learned columns, and SQL for the columns that do not depend on the model.
+# Per job: its learned columns, and the SQL definition of the columns that do not depend on the model.
 LEARNED = {
-    "learn_payment_delay": (
-        ["predicted_days"],
-        f"""SELECT {INVOICE}, if(status = 'past', dso_days, NULL) AS actual_days
-            FROM {CLEAN} WHERE doc_date >= '2024-04-01'""",
-    ),
-    "learn_late_risk": (
-        ["late_probability"],
-        f"""SELECT {INVOICE}, due_date,
-                   if(due_date <= '2024-07-14', status = 'present' OR collection_date > due_date + 14, NULL) AS was_late
-            FROM ({definition("traceable_rows")}) WHERE doc_date >= '2024-04-01' AND due_date IS NOT NULL""",
-    ),
-    "learn_payment_week": (
-        WEEK_CHANCES,
-        f"""SELECT {INVOICE}, if(actual_week <= 4, greatest(actual_week, 1), 5) AS actual_class
-            FROM ({definition("invoice_outcomes")})""",
-    ),
-    "learn_daily_collections": (
-        ["predicted_payments", "predicted_amount"],
-        f"""SELECT company, day AS collection_date, count(*) FILTER (l.collection_date = day) AS actual_payments,
-                   sum(if(l.collection_date = day, amount, 0)) AS actual_amount
-            FROM {CLEAN} l, (SELECT DATE '2024-06-03' + range::INT AS day FROM range(28))
-            WHERE status = 'past' GROUP BY company, day HAVING min(l.collection_date) <= '2024-06-02'""",
-    ),
-    "customer_payment_segments": (
-        ["segment"],
-        f"""SELECT key[1] AS company, key[2] AS cust_id,
-                   median AS median_dso, iqr AS iqr_dso, p100 - median AS tail_days
-            FROM ({definition("grain_profiles")}) WHERE count > 0""",
-    ),
-    "payment_anomaly_scores": (["anomaly_score"], f"SELECT {INVOICE}, status, terms_days FROM {CLEAN}"),
+    "learn_payment_delay": (["predicted_days"], "delay_holdout_rows"),
+    "learn_late_risk": (["late_probability"], "late_risk_holdout_rows"),
+    "learn_payment_week": (WEEK_CHANCES, "payment_week_outcomes"),
+    "learn_daily_collections": (["predicted_payments", "predicted_amount"], "daily_collection_actuals"),
+    "customer_payment_segments": (["segment"], "segment_features"),
+    "payment_anomaly_scores": (["anomaly_score"], "row_traits"),
 }
 
 
@@ -70,16 +44,15 @@ def ledger_rows(data_dir):
 @pytest.mark.parametrize("job", LEARNED)
 @pytest.mark.parametrize("books", ["awkward_books", "lonely_books", "empty_books"])
 def test_every_row_gets_a_finite_answer(spark, request, books, job):
-    data_dir, (learned, fixed_sql) = request.getfixturevalue(books), LEARNED[job]
-    result, fixed = JOBS[job](spark, data_dir), run_sql(data_dir, fixed_sql)
-    assert_same_rows(rows_of(result, *fixed.columns), fixed.fetchall())
+    data_dir, (learned, defined_part) = request.getfixturevalue(books), LEARNED[job]
+    result = JOBS[job](spark, data_dir)
+    assert_as_defined(result.select(run_sql(data_dir, definition(defined_part)).columns), defined_part, data_dir)
     assert np.isfinite(np.array(rows_of(result, *learned), float)).all()
 
 
 def test_learned_delays_halve_the_error_of_the_median(spark, sample_books):
     scored = JOBS["learn_payment_delay"](spark, sample_books).where("actual_days IS NOT NULL").toPandas()
-    training = f"FROM {CLEAN} WHERE status = 'past' AND doc_date < '2024-04-01' AND collection_date < '2024-04-01'"
-    [(median,)] = run_sql(sample_books, f"SELECT median(dso_days) {training}").fetchall()
+    [(median,)] = defined_rows("training_median_delay", sample_books)
     assert (scored.actual_days - scored.predicted_days).abs().mean() < 0.5 * (scored.actual_days - median).abs().mean()
 
 
@@ -99,8 +72,7 @@ def test_payment_weeks_beat_the_overall_shares(spark, sample_books):
 
 def test_daily_payments_beat_a_flat_mean(spark, sample_books):
     scored = JOBS["learn_daily_collections"](spark, sample_books).toPandas()
-    recent = f"FROM {CLEAN} WHERE status = 'past' AND collection_date BETWEEN '2024-05-06' AND '2024-06-02'"
-    means = dict(run_sql(sample_books, f"SELECT company, count(*) / 28 {recent} GROUP BY company").fetchall())
+    means = dict(defined_rows("recent_daily_means", sample_books))
     flat_error = (scored.actual_payments - scored.company.map(means).fillna(0)).abs().sum()
     assert (scored.actual_payments - scored.predicted_payments).abs().sum() < 0.7 * flat_error
 
@@ -175,6 +147,5 @@ def test_the_uncorrected_side_is_the_plan_forecast(spark, request, books):
     data_dir = request.getfixturevalue(books)
     result = JOBS["learn_plan_realisation"](spark, data_dir)
     weekly = result.where("planned_amount > 0").groupBy("week").sum("planned_amount")
-    expected = run_sql(data_dir, f"SELECT week, amount FROM ({definition('plan_cash_forecast')})")
-    assert_same_rows(weekly.collect(), expected.fetchall())
+    assert_same_rows(weekly.collect(), [row[:2] for row in defined_rows("plan_cash_forecast", data_dir)])
     assert result.where("corrected_amount < 0").isEmpty()
