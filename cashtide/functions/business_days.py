@@ -12,7 +12,16 @@ from dataclasses import dataclass, field
 from datetime import date, timedelta
 from functools import cached_property
 
-from cashtide.functions.dates import FRIDAY, MONDAY, SATURDAY, SUNDAY, THURSDAY, onto_weekday
+from cashtide.functions.dates import (
+    FRIDAY,
+    MONDAY,
+    SATURDAY,
+    SUNDAY,
+    THURSDAY,
+    TO_NEAREST_WEEKDAY,
+    TO_NEXT_WEEKDAY,
+    onto_weekday,
+)
 from cashtide.functions.expressions import array_of
 
 DEFAULT_YEARS = range(2023, 2028)
@@ -29,10 +38,6 @@ FLOATING_HOLIDAYS = (
     (11, 22, THURSDAY),
 )
 
-# Days that a date moves, from Monday to Sunday, in a week without holidays.
-_TO_NEAREST_WEEKDAY = (0, 0, 0, 0, 0, -1, 1)
-_TO_NEXT_WEEKDAY = (0, 0, 0, 0, 0, 2, 1)
-
 _EPOCH = date(1970, 1, 1)
 
 
@@ -43,7 +48,7 @@ def federal_holidays(years: Iterable[int] = DEFAULT_YEARS) -> frozenset[date]:
     # A New Year's Day on a Saturday is observed in the year before, so look one year ahead.
     for year in years | {year + 1 for year in years}:
         fixed = [date(year, month, day) for month, day, since in FIXED_HOLIDAYS if year >= since]
-        days.update(fixed, (day + timedelta(_TO_NEAREST_WEEKDAY[day.weekday()]) for day in fixed))
+        days.update(fixed, (day + timedelta(TO_NEAREST_WEEKDAY[day.weekday()]) for day in fixed))
         for month, day, weekday in FLOATING_HOLIDAYS:
             earliest = date(year, month, day)
             days.add(earliest + timedelta((weekday - earliest.weekday()) % 7))
@@ -70,7 +75,7 @@ class BusinessCalendar:
 
     def following(self, day: str) -> str:
         """The first business day on or after the date."""
-        return f"date_add({day}, {self._move(day, self._following, _TO_NEXT_WEEKDAY)})"
+        return f"date_add({day}, {self._move(day, self._following, TO_NEXT_WEEKDAY)})"
 
     def adjusted(self, day: str) -> str:
         """The business day on which a payment meant for the date is really made.
@@ -97,7 +102,7 @@ class BusinessCalendar:
             attempt -> IF(attempt.settled, attempt.day, {self.adjusted("attempt.day")}))"""
 
     def _adjustment(self, day: str) -> str:
-        return self._move(day, self._adjusted, _TO_NEAREST_WEEKDAY)
+        return self._move(day, self._adjusted, TO_NEAREST_WEEKDAY)
 
     def _move(self, day: str, rule: Callable[[int], int], usual: tuple[int, ...]) -> str:
         """The days that ``rule`` moves a date: ``usual`` by weekday, except next to a holiday."""

@@ -10,6 +10,10 @@ from cashtide.functions.expressions import array_of, literal
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY, FRIDAY, SATURDAY, SUNDAY = range(7)
 
+# The days that take a date off the weekend, from Monday to Sunday.
+TO_NEAREST_WEEKDAY = (0, 0, 0, 0, 0, -1, 1)
+TO_NEXT_WEEKDAY = (0, 0, 0, 0, 0, 2, 1)
+
 # Spreadsheets count days from this origin. Serials outside the span are keying errors.
 SERIAL_ORIGIN = date(1899, 12, 30)
 FIRST_VALID_DATE = date(1678, 1, 1)
@@ -50,7 +54,7 @@ def onto_weekday(day: str, weekday: str) -> str:
 
 def past_weekend(day: str) -> str:
     """The next Monday for a Saturday or Sunday, else the date itself. Holidays play no part."""
-    return f"date_add({day}, get(array(0, 0, 0, 0, 0, 2, 1), weekday({day})))"
+    return f"date_add({day}, get({array_of(TO_NEXT_WEEKDAY)}, weekday({day})))"
 
 
 def months_apart(later: str, earlier: str) -> str:

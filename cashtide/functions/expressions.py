@@ -27,6 +27,11 @@ def array_of(values: Iterable[str | date | int | float]) -> str:
     return f"array({', '.join(map(literal, values))})"
 
 
+def to_places(value: str, places: int) -> str:
+    """A double to so many decimal places. Spark's ``round`` would go through a BigDecimal per row."""
+    return f"rint(({value}) * 1e{places}) / 1e{places}"
+
+
 def named(**expressions: str) -> list[Column]:
     """Aliased columns for ``select`` or ``agg``, in the order given."""
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]

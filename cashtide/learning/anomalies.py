@@ -10,8 +10,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from cashtide.functions.dates import weekday_name
-from cashtide.functions.expressions import array_of, derive, literal, named
+from cashtide.functions.dates import WEEKDAYS
+from cashtide.functions.expressions import array_of, derive, literal, named, to_places
 from cashtide.operators.cleaning import ACCOUNT, IS_PAID
 from cashtide.operators.joins import lookup
 from cashtide.session import materialize
@@ -56,29 +56,29 @@ def score_rows(ledger: DataFrame) -> DataFrame:
         f"{literal(usual[f'{cause}_effect'] or 0.0)} * coalesce({cause}_clipped - {cause}_centre, 0)"
         for cause in ("terms", "amount")
     )
-    counts = [(count or 0) + 1 for count in usual.weekdays]
-    prior = array_of(PRIOR_ROWS * count / sum(counts) for count in counts)
-    favourite = f"greatest({', '.join(f'weekdays[{n}] - int(paid_on = {n}) + {prior}[{n}]' for n in range(7))})"
     parts = {"amount": "amount_z", "terms": "terms_z", "delay": "delay_z", "weekday": "weekday_z"}
-    sizes = (f"named_struct('size', abs({part}), 'reason', '{reason}')" for reason, part in parts.items())
+    largest = f"greatest({', '.join(f'abs({part})' for part in parts.values())})"
+    reasons = (f"WHEN abs({part}) THEN '{reason}'" for reason, part in parts.items())
+    squares = " + ".join(f"coalesce({part} * {part}, 0)" for part in parts.values())
     return (
-        lookup(rows, customers, ["cust_id"])
+        lookup(rows, _with_weekday_weights(customers, usual), ["cust_id"])
+        .transform(derive, **{column: sql for name in TRAITS for column, sql in _others(name, usual).items()})
         .transform(derive, **{column: sql for name in TRAITS for column, sql in _norm(name, usual).items()})
         .transform(
             derive,
             amount_z="(amount_value - amount_centre) / amount_spread",
             terms_z="(terms_value - terms_centre) / terms_spread",
             delay_z=f"(delay_value - delay_centre - ({explained})) / delay_spread",
-            weekday_z=f"sqrt(2 * ln({favourite} / (weekdays[paid_on] - 1 + {prior}[paid_on])))",
+            weekday_z="sqrt(2 * ln(favourite_weight / weekday_weights[paid_on]))",
         )
         .select(
             *("ref_nbr", *ACCOUNT, "status", "doc_date", "amount", "terms_days"),
             *named(
                 delay_days="delay_value",
-                collection_weekday=f"IF({IS_PAID}, {weekday_name('collection_date')}, NULL)",
-                **{part: f"round({part}, 4)" for part in parts.values()},
-                anomaly_score=f"round(sqrt({' + '.join(f'coalesce({z} * {z}, 0)' for z in parts.values())}), 4)",
-                main_reason=f"array_max(array({', '.join(sizes)})).reason",
+                collection_weekday=f"get({array_of(WEEKDAYS)}, paid_on)",
+                **{part: part for part in parts.values()},
+                anomaly_score=to_places(f"sqrt({squares})", 4),
+                main_reason=f"CASE {largest} {' '.join(reasons)} END",
             ),
         )
     )
@@ -94,7 +94,7 @@ def _customer_moments(rows: DataFrame) -> DataFrame:
     moments = {"weekdays": f"array({', '.join(f'count_if(paid_on = {n})' for n in range(7))})"}
     for name in TRAITS:
         value = f"{name}_clipped"
-        moments[f"{name}_rows"] = f"count({value})"
+        moments[f"{name}_rows"] = f"double(count({value}))"
         moments[f"{name}_mean"] = f"avg({value})"
         moments[f"{name}_scatter"] = f"var_pop({value}) * count({value})"
     for cause in ("terms", "amount"):
@@ -115,18 +115,37 @@ def _pooled_moments(customers: DataFrame) -> Row:
     return customers.select(*named(**pooled)).first()
 
 
+def _with_weekday_weights(customers: DataFrame, usual: Row) -> DataFrame:
+    """Per weekday, the customer's payments other than the one being scored, plus its share of the prior."""
+    counts = [(count or 0) + 1 for count in usual.weekdays]
+    weights = (f"weekdays[{n}] - 1 + {literal(PRIOR_ROWS * count / sum(counts))}" for n, count in enumerate(counts))
+    weighted = derive(customers, weekday_weights=f"array({', '.join(weights)})")
+    return derive(weighted, favourite_weight="array_max(weekday_weights)")
+
+
+def _variance(name: str, kind: str, usual: Row) -> float:
+    return max(usual[f"{name}_{kind}"] or 0.0, TRAITS[name].least_spread ** 2)
+
+
+def _others(name: str, usual: Row) -> dict[str, str]:
+    """How many other rows of the customer have the trait, also counting the prior, and their scatter."""
+    prior_rows = literal(_variance(name, "within", usual) / _variance(name, "between", usual))
+    own_share = f"pow({name}_clipped - {name}_mean, 2) * {name}_rows / greatest({name}_rows - 1, 1)"
+    return {
+        f"{name}_evidence": f"greatest({name}_rows - 1, 0) + {prior_rows}",
+        f"{name}_scatter": f"greatest({name}_scatter - {own_share}, 0)",
+    }
+
+
 def _norm(name: str, usual: Row) -> dict[str, str]:
     """The centre and spread of a trait among the customer's other rows."""
-    floor = TRAITS[name].least_spread ** 2
     overall = literal(usual[f"{name}_mean"] or 0.0)
-    within, between = (max(usual[f"{name}_{kind}"] or 0.0, floor) for kind in ("within", "between"))
-    rows, others, own = f"{name}_rows", f"greatest({name}_rows - 1, 0)", f"{name}_clipped"
-    evidence = f"({others} + {literal(within / between)})"
-    scatter = f"{name}_scatter - pow({own} - {name}_mean, 2) * {rows} / greatest({others}, 1)"
-    variance = f"(greatest({scatter}, 0) + {literal(PRIOR_ROWS * within)}) / (greatest({others} - 1, 0) + {PRIOR_ROWS})"
+    pull = f"{name}_rows * ({name}_mean - {overall}) - ({name}_clipped - {overall})"
+    prior_scatter = literal(PRIOR_ROWS * _variance(name, "within", usual))
+    variance = f"({name}_scatter + {prior_scatter}) / (greatest({name}_rows - 2, 0) + {PRIOR_ROWS})"
     return {
-        f"{name}_centre": f"{overall} + ({rows} * {name}_mean - {own} - {others} * {overall}) / {evidence}",
-        f"{name}_spread": f"sqrt(greatest({variance} * (1 + 1 / {evidence}), {literal(floor)}))",
+        f"{name}_centre": f"{overall} + ({pull}) / {name}_evidence",
+        f"{name}_spread": f"greatest(sqrt({variance} * (1 + 1 / {name}_evidence)), {TRAITS[name].least_spread})",
     }
 
 

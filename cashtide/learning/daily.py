@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.functions.business_days import BusinessCalendar
-from cashtide.functions.expressions import array_of, derive, literal, named
+from cashtide.functions.expressions import array_of, derive, literal, named, to_places
 from cashtide.functions.money import total
 from cashtide.operators.cleaning import payments
 from cashtide.session import materialize
@@ -67,8 +67,8 @@ def forecast_daily_payments(
             *named(
                 actual_payments="coalesce(actual_payments, 0)",
                 actual_amount="coalesce(actual_amount, 0)",
-                predicted_payments=f"round({predicted}, 4)",
-                predicted_amount=f"round({predicted} * mean_amount, 2)",
+                predicted_payments=to_places(predicted, 4),
+                predicted_amount=to_places(f"{predicted} * mean_amount", 2),
             ),
         )
     )

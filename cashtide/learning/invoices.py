@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.functions.dates import month_start, week_after
-from cashtide.functions.expressions import derive, literal, named
+from cashtide.functions.expressions import derive, literal, named, to_places
 from cashtide.learning.features import DELAY_FEATURES, GRACE_DAYS, with_track_record
 from cashtide.learning.linear import LinearModel, fit_log_odds, fit_median
 from cashtide.operators.cleaning import ACCOUNT, IS_PAID, traceable
@@ -49,7 +49,7 @@ def predict_delays(ledger: DataFrame, split: date) -> DataFrame:
     )
     featured = materialize(with_track_record(rows.where(f"known_delay IS NOT NULL OR doc_date >= {start}"), split))
     return featured.where(f"doc_date >= {start}").selectExpr(
-        *_INVOICE, "actual_days", f"round({fit_delay(featured).score}, 4) AS predicted_days"
+        *_INVOICE, "actual_days", f"{to_places(fit_delay(featured).score, 4)} AS predicted_days"
     )
 
 
@@ -85,7 +85,7 @@ def predict_late_risk(ledger: DataFrame, split: date, settings: Settings = DEFAU
         "due_date",
         "amount",
         f"IF({deadline} <= {settings.cutoff_sql}, is_late, NULL) AS was_late",
-        f"round(1 / (1 + exp(-{model.score})), 6) AS late_probability",
+        f"{to_places(f'1 / (1 + exp(-{model.score}))', 6)} AS late_probability",
     )
 
 

@@ -65,7 +65,7 @@ def fit_median(
 
 def fit_log_odds(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Logistic regression on a boolean label."""
-    regression = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=40, tol=1e-5)
+    regression = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=40, tol=1e-4)
     fitted = regression.fit(examples.select(feature_vector(features), *named(label=f"double({label})")))
     intercept = max(-_MAX_LOG_ODDS, min(_MAX_LOG_ODDS, fitted.intercept))
     return LinearModel(intercept, dict(zip(features, fitted.coefficients.toArray())))

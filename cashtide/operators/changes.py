@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from cashtide.functions.expressions import derive, literal, named
 from cashtide.operators.joins import lookup
-from cashtide.sources.schemas import LEDGER
+from cashtide.schemas import LEDGER
 
 IS_VALID = "coalesce(ref_nbr IS NOT NULL AND change_type IN ('upsert', 'delete'), false)"
 IS_UPSERT = "change_type = 'upsert'"

@@ -23,3 +23,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     same_key = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     joined = rows.join(table.withColumnsRenamed(renamed), F.expr(same_key), how)
     return joined.drop(*renamed.values())
+
+
+def lookup_all(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left :func:`lookup` in a table that may itself repeat one key very often.
+
+    Spark can cut both sides of an inner join, but only the left of a left join. So the matches come
+    from an inner join, and the rows without one are added to them.
+    """
+    unmatched = lookup(rows, table.select(*keys).distinct(), keys, "anti")
+    return lookup(rows, table, keys, "inner").unionByName(unmatched, allowMissingColumns=True)

@@ -11,12 +11,12 @@ from cashtide.functions.dates import month_start, months_apart, past_weekend
 from cashtide.functions.expressions import derive, literal, named
 from cashtide.functions.ladders import full_days
 from cashtide.operators.cleaning import IS_PAID, NO_ID, PAYER
-from cashtide.operators.joins import lookup
+from cashtide.operators.joins import lookup, lookup_all
 from cashtide.operators.prediction import with_week
 from cashtide.operators.weekdays import preferred_weekdays
+from cashtide.schemas import BILLING_KEY
 from cashtide.session import spread
 from cashtide.settings import DEFAULTS, Settings
-from cashtide.sources.schemas import BILLING_KEY
 
 SCHEDULE_COLUMNS = (
     *BILLING_KEY,
@@ -49,7 +49,7 @@ def map_customers(plan: DataFrame, mapping: DataFrame) -> DataFrame:
     """
     shared = set(plan.columns).intersection(mapping.columns).difference(BILLING_KEY)
     customers = derive(mapping, mapped="true").withColumnsRenamed({c: f"mapping_{c}" for c in shared})
-    return derive(lookup(spread(plan), customers, BILLING_KEY), mapped="mapped IS NOT NULL")
+    return derive(lookup_all(spread(plan), customers, BILLING_KEY), mapped="mapped IS NOT NULL")
 
 
 def id_contains(tokens: Iterable[str]) -> str:

@@ -17,12 +17,12 @@ from cashtide.plans.forecast.receivables import publish_receivables
 from cashtide.plans.forecast.revenue import publish_plan_forecast
 from cashtide.plans.ingest.inputs import prepare_exports
 from cashtide.plans.ingest.loads import load_whole
+from cashtide.schemas import ORGANISATION
 from cashtide.session import concurrently, materialize_all
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_books, read_table
 from cashtide.sources.exports import read_export_files
 from cashtide.sources.outputs import Outputs, Published
-from cashtide.sources.schemas import ORGANISATION
 
 
 def run_cash_forecast(

@@ -12,11 +12,11 @@ from cashtide.functions.money import TOTAL, total
 from cashtide.operators import cleaning
 from cashtide.operators.planning import map_customers
 from cashtide.operators.weekdays import weekday_profile
+from cashtide.schemas import LEDGER, MAPPING, plan_feed
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_ledger, read_mapping, read_plan, read_table
 from cashtide.sources.exports import Exports
 from cashtide.sources.outputs import Outputs
-from cashtide.sources.schemas import LEDGER, MAPPING, plan_feed
 
 
 class PreparedInputs(NamedTuple):

@@ -12,12 +12,12 @@ from cashtide.functions.dates import months_apart
 from cashtide.functions.expressions import literal, named
 from cashtide.operators.joins import lookup
 from cashtide.operators.planning import unpivot_months
+from cashtide.schemas import BILLING_KEY, LEDGER, MAPPING, Feed, plan_feed
 from cashtide.session import concurrently
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_table
 from cashtide.sources.exports import POSITION, REASONS, Exports, of_feed
 from cashtide.sources.outputs import Outputs
-from cashtide.sources.schemas import BILLING_KEY, LEDGER, MAPPING, Feed, plan_feed
 from cashtide.sources.tables import Table
 
 

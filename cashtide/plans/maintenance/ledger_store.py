@@ -17,10 +17,10 @@ from cashtide.operators.changes import (
 from cashtide.operators.cleaning import ACCOUNT, clean_ledger, delay_history
 from cashtide.operators.joins import lookup
 from cashtide.operators.statistics import describe
+from cashtide.schemas import LEDGER, TABLE_SCHEMAS
 from cashtide.session import concurrently, materialized, new_folder
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_table
-from cashtide.sources.schemas import LEDGER, TABLE_SCHEMAS
 from cashtide.sources.tables import KeyedTable
 
 STORED_STATISTICS = ("count", "mean", "median", "mode", "p80", "p100")

@@ -11,10 +11,10 @@ from cashtide.operators.components import connected_components
 from cashtide.operators.joins import lookup
 from cashtide.operators.planning import billing_habits, id_contains
 from cashtide.operators.similarity import near_names
+from cashtide.schemas import BILLING_KEY
 from cashtide.session import materialize, materialize_all
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import Books, read_books, read_ledger
-from cashtide.sources.schemas import BILLING_KEY
 
 
 def _is_given(column: str) -> str:

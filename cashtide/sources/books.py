@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cashtide.functions.business_days import BusinessCalendar
 from cashtide.functions.expressions import literal
 from cashtide.operators.cleaning import clean_ledger, normalise_mapping, normalise_plan
+from cashtide.schemas import TABLE_SCHEMAS, plan_feed
 from cashtide.session import SKEW_CONFIG, fill_in
 from cashtide.settings import DEFAULTS, Settings
-from cashtide.sources.schemas import TABLE_SCHEMAS, plan_feed
 
 # A backlog is worked off in micro-batches of about this size, which also bounds any hot key's share.
 MAX_BYTES_PER_BATCH = 4 * 1024**3

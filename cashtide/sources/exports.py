@@ -23,8 +23,8 @@ from cashtide.functions.csv_fields import (
 )
 from cashtide.functions.expressions import array_of, derive, literal, named
 from cashtide.operators.joins import lookup
+from cashtide.schemas import Feed, Field
 from cashtide.session import materialize, spread
-from cashtide.sources.schemas import Feed, Field
 
 REASONS = ("bad_header", "bad_shape", "bad_number")
 POSITION = ("file_name", "line_no")

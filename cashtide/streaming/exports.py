@@ -9,10 +9,10 @@ from cashtide.functions.expressions import named
 from cashtide.functions.money import total
 from cashtide.operators.cleaning import IS_OPEN, IS_PAID, clean_ledger
 from cashtide.operators.joins import lookup
+from cashtide.schemas import LEDGER, TABLE_SCHEMAS
 from cashtide.session import concurrently, materialized
 from cashtide.sources.books import stream_table
 from cashtide.sources.exports import POSITION, Exports, first_lines, of_feed
-from cashtide.sources.schemas import LEDGER, TABLE_SCHEMAS
 from cashtide.sources.tables import KeyedTable, Table, no_rows
 from cashtide.streaming.job import TableJob
 

@@ -15,9 +15,9 @@ from cashtide.operators.cleaning import ACCOUNT, IS_OPEN, clean_ledger, payments
 from cashtide.operators.dashboards import dated
 from cashtide.operators.joins import lookup
 from cashtide.operators.prediction import predict_payments
+from cashtide.schemas import LEDGER
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_ledger, stream_table
-from cashtide.sources.schemas import LEDGER
 from cashtide.sources.tables import KeyedTable, Table, no_rows
 from cashtide.streaming.job import TableJob
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from cashtide.functions.dates import serial_of
-from cashtide.sources.schemas import BILLING_KEY, LEDGER, MAPPING, TABLE_SCHEMAS, Feed, plan_feed
+from cashtide.schemas import BILLING_KEY, LEDGER, MAPPING, TABLE_SCHEMAS, Feed, plan_feed
 
 CUTOFF = date(2024, 7, 28)
 AWKWARD_SEED = 1

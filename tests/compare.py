@@ -9,7 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.definitions import definition
-from cashtide.sources.schemas import TABLE_SCHEMAS
+from cashtide.schemas import TABLE_SCHEMAS
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 

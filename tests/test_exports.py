@@ -7,10 +7,10 @@ import pytest
 
 from cashtide import Settings
 from cashtide.plans.ingest.loads import check_files, load_ledger, load_plan, load_whole
+from cashtide.schemas import LEDGER, MAPPING, TABLE_SCHEMAS
 from cashtide.sources import exports
 from cashtide.sources.exports import Exports, read_export_files, unpack_extra_columns
 from cashtide.sources.outputs import Outputs
-from cashtide.sources.schemas import LEDGER, MAPPING, TABLE_SCHEMAS
 from tests.books import export
 from tests.compare import rows_of
 

@@ -9,8 +9,8 @@ import pytest
 from cashtide import Settings
 from cashtide.cli import main
 from cashtide.jobs import JOBS
+from cashtide.schemas import LEDGER, MAPPING, ORGANISATION, plan_feed
 from cashtide.sources.outputs import Outputs
-from cashtide.sources.schemas import LEDGER, MAPPING, ORGANISATION, plan_feed
 from tests.books import invoice, write_books
 from tests.compare import assert_as_defined, rows_of
 
