@@ -95,5 +95,4 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _list(arguments: argparse.Namespace) -> None:
     width = max(map(len, JOBS))
-    for name, job in JOBS.items():
-        print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import derive, named
 from cashtide.operators.joins import lookup
@@ -31,7 +32,7 @@ def running_total(
 
     ``order`` names columns that sort ascending with nulls first. Each slice is summed on its own
     and then raised by what the group's earlier slices carry into it. At most one group continues
-    into each slice, so that table has fewer rows than there are slices.
+    into each slice, so that table has fewer rows than there are slices and is safe to broadcast.
     """
     group = ", ".join(keys)
     slices = sliced(rows, keys, order)
@@ -45,7 +46,7 @@ def running_total(
     so_far = f"PARTITION BY {group}, slice ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
     within = derive(slices, within_slice=f"sum({value}) OVER ({so_far})")
     return (
-        lookup(within, carried, [*keys, "slice"])
+        lookup(within, F.broadcast(carried), [*keys, "slice"])
         .transform(derive, **{name: "within_slice + coalesce(carried, 0)"})
         .drop("slice", "within_slice", "carried")
     )

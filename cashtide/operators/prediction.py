@@ -25,6 +25,7 @@ from cashtide.operators.cleaning import ACCOUNT, IS_OPEN, PAYER, dated_since, de
 from cashtide.operators.joins import lookup
 from cashtide.operators.statistics import describe, describe_grains
 from cashtide.operators.weekdays import preferred_weekdays
+from cashtide.session import spread
 from cashtide.settings import DEFAULTS, Settings
 
 DELAY_GRAINS = (("company",), ("company_id",), ("customer_name",), PAYER, ACCOUNT)
@@ -92,7 +93,7 @@ class PaymentHabits:
     def attach(self, invoices: DataFrame) -> DataFrame:
         """Add ``ladder`` and ``weekdays``; they are null for a customer without history."""
         with_ladder = lookup(invoices, self.ladders, [*self.scope, *ACCOUNT])
-        return lookup(with_ladder, self.weekdays, [*self.scope, *PAYER])
+        return spread(lookup(with_ladder, self.weekdays, [*self.scope, *PAYER]), sized_like=invoices)
 
 
 def open_as_of(ledger: DataFrame, cutoff: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -12,8 +12,7 @@ from cashtide.functions.dates import week_after
 from cashtide.functions.expressions import array_of, derive, named
 from cashtide.functions.ladders import candidates, thin_by_gap
 from cashtide.functions.money import total
-from cashtide.operators.cleaning import ACCOUNT, IS_PAID, PAYER, dated_since, traceable
-from cashtide.operators.joins import lookup
+from cashtide.operators.cleaning import ACCOUNT, IS_PAID, dated_since, traceable
 from cashtide.operators.prediction import (
     PaymentHabits,
     after_delay,
@@ -98,8 +97,8 @@ def sweep(
     same_week = f"{week_after('pred_date', 'cutoff')} = {week_after('actual_date', 'cutoff')}"
     rank = "row_number() OVER (ORDER BY mean_abs_error NULLS LAST, gap_days, lead_days)"
     return (
-        lookup(unpaid, by_gap, ACCOUNT)
-        .transform(lookup, preferred_weekdays(paid), PAYER)
+        PaymentHabits(by_gap, preferred_weekdays(paid))
+        .attach(unpaid)
         .selectExpr("cutoff", "doc_date", "actual_date", "weekdays", "ladders", grid)
         .transform(derive, ladder="ladders[gap_days]")
         .transform(date_by_ladder, settings, "cutoff", lambda delay: after_delay(delay, "lead_days"))

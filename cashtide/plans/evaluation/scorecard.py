@@ -1,4 +1,4 @@
-"""Which prediction rule to use, judged by the payments that followed the cutoff."""
+"""Which prediction rule to use, going by the payments that followed the cutoff."""
 
 from __future__ import annotations
 

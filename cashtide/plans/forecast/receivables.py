@@ -55,8 +55,8 @@ def publish_receivables(
             return outputs.publish(
                 tables={"receivables_dashboard": receivables_rows(detail)},
                 stamped_csv={
-                    "predict_open_invoices": unpack_extra_columns(with_date_parts(detail)),
-                    "receivables_forecast": weekly_receivables(detail),
+                    "predict_open_invoices": unpack_extra_columns(with_date_parts(detail), ledger),
+                    "receivables_forecast": weekly_receivables(detail).orderBy("week"),
                 },
             )
 

@@ -43,9 +43,9 @@ def publish_plan_forecast(
             stamped_csv={
                 "trailing_mean_dso": trailing_delays(habits),
                 "trailing_invoice_day": trailing_invoice_days(habits),
-                "plan_invoice_schedule": unpack_extra_columns(schedule),
+                "plan_invoice_schedule": unpack_extra_columns(schedule, plan, mapping),
                 "plan_forecast_records": records,
-                "plan_cash_forecast": weekly_plan(records),
+                "plan_cash_forecast": weekly_plan(records).orderBy("week"),
             }
         )
 

@@ -25,6 +25,9 @@ from cashtide.sources.tables import KeyedTable
 
 STORED_STATISTICS = ("count", "mean", "median", "mode", "p80", "p100")
 
+_DOCUMENT_SCHEMA = f"{LEDGER.schema}, change_type string, update_id bigint, posted_at timestamp_ntz"
+_QUARANTINE_SCHEMA = f"{TABLE_SCHEMAS['ledger_updates']}, reason string"
+
 
 class StoredLedger:
     """The raw ledger as a table into which batches of the change feed are merged.
@@ -34,10 +37,9 @@ class StoredLedger:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = TABLE_SCHEMAS["ledger_updates"]
         self.spark = spark
-        self.documents = KeyedTable(spark, f"{folder}/ledger", ["ref_nbr"], schema)
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["update_id"], f"{schema}, reason string")
+        self.documents = KeyedTable(spark, f"{folder}/ledger", ["ref_nbr"], _DOCUMENT_SCHEMA)
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["update_id"], _QUARANTINE_SCHEMA)
 
     def seed(self, raw_ledger: DataFrame) -> None:
         """Store the exported ledger that the feed continues, unless a ledger is stored already."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import derive, named
 from cashtide.functions.money import AMOUNT
@@ -24,7 +25,8 @@ def chain_versions(postings: DataFrame) -> DataFrame:
     """Number each document's distinct postings and link each to its neighbours.
 
     A document with very many postings spans several slices. Each slice is chained on its own, and
-    a summary per slice supplies what lies across the seams.
+    a summary per slice supplies what lies across the seams. Only a slice's first and last document
+    can cross one, so the seams are safe to broadcast.
     """
     slices = derive(sliced(postings, ["ref_nbr"], ["valid_from", "update_id"]), is_paid=IS_PAID)
     across = "OVER (PARTITION BY ref_nbr ORDER BY slice)"
@@ -55,7 +57,7 @@ def chain_versions(postings: DataFrame) -> DataFrame:
         paid_before=f"lag(is_paid) {within}",
         next_at=f"lead(valid_from) {within}",
     )
-    return lookup(chained, seams, ["ref_nbr", "slice"]).select(
+    return lookup(chained, F.broadcast(seams), ["ref_nbr", "slice"]).select(
         *_POSTING_COLUMNS,
         *named(
             version="int(place + coalesce(earlier, 0))",

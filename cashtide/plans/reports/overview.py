@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,6 @@ from cashtide.functions.dates import onto_weekday
 from cashtide.functions.expressions import array_of, derive, literal, named
 from cashtide.functions.money import share, total
 from cashtide.operators.cleaning import ACCOUNT, NOT_AVAILABLE, dated_since, payments
-from cashtide.operators.joins import lookup
 from cashtide.plans.reports.history import REPORTING_START
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_ledger
@@ -69,12 +69,15 @@ def active_customers(ledger: DataFrame, first: date, last: date, weeks: int = 13
 def heavy_customers(ledger: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The customers with at least ``min_share`` of their company's billing.
 
-    Summing per account shuffles little enough that no sketch is needed, so the shares are exact.
+    Summing per account shuffles little enough that no sketch is needed, so the shares are exact. At
+    most ``1 / min_share`` customers can qualify, so each task passes on only its largest that many.
     """
     accounts = ledger.groupBy(*ACCOUNT).agg(*named(amount="sum(amount)"))
     companies = accounts.groupBy("company").agg(*named(company_amount=total("amount")))
     return (
-        lookup(accounts, companies, ["company"], "inner")
+        derive(accounts, rank="row_number() OVER (PARTITION BY company ORDER BY amount DESC, cust_id)")
+        .where(f"rank <= {math.ceil(1 / min_share)}")
+        .join(companies, "company")
         .where(f"amount >= company_amount * {min_share}")
         .selectExpr(*ACCOUNT, "company_amount", f"{share('amount', 'company_amount')} AS estimated_share")
     )

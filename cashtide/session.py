@@ -79,6 +79,16 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if it does not exist. They leave the JVM in one piece, however many."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
+    return [line.rpartition("/")[2] for line in listing.splitlines()]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table in the shared folder.
 
@@ -116,14 +126,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a small input out over all cores, ahead of work that is heavy per row.
 
-    Spark sizes tasks by bytes, so it would leave such an input to one. A large input has enough
-    tasks already and is not shuffled.
+    Spark sizes tasks by bytes, so it would leave such an input, or its hot key, to one task. A large
+    input has enough tasks already and is not shuffled. Estimates mean little after a join, so there
+    ``sized_like`` names the rows that went into it.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _BYTES_TO_FILL_A_CORE else rows
+    size = estimated_bytes(rows if sized_like is None else sized_like)
+    return rows.repartition(cores) if size < cores * _BYTES_TO_FILL_A_CORE else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -36,13 +36,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None
     return spark.read.schema(schema or TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """One input table as a stream that picks up further files as they land."""
     fill_in(spark, SKEW_CONFIG)
     # The stream source insists on a folder or a pattern; the braces let a single file qualify too.
     return (
         spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(f"{data_dir}/{{{name}.parquet}}")
     )
 

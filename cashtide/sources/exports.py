@@ -53,7 +53,7 @@ def read_export_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFram
     )
     lines = materialize(reduce(DataFrame.unionByName, feeds))
     lines_before = "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - lines"
-    blocks = (
+    blocks = materialize(
         lines.groupBy("file_name", "block")
         .agg(*named(lines="count(*)", first_position="min(position)"))
         .selectExpr("file_name", "block", f"{lines_before} - first_position + 1 AS shift")
@@ -129,8 +129,9 @@ class Exports:
                           WHEN size(fields) != width OR {has_open_quote("text")} THEN 'bad_shape'
                           WHEN NOT {are_numbers(numbers)} THEN 'bad_number' END"""
         self._records = (
-            lookup(spread(lines.where(f"NOT {is_blank('raw_bytes')}")), self.layouts, ["file_name"], "inner")
+            lookup(lines.where(f"NOT {is_blank('raw_bytes')}"), self.layouts, ["file_name"], "inner")
             .where("line_no > header_line_no")
+            .transform(spread, sized_like=lines)
             .transform(derive, text=line_text("raw_bytes"))
             # As a generator's output a line is split once, not again in every filter on its fields.
             .transform(derive, fields=f"explode(array({split_fields('text')}))")
@@ -167,13 +168,14 @@ class Exports:
         return self._records.where("reason IS NOT NULL").selectExpr(*keep, "reason", "raw_bytes")
 
 
-def unpack_extra_columns(rows: DataFrame) -> DataFrame:
-    """Give each unknown input column that travelled along its own column, under its own header.
+def unpack_extra_columns(rows: DataFrame, *inputs: DataFrame) -> DataFrame:
+    """Give each unknown column that travelled along from ``inputs`` its own column in ``rows``.
 
-    A header that clashes with another column gets trailing underscores.
+    It keeps its header, with trailing underscores if that clashes with another column.
     """
-    for packed in [column for column in rows.columns if column.endswith(_EXTRAS_SUFFIX)]:
-        found = rows.selectExpr(f"explode({packed}.name)").distinct().take(MAX_EXTRA_COLUMNS + 1)
+    origins = {column: frame for frame in inputs for column in frame.columns if column.endswith(_EXTRAS_SUFFIX)}
+    for packed, origin in origins.items():
+        found = origin.selectExpr(f"explode({packed}.name)").distinct().take(MAX_EXTRA_COLUMNS + 1)
         if len(found) > MAX_EXTRA_COLUMNS:
             rows = derive(rows, **{packed: f"to_json({packed})"})
             continue

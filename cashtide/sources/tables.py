@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from cashtide.functions.expressions import derive
 from cashtide.operators.joins import lookup
-from cashtide.session import hadoop_path
+from cashtide.session import hadoop_path, list_folder
 
 _CSV = {"header": "true", "escape": '"', "encoding": "UTF-8"}
 _WRITE_OPTIONS = {
@@ -69,6 +69,7 @@ class Table:
         self.path = path
         self.schema = schema
         self.file_format = file_format
+        self._seen_finished: set[_Version] = set()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -99,20 +100,23 @@ class Table:
         if not self.has(label):
             self._write(rows, self._next(is_full=False, label=label))
 
+    def compact(self) -> None:
+        """Fold the writes so far into one full write. Their labels stay known."""
+        self.replace(self.read())
+
     def _versions(self) -> list[_Version]:
-        file_system, location = hadoop_path(self.spark, self.path)
-        if not file_system.exists(location):
-            return []
-        names = (status.getPath().getName() for status in file_system.listStatus(location))
         return sorted(
             _Version(int(match[1]), match[2] == "full", match[3], f"{self.path}/{match[0]}")
-            for match in map(_VERSION_NAME.fullmatch, names)
+            for match in map(_VERSION_NAME.fullmatch, list_folder(self.spark, self.path))
             if match
         )
 
     def _finished(self, version: _Version) -> bool:
-        file_system, marker = hadoop_path(self.spark, f"{version.path}/_SUCCESS")
-        return file_system.exists(marker)
+        if version not in self._seen_finished:
+            file_system, marker = hadoop_path(self.spark, f"{version.path}/_SUCCESS")
+            if file_system.exists(marker):
+                self._seen_finished.add(version)
+        return version in self._seen_finished
 
     def _current(self) -> list[_Version]:
         """The last finished full write and the finished writes after it, oldest first."""
@@ -195,7 +199,3 @@ class KeyedTable(Table):
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """The same as :meth:`upsert`: stored rows with the same keys give way."""
         self.upsert(rows, label=label)
-
-    def compact(self) -> None:
-        """Fold the upserts so far into one full write."""
-        self.replace(self.read())

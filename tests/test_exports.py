@@ -94,12 +94,12 @@ def test_unknown_columns_pass_through_under_names_that_do_not_clash(lines, monke
         export("ledger/b.csv", LEDGER_HEADER, ledger_line("008")),
     )
     records = Exports(files, [LEDGER]).accepted(LEDGER, extras=True)
-    with_extras, without = (row.asDict() for row in unpack_extra_columns(records).orderBy("ref_nbr").collect())
+    with_extras, without = (row.asDict() for row in unpack_extra_columns(records, records).orderBy("ref_nbr").collect())
     extras = {"Memo": "one", "Memo.14": "two", "AMOUNT_": "three", "a.b`c": "four"}
     assert extras.items() <= with_extras.items() and dict.fromkeys(extras).items() <= without.items()
 
     monkeypatch.setattr(exports, "MAX_EXTRA_COLUMNS", 3)
-    assert '"value":"four"' in unpack_extra_columns(records).orderBy("ref_nbr").first()[-1]
+    assert '"value":"four"' in unpack_extra_columns(records, records).orderBy("ref_nbr").first()[-1]
 
 
 def test_lines_of_a_file_read_by_many_tasks_are_numbered_in_order(spark, tmp_path, configure):

@@ -9,17 +9,18 @@ import pytest
 
 from cashtide.operators import statistics
 from cashtide.operators.components import connected_components
-from cashtide.operators.joins import lookup
+from cashtide.operators.joins import lookup, lookup_all
 from cashtide.operators.ordering import fill_gaps, repeat_rows, running_total, sliced
 from cashtide.operators.similarity import near_names
 from tests.compare import assert_same_rows, rows_of
 
 
-def test_lookup_matches_null_keys_and_multiplies_repeats(spark):
+@pytest.mark.parametrize("join", [lookup, lookup_all])
+def test_lookups_match_null_keys_and_multiply_repeats(spark, join):
     rows = spark.createDataFrame([("a", 1), (None, 2), ("", 3)], "key string, number int")
     table = spark.createDataFrame([("a", "x"), ("a", "y"), (None, "z")], "key string, letter string")
     expected = [("a", 1, "x"), ("a", 1, "y"), (None, 2, "z"), ("", 3, None)]
-    assert_same_rows(lookup(rows, table, ["key"]).collect(), expected)
+    assert_same_rows(join(rows, table, ["key"]).collect(), expected)
 
 
 @pytest.mark.parametrize("fine_grained", [False, True])
