@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from cashtide.functions.dates import WEEKDAYS
@@ -35,14 +36,47 @@ TRAITS = {
 }
 # How many of a customer's own rows outweigh the spread and the weekdays of all customers.
 PRIOR_ROWS = 5
+REASONS = (*TRAITS, "weekday")
+
+# Standard scores are tallied in a fixed number of logarithmic steps, up to this one.
+_MAX_Z = 1000
 
 
 def score_rows(ledger: DataFrame) -> DataFrame:
-    """Each row with a standard score per trait, its ``anomaly_score`` and the ``main_reason``.
+    """:func:`standard_scores` with each row's ``anomaly_score`` and its ``main_reason``.
+
+    Standard scores do not compare across traits: terms never vary and then jump, amounts vary
+    smoothly. So each is turned into its rarity, 2 meaning that one row in a hundred departs as far
+    and 3 one in a thousand. The score is the root of their summed squares: oddities add up, but one
+    gross error outweighs several mild ones.
+    """
+    scored = standard_scores(ledger)
+    steps = [f"int(8 * log2(1 + IF(abs({reason}_z) > {_MAX_Z}, {_MAX_Z}, abs({reason}_z))))" for reason in REASONS]
+    histogram = scored.selectExpr(f"posexplode(array({', '.join(steps)}))").dropna().groupBy("pos", "col").count()
+    counts = np.zeros((len(REASONS), int(8 * np.log2(1 + _MAX_Z)) + 1))
+    for reason, step, rows in histogram.collect():
+        counts[reason, step] = rows
+    as_far = np.maximum(counts[:, ::-1].cumsum(axis=1)[:, ::-1], 1)
+    tables = np.log10(as_far[:, :1] / as_far).round(3).tolist()
+
+    rarities = (f"coalesce(from_json('{table}', 'array<double>')[{step}], 0)" for table, step in zip(tables, steps))
+    return (
+        derive(scored, rarities=f"array({', '.join(rarities)})")
+        .transform(
+            derive,
+            anomaly_score=to_places("sqrt(aggregate(rarities, 0D, (squares, r) -> squares + r * r))", 3),
+            main_reason=f"element_at({array_of(REASONS)}, int(array_position(rarities, array_max(rarities))))",
+        )
+        .drop("rarities")
+    )
+
 
-    The score is a Mahalanobis-style distance. The delay counts only as far as the row's terms and
-    amount do not explain it, since longer terms and larger invoices are paid later everywhere. The
-    weekday counts by how much rarer it is than the customer's favourite. Missing traits add nothing.
+def standard_scores(ledger: DataFrame) -> DataFrame:
+    """Each row with how many standard deviations its traits lie from its customer's; null if missing.
+
+    The delay counts only as far as the row's terms and amount do not explain it, since longer terms
+    and larger invoices are paid later everywhere. The weekday counts by how much rarer it is than
+    the customer's favourite.
     """
     rows = derive(
         ledger,
@@ -51,34 +85,23 @@ def score_rows(ledger: DataFrame) -> DataFrame:
     ).transform(derive, **{f"{name}_clipped": _clipped(name) for name in TRAITS})
     customers = materialize(_customer_moments(rows))
     usual = _pooled_moments(customers)
-
     explained = " + ".join(
         f"{literal(usual[f'{cause}_effect'] or 0.0)} * coalesce({cause}_clipped - {cause}_centre, 0)"
         for cause in ("terms", "amount")
     )
-    parts = {"amount": "amount_z", "terms": "terms_z", "delay": "delay_z", "weekday": "weekday_z"}
-    largest = f"greatest({', '.join(f'abs({part})' for part in parts.values())})"
-    reasons = (f"WHEN abs({part}) THEN '{reason}'" for reason, part in parts.items())
-    squares = " + ".join(f"coalesce({part} * {part}, 0)" for part in parts.values())
     return (
         lookup(rows, _with_weekday_weights(customers, usual), ["cust_id"])
         .transform(derive, **{column: sql for name in TRAITS for column, sql in _others(name, usual).items()})
         .transform(derive, **{column: sql for name in TRAITS for column, sql in _norm(name, usual).items()})
-        .transform(
-            derive,
-            amount_z="(amount_value - amount_centre) / amount_spread",
-            terms_z="(terms_value - terms_centre) / terms_spread",
-            delay_z=f"(delay_value - delay_centre - ({explained})) / delay_spread",
-            weekday_z="sqrt(2 * ln(favourite_weight / weekday_weights[paid_on]))",
-        )
         .select(
             *("ref_nbr", *ACCOUNT, "status", "doc_date", "amount", "terms_days"),
             *named(
                 delay_days="delay_value",
                 collection_weekday=f"get({array_of(WEEKDAYS)}, paid_on)",
-                **{part: part for part in parts.values()},
-                anomaly_score=to_places(f"sqrt({squares})", 4),
-                main_reason=f"CASE {largest} {' '.join(reasons)} END",
+                amount_z="(amount_value - amount_centre) / amount_spread",
+                terms_z="(terms_value - terms_centre) / terms_spread",
+                delay_z=f"(delay_value - delay_centre - ({explained})) / delay_spread",
+                weekday_z="sqrt(2 * ln(favourite_weight / weekday_weights[paid_on]))",
             ),
         )
     )

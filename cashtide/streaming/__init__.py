@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current between the weekly runs.
 
-Bookings may arrive any time after they were posted and none may be lost, so these jobs set no
-watermark. Their state lives in RocksDB and in tables, both under the job's own folder.
+Bookings may arrive any time after they were posted and none may be lost, so by default these jobs
+set no watermark. Their state lives in RocksDB and in tables, both under the job's own folder.
 """

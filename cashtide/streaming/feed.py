@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cashtide.functions.dates import seconds_between
-from cashtide.functions.expressions import named
+from cashtide.functions.expressions import derive, named
 from cashtide.functions.money import AMOUNT
 from cashtide.operators.changes import IS_UPSERT, IS_VALID
 from cashtide.operators.cleaning import IS_OPEN, IS_PAID
 from cashtide.sources.books import stream_table
 from cashtide.sources.tables import KeyedTable
 from cashtide.streaming.job import StreamJob, TableJob
+from cashtide.streaming.updates import as_posting_time, first_deliveries, with_event_time
 
 LATE_AFTER_SECONDS = 24 * 3600
-MAX_SECONDS_TO_SETTLE = 120 * 24 * 3600
+MAX_DAYS_TO_SETTLE = 120
 
 _HOUR_SCHEMA = """hour_start timestamp_ntz, deliveries bigint, updates bigint, invalid_updates bigint,
     late_updates bigint, max_lag_seconds bigint"""
@@ -25,22 +26,28 @@ _PAIR_SCHEMA = f"""open_update_id bigint, paid_update_id bigint, ref_nbr string,
 
 
 class FeedMonitor(TableJob):
-    """Counts deliveries and distinct updates per hour of posting; late ones correct their hour."""
+    """Counts deliveries and distinct updates per hour of posting; late ones correct their hour.
+
+    With ``max_lateness``, an hour is final once that long has passed, and leaves the state.
+    """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None = None, max_lateness: str | None = None) -> None:
         super().__init__(spark, folder)
+        self.max_lateness = max_lateness
         self._hours = KeyedTable(spark, f"{self.folder}/hours", ["hour_start"], _HOUR_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         lag = seconds_between("received_at", "posted_at")
-        updates = stream.selectExpr("update_id", "posted_at", f"{IS_VALID} AS is_valid", f"{lag} AS lag")
+        events = with_event_time(stream, self.max_lateness).selectExpr(
+            "update_id", "event_time", f"{IS_VALID} AS is_valid", f"{lag} AS lag"
+        )
         # Every delivery comes once with its time only, and every update once more with its details.
         return (
-            updates.dropDuplicates(["update_id"])
-            .unionByName(stream.select("posted_at"), allowMissingColumns=True)
-            .groupBy(F.window("posted_at", "1 hour")["start"].alias("hour_start"))
+            first_deliveries(events)
+            .unionByName(events.select("event_time"), allowMissingColumns=True)
+            .groupBy(F.window("event_time", "1 hour"))
             .agg(
                 *named(
                     deliveries="count_if(update_id IS NULL)",
@@ -50,6 +57,8 @@ class FeedMonitor(TableJob):
                     max_lag_seconds="max(bigint(floor(lag)))",
                 )
             )
+            .transform(derive, hour_start=as_posting_time("window.start"))
+            .drop("window")
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -63,33 +72,38 @@ class SettlementMatcher(StreamJob):
     """Joins the stream of openings to the stream of settlements, and appends each pair once.
 
     A document's openings are dealt out over ``salts`` join keys and its settlements go to each of
-    them, so a document with very many postings is shared by that many tasks.
+    them, so a document with very many postings is shared by that many tasks. With ``max_lateness``,
+    a posting leaves the state once no partner for it can still arrive.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, salts: int = 4) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, max_lateness: str | None = None, salts: int = 4
+    ) -> None:
         super().__init__(spark, folder)
+        self.max_lateness = max_lateness
         self.salts = salts
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         def postings(state: str, prefix: str, salt: str) -> DataFrame:
-            columns = ("update_id", "posted_at", "amount")
-            return (
-                stream.where(f"{IS_UPSERT} AND ref_nbr IS NOT NULL AND amount > 0 AND {state}")
-                .selectExpr("ref_nbr", *columns)
-                .dropDuplicates(["update_id"])
-                .selectExpr("ref_nbr", f"{salt} AS salt", *(f"{name} AS {prefix}_{name}" for name in columns))
-            )
+            relevant = stream.where(f"{IS_UPSERT} AND ref_nbr IS NOT NULL AND amount > 0 AND {state}")
+            events = with_event_time(relevant, self.max_lateness).select("ref_nbr", "update_id", "event_time", "amount")
+            salted = derive(first_deliveries(events), salt=salt)
+            return salted.toDF(*(f"{prefix}_{column}" for column in salted.columns))
 
         openings = postings(IS_OPEN, "open", f"pmod(hash(update_id), {self.salts})")
         settlements = postings(IS_PAID, "paid", f"explode(sequence(0, {self.salts - 1}))")
-        seconds = f"double({seconds_between('paid_posted_at', 'open_posted_at')})"
+        # Spark adds days on the session's clock, so the join allows one more and the filter is exact.
+        may_pair = f"""open_ref_nbr = paid_ref_nbr AND open_salt = paid_salt
+            AND paid_event_time >= open_event_time
+            AND paid_event_time <= open_event_time + INTERVAL {MAX_DAYS_TO_SETTLE + 1} DAYS"""
+        seconds = "(unix_micros(paid_event_time) - unix_micros(open_event_time)) / 1e6"
         pairs = (
-            openings.join(settlements, ["ref_nbr", "salt"])
-            .where(f"{seconds} BETWEEN 0 AND {MAX_SECONDS_TO_SETTLE}")
+            openings.join(settlements, F.expr(may_pair))
+            .where(f"{seconds} <= {MAX_DAYS_TO_SETTLE * 24 * 3600}")
             .selectExpr(
                 "open_update_id",
                 "paid_update_id",
-                "ref_nbr",
+                "open_ref_nbr AS ref_nbr",
                 f"{seconds} / 3600 AS hours_to_settle",
                 f"CAST(paid_amount - open_amount AS {AMOUNT}) AS amount_change",
             )

@@ -18,6 +18,7 @@ from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_ledger, stream_table
 from cashtide.sources.tables import KeyedTable, Table
 from cashtide.streaming.job import TableJob
+from cashtide.streaming.updates import first_deliveries, with_event_time
 
 # A payment counts as missed once this many whole days have passed after its predicted date.
 GRACE_DAYS = 7
@@ -63,14 +64,25 @@ class PredictingJob(TableJob):
 
 
 class InvoicePredictions(PredictingJob):
-    """Appends a predicted payment date for every update that posts or reopens an invoice."""
+    """Appends a predicted payment date for every update that posts or reopens an invoice.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, settings: Settings = DEFAULTS) -> None:
+    The state is the ids seen so far or, with ``max_lateness``, those of that period.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        settings: Settings = DEFAULTS,
+        max_lateness: str | None = None,
+    ) -> None:
         super().__init__(spark, folder, settings)
+        self.max_lateness = max_lateness
         self._predictions = Table(spark, f"{self.folder}/predictions", _PREDICTION_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self.openings(stream).drop("posted_at").dropDuplicates(["update_id"])
+        events = with_event_time(self.openings(stream), self.max_lateness)
+        return first_deliveries(events).drop("posted_at", "event_time")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._predictions.append(self.predict(batch), label)

@@ -8,7 +8,7 @@ import pytest
 from cashtide.jobs import JOBS
 from cashtide.sources.books import stream_table
 from cashtide.streaming.exports import ExportLoader
-from cashtide.streaming.feed import FeedMonitor
+from cashtide.streaming.feed import FeedMonitor, SettlementMatcher
 from tests.books import AWKWARD_SEED, awkward_tables, export, invoice, update, write_table
 from tests.compare import assert_as_defined, rows_of
 from tests.test_exports import LEDGER_HEADER, ledger_line
@@ -97,3 +97,22 @@ def test_a_running_query_corrects_earlier_hours_in_any_time_zone(spark, tmp_path
     assert [(str(hour), *counts) for hour, *counts in monitor.result().collect()] == [
         ("2024-03-10 02:00:00", 2, 2, 1, 1, 86460)
     ]
+
+
+@pytest.mark.parametrize("job_class", [FeedMonitor, SettlementMatcher])
+def test_a_limit_on_lateness_releases_old_state_and_keeps_the_result(spark, tmp_path, job_class):
+    paid = invoice("a", "2024-01-02", paid="2024-05-01")
+    last_moment, too_late = update(2, "2024-05-01", paid), update(3, "2024-05-01 00:00:00.000001", paid)
+    much_later = [update(4, "2025-06-01", invoice("b", "2025-06-01")), update(5, "2025-06-01", paid)]
+    opening = update(1, "2024-01-02", invoice("a", "2024-01-02"))
+    land(tmp_path, "ledger_updates", [opening, last_moment, too_late, *much_later])
+
+    def state_rows_and_result(max_lateness):
+        job = job_class(spark, f"{tmp_path}/job-{bool(max_lateness)}", max_lateness)
+        query = job.start(stream_table(spark, str(tmp_path), "ledger_updates"), availableNow=True)
+        query.awaitTermination()
+        return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators), rows_of(job.result())
+
+    (bounded, result), (unbounded, full_result) = map(state_rows_and_result, ("14 days", None))
+    assert bounded < unbounded / 2
+    assert result == full_result and len(result) == (1 if job_class is SettlementMatcher else 3)
