@@ -8,6 +8,7 @@ from cashtide.functions.expressions import derive, literal, named
 from cashtide.functions.money import total
 from cashtide.operators.cleaning import LEDGER_KEYS, PAYER, STAFF
 from cashtide.operators.joins import lookup_all
+from cashtide.session import materialize
 
 # How results label cash from open invoices and from planned revenue.
 RECEIVABLES = literal("ARAging")
@@ -36,7 +37,8 @@ def planned_rows(records: DataFrame, organisation: DataFrame | None = None) -> D
     if organisation is None:
         staffed = derive(records, **dict.fromkeys(ORGANISATION_COLUMNS, "''"))
     else:
-        staffed = lookup_all(records, organisation.selectExpr(*PAYER, *ORGANISATION_COLUMNS), PAYER)
+        # Stored first: the records are read twice, and come partitioned by these very keys.
+        staffed = lookup_all(materialize(records), organisation.selectExpr(*PAYER, *ORGANISATION_COLUMNS), PAYER)
     shaped = derive(staffed, ref_nbr="''", doc_date="invoice_date", type=PLANNED)
     return shaped.selectExpr(*DASHBOARD_COLUMNS)
 

@@ -47,7 +47,7 @@ class _Version(NamedTuple):
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-    return spark.range(0).select(F.lit(None).cast(struct).alias("row")).select("row.*").limit(0)
+    return spark.range(0).select(F.lit(None).cast(struct).alias("row")).select("row.*").where("false")
 
 
 class Table:

@@ -8,6 +8,7 @@ import pytest
 
 from cashtide.jobs import JOBS
 from cashtide.operators.joins import lookup
+from cashtide.sources.tables import KeyedTable
 from tests.compare import assert_as_defined
 
 
@@ -49,6 +50,12 @@ def test_forecasts_stay_in_the_jvm_and_force_no_broadcast(spark, small_books, no
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|Broadcast", plan_of(JOBS[job](spark, small_books)))
 
 
+def test_joins_to_an_unwritten_table_are_optimised_away(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint")
+    table.upsert(spark.range(3))
+    assert "Join" not in plan_of(table.read())
+
+
 def test_status_amount_and_date_filters_reach_the_scan(spark, small_books):
     plan = plan_of(JOBS["predict_open_invoices"](spark, small_books))
     pushed = re.findall(r"PushedFilters: (.*)", plan)
