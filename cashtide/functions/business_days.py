@@ -22,7 +22,7 @@ from cashtide.functions.dates import (
     TO_NEXT_WEEKDAY,
     onto_weekday,
 )
-from cashtide.functions.expressions import array_of
+from cashtide.functions.expressions import array_of, table_of
 
 DEFAULT_YEARS = range(2023, 2028)
 
@@ -112,8 +112,8 @@ class BusinessCalendar:
         by_weekday = f"get({array_of(usual)}, weekday({day}))"
         if not unusual:
             return by_weekday
-        pairs = ",".join(f"{number}:{move}" for number, move in unusual.items())
-        by_date = f"try_element_at(CAST(str_to_map('{pairs}') AS map<int, int>), unix_date({day}))"
+        moves_by_date = f"map_from_arrays({table_of(unusual, 'int')}, {table_of(unusual.values(), 'int')})"
+        by_date = f"try_element_at({moves_by_date}, unix_date({day}))"
         # Spark scans a map but hashes an IN list, so ordinary days never touch the map.
         return f"IF({_is_among(day, unusual)}, {by_date}, {by_weekday})"
 

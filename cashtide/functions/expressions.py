@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,11 @@ def array_of(values: Iterable[str | date | int | float]) -> str:
     return f"array({', '.join(map(literal, values))})"
 
 
+def table_of(numbers: Iterable[float | Sequence[float]], element_type: str) -> str:
+    """Many numbers as one constant array, which Spark parses much faster than as many literals."""
+    return f"from_json('{json.dumps(list(numbers))}', 'array<{element_type}>')"
+
+
 def to_places(value: str, places: int) -> str:
     """A double to so many decimal places. Spark's ``round`` would go through a BigDecimal per row."""
     return f"rint(({value}) * 1e{places}) / 1e{places}"

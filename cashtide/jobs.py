@@ -30,6 +30,7 @@ from cashtide.plans.forecast.variants import (
     forecast_with_closures,
     near_cutoff_prediction,
     predict_by_customer_name,
+    predict_by_identity_group,
     strict_plan_records,
 )
 from cashtide.plans.ingest.inputs import clean_ledger, map_plan_customers, prepare_inputs
@@ -60,7 +61,13 @@ from cashtide.plans.profiles.habits import (
 )
 from cashtide.plans.quality.customers import customer_identity_groups, mapping_audit, suggest_customer_matches
 from cashtide.plans.quality.ledger import duplicate_invoices, ledger_quality_report
-from cashtide.plans.reports.collectors import collector_worklist, net_open_credits, receivables_aging
+from cashtide.plans.reports.collectors import (
+    collection_effectiveness,
+    collector_worklist,
+    net_open_credits,
+    net_receivables_forecast,
+    receivables_aging,
+)
 from cashtide.plans.reports.history import (
     aging_roll_rates,
     collection_cohorts,
@@ -73,7 +80,11 @@ from cashtide.plans.reports.overview import (
     approx_heavy_customers,
     approx_ledger_percentiles,
 )
-from cashtide.plans.reports.reconciliation import plan_reconciliation, receivables_reconciliation
+from cashtide.plans.reports.reconciliation import (
+    plan_ledger_overlap,
+    plan_reconciliation,
+    receivables_reconciliation,
+)
 from cashtide.plans.reports.risk import billing_gaps, late_customer_stress, peak_exposure
 from cashtide.plans.reports.treasury import (
     cash_by_organisation,
@@ -107,6 +118,7 @@ JOBS = {
         extended_candidates_prediction,
         near_cutoff_prediction,
         predict_by_customer_name,
+        predict_by_identity_group,
         forecast_with_closures,
         strict_plan_records,
         prepare_inputs,
@@ -135,6 +147,8 @@ JOBS = {
         receivables_aging,
         collector_worklist,
         net_open_credits,
+        net_receivables_forecast,
+        collection_effectiveness,
         daily_open_balance,
         collection_cohorts,
         payment_survival_curve,
@@ -145,6 +159,7 @@ JOBS = {
         approx_heavy_customers,
         receivables_reconciliation,
         plan_reconciliation,
+        plan_ledger_overlap,
         late_customer_stress,
         peak_exposure,
         billing_gaps,

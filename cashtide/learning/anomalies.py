@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from cashtide.functions.dates import WEEKDAYS
-from cashtide.functions.expressions import array_of, derive, literal, named, to_places
+from cashtide.functions.expressions import array_of, derive, literal, named, table_of, to_places
 from cashtide.operators.cleaning import ACCOUNT, IS_PAID
 from cashtide.operators.joins import lookup
 from cashtide.session import materialize
@@ -59,7 +59,7 @@ def score_rows(ledger: DataFrame) -> DataFrame:
     as_far = np.maximum(counts[:, ::-1].cumsum(axis=1)[:, ::-1], 1)
     tables = np.log10(as_far[:, :1] / as_far).round(3).tolist()
 
-    rarities = (f"coalesce(from_json('{table}', 'array<double>')[{step}], 0)" for table, step in zip(tables, steps))
+    rarities = (f"coalesce({table_of(table, 'double')}[{step}], 0)" for table, step in zip(tables, steps))
     return (
         derive(scored, rarities=f"array({', '.join(rarities)})")
         .transform(

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.functions.dates import month_start, week_after
-from cashtide.functions.expressions import derive, literal, named, to_places
+from cashtide.functions.expressions import derive, literal, named, table_of, to_places
 from cashtide.learning.features import DELAY_FEATURES, GRACE_DAYS, with_track_record
 from cashtide.learning.linear import LinearModel, fit_log_odds, fit_median
 from cashtide.operators.cleaning import ACCOUNT, IS_PAID, traceable
@@ -102,7 +102,7 @@ def predict_payment_weeks(ledger: DataFrame, settings: Settings = DEFAULTS) -> D
     featured = materialize(with_track_record(rows, settings.cutoff))
     expected_day = f"datediff(doc_date, {settings.cutoff_sql}) + {fit_delay(featured).score}"
     expected = derive(featured, expected_day=expected_day)
-    table = f"from_json('{_weekly_hazards(expected, settings)}', 'array<double>')"
+    table = table_of(_weekly_hazards(expected, settings), "double")
 
     weeks = range(1, HORIZON_WEEKS + 1)
     invoiced_week = week_after("doc_date", settings.cutoff_sql)

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashtide.functions.expressions import derive
+
+SALTS = 16
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` on equal ``keys``, null matching null.
@@ -18,11 +22,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Spark only makes that cut when both sides come straight out of a shuffle. A plain join to an
     aggregate reuses the aggregate's partitioning, and leaves the largest customer to one task.
     Null-safe keys are hashed differently, so here ``table`` gets the shuffle that the cut needs.
+
+    In a session without adaptive skew handling, the join is salted instead.
     """
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    same_key = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(same_key), how)
-    return joined.drop(*renamed.values())
+    if _splits_hot_keys(rows.sparkSession):
+        return _join(rows, table, keys, how)
+    salted = derive(rows, _salt=f"pmod(hash(string(struct(*))), {SALTS})")
+    repeated = derive(table, _salt=f"explode(sequence(0, {SALTS - 1}))")
+    return _join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_all(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,3 +40,14 @@ def lookup_all(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFr
     """
     unmatched = lookup(rows, table.select(*keys).distinct(), keys, "anti")
     return lookup(rows, table, keys, "inner").unionByName(unmatched, allowMissingColumns=True)
+
+
+def _splits_hot_keys(spark: SparkSession) -> bool:
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(spark.conf.get(switch).lower() == "true" for switch in switches)
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    same_key = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())

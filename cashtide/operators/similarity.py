@@ -16,7 +16,7 @@ from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 
-from cashtide.functions.expressions import derive, named
+from cashtide.functions.expressions import derive, named, table_of
 from cashtide.operators.joins import lookup
 from cashtide.session import materialize, materialize_all, spread
 
@@ -81,7 +81,7 @@ def _sign(names: DataFrame, edited: bool) -> DataFrame:
     """One row per name and cut: what the cut keeps goes into ``block``, the remainder is ``rest``."""
     bounds = ("head_end", "middle_start", "middle_end", "tail_start")
     shifts = ("0", "cut[4]", "cut[4]", "cut[5]")
-    cuts = str([list(cut) for cut in _cuts(edited)])
+    cuts = table_of(_cuts(edited), "array<int>")
 
     def between(start: str, end: str) -> str:
         return f"substring(rest, {start} + 1, {end} - {start})"
@@ -89,7 +89,7 @@ def _sign(names: DataFrame, edited: bool) -> DataFrame:
     kept = (between("0", "head_end"), between("middle_start", "middle_end"), "substring(rest, tail_start + 1)")
     left_out = (between("head_end", "middle_start"), between("middle_end", "tail_start"))
     return (
-        derive(spread(names), cut=f"explode(from_json('{cuts}', 'array<array<int>>'))", length="length(rest)")
+        derive(spread(names), cut=f"explode({cuts})", length="length(rest)")
         .transform(derive, known_length="length - cut[5]")
         .transform(derive, pieces=f"least({_PIECES}, greatest(2, known_length))")
         .where("known_length >= 0 AND cut[3] <= pieces")

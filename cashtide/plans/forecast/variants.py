@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -40,6 +40,7 @@ from cashtide.operators.prediction import (
 )
 from cashtide.operators.statistics import at_grain, describe_grains, grain_name
 from cashtide.operators.weekdays import preferred_weekdays
+from cashtide.plans.quality.customers import identity_groups
 from cashtide.session import materialize
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import Books, read_books, read_calendar, read_ledger
@@ -111,10 +112,18 @@ def predict_near_cutoff(ledger: DataFrame, settings: Settings = DEFAULTS) -> Dat
     return with_week(predicted, settings.cutoff_sql)
 
 
-def predict_by_other_keys(ledger: DataFrame, keys: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
-    """Open invoices dated by delays pooled over ``keys``, beside their ``standard_pred_date``."""
-    invoices = PaymentHabits.learn(ledger, settings).attach(open_invoices(ledger, settings))
-    pooled = delay_ladders(delay_statistics(ledger, settings, keys), settings, keys)
+def predict_by_other_keys(
+    ledger: DataFrame,
+    keys: Sequence[str],
+    settings: Settings = DEFAULTS,
+    add_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Open invoices dated by delays pooled over ``keys``, beside their ``standard_pred_date``.
+
+    ``add_keys`` gives ledger rows those of the keys that the ledger does not have.
+    """
+    invoices = add_keys(PaymentHabits.learn(ledger, settings).attach(open_invoices(ledger, settings)))
+    pooled = delay_ladders(delay_statistics(add_keys(ledger), settings, keys), settings, keys)
     return (
         date_by_ladder(invoices, settings)
         .withColumnRenamed("pred_date", "standard_pred_date")
@@ -214,6 +223,18 @@ def predict_by_customer_name(spark: SparkSession, data_dir: str, settings: Setti
     return predicted.selectExpr(*INVOICE_COLUMNS, "standard_pred_date", "pred_date", "week")
 
 
+def predict_by_identity_group(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Predict from the delays of all ids linked by shared names, so a renumbered account keeps its history."""
+    ledger = read_ledger(spark, data_dir)
+    groups = materialize(identity_groups(ledger).where("cust_id != group_id").select("cust_id", "group_id"))
+
+    def with_group(rows: DataFrame) -> DataFrame:
+        return derive(lookup(rows, groups, ["cust_id"]), group_id="coalesce(group_id, cust_id)")
+
+    predicted = predict_by_other_keys(ledger, ["group_id"], settings, with_group)
+    return predicted.selectExpr(*INVOICE_COLUMNS, "group_id", "standard_pred_date", "pred_date", "week")
+
+
 def forecast_with_closures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How the group's closure days move the daily cash of both forecasts."""
     extended = read_calendar(spark, data_dir, settings.calendar)

@@ -34,7 +34,7 @@ def prepare_exports(lines: DataFrame, outputs: Outputs, settings: Settings = DEF
     The tables ``prepared/<name>`` and the ``quarantine`` replace those of the previous run.
     """
     steps = {
-        LEDGER: cleaning.clean_ledger,
+        LEDGER: lambda raw: cleaning.with_date_parts(cleaning.clean_ledger(raw)),
         plan_feed(settings): cleaning.normalise_plan,
         MAPPING: cleaning.normalise_mapping,
     }

@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cashtide.functions.expressions import derive, named
-from cashtide.functions.money import AMOUNT, total
-from cashtide.operators.cleaning import ACCOUNT, IS_OPEN, NOT_AVAILABLE, clean_ledger, standardise_ledger
+from cashtide.functions.dates import month_start, months_apart
+from cashtide.functions.expressions import derive, literal, named
+from cashtide.functions.money import AMOUNT, share, total
+from cashtide.operators.cleaning import (
+    ACCOUNT,
+    CLOSED_ON,
+    IS_OPEN,
+    NOT_AVAILABLE,
+    clean_ledger,
+    standardise_ledger,
+    traceable,
+)
+from cashtide.operators.dashboards import dated
 from cashtide.operators.joins import lookup
 from cashtide.operators.ordering import repeat_rows, running_total
-from cashtide.operators.prediction import predict_payments
+from cashtide.operators.prediction import PaymentHabits, predict_payments
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_ledger, read_table
 
@@ -69,12 +81,13 @@ def worklists(detail: DataFrame, settings: Settings = DEFAULTS, length: int = 10
     )
 
 
-def apply_credits(raw_ledger: DataFrame) -> DataFrame:
+def apply_credits(raw_ledger: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Each open invoice with the part that its account's open credit notes cover, oldest first.
 
     Equal invoices are counted together for the running total and then take their turns one by one.
+    ``also`` names further columns of the cleaned ledger to keep.
     """
-    columns = ("ref_nbr", *ACCOUNT, "doc_date", "amount")
+    columns = ("ref_nbr", *ACCOUNT, "doc_date", "amount", *also)
     credits = (
         raw_ledger.where(f"{IS_OPEN} AND amount < 0 AND company IS NOT NULL AND cust_id IS NOT NULL")
         .transform(standardise_ledger)
@@ -82,7 +95,7 @@ def apply_credits(raw_ledger: DataFrame) -> DataFrame:
         .agg(*named(credit="-sum(amount)"))
     )
     invoices = clean_ledger(raw_ledger).where(IS_OPEN).selectExpr(*columns)
-    turn = ["is_undated", "doc_date", "is_unnumbered", "ref_nbr", "amount"]
+    turn = ["is_undated", "doc_date", "is_unnumbered", "ref_nbr", "amount", *also]
     unused = "credit - (billed_so_far - (copies - copy) * amount)"
     credited = (
         lookup(invoices, credits, ACCOUNT, "inner")
@@ -100,6 +113,39 @@ def apply_credits(raw_ledger: DataFrame) -> DataFrame:
     )
 
 
+def forecast_net_of_credits(raw_ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The weekly receivables forecast, and what is left of it once credit notes are applied."""
+    invoices = apply_credits(raw_ledger, also=("customer_name", "status", "due_date"))
+    detail = predict_payments(invoices, settings, PaymentHabits.learn(clean_ledger(raw_ledger), settings))
+    sums = {name: total(name) for name in ("amount", "credit_applied", "net_amount")}
+    return dated(detail).groupBy("week").agg(*named(**sums))
+
+
+def effectiveness(ledger: DataFrame, settings: Settings = DEFAULTS, months: int = 12) -> DataFrame:
+    """Per agent and closed month, the money collected as a share of what could have been.
+
+    What could have been collected is that money plus what was left overdue at the month's end. A
+    row is repeated only for the months in which it was on the books.
+    """
+    origin = literal(month_start(settings.cutoff, -months))
+    on_the_books = "IF(first_month <= last_month, sequence(first_month, last_month), NULL)"
+    left_overdue = "NOT (closed_month <=> step) AND due_date < last_day(month)"
+    return (
+        derive(
+            traceable(ledger),
+            collection_agent=f"coalesce(collection_agent, {NOT_AVAILABLE})",
+            first_month=f"greatest(0, {months_apart('doc_date', origin)})",
+            closed_month=months_apart(CLOSED_ON, origin),
+        )
+        .transform(derive, last_month=f"least({months - 1}, closed_month)")
+        .transform(derive, step=f"explode({on_the_books})")
+        .transform(derive, month=f"add_months({origin}, step)")
+        .groupBy("collection_agent", "month")
+        .agg(*named(collected=total("amount", "closed_month = step"), left_overdue=total("amount", left_overdue)))
+        .transform(derive, effectiveness=share("collected", "collected + left_overdue"))
+    )
+
+
 def receivables_aging(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The aging report: each account's open money by age, ranked within its company."""
     return age_receivables(read_ledger(spark, data_dir), settings)
@@ -113,3 +159,13 @@ def collector_worklist(spark: SparkSession, data_dir: str, settings: Settings =
 def net_open_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains collectable of each open invoice after credit notes, which the forecast ignores."""
     return apply_credits(read_table(spark, data_dir, "invoice_ledger"))
+
+
+def net_receivables_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How much of each week's forecast will be settled by credit notes instead of cash."""
+    return forecast_net_of_credits(read_table(spark, data_dir, "invoice_ledger"), settings)
+
+
+def collection_effectiveness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each agent's monthly collection effectiveness, which unlike delays does not depend on terms."""
+    return effectiveness(read_ledger(spark, data_dir), settings)

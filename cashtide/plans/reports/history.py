@@ -15,16 +15,13 @@ from pyspark.sql import functions as F
 from cashtide.functions.dates import months_apart
 from cashtide.functions.expressions import derive, literal, named
 from cashtide.functions.money import share, total
-from cashtide.operators.cleaning import IS_OPEN, IS_PAID, traceable
+from cashtide.operators.cleaning import CLOSED_ON, IS_OPEN, IS_PAID, traceable
 from cashtide.operators.ordering import fill_gaps
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_ledger
 
 REPORTING_START = date(2023, 1, 1)
 
-# The day on which a traceable row leaves the balance; null while it is open.
-CLOSED_ON = f"IF({IS_PAID}, greatest(collection_date, doc_date), NULL)"
-
 # Overdue bands with the most days overdue that each holds, then the last band and the way out.
 OVERDUE_BANDS = {"current": 0, "1-30": 30, "31-60": 60, "61-90": 90}
 WORST_BAND, SETTLED = "91+", "paid"

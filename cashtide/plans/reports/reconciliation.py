@@ -6,15 +6,16 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashtide.functions.dates import months_apart
+from cashtide.functions.dates import month_start, months_apart
 from cashtide.functions.expressions import array_of, derive, named
 from cashtide.functions.money import share, total
-from cashtide.operators.cleaning import IS_OPEN
+from cashtide.operators.cleaning import IS_OPEN, dated_since
 from cashtide.operators.planning import (
     billing_habits,
     id_contains,
     map_customers,
     monthly_invoices,
+    still_to_invoice,
     unpivot_months,
     with_billing_habits,
 )
@@ -75,6 +76,27 @@ def reconcile_plan(books: Books, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def find_overlap(books: Books, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per customer, the plan still forecast for the cutoff's month although the ledger has invoices of it.
+
+    A month's whole plan counts as long as its invoicing day lies ahead. ``overlap`` is the smaller
+    of the two amounts: cash that the forecasts may count twice, or that has arrived already.
+    """
+    first_day, last_day = month_start(settings.cutoff), f"last_day({settings.cutoff_sql})"
+    customers = map_customers(books.plan, books.mapping).where(f"NOT {id_contains(settings.placeholder_tokens)}")
+    with_habits = with_billing_habits(customers, billing_habits(books.ledger, settings), settings)
+    planned = still_to_invoice(monthly_invoices(with_habits, settings), settings).where("month_offset = 0")
+    invoiced = dated_since(books.ledger, "doc", first_day).where(f"doc_date <= {last_day}")
+    return (
+        planned.selectExpr("cust_id", "amount AS planned")
+        .unionByName(invoiced.selectExpr("cust_id", "amount AS invoiced"), allowMissingColumns=True)
+        .groupBy("cust_id")
+        .agg(*named(still_planned=total("planned"), already_invoiced=total("invoiced")))
+        .transform(derive, overlap="least(still_planned, already_invoiced)")
+        .where("overlap > 0")
+    )
+
+
 def receivables_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All open money per company: what the forecast dates, and why it leaves out the rest."""
     return reconcile_receivables(read_ledger(spark, data_dir), settings)
@@ -83,3 +105,8 @@ def receivables_reconciliation(spark: SparkSession, data_dir: str, settings: Set
 def plan_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The bridge from each month's planned revenue to its forecast cash."""
     return reconcile_plan(read_books(spark, data_dir, settings), settings)
+
+
+def plan_ledger_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Customers whose revenue of the cutoff's month is both in the ledger and still in the plan forecast."""
+    return find_overlap(read_books(spark, data_dir, settings), settings)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cashtide.functions.csv_fields import is_blank
 from cashtide.functions.expressions import named
 from cashtide.functions.money import total
-from cashtide.operators.cleaning import IS_OPEN, IS_PAID, clean_ledger
+from cashtide.operators.cleaning import IS_OPEN, IS_PAID, clean_ledger, with_date_parts
 from cashtide.operators.joins import lookup
 from cashtide.schemas import LEDGER, TABLE_SCHEMAS
 from cashtide.session import concurrently, materialized
@@ -31,7 +31,7 @@ class ExportLoader(TableJob):
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
         line_schema = TABLE_SCHEMAS["export_lines"]
-        cleaned = clean_ledger(no_rows(spark, f"{_ORIGIN_SCHEMA}, {LEDGER.schema}")).schema
+        cleaned = _cleaned(no_rows(spark, f"{_ORIGIN_SCHEMA}, {LEDGER.schema}")).schema
         self._lines = Table(spark, f"{self.folder}/lines", line_schema)
         self._headers = KeyedTable(spark, f"{self.folder}/headers", ["file_name"], line_schema)
         self._ledger = Table(spark, f"{self.folder}/ledger", cleaned)
@@ -58,7 +58,7 @@ class ExportLoader(TableJob):
             with Exports(unread, [LEDGER], headers) as exports:
                 concurrently(
                     self.spark,
-                    lambda: self._ledger.append(clean_ledger(exports.accepted(LEDGER, _ORIGIN)), label),
+                    lambda: self._ledger.append(_cleaned(exports.accepted(LEDGER, _ORIGIN)), label),
                     lambda: self._quarantine.append(exports.rejected(_ORIGIN), label),
                 )
             concurrently(
@@ -94,6 +94,10 @@ class ExportLoader(TableJob):
         return lookup(table.read(), headers, headers.columns, "semi").drop("header_line_no")
 
 
+def _cleaned(records: DataFrame) -> DataFrame:
+    return with_date_parts(clean_ledger(records))
+
+
 def stream_export_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load ledger exports continuously; return control totals per file and company."""
     return ExportLoader(spark, folder).catch_up(stream_table(spark, data_dir, "export_lines"))

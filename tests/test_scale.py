@@ -23,9 +23,11 @@ def no_broadcasts(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
-def test_a_hot_key_is_shared_by_many_tasks_when_joined_to_an_aggregate(spark, configure, no_broadcasts):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_hot_key_is_shared_by_many_tasks_when_joined_to_an_aggregate(spark, configure, no_broadcasts, adaptive):
     configure(
         {
+            "spark.sql.adaptive.enabled": adaptive,
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",

@@ -7,7 +7,9 @@ from urllib.parse import urlparse
 import pytest
 
 from cashtide import Settings
+from cashtide.jobs import JOBS
 from cashtide.session import concurrently, fill_in, materialize, materialized, shared_folder
+from tests.compare import assert_as_defined
 
 
 def test_scratch_copies_lie_in_the_shared_folder(spark):
@@ -44,3 +46,15 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="plan_months"):
         Settings(plan_months=0)
+
+
+@pytest.mark.parametrize("job", ["forecast_with_closures", "net_open_credits", "ledger_csv_ingest"])
+def test_results_do_not_depend_on_how_the_session_is_set_up(spark, awkward_books, configure, job):
+    configure(
+        {
+            "spark.sql.ansi.enabled": "false",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.session.timeZone": "Pacific/Apia",
+        }
+    )
+    assert_as_defined(JOBS[job](spark, awkward_books), job, awkward_books)
