@@ -83,7 +83,7 @@ class BusinessCalendar:
         Payers settle before a weekend if they can: a Saturday goes back to Friday, and a Friday
         holiday back to Thursday when that is a business day. Everything else goes forward.
         """
-        return f"date_add({day}, {self._adjustment(day)})"
+        return f"date_add({day}, {self._move(day, self._adjusted, TO_NEAREST_WEEKDAY)})"
 
     def aligned(self, day: str, weekdays: str) -> str:
         """The date moved to a business day on which the customer likes to pay.
@@ -93,17 +93,16 @@ class BusinessCalendar:
         the next from there. With a null or empty array the date is only adjusted.
         """
         target = onto_weekday("attempt.day", "favourite")
-        move = self._adjustment(target)
-        next_attempt = f"named_struct('day', date_add({target}, {move}), 'settled', {move} = 0)"
         return f"""aggregate(
             coalesce({weekdays}, array()),
             named_struct('day', {day}, 'settled', false),
-            (attempt, favourite) -> IF(attempt.settled, attempt, {next_attempt}),
+            (attempt, favourite) -> CASE
+                WHEN attempt.settled THEN attempt
+                WHEN favourite < {SATURDAY} AND NOT {self.is_holiday(target)}
+                    THEN named_struct('day', {target}, 'settled', true)
+                ELSE named_struct('day', {self.adjusted(target)}, 'settled', false) END,
             attempt -> IF(attempt.settled, attempt.day, {self.adjusted("attempt.day")}))"""
 
-    def _adjustment(self, day: str) -> str:
-        return self._move(day, self._adjusted, TO_NEAREST_WEEKDAY)
-
     def _move(self, day: str, rule: Callable[[int], int], usual: tuple[int, ...]) -> str:
         """The days that ``rule`` moves a date: ``usual`` by weekday, except next to a holiday."""
         nearby = sorted({holiday + step for holiday in self._closed for step in range(-2, 2)})

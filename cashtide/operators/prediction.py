@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from cashtide.functions.dates import week_after, weekday_name
-from cashtide.functions.expressions import derive
+from cashtide.functions.expressions import derive, named
 from cashtide.functions.ladders import (
     LADDER_STATISTICS,
     candidates,
@@ -108,6 +108,15 @@ def open_invoices(ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return open_as_of(dated_since(ledger, "doc", oldest), settings.cutoff_sql, settings)
 
 
+def bundle(invoices: DataFrame, *also: str) -> DataFrame:
+    """Sum invoices that are bound to get the same date, and agree in ``also``, into ``invoices`` and ``amount``.
+
+    However large a customer is, this leaves it about a row per day to join and to predict.
+    """
+    alike = invoices.groupBy("company", *PAYER, "doc_date", *also)
+    return alike.agg(*named(invoices="count(*)", amount="sum(amount)"))
+
+
 def after_delay(delay: str, lead_days: str | int) -> str:
     """The document date plus a delay, less the lead."""
     return f"date_add(doc_date, {whole_days(f'{delay} - {lead_days}')})"
@@ -175,3 +184,9 @@ def predict_payments(
         .transform(with_week, settings.cutoff_sql)
         .drop("ladder", "weekdays")
     )
+
+
+def predict_bundles(ledger: DataFrame, settings: Settings = DEFAULTS, also: Sequence[str] = ()) -> DataFrame:
+    """:func:`predict_payments` for reports that only sum: each row is a :func:`bundle` of invoices."""
+    bundles = bundle(open_invoices(ledger, settings), "status", "due_date", *also)
+    return predict_payments(bundles, settings, PaymentHabits.learn(ledger, settings))

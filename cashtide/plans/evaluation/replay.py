@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cashtide.functions.dates import week_after
 from cashtide.functions.expressions import array_of, derive, named
 from cashtide.functions.ladders import candidates, thin_by_gap
-from cashtide.functions.money import total
+from cashtide.functions.money import share, total
 from cashtide.operators.cleaning import ACCOUNT, IS_PAID, dated_since, traceable
 from cashtide.operators.prediction import (
     PaymentHabits,
     after_delay,
+    bundle,
     date_by_ladder,
     delay_statistics,
     open_as_of,
@@ -34,7 +35,7 @@ def rewind(
 ) -> tuple[DataFrame, DataFrame]:
     """Per ``cutoff``, the rows that were paid by then and those that were open and forecastable.
 
-    Open rows that have been paid since carry that ``actual_date``.
+    The open ones come in bundles. Those that have been paid since carry that ``actual_date``.
     """
 
     def invoiced(rows: DataFrame) -> DataFrame:
@@ -46,11 +47,11 @@ def rewind(
         .transform(derive, actual_date=f"IF({IS_PAID}, collection_date, NULL)", status="'present'")
         .where("actual_date IS NULL OR actual_date > cutoff")
     )
-    return paid, open_as_of(unpaid, "cutoff", settings)
+    return paid, bundle(open_as_of(unpaid, "cutoff", settings), "cutoff", "actual_date")
 
 
 def replay(ledger: DataFrame, cutoffs: Sequence[date], settings: Settings = DEFAULTS) -> DataFrame:
-    """Per ``cutoff``, its open invoices with the ``pred_date`` they got and their ``actual_date``.
+    """Per ``cutoff``, its bundled open invoices with the ``pred_date`` they got and their ``actual_date``.
 
     The cutoff is one more key, so all cutoffs share the same scans and shuffles.
     """
@@ -86,8 +87,15 @@ def sweep(
 ) -> DataFrame:
     """The errors of a replayed cutoff under each gap and lead, ranked by mean absolute error.
 
-    Habits are learned and joined once; only then is each invoice repeated per setting.
+    Habits are learned and joined once; only then is each bundle repeated per setting.
     """
+
+    def invoices_with(value: str) -> str:
+        return f"sum(IF({value} IS NULL, 0, invoices))"
+
+    def mean(value: str) -> str:
+        return share(f"sum(invoices * {value})", invoices_with(value))
+
     paid, unpaid = rewind(ledger, [cutoff], settings)
     ladders = ", ".join(f"{gap}, {thin_by_gap(candidates(), gap)}" for gap in gaps)
     by_gap = delay_statistics(paid, settings).selectExpr(*ACCOUNT, f"map({ladders}) AS ladders")
@@ -99,7 +107,7 @@ def sweep(
     return (
         PaymentHabits(by_gap, preferred_weekdays(paid))
         .attach(unpaid)
-        .selectExpr("cutoff", "doc_date", "actual_date", "weekdays", "ladders", grid)
+        .selectExpr("cutoff", "doc_date", "actual_date", "invoices", "weekdays", "ladders", grid)
         .transform(derive, ladder="ladders[gap_days]")
         .transform(date_by_ladder, settings, "cutoff", lambda delay: after_delay(delay, "lead_days"))
         # An undated row per setting keeps it in the result when there are no invoices.
@@ -107,11 +115,11 @@ def sweep(
         .groupBy("gap_days", "lead_days")
         .agg(
             *named(
-                predicted="count(pred_date)",
-                scored=f"count({error})",
-                mean_error=f"avg({error})",
-                mean_abs_error=f"avg(abs({error}))",
-                week_hit_rate=f"avg(int({same_week}))",
+                predicted=invoices_with("pred_date"),
+                scored=invoices_with(error),
+                mean_error=mean(error),
+                mean_abs_error=mean(f"abs({error})"),
+                week_hit_rate=mean(f"int({same_week})"),
             )
         )
         .transform(derive, setting_rank=rank)

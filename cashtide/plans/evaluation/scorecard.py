@@ -14,6 +14,7 @@ from cashtide.functions.money import share, total
 from cashtide.operators.cleaning import ACCOUNT
 from cashtide.operators.prediction import (
     PaymentHabits,
+    bundle,
     date_by_ladder,
     delay_statistics,
     due_date_prediction,
@@ -28,7 +29,7 @@ from cashtide.sources.books import read_ledger, read_table
 RULES = ("standard", "due_date_fallback", "extended_ladder", "near_cutoff", "mean_delay")
 
 
-def predict_by_all_rules(ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def predict_by_all_rules(invoices: DataFrame, ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Open invoices with a date column for each of :data:`RULES`, from one join to the habits."""
     profiles = delay_statistics(ledger, settings).selectExpr(
         *ACCOUNT,
@@ -36,9 +37,8 @@ def predict_by_all_rules(ledger: DataFrame, settings: Settings = DEFAULTS) -> Da
         f"{thin_by_gap(candidates(EXTRA_RUNGS), settings.gap_days)} AS long_ladder",
         f"{whole_days('mean')} AS mean_days",
     )
-    invoices = PaymentHabits(profiles, preferred_weekdays(ledger)).attach(open_invoices(ledger, settings))
     return (
-        date_by_ladder(invoices, settings)
+        date_by_ladder(PaymentHabits(profiles, preferred_weekdays(ledger)).attach(invoices), settings)
         .withColumnRenamed("pred_date", "standard")
         .transform(date_by_ladder, settings, candidate=partial(pulled_towards_cutoff, settings=settings))
         .transform(derive, near_cutoff="pred_date", ladder="long_ladder")
@@ -60,20 +60,21 @@ def score_rules(ledger: DataFrame, updates: DataFrame, settings: Settings = DEFA
     """
     in_horizon = f"week BETWEEN 1 AND {weeks}"
     miss = "IF(is_prediction, abs(week - actual_week), NULL)"
+    bundles = bundle(with_outcomes(open_invoices(ledger, settings), updates, settings), "due_date", "actual_week")
     weekly = (
-        with_outcomes(predict_by_all_rules(ledger, settings), updates, settings)
-        .unpivot(["amount", "actual_week"], list(RULES), "rule", "day")
+        predict_by_all_rules(bundles, ledger, settings)
+        .unpivot(["invoices", "amount", "actual_week"], list(RULES), "rule", "day")
         .transform(derive, pred_week=week_after("day", settings.cutoff_sql))
         .selectExpr("*", "stack(2, true, pred_week, false, actual_week) AS (is_prediction, week)")
         .groupBy("rule", "week")
         .agg(
             *named(
-                invoices="count_if(is_prediction)",
+                invoices="sum(IF(is_prediction, invoices, 0))",
                 predicted=total("amount", "is_prediction"),
                 actual=total("amount", "NOT is_prediction"),
-                paid=f"count({miss})",
-                weeks_off=f"sum({miss})",
-                hits=f"count_if({miss} = 0)",
+                paid=f"sum(IF({miss} IS NULL, 0, invoices))",
+                weeks_off=f"sum(invoices * {miss})",
+                hits=f"sum(IF({miss} = 0, invoices, 0))",
             )
         )
     )

@@ -30,6 +30,7 @@ from cashtide.operators.prediction import (
     INVOICE_COLUMNS,
     PaymentHabits,
     after_delay,
+    bundle,
     date_by_ladder,
     delay_ladders,
     delay_statistics,
@@ -141,7 +142,7 @@ def compare_calendars(books: Books, extended: BusinessCalendar, settings: Settin
     """
     habits = PaymentHabits.learn(books.ledger, settings)
     receivables = (
-        date_by_ladder(habits.attach(open_invoices(books.ledger, settings)), settings)
+        date_by_ladder(habits.attach(bundle(open_invoices(books.ledger, settings))), settings)
         .withColumnRenamed("pred_date", "usual_date")
         .transform(date_by_ladder, replace(settings, calendar=extended))
         .selectExpr(f"{RECEIVABLES} AS source", "amount", "array(usual_date, pred_date) AS dates")

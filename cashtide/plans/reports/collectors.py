@@ -21,7 +21,7 @@ from cashtide.operators.cleaning import (
 from cashtide.operators.dashboards import dated
 from cashtide.operators.joins import lookup
 from cashtide.operators.ordering import repeat_rows, running_total
-from cashtide.operators.prediction import PaymentHabits, predict_payments
+from cashtide.operators.prediction import PaymentHabits, predict_bundles, predict_payments
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_ledger, read_table
 
@@ -58,13 +58,13 @@ def age_receivables(ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     )
 
 
-def worklists(detail: DataFrame, settings: Settings = DEFAULTS, length: int = 10) -> DataFrame:
-    """Each agent's customers with the most overdue money in a receivables detail.
+def worklists(ledger: DataFrame, settings: Settings = DEFAULTS, length: int = 10) -> DataFrame:
+    """Each agent's customers with the most overdue money among the forecastable invoices.
 
     Spark applies the limit on a rank in every task before the shuffle, so a busy agent is no hot key.
     """
     measures = {
-        "invoices": "count(*)",
+        "invoices": "sum(invoices)",
         "overdue_amount": total("amount"),
         "unpredicted_amount": total("amount", "pred_date IS NULL"),
         "oldest_due_date": "min(due_date)",
@@ -72,7 +72,8 @@ def worklists(detail: DataFrame, settings: Settings = DEFAULTS, length: int = 10
     }
     rank = "row_number() OVER (PARTITION BY collection_agent ORDER BY overdue_amount DESC, cust_id)"
     return (
-        detail.where(f"due_date < {settings.cutoff_sql}")
+        predict_bundles(ledger, settings, also=["collection_agent"])
+        .where(f"due_date < {settings.cutoff_sql}")
         .transform(derive, collection_agent=f"coalesce(collection_agent, {NOT_AVAILABLE})")
         .groupBy("collection_agent", "cust_id")
         .agg(*named(**measures))
@@ -153,7 +154,7 @@ def receivables_aging(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def collector_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten customers each agent should call first, and when their next payment is expected."""
-    return worklists(predict_payments(read_ledger(spark, data_dir), settings), settings)
+    return worklists(read_ledger(spark, data_dir), settings)
 
 
 def net_open_credits(spark: SparkSession, data_dir: str) -> DataFrame:

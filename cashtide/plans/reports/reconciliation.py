@@ -19,7 +19,7 @@ from cashtide.operators.planning import (
     unpivot_months,
     with_billing_habits,
 )
-from cashtide.operators.prediction import PaymentHabits, date_by_ladder
+from cashtide.operators.prediction import PaymentHabits, bundle, date_by_ladder
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import Books, read_books, read_ledger
 
@@ -32,11 +32,11 @@ def reconcile_receivables(ledger: DataFrame, settings: Settings = DEFAULTS) -> D
                        WHEN ladder IS NULL THEN 'no_history'
                        WHEN pred_date IS NULL THEN 'outlived'
                        ELSE 'predicted' END"""
-    invoices = PaymentHabits.learn(ledger, settings).attach(ledger.where(IS_OPEN))
+    invoices = PaymentHabits.learn(ledger, settings).attach(bundle(ledger.where(IS_OPEN)))
     return (
         derive(date_by_ladder(invoices, settings), outcome=outcome)
         .groupBy("company", "outcome")
-        .agg(*named(invoices="count(*)", amount=total("amount")))
+        .agg(*named(invoices="sum(invoices)", amount=total("amount")))
         .transform(derive, amount_share=share("amount", "sum(amount) OVER (PARTITION BY company)"))
     )
 

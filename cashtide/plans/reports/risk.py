@@ -13,7 +13,7 @@ from cashtide.operators.cleaning import ACCOUNT, NOT_AVAILABLE, dated_since
 from cashtide.operators.dashboards import dated
 from cashtide.operators.joins import lookup
 from cashtide.operators.ordering import fill_gaps
-from cashtide.operators.prediction import predict_payments
+from cashtide.operators.prediction import predict_bundles
 from cashtide.plans.reports.history import movements
 from cashtide.session import materialize
 from cashtide.settings import DEFAULTS, Settings
@@ -95,7 +95,7 @@ def overdue_billing(ledger: DataFrame, settings: Settings = DEFAULTS, months: in
 
 def late_customer_stress(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The weekly shortfall of each company if its five largest customers paid four weeks late."""
-    return stress_top_customers(predict_payments(read_ledger(spark, data_dir), settings))
+    return stress_top_customers(predict_bundles(read_ledger(spark, data_dir), settings))
 
 
 def peak_exposure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

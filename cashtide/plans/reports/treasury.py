@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cashtide.functions.dates import SATURDAY, WEEKDAYS, week_after
 from cashtide.functions.expressions import derive, named
 from cashtide.functions.money import TOTAL, total
+from cashtide.operators.cleaning import STAFF
 from cashtide.operators.dashboards import PLANNED, RECEIVABLES, dated, planned_rows, receivables_rows
 from cashtide.operators.ordering import fill_gaps
 from cashtide.operators.planning import forecast_records, schedule_plan
-from cashtide.operators.prediction import predict_payments
+from cashtide.operators.prediction import predict_bundles, predict_payments
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import Books, read_books, read_ledger, read_table
 from cashtide.sources.outputs import Outputs
@@ -30,12 +31,15 @@ def planned_dashboard(
     return planned_rows(forecast_records(schedule_plan(*books, settings), settings), organisation)
 
 
-def full_dashboard(
-    books: Books, settings: Settings = DEFAULTS, organisation: DataFrame | None = None
-) -> DataFrame:
+def full_dashboard(books: Books, settings: Settings = DEFAULTS) -> DataFrame:
     """Both forecasts as dashboard rows."""
-    receivables = receivables_rows(predict_payments(books.ledger, settings))
-    return receivables.unionByName(planned_dashboard(books, settings, organisation))
+    return receivables_rows(predict_payments(books.ledger, settings)).unionByName(planned_dashboard(books, settings))
+
+
+def predicted_cash(books: Books, settings: Settings = DEFAULTS, organisation: DataFrame | None = None) -> DataFrame:
+    """Both forecasts in the dashboard's columns, for summing: open invoices come bundled, without numbers."""
+    bundles = derive(predict_bundles(books.ledger, settings, also=("company_id", *STAFF)), ref_nbr="''")
+    return receivables_rows(bundles).unionByName(planned_dashboard(books, settings, organisation))
 
 
 def pivot_weekdays(detail: DataFrame) -> DataFrame:
@@ -112,15 +116,15 @@ def combined_dashboard(
 
 def week_weekday_pivot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predicted receivables as a matrix of weeks by weekdays, for daily cash planning."""
-    return pivot_weekdays(predict_payments(read_ledger(spark, data_dir), settings))
+    return pivot_weekdays(predict_bundles(read_ledger(spark, data_dir), settings))
 
 
 def weekly_cash_outlook(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Open and planned cash side by side for every week, with a running total."""
-    return cash_outlook(full_dashboard(read_books(spark, data_dir, settings), settings), settings)
+    return cash_outlook(predicted_cash(read_books(spark, data_dir, settings), settings), settings)
 
 
 def cash_by_organisation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Weekly open and planned cash per collection agent, business unit, company and group."""
     organisation = read_table(spark, data_dir, "org_mapping")
-    return roll_up(full_dashboard(read_books(spark, data_dir, settings), settings, organisation), settings)
+    return roll_up(predicted_cash(read_books(spark, data_dir, settings), settings, organisation), settings)

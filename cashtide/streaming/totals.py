@@ -14,7 +14,7 @@ from cashtide.operators.changes import IS_UPSERT, latest_changes
 from cashtide.operators.cleaning import ACCOUNT, IS_OPEN, clean_ledger, payments
 from cashtide.operators.dashboards import dated
 from cashtide.operators.joins import lookup
-from cashtide.operators.prediction import predict_payments
+from cashtide.operators.prediction import predict_bundles
 from cashtide.schemas import LEDGER
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_ledger, stream_table
@@ -97,7 +97,7 @@ class WeeklyCollections(DocumentTotals):
     def seed(self, ledger: DataFrame) -> WeeklyCollections:
         """Store the cleaned ledger's forecast to track against, unless one is stored already."""
         if not self._forecast.exists():
-            detail = dated(predict_payments(ledger, self.settings))
+            detail = dated(predict_bundles(ledger, self.settings))
             self._forecast.replace(detail.groupBy(*self.groups).agg(*named(forecast_amount=total("amount"))))
         return self
 
