@@ -25,14 +25,15 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
 # A long text would soon be its own best dictionary, so it is compressed in frames of this size.
-_FRAME_BYTES = 1024
-_LEVEL = 3
+_FRAME_BYTES = 4096
+# Zstandard stores a frame as it is unless it gains several bytes. This run lets even one word gain them.
+_FRAME_END = bytes(32)
 _NOT_A_LETTER = literal(r"[^\p{L}\p{M}]+")
 _VERDICT = "lang_pred string, score double, accepted boolean"
 
 
 def fit_dictionaries(
-    examples: DataFrame, max_examples: int = 500, dictionary_bytes: int = 64 * 1024
+    examples: DataFrame, max_examples: int = 500, dictionary_bytes: int = 32 * 1024
 ) -> dict[str, bytes]:
     """A dictionary for each ``lang``: its most widespread words, the commonest last, where they are cheapest.
 
@@ -98,17 +99,18 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
 @lru_cache(maxsize=1)
 def _compressors(contents: tuple[bytes, ...]) -> list[zstandard.ZstdCompressor]:
     """A compressor for each dictionary, and a last one with a dictionary that knows no word."""
+    # The fast strategy with a target length leaves literals uncoded, so only matches make a frame smaller.
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST,
+        target_length=1,
+        min_match=5,
+        window_log=17,
+        hash_log=16,
+        format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+        write_content_size=False,
+    )
     compressors = []
     for content in (*contents, b""):
-        # Frames carry no magic number, size or checksum, and a match may be as short as a short word.
-        settings = zstandard.ZstdCompressionParameters.from_level(
-            _LEVEL,
-            source_size=_FRAME_BYTES,
-            dict_size=max(map(len, contents), default=0),
-            min_match=4,
-            format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-            write_content_size=False,
-        )
         dictionary = zstandard.ZstdCompressionDict(content.rjust(8), zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(compression_params=settings)
         compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings))
@@ -120,7 +122,7 @@ def _choose(text: str | None, compressors: list[zstandard.ZstdCompressor]) -> tu
     words = _plain_words(text or "")
     if not words or len(compressors) == 1:
         return None, 0.0
-    frames = [words[start : start + _FRAME_BYTES] for start in range(0, len(words), _FRAME_BYTES)]
+    frames = [words[start : start + _FRAME_BYTES] + _FRAME_END for start in range(0, len(words), _FRAME_BYTES)]
     sizes = [sum(len(compressor.compress(frame)) for frame in frames) for compressor in compressors]
     best = sizes.index(min(sizes[:-1]))
     smallest = sizes.pop(best)
