@@ -24,8 +24,8 @@ class Boosting:
 
     bins: int = 64
     pairs: int = 8
-    cycles: int = 40
-    learning_rate: float = 0.1
+    cycles: int = 60
+    learning_rate: float = 0.15
 
 
 @dataclass(frozen=True)

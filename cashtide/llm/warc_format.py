@@ -99,7 +99,7 @@ def _read_header(stream: BinaryIO) -> dict[str, str] | None:
     fields, name = {}, None
     while (line := stream.readline()) != b"\r\n":
         if name and line.startswith((b" ", b"\t")):
-            fields[name] += " " + line.strip().decode(errors="replace")
+            fields[name] = f"{fields[name]} {line.strip().decode(errors='replace')}".strip()
         elif field := _FIELD.fullmatch(line):
             name = field[1].decode().lower()
             fields[name] = field[2].strip().decode(errors="replace")
