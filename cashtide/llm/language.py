@@ -24,10 +24,11 @@ from cashtide.session import spread
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
-# A long text would soon be its own best dictionary, so it is compressed in frames of this size.
-_FRAME_BYTES = 4096
+# A long text would soon be its own best dictionary, so it is compressed in frames of this many words.
+_FRAME_WORDS = 1000
 # Zstandard stores a frame as it is unless it gains several bytes. This run lets even one word gain them.
 _FRAME_END = bytes(32)
+_LETTER = literal(r"\p{L}")
 _NOT_A_LETTER = literal(r"[^\p{L}\p{M}]+")
 _VERDICT = "lang_pred string, score double, accepted boolean"
 
@@ -39,19 +40,19 @@ def fit_dictionaries(
 
     They are counted in the whole ``text`` of up to ``max_examples`` examples per language, drawn by a
     hash of the text. Copies count once. Rows without a language or a letter are ignored. More than
-    :data:`MAX_LANGUAGES` languages are refused, which bounds what is sent to the executors.
+    :data:`MAX_LANGUAGES` languages are refused, which bounds what is sent to the executors. The
+    language with the most examples comes first.
     """
-    usable = examples.selectExpr("string(lang) AS lang", f"{TEXT} AS text").where(
-        rf"lang IS NOT NULL AND text RLIKE '\\p{{L}}'"
-    )
-    usable = derive(usable, draw="xxhash64(text)")
+    labelled = examples.selectExpr("string(lang) AS lang", f"{TEXT} AS text").where("lang IS NOT NULL")
+    languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"The examples name more than {MAX_LANGUAGES} languages")
+    usable = derive(labelled.where(f"text RLIKE {_LETTER}"), draw="xxhash64(text)")
     drawn = stored(
         derive(usable.select("lang", "draw").distinct(), nth="row_number() OVER (PARTITION BY lang ORDER BY draw)")
         .where(f"nth <= {max_examples}")
         .drop("nth")
     )
-    if drawn.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"The examples name more than {MAX_LANGUAGES} languages")
     words = f"explode(array_distinct(split(lower(text), {_NOT_A_LETTER}))) AS word"
     commonest_first = "PARTITION BY lang ORDER BY texts DESC, xxhash64(word), word ROWS UNBOUNDED PRECEDING"
     contents = (
@@ -65,7 +66,8 @@ def fit_dictionaries(
         .groupBy("lang")
         .agg(*named(content="array_join(sort_array(collect_list(struct(filled, word)), false).word, ' ')"))
     )
-    return {row.lang: f" {row.content} ".encode() for row in contents.collect()}
+    learned = dict(contents.collect())
+    return {lang: f" {learned[lang]} ".encode() for lang, _ in languages if lang in learned}
 
 
 def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:
@@ -76,11 +78,11 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     if that does better, against none. ``accepted`` says whether it reaches ``min_margin``.
 
     A text that is null or has no letter is ``und`` with score 0 and not accepted, as is every text if
-    there are no dictionaries. A tie goes to the first language in code point order, with score 0.
+    there are no dictionaries. A tie goes to the language that comes first, with score 0.
     Every row comes back once, repeated or not, and no rows give no rows. Other columns pass through
     unless they have one of the three names.
     """
-    languages = sorted(dictionaries)
+    languages = list(dictionaries)
     contents = docs.sparkSession.sparkContext.broadcast(tuple(dictionaries[language] for language in languages))
 
     @F.arrow_udf(_VERDICT)
@@ -119,22 +121,24 @@ def _compressors(contents: tuple[bytes, ...]) -> list[zstandard.ZstdCompressor]:
 
 def _choose(text: str | None, compressors: list[zstandard.ZstdCompressor]) -> tuple[int | None, float]:
     """The number of the best dictionary, if any applies, and its margin."""
-    words = _plain_words(text or "")
-    if not words or len(compressors) == 1:
+    frames = _frames(text or "")
+    if not frames or len(compressors) == 1:
         return None, 0.0
-    frames = [words[start : start + _FRAME_BYTES] + _FRAME_END for start in range(0, len(words), _FRAME_BYTES)]
     sizes = [sum(len(compressor.compress(frame)) for frame in frames) for compressor in compressors]
     best = sizes.index(min(sizes[:-1]))
     smallest = sizes.pop(best)
     return best, max(0.0, 1 - smallest / min(sizes))
 
 
-def _plain_words(text: str) -> bytes:
-    """The runs of letters in lower case with single spaces around them; nothing if there is no letter."""
-    characters = code_points(f" {text.lower()} ")
+def _frames(text: str) -> list[bytes]:
+    """The text's runs of letters in lower case, cut into frames; none if there is no letter.
+
+    A frame has each of its words once. A repeat would match itself under every dictionary, and only add noise.
+    """
+    characters = code_points(text.lower())
     classes = character_classes()[characters]
-    if classes.min() > UPPER:
-        return b""
-    in_word = classes <= MARK
-    kept = in_word | np.concatenate([[True], in_word[:-1]])
-    return np.where(in_word, characters, ord(" "))[kept].tobytes().decode("utf-32-le").encode()
+    if not (classes <= UPPER).any():
+        return []
+    words = np.where(classes <= MARK, characters, ord(" ")).tobytes().decode("utf-32-le").encode().split()
+    runs = (words[start : start + _FRAME_WORDS] for start in range(0, len(words), _FRAME_WORDS))
+    return [b" ".join([b"", *dict.fromkeys(run), _FRAME_END]) for run in runs]
