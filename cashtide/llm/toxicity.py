@@ -96,7 +96,7 @@ def fit_toxicity(
     of each. Without examples every text scores one half.
     """
     examples = stored(_independent_examples(docs, labels, max_examples))
-    vocabulary = _telling_terms(examples, max_terms)
+    vocabulary = _choose_vocabulary(examples, max_terms)
     vectors = (
         examples.mapInArrow(partial(_with_counts, vocabulary=vocabulary), "doc_id long, label int, terms array<long>, counts array<long>")
         .groupBy("terms", "counts")
@@ -173,8 +173,27 @@ def _independent_examples(docs: DataFrame, labels: DataFrame, limit: int) -> Dat
     )
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> pa.Array:
-    """The terms that toxic examples have more often, by a G-test with a threshold for so many terms tested."""
+def _choose_vocabulary(examples: DataFrame, limit: int) -> pa.Array:
+    """The terms that are surely telling, and then those that are likely so among the examples without any.
+
+    The second test finds the words of a language with few examples. It gives no credit to a harmless
+    word that happens to stand beside the first terms.
+    """
+    sure = _telling_terms(examples, limit, by_chance=0.02)
+
+    @F.arrow_udf("boolean")
+    def is_unexplained(texts: pa.Array) -> pa.Array:
+        bounds = (count_terms(texts[chunk], sure)[1].bounds for chunk in text_chunks(texts))
+        return pa.array(np.concatenate([np.diff(part) == 0 for part in bounds]))
+
+    rest = examples.where(is_unexplained("text"))
+    if rest.where("label = 1").count() < _MIN_EXAMPLES_WITH_TERM:
+        return sure
+    return pa.concat_arrays([sure, _telling_terms(rest, limit - len(sure), by_chance=1.0)])
+
+
+def _telling_terms(examples: DataFrame, limit: int, by_chance: float) -> pa.Array:
+    """The terms that toxic examples have far more often, by a G-test that fewer than ``by_chance`` others pass."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch[rows] for batch in batches for rows in text_chunks(batch["text"])):
@@ -199,7 +218,7 @@ def _telling_terms(examples: DataFrame, limit: int) -> pa.Array:
     unexplained = f"{entropy('toxic', 'clean')} + {entropy(f'{toxic} - toxic', f'{clean} - clean')}"
     telling = (
         derive(tested, g=f"2 * ({entropy(str(toxic), str(clean))} - ({unexplained}))")
-        .where(f"toxic / {toxic} > {_MIN_LIFT} * clean / {clean} AND g > 2 * ln({1 + tested.count()})")
+        .where(f"toxic / {toxic} > {_MIN_LIFT} * clean / {clean} AND g > 2 * ln({(1 + tested.count()) / by_chance})")
         .orderBy(F.desc("g"), "term")
         .limit(limit)
     )
