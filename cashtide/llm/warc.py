@@ -19,7 +19,7 @@ import io
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -220,7 +220,7 @@ def _reachable_entries(candidates: DataFrame, hops: int) -> DataFrame:
 def _require_whole_files(files: DataFrame, entries: DataFrame) -> None:
     ends = entries.groupBy("file").agg(*named(end="max(exit)"))
     for broken in files.join(ends, "file", "left").where("NOT end <=> file_size").take(1):
-        raise BrokenArchiveError(f"No whole record at byte {broken.end or 0} of {unquote(broken.file)}")
+        raise BrokenArchiveError(f"No whole record at byte {broken.end or 0} of {broken.file}")
 
 
 def _read_chains(chains: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
