@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from cashtide.session import fill_in, materialize
 # Arrow refuses a string that is not UTF-8, so such bytes become U+FFFD before Python sees them.
 TEXT = "make_valid_utf8(string(text))"
 
+_FILTER_WORDS = 2**21
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -34,6 +37,26 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
+def might_be_among(keys: DataFrame, key: str) -> Column:
+    """A test that holds wherever the column ``key`` has one of its values in ``keys``, and seldom elsewhere.
+
+    It spares most wide rows the shuffle of a join that they have no part in. The keys are hashed to a
+    bitmap of 16 MB, which lets one other row in a hundred pass for each million keys.
+    """
+    bit = f"pmod(xxhash64({key}), {64 * _FILTER_WORDS})"
+    words = keys.groupBy(F.expr(f"{bit} DIV 64")).agg(F.expr(f"bit_or(shiftleft(1L, int({bit} % 64)))")).toArrow()
+    bitmap = np.zeros(_FILTER_WORDS, np.int64)
+    bitmap[words[0].to_numpy()] = words[1].to_numpy()
+    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf("boolean")
+    def is_set(bits: pa.Array) -> pa.Array:
+        word, place = np.divmod(bits.to_numpy(), 64)
+        return pa.array(shared.value[word] >> place & 1 == 1)
+
+    return is_set(F.expr(bit))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of the documents that carry at most ``limit`` of the labels.
 

@@ -8,7 +8,8 @@ joins each tile by set-relation skipping. No step loses a link:
    first shingles, so only these *prefixes* are shuffled, and a set that shares too few drops out.
 3. Each remaining set joins the *family* that most of its shared shingles point to. Thousands of near
    copies thus become one entry in each shingle's list, and the lists pair families, not documents.
-4. Every family, and every two that share enough, are cut into tiles of bounded size.
+4. A family meets itself and, all together as its *guests*, the smaller families that it shares enough
+   with. These meetings are cut into tiles of bounded size.
 
 Any order and any choice of families gives the same result; good ones only make it cheap. Texts are
 hashed anew in each pass, because their shingles are twice as large as they are.
@@ -19,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import derive, named
 from cashtide.llm.arrays import bounds_of, ranges, run_starts, text_chunks
-from cashtide.llm.frames import TEXT, stored
+from cashtide.llm.frames import TEXT, might_be_among, stored
 from cashtide.llm.links import TALLY_SCHEMA, LinkTally, summarise_links
 from cashtide.llm.set_join import similar_pairs
 from cashtide.llm.shingles import ShingleSets, shingle_sets
@@ -99,9 +100,11 @@ def drop_near_duplicates(
         .distinct()
     )
     rows = docs.selectExpr("struct(*) AS doc", "bigint(doc_id) AS doc_id", f"{_TEXT_KEY} AS text_key")
-    judged = lookup(rows, verdicts, ["doc_id", "text_key"])
+    might_be_linked = might_be_among(verdicts, "text_key")
+    judged = lookup(rows.where(might_be_linked), verdicts, ["doc_id", "text_key"])
     chosen = judged.where("stays").dropDuplicates(["text_key"])
-    return judged.where("stays IS NULL").unionByName(chosen).select("doc.*")
+    parts = (rows.where(~might_be_linked), judged.where("stays IS NULL"), chosen)
+    return reduce(DataFrame.union, (part.select("doc.*") for part in parts))
 
 
 def _link(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
@@ -122,12 +125,12 @@ def _link(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataF
     families = stored(_families(shared, similarity))
     members = stored(nodes.join(families, "fingerprint").select("family", "node", "copies", "size", "text_key"))
     places = stored(_tile_places(members, _family_pairs(shared, families, similarity), block_shingles))
-    member_texts = stored(lookup(texts.drop("doc_id"), places.select("text_key"), ["text_key"], "semi").distinct())
+    member_texts = texts.drop("doc_id").where(might_be_among(places, "text_key")).dropDuplicates(["text_key"])
 
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, similarity)
 
-    tallies = lookup(places, member_texts, ["text_key"], "inner").groupBy("tile").applyInArrow(join_tile, TALLY_SCHEMA)
+    tallies = places.join(member_texts, "text_key").groupBy("host", "low", "high").applyInArrow(join_tile, TALLY_SCHEMA)
     linked = summarise_links(nodes.drop("text_key", "size"), tallies)
     return lookup(described, linked, _DIGEST).selectExpr(
         "doc_id",
@@ -252,33 +255,39 @@ def _family_pairs(shared: DataFrame, families: DataFrame, similarity: Similarity
 
 
 def _tile_places(members: DataFrame, pairs: DataFrame, block_shingles: int) -> DataFrame:
-    """Each member once for every ``tile`` in which its block meets a block of its own or a partner family."""
-    blocks_needed = f"least(count(*), ceil(greatest(sum(size) / {block_shingles}, count(*) / {_SETS_PER_BLOCK})))"
-    families = stored(members.groupBy("family").agg(*named(blocks=blocks_needed, sets="count(*)")))
-    meetings = (
-        pairs.selectExpr("stack(2, family, partner, partner, family) AS (family, partner)")
-        .union(families.where("sets > 1").select("family", "family"))
-        .join(families.selectExpr("family AS partner", "blocks"), "partner")
-        .selectExpr("family", "partner", "explode(sequence(0L, blocks - 1)) AS partner_block")
+    """Each member once for every tile, a ``low`` and a ``high`` block of a ``host`` family, that it is in.
+
+    The host's own blocks come first, then those of its guests, which need not meet each other here.
+    """
+
+    def blocks(side: str) -> str:
+        sets, shingles = f"count_if({side})", f"sum(IF({side}, size, 0))"
+        return f"least({sets}, ceil(greatest({shingles} / {block_shingles}, {sets} / {_SETS_PER_BLOCK})))"
+
+    weights = members.groupBy("family").agg(*named(weight="struct(sum(size) AS shingles, family)"))
+    visits = (
+        pairs.join(weights, "family")
+        .join(weights.toDF("partner", "partner_weight"), "partner")
+        .selectExpr("greatest(weight, partner_weight).family AS host", "least(weight, partner_weight).family AS family")
+    )
+    seated = stored(derive(members, host="family").unionByName(lookup(members, visits, ["family"], "inner")))
+    hosts = seated.groupBy("host").agg(
+        *named(own_blocks=blocks("family = host"), guest_blocks=blocks("family != host"), sets="count(*)")
     )
+    block = "IF(family = host, pmod(hash(text_key), own_blocks), own_blocks + pmod(hash(text_key), guest_blocks))"
     return (
-        lookup(lookup(members, families, ["family"], "inner"), meetings, ["family"], "inner")
-        .transform(derive, own="concat(family, ':', pmod(xxhash64(text_key), blocks))")
-        .transform(derive, other="concat(partner, ':', partner_block)")
-        .selectExpr(
-            "concat(least(own, other), ' ', greatest(own, other)) AS tile",
-            "own <= other AS is_left",
-            "own >= other AS is_right",
-            "node",
-            "copies",
-            "text_key",
-        )
+        lookup(seated, hosts.where("sets > 1"), ["host"], "inner")
+        .transform(derive, block=block)
+        .transform(derive, other="explode(sequence(0L, own_blocks + IF(family = host, guest_blocks, 0) - 1))")
+        .transform(derive, low="least(block, other)", high="greatest(block, other)")
+        .select("host", "low", "high", "block", "node", "copies", "text_key")
     )
 
 
 def _join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     tally = LinkTally(tile["node"].to_numpy(), tile["copies"].to_numpy())
     sets = shingle_sets(tile["text"].combine_chunks(), similarity.words)
-    for ones, others in similar_pairs(sets, tile["is_left"].to_numpy(), tile["is_right"].to_numpy(), similarity.ratio):
+    is_left, is_right = (pc.equal(tile["block"], tile[side]).to_numpy() for side in ("low", "high"))
+    for ones, others in similar_pairs(sets, is_left, is_right, similarity.ratio):
         tally.add(ones, others)
     return tally.table()
