@@ -1,18 +1,14 @@
 -- The rungs of each profile at one grain. Each is the next sorted candidate that clears the last rung.
-WITH RECURSIVE candidates AS (
-    SELECT key, delay, row_number() OVER (PARTITION BY key ORDER BY delay) AS place
-    FROM (
-        SELECT key, unnest([median, mode, mean, p80, p100]
-                           || [p100 + 15 * n FOR n IN range(1, {{extra_rungs}} + 1)]) AS delay
-        FROM {{grain_profiles}} WHERE count > 0
-    )
+WITH candidates AS (
+    SELECT key, list_sort([median, mode, mean, p80, p100]
+                          || [p100 + 15 * n FOR n IN range(1, {{extra_rungs}} + 1)]) AS delays
+    FROM {{grain_profiles}} WHERE count > 0
+), thinned AS (
+    SELECT key, list_reduce([[delay] FOR delay IN delays], lambda rungs, one:
+        CASE WHEN one[1] - (rungs[-1] * (1 + {{ratio}}) + {{gap}}) >= 1e-9 THEN rungs || one ELSE rungs END) AS ladder
+    FROM candidates
 ), kept AS (
-    SELECT key, delay, place, 1 AS rung FROM candidates WHERE place = 1
-    UNION ALL
-    SELECT key, min(c.delay), min(c.place), rung + 1
-    FROM kept k JOIN candidates c USING (key)
-    WHERE c.place > k.place AND c.delay - (k.delay * (1 + {{ratio}}) + {{gap}}) >= 1e-9
-    GROUP BY key, rung
+    SELECT key, unnest(range(1, len(ladder) + 1))::INT AS rung, unnest(ladder) AS delay FROM thinned
 )
 SELECT key, rung, delay AS delay_days, round_even(round(delay - {{lead}}, 9), 0)::INT AS offset_days
 FROM kept
