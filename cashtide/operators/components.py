@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from cashtide.functions.expressions import named
 from cashtide.operators.joins import lookup
-from cashtide.session import materialize
+from cashtide.session import Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,14 +25,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         .selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
         .distinct()
     )
+    copy = Scratch(edges)
     while True:
-        edges = materialize(edges)
+        edges = copy.rows
         both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         nodes = both_ways.groupBy("node").agg(*named(smallest="min(other)", degree="count(*)"))
         # Done when only stars are left: whoever has a smaller neighbour has no other.
         if nodes.where("smallest < node AND degree > 1").isEmpty():
             return edges.withColumnRenamed("other", "component")
-        edges = _small_star(_large_star(edges, nodes))
+        copy, previous = Scratch(_small_star(_large_star(edges, nodes))), copy
+        previous.remove()
 
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:

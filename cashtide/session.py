@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -33,6 +34,7 @@ STARTUP_CONFIG = {
 
 _MAX_CONCURRENT_JOBS = 8
 _BYTES_TO_FILL_A_CORE = 16 * 1024**2
+_SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
@@ -89,18 +91,40 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [line.rpartition("/")[2] for line in listing.splitlines()]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a Parquet table in the shared folder.
+class Scratch:
+    """``rows`` computed once, as a Parquet table in a new folder of the shared folder, optionally read by ``spark``.
 
     The copy survives the loss of any executor, lets readers prune columns, and has a measured size
-    on which Spark bases its choice of join. It is removed when the application ends.
+    on which Spark bases its choice of join. It is removed when the application ends, if not before.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    file_system, location = hadoop_path(spark, folder)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self, rows: DataFrame, spark: SparkSession | None = None) -> None:
+        spark = spark or rows.sparkSession
+        folder = new_folder(spark, "scratch")
+        rows.write.parquet(folder)
+        self._file_system, self._location = hadoop_path(spark, folder)
+        self._file_system.deleteOnExit(self._location)
+        self.rows = spark.read.schema(rows.schema).parquet(folder)
+        if scope := _SCRATCH_SCOPE.get():
+            scope.callback(self.remove)
+
+    def remove(self) -> None:
+        """Free the copy. Its rows cannot be read afterwards."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, every :class:`Scratch` copy that was made within it."""
+    with ExitStack() as scope:
+        scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
+        yield
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """The rows of a :class:`Scratch` copy."""
+    return Scratch(rows).rows
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -111,14 +135,11 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 @contextmanager
 def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize` for the length of a ``with`` block, optionally read by ``spark``."""
-    spark = spark or rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    copy = Scratch(rows, spark)
     try:
-        yield spark.read.schema(rows.schema).parquet(folder)
+        yield copy.rows
     finally:
-        file_system, location = hadoop_path(spark, folder)
-        file_system.delete(location, True)
+        copy.remove()
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -143,5 +164,5 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
