@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.functions.business_days import BusinessCalendar, day_label
-from cashtide.functions.dates import past_weekend
+from cashtide.functions.dates import FRIDAY, SATURDAY, past_weekend
 from cashtide.functions.expressions import array_of, derive, literal, named
 from cashtide.functions.money import share, total
 from cashtide.operators.cleaning import IS_OPEN, PAYER, payments
@@ -17,14 +16,16 @@ from cashtide.operators.joins import lookup
 from cashtide.operators.prediction import INVOICE_COLUMNS
 from cashtide.operators.weekdays import preferred_weekdays
 from cashtide.settings import DEFAULTS, Settings
-from cashtide.sources.books import read_calendar, read_ledger, read_table
+from cashtide.sources.books import read_ledger, read_table
+
+CALENDARS = ("federal", "extended")
 
 
 def list_holidays(closures: DataFrame, calendar: BusinessCalendar) -> DataFrame:
     """The dates of ``calendar`` as 'federal', and together with the closure days as 'extended'."""
     public = (
         closures.sparkSession.range(1, numPartitions=1)
-        .selectExpr("explode(array('federal', 'extended')) AS calendar")
+        .selectExpr(f"explode({array_of(CALENDARS)}) AS calendar")
         .selectExpr("calendar", f"explode({array_of(sorted(calendar.holidays))}) AS holiday_date")
     )
     closed = closures.selectExpr("'extended' AS calendar", "closure_date AS holiday_date")
@@ -32,27 +33,43 @@ def list_holidays(closures: DataFrame, calendar: BusinessCalendar) -> DataFrame:
     return derive(days, day_label=day_label("holiday_date", "true"))
 
 
-def tabulate_days(
-    spark: SparkSession, calendars: Mapping[str, BusinessCalendar], first: date, last: date
-) -> DataFrame:
-    """Per named calendar and day, its label and where each of the three moving rules sends it."""
-    days = spark.range((last - first).days + 1, numPartitions=1).selectExpr(
-        f"date_add({literal(first)}, int(id)) AS day"
+def tabulate_days(holidays: DataFrame, calendars: Sequence[str], first: date, last: date) -> DataFrame:
+    """Per named calendar and day, its label and where each of the three moving rules sends it.
+
+    ``holidays`` has ``calendar`` and ``holiday_date``. Each holiday also marks the three days after it,
+    so a day knows which of those before it are closed, and every closure ends in a listed business day.
+    The next business day is sought within the year, and else among the first ones of the later years.
+    """
+    span = holidays.sparkSession.range((last - first).days + 3).selectExpr(
+        f"explode({array_of(calendars)}) AS calendar", f"date_add({literal(first)}, int(id)) AS day"
     )
-    tables = (
-        days.select(
-            *named(
-                calendar=literal(name),
-                calendar_date="day",
-                day_label=calendar.day_label("day"),
-                following_date=calendar.following("day"),
-                adjusted_date=calendar.adjusted("day"),
-                rolled_date=past_weekend("day"),
-            )
-        )
-        for name, calendar in calendars.items()
+    marks = derive(holidays, after="explode(sequence(0, 3))").selectExpr(
+        "calendar", "date_add(holiday_date, after) AS day", "after"
+    )
+    days = (
+        span.unionByName(marks, allowMissingColumns=True)
+        .groupBy("calendar", "day")
+        .agg(*named(**{f"closed_{ago}_ago": f"bool_or(after <=> {ago})" for ago in range(3)}))
+        .transform(derive, year="year(day)", day_label=day_label("day", "closed_0_ago"))
+    )
+    first_open = "min(IF(day_label IS NULL, day, NULL))"
+    later = "PARTITION BY calendar ORDER BY year DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    years = (
+        days.groupBy("calendar", "year")
+        .agg(*named(opens=first_open))
+        .selectExpr("calendar", "year", f"min(opens) OVER ({later}) AS reopens")
+    )
+    following = f"coalesce({first_open} OVER (PARTITION BY calendar, year ORDER BY day DESC), reopens)"
+    adjusted = f"""CASE WHEN weekday(day) = {SATURDAY} AND NOT closed_1_ago THEN day - 1
+                        WHEN weekday(day) = {SATURDAY} AND NOT closed_2_ago THEN day - 2
+                        WHEN weekday(day) = {FRIDAY} AND closed_0_ago AND NOT closed_1_ago THEN day - 1
+                        ELSE following_date END"""
+    return (
+        derive(days.join(years, ["calendar", "year"]), following_date=following)
+        .where(f"day BETWEEN {literal(first)} AND {literal(last)}")
+        .transform(derive, calendar_date="day", adjusted_date=adjusted, rolled_date=past_weekend("day"))
+        .select("calendar", "calendar_date", "day_label", "following_date", "adjusted_date", "rolled_date")
     )
-    return reduce(DataFrame.unionByName, tables)
 
 
 def aligned_due_dates(ledger: DataFrame, calendar: BusinessCalendar) -> DataFrame:
@@ -89,8 +106,7 @@ def business_day_calendar(
     last: date = date(2028, 12, 31),
 ) -> DataFrame:
     """Every day's kind and its business day under each rule, with and without closure days."""
-    extended = read_calendar(spark, data_dir, settings.calendar)
-    return tabulate_days(spark, {"federal": settings.calendar, "extended": extended}, first, last)
+    return tabulate_days(holiday_calendar(spark, data_dir, settings), CALENDARS, first, last)
 
 
 def align_due_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

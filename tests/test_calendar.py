@@ -9,9 +9,9 @@ from hypothesis import strategies as st
 from cashtide.functions.business_days import BusinessCalendar, federal_holidays
 from cashtide.functions.dates import WEEKDAYS, from_serial, month_start, past_weekend, week_after
 from cashtide.functions.expressions import array_of, literal
-from cashtide.plans.calendars.days import tabulate_days
-from tests.books import CUTOFF
-from tests.compare import value_of
+from cashtide.plans.calendars.days import business_day_calendar, list_holidays, tabulate_days
+from tests.books import CUTOFF, write_books
+from tests.compare import rows_of, value_of
 
 FEDERAL = BusinessCalendar()
 
@@ -78,8 +78,12 @@ def test_any_closures_send_every_day_to_the_right_business_day(spark, closures):
     def next_business(day):
         return next(later for later in (day + timedelta(n) for n in range(60)) if is_business(later))
 
-    days = tabulate_days(spark, {"test": BusinessCalendar(closures)}, date(2030, 2, 20), date(2030, 4, 5))
-    for row in days.collect():
+    calendar = BusinessCalendar(closures | {date(2000, 1, 3)})
+    holidays = list_holidays(spark.sql("SELECT date(NULL) AS closure_date"), calendar).where("calendar = 'federal'")
+    tabulated = tabulate_days(holidays, ["federal"], date(2030, 2, 20), date(2030, 4, 5))
+    compiled = [rule("calendar_date") for rule in (calendar.day_label, calendar.following, calendar.adjusted)]
+    for row in tabulated.selectExpr("*", *compiled).collect():
+        assert row[-3:] == (row.day_label, row.following_date, row.adjusted_date)
         day = row.calendar_date
         back_to_thursday = [day - timedelta(n) for n in range(day.weekday() - 2)] if day.weekday() in (4, 5) else []
         assert (row.day_label is None) == is_business(day)
@@ -87,6 +91,21 @@ def test_any_closures_send_every_day_to_the_right_business_day(spark, closures):
         assert row.adjusted_date == next(filter(is_business, back_to_thursday), next_business(day))
 
 
+def test_a_week_long_closure_is_bridged_across_the_end_of_the_year_and_of_the_table(spark, tmp_path):
+    # Friday 27 December 2030 to Thursday 2 January 2031.
+    closed = [{"closure_date": date(2030, 12, 27) + timedelta(days)} for days in range(7)]
+    data_dir = write_books(tmp_path, closure_days=closed)
+    table = business_day_calendar(spark, data_dir, first=date(2030, 12, 26), last=date(2030, 12, 30))
+    assert rows_of(table.where("calendar = 'extended'"), "day(calendar_date)", "following_date", "adjusted_date") == [
+        (26, date(2030, 12, 26), date(2030, 12, 26)),
+        (27, date(2031, 1, 3), date(2030, 12, 26)),
+        (28, date(2031, 1, 3), date(2030, 12, 26)),
+        (29, date(2031, 1, 3), date(2031, 1, 3)),
+        (30, date(2031, 1, 3), date(2031, 1, 3)),
+    ]
+    assert [file.rpartition("/")[2] for file in table.inputFiles()] == ["closure_days.parquet"]
+
+
 def test_week_one_is_the_seven_days_after_the_cutoff(spark):
     weeks = (week_after(literal(CUTOFF + timedelta(days)), literal(CUTOFF)) for days in (-7, -6, 0, 1, 7, 8))
     assert value_of(spark, f"array({', '.join(weeks)})") == [-1, 0, 0, 1, 1, 2]
