@@ -225,15 +225,24 @@ def predict_by_customer_name(spark: SparkSession, data_dir: str, settings: Setti
 
 
 def predict_by_identity_group(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Predict from the delays of all ids linked by shared names, so a renumbered account keeps its history."""
+    """Date what an account's own history cannot from ids linked by name, so a renumbered one keeps its past.
+
+    A date from the account's own ladder always stands. Only payments to the same company are pooled,
+    and ``basis`` says whether the 'account' or its 'group' gave the date.
+    """
     ledger = read_ledger(spark, data_dir)
     groups = materialize(identity_groups(ledger).where("cust_id != group_id").select("cust_id", "group_id"))
 
     def with_group(rows: DataFrame) -> DataFrame:
         return derive(lookup(rows, groups, ["cust_id"]), group_id="coalesce(group_id, cust_id)")
 
-    predicted = predict_by_other_keys(ledger, ["group_id"], settings, with_group)
-    return predicted.selectExpr(*INVOICE_COLUMNS, "group_id", "standard_pred_date", "pred_date", "week")
+    basis = "CASE WHEN standard_pred_date IS NOT NULL THEN 'account' WHEN pred_date IS NOT NULL THEN 'group' END"
+    return (
+        predict_by_other_keys(ledger, ["company", "group_id"], settings, with_group)
+        .transform(derive, basis=basis, pred_date="coalesce(standard_pred_date, pred_date)")
+        .transform(with_week, settings.cutoff_sql)
+        .selectExpr(*INVOICE_COLUMNS, "group_id", "standard_pred_date", "pred_date", "week", "basis")
+    )
 
 
 def forecast_with_closures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
