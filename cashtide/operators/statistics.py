@@ -15,8 +15,8 @@ from cashtide.operators.joins import lookup
 from cashtide.operators.ordering import running_total
 from cashtide.session import estimated_bytes, materialize
 
-# One task may sort a group's histogram if the whole input is this small, or the metric has this few
-# distinct values. Whole-day delays have a few hundred.
+# One task may sort a group's histogram if the whole input is this small, or no group has more
+# distinct values than this. Whole-day delays have a few hundred.
 SMALL_INPUT_BYTES = 32 * 1024**2
 MAX_VALUES_PER_TASK = 250_000
 
@@ -63,7 +63,7 @@ def describe(
     """
     values = rows.selectExpr(*keys, f"double({metric}) AS value")
     histogram = values.groupBy(*keys, "value").agg(*named(copies="count(value)"))
-    return _summarise(histogram, keys, statistics, _has_few_values(values))
+    return _summarise(histogram, keys, statistics, estimated_bytes(values))
 
 
 def grain_name(keys: Sequence[str]) -> str:
@@ -91,7 +91,7 @@ def describe_grains(
     histogram = values.groupingSets([[*grain, "value"] for grain in grains], *keys, "value").agg(
         *named(grain=f"CASE {branches} END", copies="count(value)")
     )
-    return _summarise(histogram, ["grain", *keys], statistics, _has_few_values(values))
+    return _summarise(histogram, ["grain", *keys], statistics, estimated_bytes(values))
 
 
 def at_grain(profiles: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -100,18 +100,15 @@ def at_grain(profiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     return profiles.where(f"grain = {literal(grain_name(keys))}").selectExpr(*keys, *statistics)
 
 
-def _has_few_values(values: DataFrame) -> bool:
-    if estimated_bytes(values) <= SMALL_INPUT_BYTES:
-        return True
-    return values.selectExpr("approx_count_distinct(value)").first()[0] <= MAX_VALUES_PER_TASK
-
-
-def _summarise(
-    histogram: DataFrame, keys: Sequence[str], statistics: Sequence[str], few_values: bool
-) -> DataFrame:
+def _summarise(histogram: DataFrame, keys: Sequence[str], statistics: Sequence[str], input_bytes: int) -> DataFrame:
     # With a hash as the first key, sorting compares numbers instead of long and often equal names.
-    hashed = derive(histogram, group_hash=f"xxhash64({', '.join(keys)})")
-    counted = (_count_in_windows if few_values else _count_in_slices)(hashed, ["group_hash", *keys])
+    hashed, count = derive(histogram, group_hash=f"xxhash64({', '.join(keys)})"), _count_in_windows
+    if input_bytes > SMALL_INPUT_BYTES:
+        # The input is scanned once; the stored histogram says whether any group is too fine for a task.
+        hashed = materialize(hashed)
+        if not hashed.groupBy("group_hash").count().where(f"count > {MAX_VALUES_PER_TASK}").isEmpty():
+            count = _count_in_slices
+    counted = count(hashed, ["group_hash", *keys])
     return (
         derive(counted, group_mean="try_divide(group_sum, group_count)")
         .groupBy("group_hash", *keys)
@@ -131,6 +128,5 @@ def _count_in_windows(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _count_in_slices(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same counts for a metric so fine that one group's histogram could swamp a task."""
-    histogram = materialize(histogram)
     totals = histogram.groupBy(*keys).agg(*named(**_GROUP_TOTALS))
     return lookup(running_total(histogram, keys, ["value"], "copies", "count_so_far"), totals, keys)

@@ -76,7 +76,7 @@ def cumulative_cash_range(
     stakes = _stakes(ledger, settings, weeks)
     classes = materialize(_size_classes(stakes))
     simulated = lookup(stakes, classes.where("NOT is_normal"), ["week", "size_class"], "semi")
-    surprises = _surprises(simulated, trials)
+    paid = _simulate(simulated, weeks, trials)
 
     all_weeks = ledger.sparkSession.range(1, weeks + 1, numPartitions=1).selectExpr("int(id) AS week")
     weekly = (
@@ -85,7 +85,7 @@ def cumulative_cash_range(
         .agg(
             *named(
                 expected="coalesce(sum(mean), 0)",
-                baseline="coalesce(sum(IF(is_normal, mean, likelier)), 0)",
+                baseline="coalesce(sum(IF(is_normal, mean, 0)), 0)",
                 spread="sqrt(sum(IF(is_normal, variance, 0)))",
             )
         )
@@ -97,8 +97,8 @@ def cumulative_cash_range(
     }
     return (
         derive(weekly, trial=f"explode(sequence(1, {trials}))")
-        .join(surprises, ["week", "trial"], "left")
-        .transform(derive, cents=f"rint(baseline + coalesce(surprise, 0) + spread * {gaussian})")
+        .join(paid, ["week", "trial"], "left")
+        .transform(derive, cents=f"rint(baseline + coalesce(paid, 0) + spread * {gaussian})")
         .groupBy("week")
         .agg(*named(expected_cash="max(expected) / 100", **quantiles))
     )
@@ -141,7 +141,6 @@ def _size_classes(stakes: DataFrame) -> DataFrame:
         .agg(
             *named(
                 mean="sum(copies * cents * chance)",
-                likelier="sum(IF(chance > 0.5, copies * cents, 0))",
                 variance=f"sum({doubt} * cents * cents)",
                 third_moment=f"sum({doubt} * pow(cents, 3) * (1 - 2 * chance * (1 - chance)))",
             )
@@ -151,20 +150,20 @@ def _size_classes(stakes: DataFrame) -> DataFrame:
     )
 
 
-def _surprises(stakes: DataFrame, trials: int) -> DataFrame:
-    """Per week and trial, the cents by which invoices depart from their likelier outcome."""
+def _simulate(stakes: DataFrame, weeks: int, trials: int) -> DataFrame:
+    """Per week and trial, the cents ``paid`` by then. One draw per invoice and trial decides all its weeks."""
+    columns = {f"by_week_{week}": week for week in range(1, weeks + 1)}
+    invoices = stakes.groupBy("seed", "cents", "copies").agg(
+        *named(**{column: f"max(IF(week = {week}, chance, 0))" for column, week in columns.items()})
+    )
     return (
-        repeat_rows(stakes.where("chance > 0 AND chance < 1"), "copies", "copy")
-        .selectExpr(
-            "week",
-            "xxhash64(seed, copy) AS seed",
-            "least(chance, 1 - chance) AS rarer_chance",
-            "IF(chance > 0.5, -cents, cents) AS departure",
-        )
-        .transform(derive, trial=f"explode(sequence(1, {trials}))")
-        .where(f"{_uniform('seed, trial')} < rarer_chance")
-        .groupBy("week", "trial")
-        .agg(*named(surprise="sum(departure)"))
+        repeat_rows(invoices, "copies", "copy")
+        .transform(derive, seed="xxhash64(seed, copy)", trial=f"explode(sequence(1, {trials}))")
+        .transform(derive, draw=_uniform("seed, trial"))
+        .groupBy("trial")
+        .agg(*named(**{column: f"sum(IF(draw < {column}, cents, 0))" for column in columns}))
+        .selectExpr("trial", f"posexplode(array({', '.join(columns)})) AS (week, paid)")
+        .transform(derive, week="week + 1")
     )
 
 
