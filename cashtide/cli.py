@@ -12,6 +12,7 @@ from cashtide.definitions import definition, is_defined
 from cashtide.functions.business_days import DEFAULT_YEARS, BusinessCalendar, federal_holidays
 from cashtide.jobs import JOBS
 from cashtide.plans.forecast.run import run_from_files, summarise_outputs
+from cashtide.plans.ingest.inputs import EmptyFeedError
 from cashtide.session import build_session
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.outputs import Outputs
@@ -47,6 +48,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", help="folder for the job's tables and result (default: print the first rows)")
+    run.add_argument("--state-partitions", type=int, help="partitions of a stream's state, fixed at its first start")
+    run.add_argument("--salts", type=int, help="tasks that may share one document in a join of two streams")
     run.set_defaults(command=_run, cutoff=DEFAULTS.cutoff, plan_start=DEFAULTS.plan_start)
 
     for command in (forecast, run):
@@ -75,20 +78,25 @@ def _forecast(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     outputs = Outputs(spark, arguments.output, arguments.run_time)
     paths = (arguments.ledger, arguments.plan, arguments.mapping)
-    published = run_from_files(*paths, outputs, _settings(arguments), arguments.organisation)
+    try:
+        published = run_from_files(*paths, outputs, _settings(arguments), arguments.organisation)
+    except EmptyFeedError as refusal:
+        raise SystemExit(f"Nothing was published. {refusal}") from refusal
     summarise_outputs(spark, published).orderBy("output_name").show(len(published), truncate=False)
+    print("\n".join(f"{name}: {published[name].path}" for name in sorted(published)))
 
 
 def _run(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     job, outputs = JOBS[arguments.job], Outputs(spark, arguments.output, arguments.run_time)
     offered = {"settings": _settings(arguments), "outputs": outputs, "folder": outputs.path(arguments.job)}
+    offered |= {name: value for name in ("state_partitions", "salts") if (value := getattr(arguments, name))}
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     result = job(spark, arguments.data, **taken)
     if arguments.output:
         table = outputs.table(f"results/{arguments.job}")
         table.replace(result)
-        print(*table.folders())
+        print(table.path)
     else:
         result.show(truncate=False)
 

@@ -17,6 +17,7 @@ from pathlib import Path
 _PARAMETERS = {
     "cutoff": "2024-07-28",
     "history_start": "2024-01-01",
+    "plan_start": "2024-07-01",
     "received_by": "9999-12-31",
     "calendar": "federal",
     "grain": "company+cust_id",

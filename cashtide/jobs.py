@@ -12,6 +12,7 @@ from cashtide.plans.calendars.days import (
     payment_day_classes,
 )
 from cashtide.plans.evaluation.outcomes import forecast_vs_actual, plan_vs_invoiced
+from cashtide.plans.evaluation.plan_replay import plan_cash_backtest
 from cashtide.plans.evaluation.replay import forecast_parameter_sweep, receivables_backtest
 from cashtide.plans.evaluation.scorecard import prediction_rule_scorecard
 from cashtide.plans.forecast.receivables import (
@@ -20,7 +21,7 @@ from cashtide.plans.forecast.receivables import (
     receivables_forecast,
 )
 from cashtide.plans.forecast.revenue import plan_cash_forecast, plan_forecast_records, plan_invoice_schedule
-from cashtide.plans.forecast.run import cash_forecast_from_files, cash_forecast_run
+from cashtide.plans.forecast.run import cash_forecast_from_files, cash_forecast_run, dashboard_release
 from cashtide.plans.forecast.uncertainty import expected_weekly_cash, weekly_cash_range
 from cashtide.plans.forecast.variants import (
     company_stats_fallback,
@@ -41,6 +42,7 @@ from cashtide.plans.ingest.loads import (
     plan_csv_ingest,
 )
 from cashtide.plans.maintenance.ledger_store import dso_profile_refresh, ledger_upsert
+from cashtide.plans.maintenance.snapshots import ledger_snapshot_diff
 from cashtide.plans.maintenance.versions import invoice_version_history
 from cashtide.plans.maintenance.weekly_runs import forecast_change_bridge, forecast_roll_forward
 from cashtide.plans.profiles.diagnostics import (
@@ -75,6 +77,7 @@ from cashtide.plans.reports.history import (
     payment_survival_curve,
     roll_rate_recovery,
 )
+from cashtide.plans.reports.movement import receivables_movement
 from cashtide.plans.reports.overview import (
     approx_active_customers,
     approx_heavy_customers,
@@ -104,6 +107,7 @@ JOBS = {
     for job in (
         cash_forecast_run,
         cash_forecast_from_files,
+        dashboard_release,
         receivables_forecast,
         predict_open_invoices,
         receivables_dashboard,
@@ -159,6 +163,7 @@ JOBS = {
         approx_heavy_customers,
         receivables_reconciliation,
         plan_reconciliation,
+        receivables_movement,
         plan_ledger_overlap,
         late_customer_stress,
         peak_exposure,
@@ -176,9 +181,11 @@ JOBS = {
         forecast_vs_actual,
         plan_vs_invoiced,
         receivables_backtest,
+        plan_cash_backtest,
         forecast_parameter_sweep,
         prediction_rule_scorecard,
         ledger_upsert,
+        ledger_snapshot_diff,
         dso_profile_refresh,
         invoice_version_history,
         forecast_roll_forward,

@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cashtide.functions.expressions import derive, literal, named
+from cashtide.functions.expressions import array_of, derive, literal, named
 from cashtide.operators.joins import lookup
 from cashtide.schemas import LEDGER
 
@@ -62,7 +62,7 @@ def ledger_timeline(raw_ledger: DataFrame, updates: DataFrame, days: Sequence[da
 
     Each row appears once, with the period in which it stood: from ``known_from`` until before
     ``known_until``, null meaning no limit. The ledger is thus joined to the feed once, however many
-    days are asked for. :func:`ledger_as_of` picks one of them.
+    days are asked for. :func:`ledger_as_of` spells them out.
     """
     first_day = " ".join(f"WHEN date(received_at) <= {day} THEN {day}" for day in map(literal, sorted(days)))
     arrived = derive(updates, known_from=f"CASE {first_day} END").where("known_from IS NOT NULL")
@@ -76,8 +76,7 @@ def ledger_timeline(raw_ledger: DataFrame, updates: DataFrame, days: Sequence[da
     return exported.selectExpr(*columns).union(changes.where(IS_UPSERT).selectExpr(*columns))
 
 
-def ledger_as_of(timeline: DataFrame, day: date) -> DataFrame:
-    """The raw ledger on one of the days of a :func:`ledger_timeline`."""
-    started = f"known_from IS NULL OR known_from <= {literal(day)}"
-    not_ended = f"known_until IS NULL OR known_until > {literal(day)}"
-    return timeline.where(f"({started}) AND ({not_ended})").selectExpr(*LEDGER.columns)
+def ledger_as_of(timeline: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The raw ledger on each of some days of a :func:`ledger_timeline`, with that day as ``cutoff``."""
+    stood = "(known_from IS NULL OR known_from <= cutoff) AND (known_until IS NULL OR known_until > cutoff)"
+    return derive(timeline, cutoff=f"explode({array_of(days)})").where(stood).selectExpr(*LEDGER.columns, "cutoff")

@@ -52,6 +52,28 @@ def running_total(
     )
 
 
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``, the ``value`` of the row before this one in its group; null for the first.
+
+    ``value`` must never be null, and ``order`` must tell a group's rows apart. The first row of a slice
+    takes the last value of the slice before, from a table that is small for the same reason as above.
+    """
+    group, in_order = ", ".join(keys), ", ".join(order)
+    slices = sliced(rows, keys, order)
+    carried = (
+        slices.groupBy(*keys, "slice")
+        .agg(*named(last_value=f"max_by({value}, struct({in_order}))"))
+        .selectExpr(*keys, "slice", f"lag(last_value) OVER (PARTITION BY {group} ORDER BY slice) AS carried")
+        .where("carried IS NOT NULL")
+    )
+    within = derive(slices, within_slice=f"lag({value}) OVER (PARTITION BY {group}, slice ORDER BY {in_order})")
+    return (
+        lookup(within, F.broadcast(carried), [*keys, "slice"])
+        .transform(derive, **{name: "coalesce(within_slice, carried)"})
+        .drop("slice", "within_slice", "carried")
+    )
+
+
 def repeat_rows(rows: DataFrame, copies: str, name: str, chunk: int = _COPIES_PER_CHUNK) -> DataFrame:
     """Repeat each row ``copies`` times (at least once), numbering the copies from 0 in ``name``.
 

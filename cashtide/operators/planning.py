@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from cashtide.functions.business_days import BusinessCalendar
-from cashtide.functions.dates import month_start, months_apart, past_weekend
+from cashtide.functions.dates import months_apart, past_weekend
 from cashtide.functions.expressions import derive, literal, named
 from cashtide.functions.ladders import full_days
 from cashtide.operators.cleaning import IS_PAID, NO_ID, PAYER
@@ -84,10 +84,12 @@ def billing_habits(ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     latest invoice in a closed month for the day. Rows are first summed per customer and date, so
     the window that finds those dates sees a row per calendar day at most.
     """
-    in_closed_month = f"doc_date < {literal(month_start(settings.cutoff))}"
+    keys = ["cust_id", *settings.scope]
+    per_customer = f"OVER (PARTITION BY {', '.join(keys)})"
+    in_closed_month = f"doc_date < trunc({settings.cutoff_sql}, 'month')"
     recently_paid = f"datediff(latest_paid_date, doc_date) BETWEEN 0 AND {settings.trailing_days}"
     recently_billed = f"datediff(latest_closed_date, doc_date) BETWEEN 0 AND {settings.trailing_days}"
-    daily = ledger.groupBy("cust_id", "doc_date").agg(
+    daily = ledger.groupBy(*keys, "doc_date").agg(
         *named(
             invoices="count(*)",
             has_paid=f"count_if({IS_PAID}) > 0",
@@ -98,10 +100,10 @@ def billing_habits(ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return (
         derive(
             daily,
-            latest_paid_date="max(IF(has_paid, doc_date, NULL)) OVER (PARTITION BY cust_id)",
-            latest_closed_date=f"max(IF({in_closed_month}, doc_date, NULL)) OVER (PARTITION BY cust_id)",
+            latest_paid_date=f"max(IF(has_paid, doc_date, NULL)) {per_customer}",
+            latest_closed_date=f"max(IF({in_closed_month}, doc_date, NULL)) {per_customer}",
         )
-        .groupBy("cust_id", "latest_paid_date", "latest_closed_date")
+        .groupBy(*keys, "latest_paid_date", "latest_closed_date")
         .agg(
             *named(
                 match_id="upper(cust_id)",
@@ -140,7 +142,7 @@ def with_billing_habits(rows: DataFrame, habits: DataFrame, settings: Settings =
     default_dso = literal(float(settings.default_dso))
     default_day = literal(float(settings.default_invoice_day))
     by_id = (
-        habits.groupBy("match_id")
+        habits.groupBy(*settings.scope, "match_id")
         .agg(
             *named(
                 delays=f"collect_list(IF(has_paid, coalesce(mean_dso, {default_dso}), NULL))",
@@ -150,7 +152,7 @@ def with_billing_habits(rows: DataFrame, habits: DataFrame, settings: Settings =
         .withColumnRenamed("match_id", "cust_id")
     )
     return (
-        lookup(rows, by_id, ["cust_id"])
+        lookup(rows, by_id, [*settings.scope, "cust_id"])
         .transform(derive, mean_dso=f"explode(IF(size(delays) > 0, delays, array({default_dso})))")
         .transform(derive, invoice_day=f"explode(IF(size(days) > 0, days, array({default_day})))")
         .drop("delays", "days")
@@ -158,16 +160,20 @@ def with_billing_habits(rows: DataFrame, habits: DataFrame, settings: Settings =
 
 
 def monthly_invoices(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Plan rows that carry billing habits, as an invoice per month from the cutoff's month on.
+    """Plan rows that carry billing habits, as an invoice per month from the cutoff's month on."""
+    return invoice_months(unpivot_months(rows, settings), settings.cutoff_sql)
+
+
+def invoice_months(months: DataFrame, cutoff: str) -> DataFrame:
+    """Date the invoice of each ``plan_month`` from that of ``cutoff``, a date expression, on.
 
     The first invoice falls on the customer's usual day, the others whole months later, each clamped
     to its month's end. ``expected_date`` adds the customer's delay, before any calendar rule.
     """
-    first_month = literal(month_start(settings.cutoff))
+    first_month = f"trunc({cutoff}, 'month')"
     first_invoice = f"least(date_add({first_month}, int(invoice_day) - 1), last_day({first_month}))"
     return (
-        unpivot_months(rows, settings)
-        .where(f"plan_month >= {first_month}")
+        months.where(f"plan_month >= {first_month}")
         .transform(derive, month_offset=months_apart("plan_month", first_month))
         .transform(derive, invoice_date=f"add_months({first_invoice}, month_offset)")
         .transform(derive, expected_date=f"date_add(invoice_date, {full_days('mean_dso')})")
@@ -189,7 +195,7 @@ def expected_invoices(
         map_customers(plan, mapping)
         .where(f"NOT {id_contains(settings.placeholder_tokens)}")
         .transform(with_billing_habits, habits, settings)
-        .transform(lookup, weekdays, PAYER)
+        .transform(lookup, weekdays, [*settings.scope, *PAYER])
         .transform(monthly_invoices, settings)
         .drop("mapped", "plan_month")
     )
@@ -213,7 +219,7 @@ def schedule_plan(
     weekdays: DataFrame | None = None,
 ) -> DataFrame:
     """The plan schedule, with billing habits and, unless given, weekdays learned from a cleaned ledger."""
-    weekdays = preferred_weekdays(ledger) if weekdays is None else weekdays
+    weekdays = preferred_weekdays(ledger, settings.scope) if weekdays is None else weekdays
     expected = expected_invoices(plan, mapping, billing_habits(ledger, settings), weekdays, settings)
     return date_invoices(expected, settings)
 
@@ -225,4 +231,5 @@ def still_to_invoice(schedule: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 def forecast_records(schedule: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The future invoices of a schedule, each with the week in which it is paid."""
-    return with_week(still_to_invoice(schedule, settings).selectExpr(*RECORD_COLUMNS), settings.cutoff_sql)
+    records = still_to_invoice(schedule, settings).selectExpr(*RECORD_COLUMNS, *settings.scope)
+    return with_week(records, settings.cutoff_sql)

@@ -170,7 +170,7 @@ def predict_payments(
     An invoice without history, or past all its rungs, is flagged ``no_history_pred``. It stays
     undated unless ``settings.due_date_tries`` lets its due date stand in.
     """
-    habits = habits or PaymentHabits.learn(ledger, settings)
+    habits = habits or PaymentHabits.learn(ledger, settings, settings.scope)
     return (
         date_by_ladder(habits.attach(open_invoices(ledger, settings)), settings)
         .withColumnRenamed("pred_date", "history_pred_date")
@@ -188,5 +188,5 @@ def predict_payments(
 
 def predict_bundles(ledger: DataFrame, settings: Settings = DEFAULTS, also: Sequence[str] = ()) -> DataFrame:
     """:func:`predict_payments` for reports that only sum: each row is a :func:`bundle` of invoices."""
-    bundles = bundle(open_invoices(ledger, settings), "status", "due_date", *also)
-    return predict_payments(bundles, settings, PaymentHabits.learn(ledger, settings))
+    bundles = bundle(open_invoices(ledger, settings), "status", "due_date", *settings.scope, *also)
+    return predict_payments(bundles, settings, PaymentHabits.learn(ledger, settings, settings.scope))

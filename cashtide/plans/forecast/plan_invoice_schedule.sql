@@ -6,7 +6,8 @@ WITH with_habits AS (
     LEFT JOIN {{trailing_invoice_day}} days ON days.match_id = p.cust_id
     WHERE p.cust_id IS NULL OR NOT contains(p.cust_id, 'TBD')
 ), unaligned AS (
-    SELECT *, (n + 7 - month(cutoff))::INT AS month_offset, [fcst_0, fcst_1, fcst_2, fcst_3][n + 1] AS amount,
+    SELECT *, (n + datediff('month', cutoff, DATE '{{plan_start}}'))::INT AS month_offset,
+           [fcst_0, fcst_1, fcst_2, fcst_3][n + 1] AS amount,
            (make_date(year(cutoff), month(cutoff), least(floor(invoice_day)::INT, day(last_day(cutoff))))
             + to_months(month_offset))::DATE AS invoice_date,
            invoice_date + floor(round(mean_dso, 9))::INT AS expected_date,

@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.functions.expressions import literal, named
-from cashtide.functions.money import TOTAL
+from cashtide.functions.money import AMOUNT, TOTAL, total
 from cashtide.operators.dashboards import planned_rows, weekly_by_source
 from cashtide.operators.planning import billing_habits
 from cashtide.operators.prediction import delay_profiles
 from cashtide.operators.weekdays import weekday_profile, weekdays_from_profile
 from cashtide.plans.forecast.receivables import publish_receivables
 from cashtide.plans.forecast.revenue import publish_plan_forecast
-from cashtide.plans.ingest.inputs import prepare_exports
+from cashtide.plans.ingest.inputs import EmptyFeedError, prepare_exports
 from cashtide.plans.ingest.loads import load_whole
 from cashtide.schemas import ORGANISATION
-from cashtide.session import concurrently, materialize_all
+from cashtide.session import concurrently, materialize, materialize_all
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_books, read_table
 from cashtide.sources.exports import read_export_files
 from cashtide.sources.outputs import Outputs, Published
+from cashtide.sources.tables import no_rows
+
+DASHBOARDS = ("receivables", "forecast", "final")
+# The cutoffs of a series of releases, in weeks after the run's own.
+RELEASE_WEEKS = (-1, 0, 5)
 
 
 def run_cash_forecast(
@@ -55,17 +62,34 @@ def run_cash_forecast(
 
 
 def run_from_exports(
-    lines: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS
+    lines: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS, strict: bool = False
 ) -> dict[str, Published]:
     """:func:`run_cash_forecast` on the lines of CSV exports, with bad records set aside.
 
     Columns that the exports have beyond those needed reappear in the invoice detail and the plan
-    schedule.
+    schedule. With ``strict``, a run in which a whole feed is unusable is refused.
     """
-    ledger, plan, mapping, profile = prepare_exports(lines, outputs, settings)
+    ledger, plan, mapping, profile = prepare_exports(lines, outputs, settings, strict)
     return run_cash_forecast(ledger, plan, mapping, outputs, settings, profile)
 
 
+def release_dashboards(
+    lines: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS, organisation_lines: DataFrame | None = None
+) -> dict[str, Published]:
+    """A strict :func:`run_from_exports` that ends in all three :data:`DASHBOARDS`, with its ``quarantine``.
+
+    If a feed has no usable record, ``EmptyFeedError`` names it and the last release stays as it is.
+    Planned invoices get their company and staff from the organisation export, if there is one.
+    """
+    published = run_from_exports(lines, outputs, settings, strict=True)
+    organisation = None if organisation_lines is None else load_whole(organisation_lines, ORGANISATION, outputs)
+    planned = planned_rows(published["plan_forecast_records"].rows, organisation)
+    both = published["receivables_dashboard"].rows.unionByName(planned)
+    published |= outputs.publish({"forecast_dashboard": planned, "final_dashboard": both})
+    quarantine = outputs.table("quarantine")
+    return published | {"quarantine": Published(quarantine.read(), False, quarantine.path)}
+
+
 def run_from_files(
     ledger_path: str,
     plan_path: str,
@@ -74,20 +98,10 @@ def run_from_files(
     settings: Settings = DEFAULTS,
     organisation_path: str | None = None,
 ) -> dict[str, Published]:
-    """:func:`run_from_exports` on CSV files, folders or patterns, with its ``quarantine``.
-
-    It also publishes both forecasts together as ``final_dashboard``, where planned invoices get
-    their company and staff from the organisation export, if there is one.
-    """
-    paths = {"ledger": ledger_path, "plan": plan_path, "mapping": mapping_path}
-    published = run_from_exports(read_export_files(outputs.spark, paths), outputs, settings)
-    organisation = None
-    if organisation_path:
-        lines = read_export_files(outputs.spark, {ORGANISATION.name: organisation_path})
-        organisation = load_whole(lines, ORGANISATION, outputs)
-    planned = planned_rows(published["plan_forecast_records"].rows, organisation)
-    published |= outputs.publish({"final_dashboard": published["receivables_dashboard"].rows.unionByName(planned)})
-    return published | {"quarantine": Published(outputs.table("quarantine").read(), stamped=False)}
+    """:func:`release_dashboards` on CSV files, folders or patterns."""
+    lines = read_export_files(outputs.spark, {"ledger": ledger_path, "plan": plan_path, "mapping": mapping_path})
+    staff = read_export_files(outputs.spark, {ORGANISATION.name: organisation_path}) if organisation_path else None
+    return release_dashboards(lines, outputs, settings, staff)
 
 
 def summarise_outputs(spark: SparkSession, published: Mapping[str, Published]) -> DataFrame:
@@ -125,3 +139,35 @@ def cash_forecast_from_files(
     lines = read_table(spark, data_dir, "export_lines")
     published = run_from_exports(lines, outputs or Outputs(spark), settings)
     return weekly_by_source(published["predict_open_invoices"].rows, published["plan_forecast_records"].rows)
+
+
+def dashboard_release(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    outputs: Outputs | None = None,
+    weeks: Sequence[int] = RELEASE_WEEKS,
+) -> DataFrame:
+    """Release the dashboards for a series of cutoffs, and log what their addresses hold after each.
+
+    Each cutoff needs a plan from its own month on. A release that is refused leaves the last one in place.
+    """
+    lines, outputs, log = read_table(spark, data_dir, "export_lines"), outputs or Outputs(spark), []
+    for cutoff in (settings.cutoff + timedelta(weeks=week) for week in weeks):
+        try:
+            release_dashboards(lines, outputs, replace(settings, cutoff=cutoff, plan_start=cutoff))
+            outcome = named(status="'published'", empty_feeds="string(NULL)")
+        except EmptyFeedError as refusal:
+            outcome = named(status="'refused'", empty_feeds=literal(",".join(refusal.feeds)))
+        totals = named(row_count="count(*)", amount=total("amount"), first_pred_date="min(pred_date)")
+        held = (
+            _released(outputs, name).select(*named(cutoff=literal(cutoff), dashboard=literal(name)), *outcome, *totals)
+            for name in DASHBOARDS
+        )
+        log.append(materialize(reduce(DataFrame.union, held)))
+    return reduce(DataFrame.union, log)
+
+
+def _released(outputs: Outputs, dashboard: str) -> DataFrame:
+    address = outputs.table(f"{dashboard}_dashboard")
+    return address.read() if address.exists() else no_rows(outputs.spark, f"amount {AMOUNT}, pred_date date")

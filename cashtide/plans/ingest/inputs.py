@@ -28,10 +28,22 @@ class PreparedInputs(NamedTuple):
     weekday_profile: DataFrame
 
 
-def prepare_exports(lines: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> PreparedInputs:
+class EmptyFeedError(ValueError):
+    """A run was refused, because these ``feeds`` have no usable record."""
+
+    def __init__(self, feeds: list[str], quarantine: str) -> None:
+        super().__init__(f"No usable record in: {', '.join(feeds)}. The rejected records are in {quarantine}")
+        self.feeds = feeds
+
+
+def prepare_exports(
+    lines: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS, strict: bool = False
+) -> PreparedInputs:
     """Parse and clean the three feeds, and store them so that no later stage parses CSV again.
 
-    The tables ``prepared/<name>`` and the ``quarantine`` replace those of the previous run.
+    The tables ``prepared/<name>`` and the ``quarantine`` replace those of the previous run. With
+    ``strict``, a feed without an accepted record raises :class:`EmptyFeedError` instead, and only
+    ``refused_quarantine`` is written.
     """
     steps = {
         LEDGER: lambda raw: cleaning.with_date_parts(cleaning.clean_ledger(raw)),
@@ -39,6 +51,10 @@ def prepare_exports(lines: DataFrame, outputs: Outputs, settings: Settings = DEF
         MAPPING: cleaning.normalise_mapping,
     }
     with Exports(lines, list(steps)) as exports:
+        if strict and (empty := sorted({feed.name for feed in steps} - exports.feeds_with_records())):
+            refused = outputs.table("refused_quarantine")
+            refused.replace(exports.rejected())
+            raise EmptyFeedError(empty, refused.path)
         tables = {
             f"prepared/{feed.name}": clean(exports.accepted(feed, keep=(), extras=True))
             for feed, clean in steps.items()

@@ -42,12 +42,12 @@ def check_files(lines: DataFrame, feeds: Sequence[Feed], outputs: Outputs) -> Da
 
 def load_ledger(lines: DataFrame, outputs: Outputs) -> DataFrame:
     """Add ledger exports to the typed ledger table and return it. A file is loaded only once."""
-    ledger = outputs.table("ledger")
+    ledger = outputs.log("ledger")
     with Exports(of_feed(lines, LEDGER), [LEDGER]) as exports:
         concurrently(
             outputs.spark,
             partial(_append_new_files, ledger, exports.accepted(LEDGER)),
-            partial(_append_new_files, outputs.table("ledger_quarantine"), exports.rejected()),
+            partial(_append_new_files, outputs.log("ledger_quarantine"), exports.rejected()),
         )
     return ledger.read()
 

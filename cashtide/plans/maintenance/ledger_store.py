@@ -18,22 +18,23 @@ from cashtide.operators.cleaning import ACCOUNT, clean_ledger, delay_history
 from cashtide.operators.joins import lookup
 from cashtide.operators.statistics import describe
 from cashtide.schemas import LEDGER, TABLE_SCHEMAS
-from cashtide.session import concurrently, materialized, new_folder
+from cashtide.session import concurrently, materialize, materialize_all, new_folder, scratch_scope
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_table
-from cashtide.sources.tables import KeyedTable
+from cashtide.sources.tables import KeyedTable, Table
 
 STORED_STATISTICS = ("count", "mean", "median", "mode", "p80", "p100")
 
 _DOCUMENT_SCHEMA = f"{LEDGER.schema}, change_type string, update_id bigint, posted_at timestamp_ntz"
+_DELAY_SCHEMA = "company string, cust_id string, ref_nbr string, dso_days double"
 _QUARANTINE_SCHEMA = f"{TABLE_SCHEMAS['ledger_updates']}, reason string"
 
 
 class StoredLedger:
     """The raw ledger as a table into which batches of the change feed are merged.
 
-    A merge writes the changed documents only. Each keeps the posting that decided it, and a voided
-    one stays as a hidden row, so an older update that arrives later undoes nothing.
+    A merge reads and writes the batch's documents only. Each keeps the posting that decided it, and a
+    voided one stays as a hidden row, so an older update that arrives later undoes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -54,8 +55,7 @@ class StoredLedger:
 
     def pending(self, updates: DataFrame) -> DataFrame:
         """The changes in a batch that are newer than what is stored, one per document."""
-        changed_before = self.documents.read().where("update_id IS NOT NULL")
-        applied = lookup(changed_before, updates.select("ref_nbr").distinct(), ["ref_nbr"], "semi")
+        applied = self.documents.matching(valid_updates(updates)).where("update_id IS NOT NULL")
         return (
             lookup(latest_changes(updates), applied.selectExpr("ref_nbr", f"{POSTING_ORDER} AS applied"), ["ref_nbr"])
             .where(f"applied IS NULL OR {POSTING_ORDER} > applied")
@@ -77,7 +77,10 @@ class StoredLedger:
 
 
 class StoredProfiles:
-    """Each account's delay statistics, refreshed only where a batch changes its history."""
+    """Each account's delay statistics, refreshed only where a batch changes its history.
+
+    The ledger is found by document, so the payments that count are kept once more, found by account.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         types = (f"{name} {'bigint' if name == 'count' else 'double'}" for name in STORED_STATISTICS)
@@ -85,30 +88,35 @@ class StoredProfiles:
         self.settings = settings
         self.ledger = StoredLedger(spark, folder)
         self.profiles = KeyedTable(spark, f"{folder}/delay_profiles", ACCOUNT, schema)
+        self.seed_counts = Table(spark, f"{folder}/seed_counts")
+        self._delays = KeyedTable(spark, f"{folder}/delays", [*ACCOUNT, "ref_nbr"], _DELAY_SCHEMA, found_by=ACCOUNT)
 
     def seed(self, raw_ledger: DataFrame) -> None:
-        """Store the exported ledger and its profiles, unless they are stored already."""
+        """Store the exported ledger, its profiles and their ``previous_count``, unless they are stored already."""
         self.ledger.seed(raw_ledger)
-        if not self.profiles.exists():
-            self.profiles.replace(self._describe(self._history(self.ledger.read())))
+        if not self.seed_counts.exists():
+            profiles = self.profiles.replace(self._describe(self._delays.replace(self._history(self.ledger.read()))))
+            self.seed_counts.replace(profiles.selectExpr(*ACCOUNT, "count AS previous_count"))
 
+    @scratch_scope()
     def refresh(self, updates: DataFrame) -> None:
         """Merge a batch into the ledger and rebuild the accounts that lose or gain a payment by it.
 
         Profiles are written before the ledger. Until the ledger has taken the batch, repeating it
         finds the same accounts, so a stop in between loses nothing.
         """
-        before = self.ledger.read()
-        with materialized(self.ledger.pending(updates)) as changes:
-            losing = self._history(lookup(before, changes.select("ref_nbr"), ["ref_nbr"], "semi"))
-            gaining = self._history(valid_updates(updates).where(IS_UPSERT))
-            with materialized(losing.select(*ACCOUNT).union(gaining.select(*ACCOUNT)).distinct()) as touched:
-                history = lookup(self._history(apply_changes(before, changes)), touched, ACCOUNT, "semi")
-                self.profiles.upsert(self._describe(history), touched)
-            self.ledger.merge(updates, changes)
+        valid = valid_updates(updates)
+        stored = self.ledger.documents.matching(valid).where(IS_UPSERT)
+        before, changes = materialize_all(stored, self.ledger.pending(updates))
+        mentioned = self._history(before).union(self._history(valid.where(IS_UPSERT)))
+        touched = materialize(mentioned.drop("dso_days").distinct())
+        self._delays.upsert(self._history(apply_changes(before, changes)), touched)
+        self.profiles.upsert(self._describe(self._delays.matching(touched)), touched.select(*ACCOUNT).distinct())
+        self.ledger.merge(updates, changes)
 
     def _history(self, raw_rows: DataFrame) -> DataFrame:
-        return delay_history(clean_ledger(raw_rows), self.settings.history_start)
+        history = delay_history(clean_ledger(raw_rows), self.settings.history_start)
+        return history.select(*ACCOUNT, "ref_nbr", "dso_days")
 
     @staticmethod
     def _describe(history: DataFrame) -> DataFrame:
@@ -126,9 +134,8 @@ def ledger_upsert(spark: SparkSession, data_dir: str, folder: str | None = None)
 def dso_profile_refresh(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
 ) -> DataFrame:
-    """The stored delay profiles after the change feed, each with its ``previous_count``."""
+    """The stored delay profiles after the change feed, each with its ``previous_count`` from before the feed."""
     store = StoredProfiles(spark, folder or new_folder(spark, "profiles"), settings)
     store.seed(read_table(spark, data_dir, "invoice_ledger"))
-    previous = store.profiles.read().selectExpr(*ACCOUNT, "count AS previous_count")
     store.refresh(read_table(spark, data_dir, "ledger_updates"))
-    return lookup(store.profiles.read(), previous, ACCOUNT)
+    return lookup(store.profiles.read(), store.seed_counts.read(), ACCOUNT)

@@ -11,7 +11,7 @@ from cashtide.operators.changes import IS_UPSERT, valid_updates
 from cashtide.operators.cleaning import IS_OPEN, IS_PAID
 from cashtide.operators.joins import lookup
 from cashtide.operators.ordering import sliced
-from cashtide.session import new_folder
+from cashtide.session import new_folder, scratch_scope
 from cashtide.sources.books import read_table
 from cashtide.sources.tables import KeyedTable
 
@@ -72,12 +72,13 @@ class VersionHistory:
     """The stored history. A batch re-chains the documents it mentions and leaves the others alone."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.versions = KeyedTable(spark, f"{folder}/versions", ["update_id"], _SCHEMA)
+        self.versions = KeyedTable(spark, f"{folder}/versions", ["update_id"], _SCHEMA, found_by=["ref_nbr"])
 
+    @scratch_scope()
     def load(self, updates: DataFrame) -> None:
         """Add a batch. A late update takes its place among the others; a known one changes nothing."""
         arrived = derive(valid_updates(updates), valid_from="posted_at").selectExpr(*_POSTING_COLUMNS)
-        known = lookup(self.versions.read(), arrived.select("ref_nbr").distinct(), ["ref_nbr"], "semi")
+        known = self.versions.matching(arrived)
         self.versions.upsert(chain_versions(arrived.union(known.selectExpr(*_POSTING_COLUMNS)).distinct()))
 
 

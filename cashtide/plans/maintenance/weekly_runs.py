@@ -9,7 +9,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashtide.functions.expressions import derive, named
+from cashtide.functions.expressions import array_of, derive, literal, named
 from cashtide.functions.money import total
 from cashtide.operators.changes import ledger_as_of, ledger_timeline
 from cashtide.operators.cleaning import IS_OPEN, clean_ledger
@@ -17,38 +17,39 @@ from cashtide.operators.dashboards import dated, weekly_by_source
 from cashtide.operators.planning import forecast_records, schedule_plan
 from cashtide.operators.prediction import PaymentHabits, predict_payments
 from cashtide.plans.forecast.receivables import DETAIL_COLUMNS
-from cashtide.session import concurrently, materialize, materialized, new_folder
+from cashtide.session import concurrently, list_folder, materialize, materialize_all, new_folder, scratch_scope
 from cashtide.settings import DEFAULTS, Settings
-from cashtide.sources.books import Books, read_mapping, read_plan, read_table
+from cashtide.sources.books import read_mapping, read_plan, read_table
 from cashtide.sources.outputs import Outputs
 
 
 class ForecastArchive:
     """The detail and weekly totals of every run, each in a folder named after its cutoff.
 
-    The weekly totals are written last, so a run is finished exactly when they exist.
+    Every attempt at a run has a numbered subfolder of its own, and counts once its weekly totals,
+    which are written last, exist. Detail and totals therefore always come from the same attempt.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
-    def outputs(self, cutoff: date) -> Outputs:
-        """One run's tables: ``open_invoices``, ``planned_invoices`` and ``weekly``."""
-        return Outputs(self.spark, f"{self.folder}/{cutoff.isoformat()}")
-
-    def run(self, books: Books, settings: Settings) -> None:
-        """Run both forecasts for ``settings.cutoff``, replacing that run and no other."""
-        outputs = self.outputs(settings.cutoff)
-        learned = PaymentHabits.learn(books.ledger, settings)
-        with materialized(learned.weekdays) as weekdays:
-            detail = predict_payments(books.ledger, settings, replace(learned, weekdays=weekdays))
-            records = forecast_records(schedule_plan(*books, settings, weekdays), settings)
-            stored = outputs.publish({"open_invoices": detail.selectExpr(*DETAIL_COLUMNS), "planned_invoices": records})
-        weekly = weekly_by_source(stored["open_invoices"].rows, stored["planned_invoices"].rows)
-        outputs.table("weekly").replace(
-            weekly.selectExpr(f"{settings.cutoff_sql} AS cutoff", "source", "week", "row_count", "amount")
-        )
+    def outputs(self, cutoff: date) -> Outputs | None:
+        """The run's ``open_invoices``, ``planned_invoices`` and ``weekly``; none if no attempt has finished."""
+        attempts = (self._attempt(cutoff, number) for number in range(self._attempts(cutoff), 0, -1))
+        return next((outputs for outputs in attempts if outputs.table("weekly").exists()), None)
+
+    def is_finished(self, cutoff: date) -> bool:
+        """Whether the latest attempt at the run came to its end."""
+        return self._attempt(cutoff, self._attempts(cutoff)).table("weekly").exists()
+
+    def store(self, cutoff: date, detail: DataFrame, records: DataFrame) -> None:
+        """Archive the rows of both forecasts that have this ``cutoff``, replacing that run and no other."""
+        outputs, own = self._attempt(cutoff, self._attempts(cutoff) + 1), f"cutoff = {literal(cutoff)}"
+        detail, records = detail.where(own).drop("cutoff"), records.where(own).drop("cutoff")
+        outputs.publish({"open_invoices": detail, "planned_invoices": records})
+        columns = (f"{literal(cutoff)} AS cutoff", "source", "week", "row_count", "amount")
+        outputs.table("weekly").replace(weekly_by_source(detail, records).selectExpr(*columns))
 
     def complete(
         self,
@@ -58,18 +59,38 @@ class ForecastArchive:
         mapping: DataFrame,
         cutoffs: Sequence[date],
         settings: Settings = DEFAULTS,
+        repeat: Sequence[date] = (),
     ) -> DataFrame:
-        """Run those cutoffs that are not finished yet, and return the weekly totals of all."""
-
-        def run_at(timeline: DataFrame, cutoff: date) -> None:
-            books = Books(clean_ledger(ledger_as_of(timeline, cutoff)), plan, mapping)
-            self.run(books, replace(settings, cutoff=cutoff))
-
-        totals = {cutoff: self.outputs(cutoff).table("weekly") for cutoff in cutoffs}
-        if unfinished := [cutoff for cutoff, table in totals.items() if not table.exists()]:
-            with materialized(ledger_timeline(raw_ledger, updates, unfinished)) as timeline:
-                concurrently(self.spark, *(partial(run_at, timeline, cutoff) for cutoff in unfinished))
-        return self.spark.read.parquet(*(folder for table in totals.values() for folder in table.folders()))
+        """Run the cutoffs that are unfinished or listed in ``repeat``, and return the weekly totals of all.
+
+        The cutoff is one more key, so the runs share their scans and shuffles.
+        """
+        if due := [cutoff for cutoff in cutoffs if cutoff in repeat or not self.is_finished(cutoff)]:
+            with scratch_scope():
+                ledgers, each = _ledgers(raw_ledger, updates, due, settings)
+                habits = PaymentHabits.learn(ledgers, each, each.scope)
+                habits = replace(habits, weekdays=materialize(habits.weekdays))
+                plans = derive(plan, cutoff=f"explode({array_of(due)})")
+                forecasts = materialize_all(
+                    predict_payments(ledgers, each, habits).selectExpr(*DETAIL_COLUMNS, "cutoff"),
+                    forecast_records(schedule_plan(ledgers, plans, mapping, each, habits.weekdays), each),
+                )
+                concurrently(self.spark, *(partial(self.store, cutoff, *forecasts) for cutoff in due))
+        return self.spark.read.parquet(*(self.outputs(cutoff).path("weekly") for cutoff in cutoffs))
+
+    def _attempts(self, cutoff: date) -> int:
+        return max(map(int, filter(str.isdigit, list_folder(self.spark, f"{self.folder}/{cutoff}"))), default=0)
+
+    def _attempt(self, cutoff: date, number: int) -> Outputs:
+        return Outputs(self.spark, f"{self.folder}/{cutoff}/{number:06d}")
+
+
+def _ledgers(
+    raw_ledger: DataFrame, updates: DataFrame, cutoffs: Sequence[date], settings: Settings
+) -> tuple[DataFrame, Settings]:
+    """The cleaned ledger as it stood on each ``cutoff``, and the settings that forecast them all in one pass."""
+    timeline = materialize(ledger_timeline(raw_ledger, updates, cutoffs))
+    return clean_ledger(ledger_as_of(timeline, cutoffs)), replace(settings, cutoff=min(cutoffs), cutoff_column="cutoff")
 
 
 def explain_change(old: DataFrame, new: DataFrame, new_ledger: DataFrame) -> DataFrame:
@@ -115,18 +136,22 @@ def forecast_roll_forward(
     settings: Settings = DEFAULTS,
     folder: str | None = None,
     runs: int = 4,
+    repeat: Sequence[date] = (),
 ) -> DataFrame:
-    """Archive both forecasts for the cutoff and the following weeks; return their weekly totals."""
+    """Archive both forecasts for the cutoff and the following weeks; return their weekly totals.
+
+    Runs that the archive has finished are kept, unless ``repeat`` lists their cutoffs.
+    """
     cutoffs = [settings.cutoff + timedelta(weeks=weeks) for weeks in range(runs)]
     plan, mapping = read_plan(spark, data_dir, settings), read_mapping(spark, data_dir)
     archive = ForecastArchive(spark, folder or new_folder(spark, "archive"))
-    return archive.complete(*_read_ledger_and_feed(spark, data_dir), plan, mapping, cutoffs, settings)
+    return archive.complete(*_read_ledger_and_feed(spark, data_dir), plan, mapping, cutoffs, settings, repeat)
 
 
 def forecast_change_bridge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Why the receivables forecast changed from the cutoff's run to that of a week later."""
-    later = replace(settings, cutoff=settings.cutoff + timedelta(weeks=1))
-    cutoffs = [settings.cutoff, later.cutoff]
-    timeline = materialize(ledger_timeline(*_read_ledger_and_feed(spark, data_dir), cutoffs))
-    old, new = (clean_ledger(ledger_as_of(timeline, cutoff)) for cutoff in cutoffs)
-    return explain_change(predict_payments(old, settings), predict_payments(new, later), new)
+    cutoffs = [settings.cutoff, settings.cutoff + timedelta(weeks=1)]
+    ledgers, each = _ledgers(*_read_ledger_and_feed(spark, data_dir), cutoffs, settings)
+    details = materialize(predict_payments(ledgers, each).select("cutoff", "ref_nbr", "amount", "pred_date"))
+    is_old, is_new = (f"cutoff = {literal(cutoff)}" for cutoff in cutoffs)
+    return explain_change(details.where(is_old), details.where(is_new), ledgers.where(is_new))

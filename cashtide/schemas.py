@@ -104,6 +104,7 @@ def plan_feed(settings: Settings = DEFAULTS, month_headers: Sequence[str] | None
 TABLE_SCHEMAS = {
     "invoice_ledger": LEDGER.schema,
     "revenue_plan": plan_feed().schema,
+    "plan_history": f"plan_cutoff date, {plan_feed().schema}",
     "customer_mapping": MAPPING.schema,
     "org_mapping": ORGANISATION.schema,
     "closure_days": "closure_date date, reason string",

@@ -29,6 +29,8 @@ class Settings:
         placeholder_tokens: A customer id that contains one of these is no real customer yet.
         plan_start: A day in the month that the plan column ``fcst_0`` stands for.
         plan_months: The number of consecutive month columns ``fcst_0``, ``fcst_1``, ...
+        cutoff_column: A date column that gives each ledger and plan row its own cutoff, so that several
+            runs share one pass. ``cutoff`` must then be no later than any of them.
     """
 
     cutoff: date = date(2024, 7, 28)
@@ -45,6 +47,7 @@ class Settings:
     placeholder_tokens: tuple[str, ...] = ("TBD",)
     plan_start: date = date(2024, 7, 1)
     plan_months: int = 4
+    cutoff_column: str | None = None
 
     def __post_init__(self) -> None:
         for name in ("due_date_step_days", "default_invoice_day", "plan_months"):
@@ -53,8 +56,13 @@ class Settings:
 
     @property
     def cutoff_sql(self) -> str:
-        """The cutoff as a SQL literal."""
-        return literal(self.cutoff)
+        """The cutoff as a SQL expression."""
+        return self.cutoff_column or literal(self.cutoff)
+
+    @property
+    def scope(self) -> tuple[str, ...]:
+        """The further key columns that keep several runs apart."""
+        return (self.cutoff_column,) if self.cutoff_column else ()
 
     @property
     def plan_columns(self) -> dict[str, date]:

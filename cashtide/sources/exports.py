@@ -8,9 +8,9 @@ whole file, so one huge export is spread over the cluster like many small ones.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashtide.functions.csv_fields import (
@@ -29,9 +29,6 @@ from cashtide.session import materialize, spread
 REASONS = ("bad_header", "bad_shape", "bad_number")
 POSITION = ("file_name", "line_no")
 
-# Beyond this many different unknown columns, they are written together as one JSON column.
-MAX_EXTRA_COLUMNS = 500
-
 _FEED_NAME = "substring_index(file_name, '/', 1)"
 _EXTRAS_SUFFIX = "_extra_columns"
 
@@ -71,16 +68,10 @@ def of_feed(lines: DataFrame, feed: Feed) -> DataFrame:
 def first_lines(lines: DataFrame) -> DataFrame:
     """Per file, its first line that is not blank (null if none is) and the ``records`` after it."""
     blank = is_blank("raw_bytes")
-    return (
-        lines.groupBy("file_name")
-        .agg(
-            *named(
-                header=f"min(IF({blank}, NULL, struct(line_no, raw_bytes)))",
-                records=f"greatest(count_if(NOT {blank}) - 1, 0)",
-            )
-        )
-        .selectExpr("file_name", "header.*", "records")
-    )
+    counted = named(line_no=f"min(IF({blank}, NULL, line_no))", records=f"greatest(count_if(NOT {blank}) - 1, 0)")
+    files = materialize(lines.groupBy("file_name").agg(*counted))
+    headers = lines.join(files, list(POSITION)).select(*POSITION, "raw_bytes", "records")
+    return headers.unionByName(files.where("line_no IS NULL"), allowMissingColumns=True)
 
 
 def file_layouts(headers: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -157,31 +148,39 @@ class Exports:
             field.name: typed_value(f"get(fields, get(positions, {index}))", field.data_type)
             for index, field in enumerate(feed.fields)
         }
-        if extras:
-            value = typed_value("get(fields, c.at)", "string")
-            pairs = f"transform(extras, c -> named_struct('name', c.name, 'value', {value}))"
-            values[feed.name + _EXTRAS_SUFFIX] = pairs
-        return self._records.where(f"feed = {literal(feed.name)} AND reason IS NULL").select(*keep, *named(**values))
+        columns = [*keep, *named(**values), *([self._extra_columns(feed)] if extras else [])]
+        return self._records.where(f"feed = {literal(feed.name)} AND reason IS NULL").select(*columns)
+
+    def feeds_with_records(self) -> set[str]:
+        """The names of the feeds that have an accepted record."""
+        return {row.feed for row in self._records.where("reason IS NULL").select("feed").distinct().collect()}
 
     def rejected(self, keep: Sequence[str] = POSITION) -> DataFrame:
         """The bad records of all feeds, with their reason and original bytes."""
         return self._records.where("reason IS NOT NULL").selectExpr(*keep, "reason", "raw_bytes")
 
+    @cached_property
+    def _extra_headers(self) -> dict[str, list[str]]:
+        """Per feed, the headers that its usable files have beyond those it lists."""
+        headers = self.layouts.where("header_ok").selectExpr("feed", "explode(extras.name) AS header")
+        return dict(headers.groupBy("feed").agg(F.sort_array(F.collect_set("header"))).collect())
+
+    def _extra_columns(self, feed: Feed) -> Column:
+        value = typed_value("get(fields, c.at)", "string")
+        pairs = F.expr(f"transform(extras, c -> named_struct('name', c.name, 'value', {value}))")
+        return pairs.alias(feed.name + _EXTRAS_SUFFIX, metadata={"headers": self._extra_headers.get(feed.name, [])})
+
 
 def unpack_extra_columns(rows: DataFrame, *inputs: DataFrame) -> DataFrame:
-    """Give each unknown column that travelled along from ``inputs`` its own column in ``rows``.
+    """Give each unknown column that travelled along from ``inputs`` its own column in ``rows``, however many.
 
     It keeps its header, with trailing underscores if that clashes with another column.
     """
-    origins = {column: frame for frame in inputs for column in frame.columns if column.endswith(_EXTRAS_SUFFIX)}
-    for packed, origin in origins.items():
-        found = origin.selectExpr(f"explode({packed}.name)").distinct().take(MAX_EXTRA_COLUMNS + 1)
-        if len(found) > MAX_EXTRA_COLUMNS:
-            rows = derive(rows, **{packed: f"to_json({packed})"})
-            continue
+    fields = (field for frame in inputs for field in frame.schema if field.name.endswith(_EXTRAS_SUFFIX))
+    for packed, headers in ((field.name, field.metadata["headers"]) for field in fields):
         taken = {"", *(column.lower() for column in rows.columns)}
         columns = {}
-        for header in sorted(row[0] for row in found):
+        for header in headers:
             name = header
             while name.lower() in taken:
                 name += "_"

@@ -2,24 +2,71 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from cashtide.session import concurrently, new_folder
-from cashtide.sources.tables import Table
+from cashtide.session import concurrently, hadoop_path, list_folder, new_folder
+from cashtide.sources.tables import Table, read_folders, write_folder
 
 STAMP_FORMAT = "%d_%m_%y_%H_%M_%S"
 
 
 class Published(NamedTuple):
-    """An output as read back after writing, and whether its name ends in the run time."""
+    """An output as read back after writing, whether its name ends in the run time, and its folder."""
 
     rows: DataFrame
     stamped: bool
+    path: str
+
+
+class Output:
+    """A Parquet or CSV output whose files lie directly in the folder ``path``, where any tool can open them.
+
+    New rows are written aside. When they are complete, the folder is moved to ``_history`` next to it and
+    they are moved into its place, so it never holds part of a run or rows of two. Nothing is deleted. If a
+    job stops between the two moves, :meth:`read` gives the previous rows until it is run again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+        self.spark = spark
+        self.path = path
+        self.file_format = file_format
+        parent, _, name = path.rpartition("/")
+        self._history = f"{parent}/_history/{name}"
+
+    def exists(self) -> bool:
+        """Whether rows lie at the address."""
+        file_system, location = hadoop_path(self.spark, self.path)
+        return file_system.exists(location)
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The latest rows. Without ``schema``, all columns of a CSV output are strings."""
+        folders = [] if self.exists() else self._superseded()[-1:]
+        return read_folders(self.spark, folders or [self.path], self.file_format, schema)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` at the address, and return them as read back."""
+        staged = f"{self._history}/staged-{uuid.uuid4().hex}"
+        write_folder(rows, staged, self.file_format)
+        if self.exists():
+            number = max((int(folder.rpartition("/")[2]) for folder in self._superseded()), default=0) + 1
+            self._move(self.path, f"{self._history}/{number:06d}")
+        self._move(staged, self.path)
+        return self.read(rows.schema)
+
+    def _superseded(self) -> list[str]:
+        return [f"{self._history}/{name}" for name in sorted(list_folder(self.spark, self._history)) if name.isdigit()]
+
+    def _move(self, source: str, target: str) -> None:
+        file_system, location = hadoop_path(self.spark, source)
+        if not file_system.rename(location, hadoop_path(self.spark, target)[1]):
+            raise OSError(f"Could not move {source} to {target}")
 
 
 class Outputs:
@@ -40,15 +87,19 @@ class Outputs:
         """Where the output of that name lies."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str) -> Table:
-        """A Parquet table under a fixed name."""
+    def table(self, name: str) -> Output:
+        """A Parquet output under a fixed name."""
+        return Output(self.spark, self.path(name))
+
+    def log(self, name: str) -> Table:
+        """A table under a fixed name that runs add to."""
         return Table(self.spark, self.path(name))
 
-    def csv(self, name: str) -> Table:
+    def csv(self, name: str) -> Output:
         """A CSV output under a fixed name."""
-        return Table(self.spark, self.path(name), file_format="csv")
+        return Output(self.spark, self.path(name), "csv")
 
-    def stamped_csv(self, name: str) -> Table:
+    def stamped_csv(self, name: str) -> Output:
         """A CSV output whose name ends in the run time, so that runs accumulate."""
         return self.csv(f"{name}_{self.stamp}")
 
@@ -66,4 +117,9 @@ class Outputs:
             for name, rows in (frames or {}).items()
         }
         read_back = concurrently(self.spark, *writes.values())
-        return {name: Published(rows, name in (stamped_csv or ())) for name, rows in zip(writes, read_back)}
+        return {
+            name: Published(rows, True, self.stamped_csv(name).path)
+            if name in (stamped_csv or ())
+            else Published(rows, False, self.path(name))
+            for name, rows in zip(writes, read_back)
+        }

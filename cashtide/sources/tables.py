@@ -1,12 +1,12 @@
-"""Output tables that change all at once.
+"""Stored tables that change all at once.
 
 Overwriting a folder deletes the old rows before the new ones exist, so a job that stops midway
 leaves nothing to read. Here each write goes to a new numbered subfolder of the table and counts
 only once Spark has marked it ``_SUCCESS``::
 
-    weekday_profile/000001-full/            superseded
-    weekday_profile/000002-full/            the table ...
-    weekday_profile/000003-part-batch7/     ... and what was added since
+    ledger/000001-full/            superseded
+    ledger/000002-full/            the table ...
+    ledger/000003-part-batch7/     ... and what was added since
 
 Nothing is overwritten or deleted, so a DataFrame read from a table stays valid while the table
 moves on. A table has one writer at a time.
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,26 +25,47 @@ from pyspark.sql.types import StructType
 
 from cashtide.functions.expressions import derive
 from cashtide.operators.joins import lookup
-from cashtide.session import hadoop_path, list_folder
+from cashtide.session import estimated_bytes, hadoop_path, list_folder
 
 _CSV = {"header": "true", "escape": '"', "encoding": "UTF-8"}
 _WRITE_OPTIONS = {
     "parquet": {},
-    "csv": {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    # A CSV file whose fields may span lines cannot be split, so its size is bounded instead.
+    "csv": {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "maxRecordsPerFile": 500_000},
 }
 # An empty field is null whatever nullValue says; moving that elsewhere keeps "" an empty string.
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "lineSep": "\n", "nullValue": "\uffff"}}
 
-_VERSION_NAME = re.compile(r"(\d+)-(full|part)(?:-(.+))?")
+_VERSION_NAME = re.compile(r"(?P<number>\d+)-(?:(?P<full>full)|part|since(?P<since>\d+))(?:-(?P<label>.+))?")
+
+_BUCKETS = 2**16
+_MAX_BUCKET_RANGES = 256
+# A smaller table is read sooner than the buckets to skip in it are found.
+_BYTES_WORTH_SKIPPING = 4 * 1024**2
 
 
 class _Version(NamedTuple):
+    """One write. It takes the place of the writes from number ``since`` on; a full write has 0 there."""
+
     number: int
-    is_full: bool
+    since: int
     label: str | None
     path: str
 
 
+def write_folder(rows: DataFrame, path: str, file_format: str) -> None:
+    """Write rows to a new folder, which gets a ``_SUCCESS`` file when they are complete."""
+    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+
+
+def read_folders(
+    spark: SparkSession, folders: list[str], file_format: str, schema: StructType | str | None
+) -> DataFrame:
+    """The rows that :func:`write_folder` has put into these folders."""
+    return spark.read.load(folders, file_format, schema, **_READ_OPTIONS[file_format])
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
@@ -51,24 +73,16 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 class Table:
-    """A Parquet or CSV table under a fixed name.
+    """A Parquet table that is added to or replaced.
 
     A write may carry a ``label``, such as a batch number. A label is written once, so repeating
-    work after a stop never doubles rows. ``schema`` lets a table be read before its first write,
-    and gives a CSV table its types.
+    work after a stop never doubles rows. ``schema`` lets a table be read before its first write.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str | None = None,
-        file_format: str = "parquet",
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.file_format = file_format
         self._seen_finished: set[_Version] = set()
 
     def exists(self) -> bool:
@@ -82,7 +96,7 @@ class Table:
         return any(self._finished(version) for version in self._versions() if version.label == label)
 
     def folders(self) -> list[str]:
-        """The subfolders that hold the table's present rows, for tools other than this class."""
+        """The subfolders that hold the table's present rows."""
         return [version.path for version in self._current()]
 
     def read(self) -> DataFrame:
@@ -92,24 +106,25 @@ class Table:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
         self.schema = rows.schema
-        return self._load([self._write(rows, self._next(is_full=True))], self.schema)
+        self._write(rows, "full")
+        return self.read()
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, unless a write with the same label has finished before."""
         self.schema = rows.schema
         if not self.has(label):
-            self._write(rows, self._next(is_full=False, label=label))
+            self._write(rows, "part", label)
 
     def compact(self) -> None:
         """Fold the writes so far into one full write. Their labels stay known."""
         self.replace(self.read())
 
     def _versions(self) -> list[_Version]:
-        return sorted(
-            _Version(int(match[1]), match[2] == "full", match[3], f"{self.path}/{match[0]}")
-            for match in map(_VERSION_NAME.fullmatch, list_folder(self.spark, self.path))
-            if match
-        )
+        def version(name: re.Match[str]) -> _Version:
+            since = 0 if name["full"] else int(name["since"] or name["number"])
+            return _Version(int(name["number"]), since, name["label"], f"{self.path}/{name[0]}")
+
+        return sorted(map(version, filter(None, map(_VERSION_NAME.fullmatch, list_folder(self.spark, self.path)))))
 
     def _finished(self, version: _Version) -> bool:
         if version not in self._seen_finished:
@@ -119,38 +134,37 @@ class Table:
         return version in self._seen_finished
 
     def _current(self) -> list[_Version]:
-        """The last finished full write and the finished writes after it, oldest first."""
+        """The finished writes whose place no later one has taken, oldest first."""
         current = []
-        for version in filter(self._finished, reversed(self._versions())):
-            current.append(version)
-            if version.is_full:
-                break
+        for version in reversed(self._versions()):
+            if (not current or version.number < current[-1].since) and self._finished(version):
+                current.append(version)
         return current[::-1]
 
-    def _next(self, is_full: bool, label: str | None = None) -> _Version:
-        number = max((version.number for version in self._versions()), default=0) + 1
-        name = f"{number:06d}-{'full' if is_full else 'part'}" + (f"-{label}" if label else "")
-        return _Version(number, is_full, label, f"{self.path}/{name}")
+    def _next_number(self) -> int:
+        return max((version.number for version in self._versions()), default=0) + 1
 
-    def _write(self, rows: DataFrame, version: _Version) -> _Version:
-        writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(version.path)
-        return version
+    def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> None:
+        name = "-".join(filter(None, [f"{self._next_number():06d}", kind, label]))
+        write_folder(rows, f"{self.path}/{name}", "parquet")
 
     def _load(self, versions: Sequence[_Version], schema: StructType | str | None) -> DataFrame:
         if not versions:
             if schema is None:
                 raise FileNotFoundError(f"Nothing has been written to {self.path}")
             return no_rows(self.spark, schema)
-        folders = [version.path for version in versions]
-        return self.spark.read.load(folders, self.file_format, schema, **_READ_OPTIONS[self.file_format])
+        return read_folders(self.spark, [version.path for version in versions], "parquet", schema)
 
 
 class KeyedTable(Table):
-    """A Parquet table whose rows are replaced and removed by key.
+    """A table whose rows are replaced and removed by ``keys``, at a cost that follows the batch.
 
     An upsert writes only the changed keys, and reading lays the changes over the last full write.
-    After ``max_parts`` upserts the table is written in full again, which keeps reading cheap.
+    Beyond ``max_parts`` writes, the latest are folded together with older ones of about their size,
+    so the whole table is written again only once the changes rival it.
+
+    Rows are stored in the order of a hash of ``found_by``, which lets :meth:`matching` skip most
+    Parquet pages. These columns default to the keys, and must never change for a key.
     """
 
     def __init__(
@@ -160,42 +174,83 @@ class KeyedTable(Table):
         keys: Sequence[str],
         schema: StructType | str,
         max_parts: int = 16,
+        found_by: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
         self.keys = list(keys)
         self.max_parts = max_parts
+        self.found_by = list(found_by or keys)
+        self._bucket = f"pmod(hash({', '.join(f'string({column})' for column in self.found_by)}), {_BUCKETS})"
 
     def read(self) -> DataFrame:
-        current = self._current()
-        base = self._load([version for version in current if version.is_full], self.schema)
-        parts = [version for version in current if not version.is_full]
-        if not parts:
-            return base
-        part_schema = StructType(list(base.schema)).add("_is_row", "boolean").add("_version", "integer")
-        changes = self._load(parts, part_schema)
-        untouched = lookup(base, changes.select(*self.keys), self.keys, "anti")
-        if len(parts) > 1:
-            recency = f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC)"
-            changes = derive(changes, _recency=recency).where("_recency = 1")
-        return untouched.unionByName(changes.where("_is_row").select(*base.columns))
+        return self._read_where("true")
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that equal a row of ``wanted`` in ``found_by``. Only bucket numbers are fetched."""
+        values, buckets = wanted.select(*self.found_by).distinct(), "true"
+        if estimated_bytes(self._load(self._current(), self.schema)) > _BYTES_WORTH_SKIPPING:
+            buckets = _in_ranges(sorted(row[0] for row in values.selectExpr(self._bucket).distinct().collect()))
+        return lookup(self._read_where(buckets), values, self.found_by, "semi")
 
     def upsert(self, rows: DataFrame, touched: DataFrame | None = None, label: str | None = None) -> None:
         """Let ``rows`` replace all stored rows of their keys.
 
-        Keys in ``touched`` that ``rows`` lacks are removed. Nothing happens if a write with the
-        same label has finished before.
+        Keys in ``touched`` that ``rows`` lacks are removed; it must have ``found_by`` as well. Nothing
+        happens if a write with the same label has finished before.
         """
         if self.has(label):
             return
         changes = derive(rows, _is_row="true")
         if touched is not None:
-            mentions = touched.selectExpr(*self.keys, "false AS _is_row")
+            mentions = touched.selectExpr(*dict.fromkeys([*self.keys, *self.found_by]), "false AS _is_row")
             changes = changes.unionByName(mentions, allowMissingColumns=True)
-        version = self._next(is_full=False, label=label)
-        self._write(derive(changes, _version=str(version.number)), version)
-        if len(self._current()) > self.max_parts:
-            self.compact()
+        self._write(derive(changes, _version=str(self._next_number())), "part", label)
+        if len(current := self._current()) > self.max_parts:
+            self._fold_latest(current)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """The same as :meth:`upsert`: stored rows with the same keys give way."""
         self.upsert(rows, label=label)
+
+    def _read_where(self, buckets: str) -> DataFrame:
+        current = self._current()
+        base = self._load_stored([version for version in current if not version.since]).where(buckets)
+        parts = [version for version in current if version.since]
+        if parts:
+            changes = self._load_stored(parts).where(buckets)
+            latest = self._latest(changes) if len(parts) > 1 else changes
+            base = lookup(base, changes.select(*self.keys), self.keys, "anti").unionByName(latest.where("_is_row"))
+        return base.select(*self.schema.names)
+
+    def _load_stored(self, versions: Sequence[_Version]) -> DataFrame:
+        stored = StructType(list(self.schema)).add("_bucket", "integer").add("_is_row", "boolean")
+        return self._load(versions, stored.add("_version", "integer"))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        recency = f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC)"
+        return derive(changes, _recency=recency).where("_recency = 1").drop("_recency")
+
+    def _fold_latest(self, current: list[_Version]) -> None:
+        sizes = [estimated_bytes(self._load_stored([version])) for version in current]
+        first = len(current) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        if first > 0:
+            self._write(self._latest(self._load_stored(current[first:])), f"since{current[first].since:06d}")
+        else:
+            self.compact()
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> None:
+        rows = derive(rows, _bucket=self._bucket)
+        if kind != "part":
+            # The second column spreads a crowded bucket over several files.
+            rows = rows.repartitionByRange("_bucket", F.hash(*rows.columns))
+        super()._write(rows.sortWithinPartitions("_bucket"), kind, label)
+
+
+def _in_ranges(buckets: Sequence[int]) -> str:
+    """A test for these ascending buckets, in a bounded number of ranges that leave out the widest gaps."""
+    by_gap = sorted(range(1, len(buckets)), key=lambda at: buckets[at - 1] - buckets[at])
+    cuts = [0, *sorted(by_gap[: _MAX_BUCKET_RANGES - 1]), len(buckets)]
+    tests = [f"_bucket >= {buckets[at]} AND _bucket <= {buckets[stop - 1]}" for at, stop in pairwise(cuts) if stop]
+    return " OR ".join(tests) or "false"

@@ -32,7 +32,7 @@ class ExportLoader(TableJob):
         super().__init__(spark, folder)
         line_schema = TABLE_SCHEMAS["export_lines"]
         cleaned = _cleaned(no_rows(spark, f"{_ORIGIN_SCHEMA}, {LEDGER.schema}")).schema
-        self._lines = Table(spark, f"{self.folder}/lines", line_schema)
+        self._lines = KeyedTable(spark, f"{self.folder}/lines", POSITION, line_schema, found_by=["file_name"])
         self._headers = KeyedTable(spark, f"{self.folder}/headers", ["file_name"], line_schema)
         self._ledger = Table(spark, f"{self.folder}/ledger", cleaned)
         self._quarantine = Table(
@@ -43,15 +43,15 @@ class ExportLoader(TableJob):
         return of_feed(stream, LEDGER).where(f"NOT {is_blank('raw_bytes')}")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        known = lookup(self._headers.read(), batch.select("file_name").distinct(), ["file_name"], "semi")
-        earliest = first_lines(batch.unionByName(known))
+        known = self._headers.matching(batch)
+        earliest = first_lines(batch.unionByName(known)).distinct()
         former = known.selectExpr("file_name", "line_no AS former_line_no")
         with materialized(lookup(earliest, former, ["file_name"])) as headers:
             new_lines = unread = batch.distinct()
             continued = headers.where("former_line_no IS NOT NULL")
             if not continued.isEmpty():
                 files = continued.selectExpr("file_name", "line_no < former_line_no AS read_again")
-                kept = lookup(self._lines.read(), files, ["file_name"], "inner")
+                kept = lookup(self._lines.matching(files), files, ["file_name"], "inner")
                 new_lines = new_lines.join(kept, list(POSITION), "anti")
                 unread = new_lines.unionByName(kept.where("read_again").drop("read_again"))
             # Rows first: until lines and headers are stored, a repeated batch finds the same work.
@@ -63,7 +63,7 @@ class ExportLoader(TableJob):
                 )
             concurrently(
                 self.spark,
-                lambda: self._lines.append(new_lines, label),
+                lambda: self._lines.upsert(new_lines, label=label),
                 lambda: self._headers.upsert(headers.select(*batch.columns), label=label),
             )
 

@@ -18,6 +18,7 @@ from cashtide.streaming.updates import as_posting_time, first_deliveries, with_e
 
 LATE_AFTER_SECONDS = 24 * 3600
 MAX_DAYS_TO_SETTLE = 120
+SALTS = 16
 
 _HOUR_SCHEMA = """hour_start timestamp_ntz, deliveries bigint, updates bigint, invalid_updates bigint,
     late_updates bigint, max_lag_seconds bigint"""
@@ -72,12 +73,13 @@ class SettlementMatcher(StreamJob):
     """Joins the stream of openings to the stream of settlements, and appends each pair once.
 
     A document's openings are dealt out over ``salts`` join keys and its settlements go to each of
-    them, so a document with very many postings is shared by that many tasks. With ``max_lateness``,
-    a posting leaves the state once no partner for it can still arrive.
+    them, so a document with very many postings is shared by that many tasks. Every settlement is
+    kept as many times, and the number must stay the same for a folder. With ``max_lateness``, a
+    posting leaves the state once no partner for it can still arrive.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, max_lateness: str | None = None, salts: int = 4
+        self, spark: SparkSession, folder: str | None = None, max_lateness: str | None = None, salts: int = SALTS
     ) -> None:
         super().__init__(spark, folder)
         self.max_lateness = max_lateness
@@ -114,11 +116,23 @@ class SettlementMatcher(StreamJob):
         return self.spark.read.schema(_PAIR_SCHEMA).parquet(f"{self.folder}/pairs")
 
 
-def stream_feed_monitor(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_feed_monitor(
+    spark: SparkSession, data_dir: str, folder: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Late, repeated and unusable updates per hour, to tell when a cutoff's data is complete."""
-    return FeedMonitor(spark, folder).catch_up(stream_table(spark, data_dir, "ledger_updates"))
+    return FeedMonitor(spark, folder).catch_up(stream_table(spark, data_dir, "ledger_updates"), state_partitions)
 
 
-def stream_settlement_match(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Each invoice posting paired with the payment postings that follow it within 120 days."""
-    return SettlementMatcher(spark, folder).catch_up(stream_table(spark, data_dir, "ledger_updates"))
+def stream_settlement_match(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    state_partitions: int | None = None,
+    salts: int = SALTS,
+) -> DataFrame:
+    """Each invoice posting paired with the payment postings that follow it within 120 days.
+
+    A much-posted document is shared by up to ``salts`` of the ``state_partitions``.
+    """
+    job = SettlementMatcher(spark, folder, salts=salts)
+    return job.catch_up(stream_table(spark, data_dir, "ledger_updates"), state_partitions)

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cashtide.session import fill_in, materialized, new_folder
+from cashtide.session import Scratch, fill_in, new_folder, scratch_scope
 
 # State grows with the number of documents, so it is kept on disk rather than on the heap.
 STATE_CONFIG = {
@@ -21,6 +21,7 @@ STATE_CONFIG = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = Lock()
 
 
@@ -42,15 +43,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
-    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start the query. ``trigger`` takes Spark's options, such as ``processingTime='1 minute'``."""
+    def start(self, stream: DataFrame, state_partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+        """Start the query. ``trigger`` takes Spark's options, such as ``processingTime='1 minute'``.
+
+        The state is split into ``state_partitions``, by default the session's shuffle partitions. The
+        checkpoint keeps the number of the first start, so choose it for the size that the feed will reach.
+        """
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_defaults(self.spark):
+        with _state_settings(self.spark, state_partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived, stop, and return the :meth:`result`."""
-        query = self.start(stream, availableNow=True)
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
+        """:meth:`start`, process all that has arrived, stop, and return the :meth:`result`."""
+        query = self.start(stream, state_partitions, availableNow=True)
         try:
             query.awaitTermination()
         finally:
@@ -81,18 +86,23 @@ class TableJob(StreamJob):
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         # Stored once, the batch runs its stateful operators once. Read by the job's own session it
         # also regains adaptive execution, and with it the splitting of skewed joins.
-        with materialized(batch, self.spark) as stored:
-            self.apply(stored, f"batch{number}")
+        with scratch_scope():
+            self.apply(Scratch(batch, self.spark).rows, f"batch{number}")
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a query copies them."""
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Hold the state's settings while a starting query copies them, and then restore the session's."""
     with _STARTING:
-        unset = fill_in(spark, STATE_CONFIG | one_per_core)
+        before = dict.fromkeys(fill_in(spark, STATE_CONFIG))
+        if partitions:
+            before[_PARTITIONS] = spark.conf.get(_PARTITIONS, None)
+            spark.conf.set(_PARTITIONS, partitions)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

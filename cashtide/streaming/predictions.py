@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,8 @@ from cashtide.functions.expressions import derive, literal, named
 from cashtide.functions.money import AMOUNT
 from cashtide.operators.changes import IS_UPSERT, IS_VALID, POSTING_ORDER
 from cashtide.operators.cleaning import clean_ledger
-from cashtide.operators.joins import lookup
 from cashtide.operators.prediction import INVOICE_COLUMNS, PaymentHabits, date_by_ladder, open_as_of
-from cashtide.session import concurrently
+from cashtide.session import concurrently, materialize
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_ledger, stream_table
 from cashtide.sources.tables import KeyedTable, Table
@@ -26,7 +26,7 @@ GRACE_DAYS = 7
 _PREDICTION_SCHEMA = f"""update_id bigint, ref_nbr string, company string, cust_id string,
     customer_name string, doc_date date, amount {AMOUNT}, as_of date, pred_date date"""
 _WATCH_SCHEMA = f"""update_id bigint, ref_nbr string, company string, cust_id string, amount {AMOUNT},
-    pred_date date, alert_date date, posted_at timestamp_ntz, alerted boolean"""
+    pred_date date, alert_date date, posted_at timestamp_ntz"""
 _ACTIVITY_SCHEMA = "document string, day date, last_posting struct<posted_at: timestamp_ntz, update_id: bigint>"
 
 
@@ -101,47 +101,53 @@ class MissedPayments(PredictingJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        self._activity = Table(spark, f"{self.folder}/activity", _ACTIVITY_SCHEMA)
-        self._watches = KeyedTable(spark, f"{self.folder}/watches", ["update_id"], _WATCH_SCHEMA)
+        self._clock = Table(spark, f"{self.folder}/clock", "today date")
+        self._activity = KeyedTable(
+            spark, f"{self.folder}/activity", ["document", "day"], _ACTIVITY_SCHEMA, found_by=["document"]
+        )
+        self._watches = KeyedTable(spark, f"{self.folder}/watches", ["update_id"], _WATCH_SCHEMA, found_by=["ref_nbr"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        # An invalid update belongs to no document, but still moves time on.
-        days = derive(batch, document=f"IF({IS_VALID}, ref_nbr, NULL)", day="date(posted_at)")
-        self._activity.append(days.groupBy("document", "day").agg(*named(last_posting=f"max({POSTING_ORDER})")), label)
-        activity = self._activity.read()
-        today = activity.selectExpr("max(day)").first()[0]
-        if today is None:
-            return
-        is_due = f"alert_date <= {literal(today)}"
-
-        mentioned = batch.selectExpr("ref_nbr", "ref_nbr AS document").distinct()
-        affected = (
-            lookup(self._watches.read(), mentioned, ["ref_nbr"])
-            .where(f"document IS NOT NULL OR {is_due} AND NOT alerted")
-            .drop("document", "alerted")
+        valid = batch.where(IS_VALID)
+        posted = valid.selectExpr("ref_nbr AS document", "date(posted_at) AS day", f"{POSTING_ORDER} AS last_posting")
+        activity = materialize(
+            posted.union(self._activity.matching(posted))
+            .groupBy("document", "day")
+            .agg(*named(last_posting="max(last_posting)"))
         )
+        affected = self._watches.matching(valid)
         started = (
-            self.predict(self.openings(batch.where(IS_VALID)))
+            self.predict(self.openings(valid))
             .where("pred_date IS NOT NULL")
             .transform(derive, alert_date=f"date_add(pred_date, {GRACE_DAYS + 1})")
             .select(*affected.columns)
         )
-        # Only a document in this batch can have a watch cleared, so no other activity is shuffled.
-        relevant = lookup(activity, mentioned.select("document"), ["document"], "semi")
         clears = F.expr(f"ref_nbr = document AND day < alert_date AND last_posting > {POSTING_ORDER}")
-        uncleared = affected.union(started).distinct().join(relevant, clears, "anti")
-        self._watches.upsert(derive(uncleared, alerted=is_due), affected, label)
+        uncleared = affected.union(started).distinct().join(activity, clears, "anti")
+        # An invalid update belongs to no document, but still moves time on.
+        days = self._clock.read().union(batch.selectExpr("date(posted_at)"))
+        concurrently(
+            self.spark,
+            lambda: self._activity.upsert(activity, label=label),
+            lambda: self._watches.upsert(uncleared, affected, label),
+        )
+        self._clock.replace(days.selectExpr("max(today) AS today"))
 
     def result(self) -> DataFrame:
-        return self._watches.read().where("alerted").drop("posted_at", "alerted")
+        today = self._clock.read().selectExpr("max(today)").first()[0] or date.min
+        return self._watches.read().where(f"alert_date <= {literal(today)}").drop("posted_at")
 
 
 def stream_predict_new_invoices(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    folder: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """A payment date for every newly posted or reopened invoice, from the last batch run's habits."""
     job = InvoicePredictions(spark, folder, settings).seed(read_ledger(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "ledger_updates"))
+    return job.catch_up(stream_table(spark, data_dir, "ledger_updates"), state_partitions)
 
 
 def stream_missed_payments(

@@ -16,6 +16,7 @@ from cashtide.operators.dashboards import dated
 from cashtide.operators.joins import lookup
 from cashtide.operators.prediction import predict_bundles
 from cashtide.schemas import LEDGER
+from cashtide.session import materialize
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_ledger, stream_table
 from cashtide.sources.tables import KeyedTable, Table, no_rows
@@ -27,60 +28,76 @@ class DocumentTotals(TableJob):
 
     The stream's state is each document's deciding update, so a batch emits the present state of
     the documents it mentions, whatever came late or twice. A table of the items that count tells
-    which groups those documents leave. Only the groups left or joined are summed again.
+    what those documents added before, and the difference is applied to the stored sums. These are
+    kept per value of ``groups`` and ``detail``.
     """
 
     output_mode = "update"
     groups: Sequence[str]
+    detail: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
         items = self.items(clean_ledger(no_rows(spark, LEDGER.schema)))
         self._items = KeyedTable(spark, f"{self.folder}/items", ["ref_nbr"], items.schema)
-        self._totals = KeyedTable(spark, f"{self.folder}/totals", self.groups, self.sum_up(items).schema)
+        self._cells = [*self.groups, *self.detail]
+        sums = self._sum(items)
+        self._sums = KeyedTable(spark, f"{self.folder}/sums", self._cells, sums.schema, found_by=self.groups)
 
     @abstractmethod
     def items(self, ledger: DataFrame) -> DataFrame:
-        """The cleaned rows that count, with ``ref_nbr`` and the group columns."""
+        """The cleaned rows that count: ``ref_nbr``, the group and detail columns, ``amount``, and 1 as ``items``."""
 
-    @abstractmethod
-    def sum_up(self, items: DataFrame) -> DataFrame:
-        """One row per group of the items."""
+    def sums_changed(self, groups: DataFrame, label: str) -> None:
+        """Called when a batch has changed the sums of these groups."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return latest_changes(stream)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        documents, stored = batch.select("ref_nbr"), self._items.read()
         joining = self.items(clean_ledger(batch.where(IS_UPSERT)))
-        leaving, staying = (lookup(stored, documents, ["ref_nbr"], how) for how in ("semi", "anti"))
-        touched = leaving.unionByName(joining).select(*self.groups).distinct()
-        members = lookup(staying.unionByName(joining), touched, self.groups, "semi")
-        # Totals first: until the items have moved, a repeated batch finds the same groups.
-        self._totals.upsert(self.sum_up(members), touched, label)
-        self._items.upsert(joining, documents, label)
+        leaving = derive(self._items.matching(batch), items="-items", amount="-amount")
+        changes = materialize(self._sum(joining.unionByName(leaving)))
+        before = lookup(self._sums.matching(changes), changes, self._cells, "semi")
+        # Sums first: until the items have moved, a repeated batch finds the same changes.
+        self._sums.upsert(self._sum(before.unionByName(changes)).where("items > 0"), changes, label)
+        self.sums_changed(changes.select(*self.groups).distinct(), label)
+        self._items.upsert(joining, batch, label)
 
-    def result(self) -> DataFrame:
-        return self._totals.read()
+    def _sum(self, items: DataFrame) -> DataFrame:
+        return items.groupBy(*self._cells).agg(*named(items="sum(items)", amount=total("amount")))
 
 
 class OpenBalances(DocumentTotals):
     """Each account's open invoices. An account that has settled everything leaves the table."""
 
-    groups = ACCOUNT
+    groups, detail = ACCOUNT, ("doc_date",)
+
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        super().__init__(spark, folder)
+        schema = self._per_account(no_rows(spark, self._sums.schema)).schema
+        self._balances = KeyedTable(spark, f"{self.folder}/balances", ACCOUNT, schema)
 
     def seed(self, ledger: DataFrame) -> OpenBalances:
         """Start from the cleaned ledger that the feed continues, unless the job has started before."""
-        if not self._totals.exists():
-            self._totals.replace(self.sum_up(self._items.replace(self.items(ledger))))
+        if not self._balances.exists():
+            sums = self._sums.replace(self._sum(self._items.replace(self.items(ledger))))
+            self._balances.replace(self._per_account(sums))
         return self
 
     def items(self, ledger: DataFrame) -> DataFrame:
-        return ledger.where(IS_OPEN).selectExpr("ref_nbr", *ACCOUNT, "doc_date", "amount")
+        return ledger.where(IS_OPEN).selectExpr("ref_nbr", *ACCOUNT, "doc_date", "amount", "1 AS items")
 
-    def sum_up(self, items: DataFrame) -> DataFrame:
-        return items.groupBy(*ACCOUNT).agg(
-            *named(open_invoices="count(*)", open_amount=total("amount"), oldest_doc_date="min(doc_date)")
+    def sums_changed(self, groups: DataFrame, label: str) -> None:
+        self._balances.upsert(self._per_account(self._sums.matching(groups)), groups, label)
+
+    def result(self) -> DataFrame:
+        return self._balances.read()
+
+    @staticmethod
+    def _per_account(sums: DataFrame) -> DataFrame:
+        return sums.groupBy(*ACCOUNT).agg(
+            *named(open_invoices="sum(items)", open_amount=total("amount"), oldest_doc_date="min(doc_date)")
         )
 
 
@@ -103,26 +120,30 @@ class WeeklyCollections(DocumentTotals):
 
     def items(self, ledger: DataFrame) -> DataFrame:
         weekly = derive(payments(ledger), week=week_after("collection_date", self.settings.cutoff_sql))
-        return weekly.selectExpr("ref_nbr", *self.groups, "amount")
-
-    def sum_up(self, items: DataFrame) -> DataFrame:
-        return items.groupBy(*self.groups).agg(*named(payments="count(*)", collected_amount=total("amount")))
+        return weekly.selectExpr("ref_nbr", *self.groups, "amount", "1 AS items")
 
     def result(self) -> DataFrame:
-        both = super().result().join(self._forecast.read(), list(self.groups), "full")
+        collected = self._sums.read().withColumnsRenamed({"items": "payments", "amount": "collected_amount"})
+        both = collected.join(self._forecast.read(), list(self.groups), "full")
         measures = ("payments", "collected_amount", "forecast_amount")
         return derive(both, **{name: f"coalesce({name}, 0)" for name in measures})
 
 
-def stream_open_balances(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_open_balances(
+    spark: SparkSession, data_dir: str, folder: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Each customer's open balance, started from the ledger and kept live by the change feed."""
     job = OpenBalances(spark, folder).seed(read_ledger(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "ledger_updates"))
+    return job.catch_up(stream_table(spark, data_dir, "ledger_updates"), state_partitions)
 
 
 def stream_weekly_collections(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    folder: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Cash collected per company and week against the forecast, less bounced and voided payments."""
     job = WeeklyCollections(spark, folder, settings).seed(read_ledger(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "ledger_updates"))
+    return job.catch_up(stream_table(spark, data_dir, "ledger_updates"), state_partitions)

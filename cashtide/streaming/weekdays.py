@@ -45,6 +45,8 @@ class WeekdayProfiles(TableJob):
         return self._profiles.read()
 
 
-def stream_weekday_profile(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_weekday_profile(
+    spark: SparkSession, data_dir: str, folder: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Each customer's ranked paying weekdays, kept current as ledger rows stream in."""
-    return WeekdayProfiles(spark, folder).catch_up(stream_table(spark, data_dir, "invoice_ledger"))
+    return WeekdayProfiles(spark, folder).catch_up(stream_table(spark, data_dir, "invoice_ledger"), state_partitions)

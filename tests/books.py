@@ -101,9 +101,11 @@ class _AwkwardBooks:
             {**row, **{key: row[key] and row[key].upper() for key in ("cust_id", "customer_name")}}
             for row in self.random.sample(ledger, 40)
         ]
+        plan_cutoffs = [date(2023, 11, 26), date(2024, 2, 11), date(2024, 5, 31)]
         return {
             "invoice_ledger": ledger,
             "revenue_plan": plan,
+            "plan_history": [row | {"plan_cutoff": day} for n, day in enumerate(plan_cutoffs) for row in plan[n::2]],
             "customer_mapping": mapping,
             "org_mapping": [*organisation, {"company": "Nobody's"}],
             "closure_days": [{"closure_date": day} for day in [*closures, None, date(2031, 1, 3), date(2028, 12, 29)]],

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cashtide import build_session
-from cashtide.sources.tables import Table
+from cashtide.sources import outputs, tables
 from tests.books import AWKWARD_SEED, awkward_tables, write_books
 
 
@@ -54,23 +54,40 @@ def many_slices(configure: Callable[[dict[str, str]], None]) -> None:
 @pytest.fixture
 def stopped_at(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], AbstractContextManager[None]]:
     """Within the returned block, a write to a path containing the given text stops just before it ends."""
-    write = Table._write
+    write = tables.write_folder
 
     @contextmanager
     def block(part_of_path: str) -> Iterator[None]:
-        def write_or_stop(table, rows, version):
-            if part_of_path not in version.path:
-                return write(table, rows, version)
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(version.path)
+        def write_or_stop(rows, path, file_format):
+            if part_of_path not in path:
+                return write(rows, path, file_format)
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(path)
             raise RuntimeError("stopped for the test")
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-            patch.setattr(Table, "_write", write_or_stop)
+            for module in (tables, outputs):
+                patch.setattr(module, "write_folder", write_or_stop)
             yield
 
     return block
 
 
+@pytest.fixture
+def bytes_moved(spark: SparkSession) -> Callable[[Callable[[], object]], int]:
+    """Run an action, and return how many bytes of files Spark has read and written for it."""
+
+    def so_far() -> int:
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(counter.getBytesRead() + counter.getBytesWritten() for counter in counters)
+
+    def measure(action: Callable[[], object]) -> int:
+        before = so_far()
+        action()
+        return so_far() - before
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def small_books() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -6,9 +6,9 @@ from decimal import Decimal
 import pytest
 
 from cashtide import Settings
+from cashtide.plans.forecast.run import run_from_exports
 from cashtide.plans.ingest.loads import check_files, load_ledger, load_plan, load_whole
 from cashtide.schemas import LEDGER, MAPPING, TABLE_SCHEMAS
-from cashtide.sources import exports
 from cashtide.sources.exports import Exports, read_export_files, unpack_extra_columns
 from cashtide.sources.outputs import Outputs
 from tests.books import export
@@ -71,7 +71,7 @@ def test_a_file_is_loaded_once_even_after_a_stop(lines, outputs, stopped_at):
         load_ledger(lines(first), outputs)
     assert load_ledger(lines(first), outputs).count() == 2
     assert load_ledger(lines(first, second), outputs).count() == 4
-    assert rows_of(outputs.table("ledger_quarantine").read(), "file_name") == [("ledger/a.csv",), ("ledger/b.csv",)]
+    assert rows_of(outputs.log("ledger_quarantine").read(), "file_name") == [("ledger/a.csv",), ("ledger/b.csv",)]
 
 
 def test_a_new_mapping_replaces_the_old(lines, outputs):
@@ -88,7 +88,7 @@ def test_the_caller_lists_the_plan_months(lines, outputs):
     assert months == [(0, date(2025, 12, 1), 1), (1, date(2026, 1, 1), 2)]
 
 
-def test_unknown_columns_pass_through_under_names_that_do_not_clash(lines, monkeypatch):
+def test_unknown_columns_pass_through_under_names_that_do_not_clash(lines):
     files = lines(
         export("ledger/a.csv", f"{LEDGER_HEADER},Memo,Memo,AMOUNT,a.b`c", ledger_line() + ",one,two,three,four"),
         export("ledger/b.csv", LEDGER_HEADER, ledger_line("008")),
@@ -98,8 +98,19 @@ def test_unknown_columns_pass_through_under_names_that_do_not_clash(lines, monke
     extras = {"Memo": "one", "Memo.14": "two", "AMOUNT_": "three", "a.b`c": "four"}
     assert extras.items() <= with_extras.items() and dict.fromkeys(extras).items() <= without.items()
 
-    monkeypatch.setattr(exports, "MAX_EXTRA_COLUMNS", 3)
-    assert '"value":"four"' in unpack_extra_columns(records, records).orderBy("ref_nbr").first()[-1]
+
+def test_a_very_wide_file_takes_no_column_from_the_others(lines, outputs):
+    wide = [f"Extra {number}" for number in range(501)]
+    files = lines(
+        export("ledger/a.csv", f"{LEDGER_HEADER},Currency,Memo", ledger_line() + ",EUR,hello"),
+        export("ledger/b.csv", ",".join([LEDGER_HEADER, *wide]), ledger_line("008") + ",x" * 501),
+    )
+    detail = run_from_exports(files, outputs)["predict_open_invoices"].rows
+    assert set(wide) < set(detail.columns)
+    assert rows_of(detail, "ref_nbr", "Currency", "Memo", "`Extra 500`") == [
+        ("007", "EUR", "hello", None),
+        ("008", None, None, "x"),
+    ]
 
 
 def test_lines_of_a_file_read_by_many_tasks_are_numbered_in_order(spark, tmp_path, configure):

@@ -11,7 +11,7 @@ from cashtide.cli import main
 from cashtide.jobs import JOBS
 from cashtide.schemas import LEDGER, MAPPING, ORGANISATION, plan_feed
 from cashtide.sources.outputs import Outputs
-from tests.books import invoice, write_books
+from tests.books import export, invoice, write_books
 from tests.compare import assert_as_defined, rows_of
 
 # Acme pays after 75, 30, 30, 20 and 20 days, four times on a Wednesday and once on a Friday.
@@ -79,6 +79,37 @@ def test_planned_invoices_follow_habits_or_defaults(run):
     ]
 
 
+def test_modes_that_tie_are_counted(run):
+    columns = ("payments", "mode_frequency", "tied_modes", "mode_dso", "mode_share")
+    assert rows_of(run("dso_mode_frequency"), *columns) == [(5, 2, 2, 20, 0.4)]
+
+
+def test_the_extended_ladder_reaches_an_invoice_that_has_outlived_the_plain_one(run):
+    # The rungs go on 90, 105, 120, 135. From 30 March, 116 days end on 24 July and 131 on Thursday 8 August.
+    dated = run("extended_candidates_prediction").where("ref_nbr IN ('o1', 'o4')")
+    assert rows_of(dated, "ref_nbr", "rung", "string(pred_date)") == [("o1", 1, "2024-08-07"), ("o4", 7, "2024-08-14")]
+
+
+def test_the_pivot_puts_all_cash_on_wednesdays(run):
+    assert rows_of(run("week_weekday_pivot")) == [(1, None, None, 350, None, None), (2, None, None, 300, None, None)]
+
+
+def test_the_credit_note_goes_to_the_oldest_invoice_which_is_not_forecast(run):
+    assert rows_of(run("net_receivables_forecast")) == [(1, 350, 0, 350), (2, 300, 0, 300)]
+
+
+def test_a_late_top_customer_leaves_a_gap_of_four_weeks(run):
+    columns = ("week", "forecast_amount", "stressed_amount", "cumulative_shortfall")
+    shifted = [(1, 350, 0, 350), (2, 300, 0, 650), (3, 0, 0, 650), (4, 0, 0, 650), (5, 0, 350, 300), (6, 0, 300, 0)]
+    assert rows_of(run("late_customer_stress"), *columns) == shifted
+
+
+def test_the_forecast_dashboard_is_written_with_planned_invoices_only(spark, run, tmp_path):
+    assert run("combined_dashboard", outputs=Outputs(spark, str(tmp_path))).count() == 8
+    written = spark.read.parquet(f"{tmp_path}/forecast_dashboard").groupBy("type", "company", "ref_nbr", "cust_id")
+    assert rows_of(written.sum("amount")) == [("Forecast", "", "", "C1", 9000), ("Forecast", "", "", None, 30)]
+
+
 def test_later_invoices_count_from_the_clamped_first_one(run):
     february = Settings(cutoff=date(2024, 2, 11), plan_start=date(2024, 2, 1))
     unmapped = run("plan_invoice_schedule", settings=february).where("unique_id = 'U2'")
@@ -108,7 +139,7 @@ def test_other_settings_give_the_defined_result(spark, awkward_books):
 
 def test_runs_replace_fixed_outputs_keep_stamped_ones_and_survive_a_stop(spark, run, tmp_path, stopped_at):
     def stamped_files():
-        return {file: file.read_bytes() for file in tmp_path.glob("*_28_07_24_06_05_04/*/*")}
+        return {file: file.read_bytes() for file in tmp_path.glob("*_28_07_24_06_05_04/*")}
 
     first, second = (Outputs(spark, str(tmp_path), datetime(2024, 7, day, 6, 5, 4)) for day in (28, 29))
     totals = rows_of(run("cash_forecast_run", outputs=first))
@@ -118,7 +149,7 @@ def test_runs_replace_fixed_outputs_keep_stamped_ones_and_survive_a_stop(spark,
 
     assert rows_of(run("cash_forecast_run", outputs=second)) == totals
     assert earlier and stamped_files() == earlier
-    assert len(list(tmp_path.iterdir())) == 7 + 2 * 7
+    assert len(list(tmp_path.glob("[!_]*"))) == 7 + 2 * 7
     assert second.table("receivables_dashboard").read().count() == 3
     assert second.stamped_csv("plan_forecast_records").read().count() == 5
     assert {"doc_weekday", "terms_days", "week"} <= set(second.stamped_csv("predict_open_invoices").read().columns)
@@ -140,7 +171,30 @@ def test_the_command_line_runs_the_forecast_on_csv_files(spark, tmp_path, capsys
     assert {"plan note", "mapping note"} <= set(outputs.stamped_csv("plan_invoice_schedule").read().columns)
     dashboard = outputs.table("final_dashboard").read().groupBy("type", "collection_agent").sum("amount")
     assert rows_of(dashboard) == [("ARAging", None, 650), ("Forecast", None, 30), ("Forecast", "Rémy", 9000)]
-    assert "quarantine" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert all(f"{name}: {tmp_path}/out/{name}\n" in printed for name in ("quarantine", "forecast_dashboard"))
+
+    # An August run needs a November column, which this plan lacks.
+    with pytest.raises(SystemExit, match="No usable record in: plan"):
+        main([*arguments, "--cutoff=2024-08-04", f"--output={tmp_path}/out"])
+    assert rows_of(outputs.table("refused_quarantine").read(), "reason") == [("bad_header",)] * 3
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/forecast_dashboard"), "sum(amount)") == [(9030,)]
+
+
+def test_releases_replace_the_dashboards_unless_they_are_refused(spark, tmp_path):
+    lines = []
+    for feed, rows in {LEDGER: LEDGER_ROWS, plan_feed(): PLAN_ROWS, MAPPING: MAPPING_ROWS}.items():
+        records = (",".join(str(row.get(column)) for column in feed.columns) for row in rows)
+        lines += export(f"{feed.name}/a.csv", ",".join(field.header for field in feed.fields), *records)
+    log = JOBS["dashboard_release"](spark, write_books(tmp_path, export_lines=lines), weeks=[-5, 0, 5])
+    held = [("final", 8, 9680, "2024-07-31"), ("forecast", 5, 9030, "2024-08-29")]
+    held += [("receivables", 3, 650, "2024-07-31")]
+    columns = ("string(cutoff)", "status", "empty_feeds", "dashboard", "row_count", "amount", "string(first_pred_date)")
+    assert rows_of(log, *columns) == [
+        *(("2024-06-23", "refused", "plan", dashboard[0], 0, 0, None) for dashboard in held),
+        *(("2024-07-28", "published", None, *dashboard) for dashboard in held),
+        *(("2024-09-01", "refused", "plan", *dashboard) for dashboard in held),
+    ]
 
 
 def test_the_command_line_lists_explains_and_runs_jobs(spark, small_books, tmp_path, capsys):

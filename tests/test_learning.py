@@ -126,6 +126,43 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark, sample_book
     assert np.mean(found.main_reason == found.ref_nbr) > 0.9
 
 
+def test_milder_errors_are_found_too(spark, sample_books, tmp_path):
+    # Made-up keying errors: a slipped decimal point, and a payment dated on the Sunday before.
+    errors = {
+        "amount": lambda row: {"amount": row["amount"] * 100},
+        "weekday": lambda row: {"collection_serial": row["collection_serial"] - (row["collection_serial"] - 1) % 7},
+    }
+    rows = ledger_rows(sample_books)
+    needed = ("amount", "dso_days", "doc_serial", "collection_serial")
+    paid = (row for row in rows if row["status"] == "past")
+    ordinary = [row for row in paid if all(0 < (row[name] or 0) < 50_000 for name in needed)]
+    picked = random.Random(4).sample(ordinary, 80)
+    planted = [row | errors[kind](row) | {"ref_nbr": kind} for n, kind in enumerate(errors) for row in picked[n::2]]
+    scored = JOBS["payment_anomaly_scores"](spark, write_books(tmp_path, invoice_ledger=rows + planted)).toPandas()
+    for reason in errors:
+        found = scored[scored.ref_nbr == reason]
+        assert np.mean(found.anomaly_score > scored.anomaly_score.quantile(0.95)) > 0.8
+        assert np.mean(found.main_reason == reason) > 0.8
+
+
+def test_learned_timing_puts_a_later_months_cash_into_the_right_weeks(spark, tmp_path):
+    # Every month acme is invoiced 100 on the 4th and 100 on the 25th, in ten parts each, and pays at once.
+    # The plain forecast expects everything in mid-month. September is not among the rows.
+    days = [f"2024-0{month}-{day:02d}" for month in range(1, 9) for day in (4, 25)]
+    key = {"unique_id": "u1", "customer_name1": "x"}
+    data_dir = write_books(
+        tmp_path,
+        invoice_ledger=[invoice("i", day, paid=day) for day in days * 10],
+        revenue_plan=[key | {f"fcst_{month}": Decimal(400) for month in range(4)}],
+        customer_mapping=[key | {"ext_ref": "c1"}],
+    )
+    september = JOBS["learn_plan_realisation"](spark, data_dir).where("month(plan_month) = 9").toPandas()
+    actual = september.week.map({6: 100, 9: 100}).fillna(0)
+    assert actual.sum() == 200 and not september.learned_from.any()
+    assert (september.corrected_amount.astype(float) - actual).abs().sum() < 10
+    assert (september.planned_amount.astype(float) / 2 - actual).abs().sum() == 400
+
+
 def test_realisation_learned_on_july_improves_august(spark, sample_books):
     july, august = date(2024, 7, 1), date(2024, 8, 1)
     ledger = read_current_ledger(spark, sample_books)

@@ -4,11 +4,10 @@ from datetime import timedelta
 
 import pytest
 
-from cashtide import Settings
-from cashtide.plans.maintenance.ledger_store import StoredLedger, StoredProfiles
+from cashtide.plans.maintenance.ledger_store import StoredLedger, StoredProfiles, dso_profile_refresh
 from cashtide.plans.maintenance.versions import VersionHistory
 from cashtide.plans.maintenance.weekly_runs import ForecastArchive, forecast_roll_forward
-from cashtide.sources.books import read_books, read_table
+from cashtide.sources.books import read_table
 from tests.books import CUTOFF, invoice, update, write_books
 from tests.compare import assert_as_defined, assert_same_rows, defined_rows, rows_of, run_sql
 
@@ -46,6 +45,7 @@ def test_refreshed_profiles_equal_rebuilt_ones(spark, awkward_books, batches, tm
         store.refresh(batch)
     rebuilt = defined_rows("dso_profile_refresh", awkward_books)
     assert_same_rows(store.profiles.read().collect(), [row[:-1] for row in rebuilt])
+    assert_same_rows(dso_profile_refresh(spark, awkward_books, folder=str(tmp_path)).collect(), rebuilt)
 
 
 def test_a_refresh_writes_only_the_accounts_it_touches(spark, tmp_path):
@@ -71,17 +71,33 @@ def test_late_updates_take_their_place_in_the_history(spark, awkward_books, batc
 
 def test_the_archive_keeps_finished_runs_and_replaces_only_a_repeated_one(spark, small_books, tmp_path, stopped_at):
     archive = ForecastArchive(spark, str(tmp_path))
-    first, second = (archive.outputs(CUTOFF + timedelta(weeks=weeks)).table("weekly") for weeks in (0, 1))
-    with stopped_at("2024-08-04/planned_invoices"):
+    second = CUTOFF + timedelta(weeks=1)
+    with stopped_at(f"{second}/000001/_history/planned_invoices"):
         forecast_roll_forward(spark, small_books, folder=str(tmp_path), runs=2)
-    finished = first.folders()
-    assert finished and not second.exists()
+    finished = archive.outputs(CUTOFF).folder
+    assert archive.outputs(second) is None
 
     weekly = forecast_roll_forward(spark, small_books, folder=str(tmp_path))
     assert_as_defined(weekly, "forecast_roll_forward", small_books)
-    assert first.folders() == finished
+    assert archive.outputs(CUTOFF).folder == finished
 
-    other = second.folders()
-    archive.run(read_books(spark, small_books), Settings())
-    assert first.folders() != finished and second.folders() == other
-    assert rows_of(forecast_roll_forward(spark, small_books, folder=str(tmp_path))) == rows_of(weekly)
+    other = archive.outputs(second).folder
+    assert rows_of(forecast_roll_forward(spark, small_books, folder=str(tmp_path), repeat=[CUTOFF])) == rows_of(weekly)
+    assert archive.outputs(CUTOFF).folder != finished and archive.outputs(second).folder == other
+
+
+def test_a_stopped_repeat_leaves_detail_and_totals_in_agreement(spark, tmp_path, stopped_at):
+    def roll(invoices, **options):
+        rows = [invoice("old", "2024-03-01", paid="2024-03-31"), *[invoice("new", "2024-07-20")] * invoices]
+        data_dir = write_books(tmp_path / f"books{invoices}", invoice_ledger=rows)
+        return forecast_roll_forward(spark, data_dir, folder=f"{tmp_path}/archive", runs=1, **options)
+
+    def in_detail_and_totals():
+        run = ForecastArchive(spark, f"{tmp_path}/archive").outputs(CUTOFF)
+        return run.table("open_invoices").read().count(), run.table("weekly").read().first().row_count
+
+    roll(5)
+    with stopped_at("/weekly/"):
+        roll(2, repeat=[CUTOFF])
+    assert in_detail_and_totals() == (5, 5)
+    assert rows_of(roll(2), "row_count") == [(2,)] and in_detail_and_totals() == (2, 2)

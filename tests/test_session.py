@@ -8,7 +8,7 @@ import pytest
 
 from cashtide import Settings
 from cashtide.jobs import JOBS
-from cashtide.session import concurrently, fill_in, materialize, materialized, shared_folder
+from cashtide.session import SKEW_CONFIG, concurrently, fill_in, materialize, materialized, scratch_scope, shared_folder
 from tests.compare import assert_as_defined
 
 
@@ -24,6 +24,25 @@ def test_a_scratch_copy_ends_with_its_block(spark):
     assert files and not any(map(os.path.exists, files))
 
 
+def test_a_scope_removes_its_own_scratch_copies_from_any_thread(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope():
+        copies = [materialize(earlier), *concurrently(spark, lambda: materialize(earlier))]
+    assert not any(os.path.exists(urlparse(file).path) for copy in copies for file in copy.inputFiles())
+    assert earlier.count() == 3
+
+
+def test_jobs_leave_the_callers_settings_alone_and_take_their_state_partitions(spark, small_books, tmp_path):
+    session = spark.newSession()
+    for key in SKEW_CONFIG:
+        session.conf.unset(key)
+    before = session.conf.getAll
+    JOBS["receivables_aging"](session, small_books).collect()
+    JOBS["stream_settlement_match"](session, small_books, folder=str(tmp_path), state_partitions=3, salts=2)
+    assert session.conf.getAll == before
+    assert sorted(folder.name for folder in tmp_path.glob("checkpoint/state/0/[0-9]")) == ["0", "1", "2"]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -3,8 +3,10 @@
 from datetime import date
 from decimal import Decimal
 
+import duckdb
 import pytest
 
+from cashtide.sources.outputs import Output
 from cashtide.sources.tables import KeyedTable, Table
 from tests.compare import assert_same_rows, rows_of
 
@@ -21,7 +23,7 @@ def test_csv_gives_back_exactly_what_was_written(spark, tmp_path):
     texts += ["two\nlines", "a\r\nb"]
     rows = [(text, 0.1 + 0.2, Decimal("-12.30"), date(1678, 1, 1), True) for text in texts] + [(None,) * 5]
     written = spark.createDataFrame(rows, "text string, x double, amount decimal(18,2), day date, flag boolean")
-    assert_same_rows(Table(spark, str(tmp_path), file_format="csv").replace(written).collect(), rows)
+    assert_same_rows(Output(spark, f"{tmp_path}/output", "csv").replace(written).collect(), rows)
 
 
 def test_a_replacement_shows_only_when_it_has_finished(spark, tmp_path, frame, stopped_at):
@@ -60,3 +62,38 @@ def test_upserts_replace_remove_and_revive_keys(spark, tmp_path, frame, max_part
     table.upsert(frame(("kept", 0)), label="one")
     assert_same_rows(table.read().collect(), [("twice", 10), ("kept", 3), ("back", 8), (None, 9)])
     assert len(table.folders()) <= max_parts
+
+
+def test_small_changes_are_folded_together_without_rewriting_the_table(spark, tmp_path, frame):
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, max_parts=3)
+    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "hash(id) AS value"))
+    [base] = table.folders()
+    for number in range(5):
+        table.upsert(frame(("changed", number)), touched=frame((str(number), 0)), label=f"batch{number}")
+    assert table.folders()[0] == base and len(table.folders()) <= 3 and table.has("batch0")
+    assert rows_of(table.matching(frame(("changed", 0), ("0", 0), ("4", 0)))) == [("changed", 4)]
+    assert table.read().count() == 20_000 - 5 + 1
+
+
+@pytest.mark.parametrize("wanted", [0, 3, 1000])
+def test_skipping_pages_loses_no_match(spark, tmp_path, monkeypatch, wanted):
+    monkeypatch.setattr("cashtide.sources.tables._BYTES_WORTH_SKIPPING", 0)
+    table = KeyedTable(spark, str(tmp_path), ["value"], SCHEMA, found_by=["key"])
+    table.replace(spark.range(6000).selectExpr("string(nullif(id DIV 2, 0)) AS key", "int(id) AS value"))
+    found = table.matching(spark.range(wanted).selectExpr("string(nullif(id, 0)) AS key"))
+    assert sorted(row.value for row in found.collect()) == list(range(2 * wanted))
+
+
+def test_any_reader_finds_just_the_latest_rows_at_an_outputs_address(spark, tmp_path, frame, stopped_at):
+    def seen_by_other_tools():
+        return duckdb.sql(f"FROM '{tmp_path}/profile/*.csv'").fetchall()
+
+    output = Output(spark, f"{tmp_path}/profile", "csv")
+    output.replace(frame(("a", 1)).coalesce(1))
+    with stopped_at("/profile/"):
+        output.replace(frame(("b", 2)))
+    assert seen_by_other_tools() == [("a", 1)]
+    output.replace(frame(("c", 3)).coalesce(1))
+    assert seen_by_other_tools() == [("c", 3)]
+    assert rows_of(spark.read.csv(output.path, header=True)) == [("c", "3")]
+    assert rows_of(spark.read.csv(f"{tmp_path}/_history/profile/000001", header=True)) == [("a", "1")]
