@@ -50,8 +50,8 @@ def mix_sources(
     weights: DataFrame,
     share: float = 1.0,
     max_epochs: int = 3,
-    block_words: int = 1024,
-    shard_blocks: int = 4096,
+    block_words: int = 4096,
+    shard_blocks: int = 1024,
     seed: int = 0,
 ) -> Mix:
     """Plan a mix of ``share`` times all words, in which sources appear by their ``weights``.
