@@ -38,7 +38,7 @@ from cashtide.llm.shingles import ShingleSets, shingle_sets
 from cashtide.operators.joins import lookup
 from cashtide.session import spread
 
-# The order knows this many recurring shingles, which bounds its broadcast at 12 MB.
+# The order knows this many recurring shingles, which bounds its broadcast at 8 MB.
 MAX_RECURRING = 500_000
 
 _TEXT_KEY = "unhex(md5(text))"
@@ -177,7 +177,9 @@ def _recurring_shingles(described: DataFrame) -> Broadcast:
     return described.sparkSession.sparkContext.broadcast(recurring.toArrow().combine_chunks())
 
 
-def _prefixes(batches: Iterable[pa.RecordBatch], recurring: Broadcast, similarity: Similarity) -> Iterator[pa.RecordBatch]:
+def _prefixes(
+    batches: Iterable[pa.RecordBatch], recurring: Broadcast, similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
     """An entry for each shingle in the prefix of each distinct set, with a ``leader`` if it is a recurring one."""
     known, (above, below) = recurring.value, similarity.ratio.as_integer_ratio()
     for _, sets in _shingled(batches, similarity.words):

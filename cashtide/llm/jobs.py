@@ -105,7 +105,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality."""
     docs = _texts(spark, data_dir)
     scored = score_quality(docs, fit_quality(docs, _training_labels(spark, data_dir, "quality", QUALITY_FOLD)))
-    return scored.selectExpr("doc_id", QUALITY_FOLD.held_out, "score", f"int(score >= {QUALITY_THRESHOLD}) AS predicted")
+    predicted = f"int(score >= {QUALITY_THRESHOLD}) AS predicted"
+    return scored.selectExpr("doc_id", QUALITY_FOLD.held_out, "score", predicted)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

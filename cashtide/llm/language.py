@@ -57,10 +57,11 @@ def fit_dictionaries(
     commonest_first = "PARTITION BY lang ORDER BY texts DESC, xxhash64(word), word ROWS UNBOUNDED PRECEDING"
     contents = (
         usable.join(F.broadcast(drawn), ["lang", "draw"])
-        .selectExpr("lang", "draw", words)
+        .dropDuplicates(["lang", "draw"])
+        .selectExpr("lang", words)
         .where(f"octet_length(word) BETWEEN 1 AND {dictionary_bytes - 1}")
         .groupBy("lang", "word")
-        .agg(*named(texts="count(DISTINCT draw)"))
+        .agg(*named(texts="count(*)"))
         .transform(derive, filled=f"sum(octet_length(word) + 1) OVER ({commonest_first})")
         .where(f"filled <= {dictionary_bytes}")
         .groupBy("lang")

@@ -18,7 +18,7 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import derive, named
@@ -30,9 +30,12 @@ from cashtide.llm.terms import TermCounts, count_terms
 from cashtide.session import spread
 
 _EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic_share": pa.float64()}))
+_COUNTS = "terms array<long>, counts array<long>"
 _JUDGEMENT = "score double, evidence array<struct<doc_id: long, cosine: double, toxic_share: double>>"
 _MIN_EXAMPLES_WITH_TERM = 3
+# A telling term is this many times as common among toxic examples as among the others.
 _MIN_LIFT = 5
+# Added to every distance, so that an identical example does not outvote all others.
 _NEAREST_DISTANCE = 0.05
 
 
@@ -98,7 +101,7 @@ def fit_toxicity(
     examples = stored(_independent_examples(docs, labels, max_examples))
     vocabulary = _choose_vocabulary(examples, max_terms)
     vectors = (
-        examples.mapInArrow(partial(_with_counts, vocabulary=vocabulary), "doc_id long, label int, terms array<long>, counts array<long>")
+        examples.mapInArrow(partial(_with_counts, vocabulary=vocabulary), f"doc_id long, label int, {_COUNTS}")
         .groupBy("terms", "counts")
         .agg(*named(doc_id="min(doc_id)", examples="count(*)", toxic="sum(label)"))
         .orderBy("terms", "counts")
@@ -113,7 +116,7 @@ def fit_toxicity(
         *(vectors[name].to_numpy() for name in ("doc_id", "examples", "toxic")),
         neighbours,
     )
-    return replace(model, curve=_calibrate(model, docs))
+    return replace(model, curve=_calibrate(model, docs.sparkSession))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -138,8 +141,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def vector_counts(texts: pa.Array, vocabulary: pa.Array) -> TermCounts:
     """The counts of the vocabulary's terms in each text, followed by the pooled term, which counts once."""
     terms, counts, bounds = count_terms(texts, vocabulary)[1]
-    ends = bounds[1:]
-    return TermCounts(np.insert(terms, ends, len(vocabulary)), np.insert(counts, ends, 1), bounds + np.arange(len(bounds)))
+    terms, counts = np.insert(terms, bounds[1:], len(vocabulary)), np.insert(counts, bounds[1:], 1)
+    return TermCounts(terms, counts, bounds + np.arange(len(bounds)))
 
 
 def _judge(texts: pa.Array, model: ToxicityModel) -> pa.Array:
@@ -234,18 +237,16 @@ def _with_counts(batches: Iterable[pa.RecordBatch], vocabulary: pa.Array) -> Ite
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     """The smoothed IDF of each term. The pooled term is in every document, so it also counts them."""
-    counted = spread(docs.selectExpr(f"{TEXT} AS text")).mapInArrow(
-        partial(_with_counts, vocabulary=vocabulary), "terms array<long>, counts array<long>"
-    )
+    texts = spread(docs.selectExpr(f"{TEXT} AS text"))
+    counted = texts.mapInArrow(partial(_with_counts, vocabulary=vocabulary), _COUNTS)
     frequencies = np.zeros(len(vocabulary) + 1)
     for term, documents in counted.selectExpr("explode(terms) AS term").groupBy("term").count().collect():
         frequencies[term] = documents
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))
 
 
-def _calibrate(model: ToxicityModel, docs: DataFrame) -> tuple[float, float]:
+def _calibrate(model: ToxicityModel, spark: SparkSession) -> tuple[float, float]:
     """Platt's logistic fit to the vote that each example gets when it is itself left out."""
-    spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
     def left_out_votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -112,8 +112,8 @@ def near_duplicate_vectors(
     linked = summarise_links(nodes.drop("embedding"), tallies.unionByName(_ball_tallies(hashed)))
     return (
         lookup(rows.drop("embedding"), linked, ["digest"])
-        .selectExpr("vec_id", "coalesce(n_links, 0L) AS n_links", "bigint(coalesce(component_id, vec_id)) AS component_id")
-        .transform(derive, kept="coalesce(vec_id = component_id, false)")
+        .transform(derive, n_links="coalesce(n_links, 0L)", component_id="bigint(coalesce(component_id, vec_id))")
+        .selectExpr("vec_id", "n_links", "component_id", "coalesce(vec_id = component_id, false) AS kept")
     )
 
 
@@ -176,10 +176,11 @@ def _tiles(hashed: DataFrame, block_size: int) -> DataFrame:
         .where(f"all_members > {block_size}")
     )
     needed = f"ball = {_NO_BALL} OR other < first_block OR other >= first_block + blocks"
+    partners = f"filter(sequence(0L, all_blocks - 1), other -> {needed})"
     return (
         lookup(entries, crowded, ["table", "bucket", "ball"])
         .transform(derive, block="coalesce(first_block + pmod(xxhash64(node), blocks), 0L)")
-        .transform(derive, partner=f"explode(coalesce(filter(sequence(0L, all_blocks - 1), other -> {needed}), array(0L)))")
+        .transform(derive, partner=f"explode(coalesce({partners}, array(0L)))")
         .selectExpr(*entries.columns, "block", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
 

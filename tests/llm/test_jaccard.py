@@ -39,7 +39,8 @@ def joined_directly(rows, similarity):
         return bool(sets[one]) and len(sets[one] & sets[other]) >= similarity.ratio * len(sets[one] | sets[other])
 
     ids, sets = [row[0] for row in rows], [shingles(row[1]) for row in rows]
-    return [(own, len(held), first, links) for own, held, (links, first) in zip(ids, sets, link_all_pairs(ids, is_linked))]
+    linked = link_all_pairs(ids, is_linked)
+    return [(own, len(held), first, links) for own, held, (links, first) in zip(ids, sets, linked)]
 
 
 def awkward_rows():
@@ -58,7 +59,9 @@ def awkward_rows():
 
 @settings(deadline=None, max_examples=300)
 @given(
-    st.lists(st.tuples(st.integers(1, 30), st.sets(st.integers(1, 40), max_size=4), st.booleans()), min_size=1, max_size=25),
+    st.lists(
+        st.tuples(st.integers(1, 30), st.sets(st.integers(1, 40), max_size=4), st.booleans()), min_size=1, max_size=25
+    ),
     st.sampled_from([Fraction(1, 10), Fraction(1, 2), Fraction(4, 5), Fraction(17, 20), Fraction(1)]),
 )
 def test_skipping_loses_and_invents_no_pair(shapes, threshold):

@@ -30,7 +30,8 @@ def test_whole_texts_decide_and_narrow_margins_are_rejected(spark, dictionaries)
     cases = [(text, "und", False) for text in (None, "", " 12 ?!\u0301")]
     cases += [(prose("new", 40, "bb").upper(), "bb", True)] * 2
     cases += [(prose("head", 3000, "aa") + prose("rest", 40_000, "cc"), "cc", True), ("ελληνικό κείμενο", "aa", False)]
-    docs = frame(spark, "number int, text string, score string, `a.b` int", [(n, c[0], "", 1) for n, c in enumerate(cases)])
+    texts = [(number, case[0], "", 1) for number, case in enumerate(cases)]
+    docs = frame(spark, "number int, text string, score string, `a.b` int", texts)
     identified = identify_language(docs, dictionaries)
     assert identified.columns == ["number", "text", "score", "a.b", "lang_pred", "accepted"]
     rows = sorted(identified.collect(), key=lambda row: row.number)

@@ -49,7 +49,8 @@ def recorded(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    ("stage", "expected"), [("toxicity", CLEAN + TOXIC + COPIES), ("near_duplicates", CLEAN + COPIES), ("mixing", CLEAN)]
+    ("stage", "expected"),
+    [("toxicity", CLEAN + TOXIC + COPIES), ("near_duplicates", CLEAN + COPIES), ("mixing", CLEAN)],
 )
 def test_filters_pass_on_exactly_the_other_rows(recorded, stage, expected):
     assert_same_rows(recorded[0][stage], expected)
@@ -61,12 +62,14 @@ def test_the_mix_takes_effect(recorded):
     for row in mixed:
         words[row.source] += len(words_of(row.text))
     assert words == {"books": 4967, "web": 9933, None: 150}
-    assert all(row.n_chars == len(row.text) for row in mixed) and max(Counter(row.doc_id for row in mixed).values()) == 3
+    assert all(row.n_chars == len(row.text) for row in mixed)
+    assert max(Counter(row.doc_id for row in mixed).values()) == 3
 
 
 def test_every_mixed_row_is_packed(recorded):
     given, pieces = recorded
-    assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == Counter(row.doc_id for row in given["packing"])
+    firsts = Counter(piece.doc_id for piece in pieces if piece.piece == 0)
+    assert firsts == Counter(row.doc_id for row in given["packing"])
     assert max(piece.offset + piece.length for piece in pieces) == 4096 and max(piece.piece for piece in pieces) > 0
 
 

@@ -54,7 +54,8 @@ def test_cells_and_blocks_lose_no_hit_and_break_no_tie(spark):
 
 
 def test_odd_rows_huge_scores_and_too_few_candidates(spark):
-    usable = [(1, [2**31 + 1, 3]), (2, [2**31 - 1, -1]), (3, [-(2**62), 0]), (4, [7]), (4, [7]), (5, []), (-6, [1, 1, 1])]
+    usable = [(1, [2**31 + 1, 3]), (2, [2**31 - 1, -1]), (3, [-(2**62), 0])]
+    usable += [(4, [7]), (4, [7]), (5, []), (-6, [1, 1, 1])]
     rows = [(*row, 0, "") for row in [*usable, (None, [1, 1]), (7, None), (8, [1, None])]]
     vectors = frame(spark, f"{SCHEMA}, cell int, score string", rows)
     assert_same_rows(top_inner_products(vectors, vectors, k=10).collect(), best_directly(usable, usable, 10))

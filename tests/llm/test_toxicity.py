@@ -41,7 +41,8 @@ def test_blocks_that_cannot_win_are_not_read():
 
 def test_terms_are_lower_case_words_and_their_stems():
     names, counts = count_terms(pa.array(["Äpfel, äpfel-ok", None, "?!"]))
-    assert dict(zip(names.take(counts.terms).to_pylist(), counts.counts)) == {"äpfel": 2, "äpfe*": 2, "äpfel*": 2, "ok": 1}
+    terms = names.take(counts.terms).to_pylist()
+    assert dict(zip(terms, counts.counts)) == {"äpfel": 2, "äpfe*": 2, "äpfel*": 2, "ok": 1}
     assert counts.bounds.tolist() == [0, 4, 4, 4]
 
 
@@ -76,7 +77,8 @@ def test_held_out_labels_are_predicted_but_never_read(spark, sample_books, tmp_p
     labels = spark.read.parquet(f"{sample_books}/labels.parquet")
     scored = toxicity_scores(spark, sample_books)
     held_out = scored.where("held_out").join(labels, "doc_id").toPandas()
-    assert held_out.predicted[held_out.toxic == 1].mean() > 0.7 and held_out.predicted[held_out.toxic == 0].mean() < 0.02
+    assert held_out.predicted[held_out.toxic == 1].mean() > 0.7
+    assert held_out.predicted[held_out.toxic == 0].mean() < 0.02
     assert held_out.score.mean() == pytest.approx(held_out.toxic.mean(), abs=0.05)
 
     (tmp_path / "documents.parquet").symlink_to(f"{sample_books}/documents.parquet")

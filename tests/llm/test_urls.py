@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from cashtide.llm.__main__ import main
 from cashtide.llm.jobs import url_verdicts
 from cashtide.llm.urls import RULE_SCHEMA, judge_urls
 from tests.compare import assert_same_rows, rows_of
@@ -48,7 +49,8 @@ def test_ties_odd_rules_and_clashing_columns(spark):
     rules = [("A.net", "/", "allow"), ("net", "/xy", "block"), ("b.io", None, "allow"), ("b.io", "", "block")]
     rules += [(None, "/", "block"), ("c.io", "/", None), ("c.io", "/", "maybe")]
     pages = [(url, "old", 7, 8) for url in ("http://a.net/xy", "http://b.io", "http://c.io/")]
-    judged = judge_urls(frame(spark, "url string, Rule string, best int, `a.b` int", pages), frame(spark, RULE_SCHEMA, rules))
+    clashing = frame(spark, "url string, Rule string, best int, `a.b` int", pages)
+    judged = judge_urls(clashing, frame(spark, RULE_SCHEMA, rules))
     assert judged.columns == ["url", "rule", "best", "a.b", "host", "path", "verdict"]
     assert rows_of(judged, "host", "rule", "verdict", "best") == [
         ("a.net", "a.net/", "allow", 7),
@@ -65,5 +67,12 @@ def test_without_rules_the_default_applies(spark, urls):
 
 def test_the_job_returns_what_is_defined(spark, sample_books, tmp_path):
     odd = frame(spark, "page_id long, url string", [(None, url) for url in ODD_URLS * 2])
-    spark.read.parquet(f"{sample_books}/pages.parquet").drop("html").union(odd).write.parquet(f"{tmp_path}/pages.parquet")
+    sample = spark.read.parquet(f"{sample_books}/pages.parquet").drop("html")
+    sample.union(odd).write.parquet(f"{tmp_path}/pages.parquet")
     assert_job_as_defined(spark, url_verdicts, "pages", str(tmp_path))
+
+
+def test_the_command_line_writes_a_jobs_result(spark, tmp_path):
+    frame(spark, "page_id long, url string", [(1, "http://a.com/de/")]).write.parquet(f"{tmp_path}/pages.parquet")
+    main(["url_verdicts", f"--data={tmp_path}", f"--output={tmp_path}/out"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(1, "a.com", "/de/", "com/de/", "block")]

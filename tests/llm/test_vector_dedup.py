@@ -38,7 +38,8 @@ def test_crowds_chains_and_copies_are_counted_once_across_tables_and_tiles(spark
     chain = [strangers[1]]
     for _ in range(12):
         chain.append(turned(chain[-1], 0.92, random))
-    vectors = np.vstack([strangers, ball, cloud, chain, turned(strangers[2:40], 0.899, random), ball[:5], 3 * cloud[:5]])
+    near_misses = turned(strangers[2:40], 0.899, random)
+    vectors = np.vstack([strangers, ball, cloud, chain, near_misses, ball[:5], 3 * cloud[:5]])
     ids, cosines = random.permutation(len(vectors)).tolist(), unit(vectors) @ unit(vectors).T
     expected = link_all_pairs(ids, lambda one, other: cosines[one, other] >= 0.9)
     found = near_duplicate_vectors(frame(spark, SCHEMA, zip(ids, vectors.tolist())), recall=0.999999, block_size=40)

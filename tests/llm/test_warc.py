@@ -44,7 +44,8 @@ def test_archives_inside_payloads_are_not_taken_for_records(spark, tmp_path):
         return gzip.compress(data, compresslevel=0)
 
     # A forgery that leaves out its last line ends shares them with its host, so it points to a true record.
-    decoys = [record(b"x") * 12, record(b"y")[:-4], member(record(b"z")) * 6, b"WARC/1.1\r\n" * 20, b"\x1f\x8b\x08", b""]
+    decoys = [record(b"x") * 12, record(b"y")[:-4], member(record(b"z")) * 6]
+    decoys += [b"WARC/1.1\r\n" * 20, b"\x1f\x8b\x08", b""]
     blocks = random.Random(1).choices(decoys, k=40)
     records = [record(block, number) for number, block in enumerate(blocks)]
     (tmp_path / "plain.warc").write_bytes(b"".join(records))
