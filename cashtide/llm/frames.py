@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import io
+import zipfile
+from contextlib import closing
+from functools import cache
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashtide.session import fill_in, materialize
+from cashtide.session import fill_in, hadoop_path, materialize, new_folder
 
 # Arrow refuses a string that is not UTF-8, so such bytes become U+FFFD before Python sees them.
 TEXT = "make_valid_utf8(string(text))"
@@ -16,6 +22,23 @@ _FILTER_WORDS = 2**21
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+@cache
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this library, even if only the submitting process has it on its path."""
+    package, archive = Path(__file__).parents[1], io.BytesIO()
+    if not package.is_dir():
+        return
+    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as modules:
+        for module in package.rglob("*.py"):
+            modules.write(module, module.relative_to(package.parent))
+    path = f"{new_folder(spark, package.name)}.zip"
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(archive.getvalue())
+    file_system.deleteOnExit(location)
+    spark.sparkContext.addPyFile(file_system.makeQualified(location).toString())
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffles behind them, and return them as read back.
 

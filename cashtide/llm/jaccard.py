@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import derive, named
 from cashtide.llm.arrays import bounds_of, ranges, run_starts, text_chunks
-from cashtide.llm.frames import TEXT, might_be_among, stored
+from cashtide.llm.frames import TEXT, might_be_among, ship_library, stored
 from cashtide.llm.links import TALLY_SCHEMA, LinkTally, summarise_links
 from cashtide.llm.set_join import similar_pairs
 from cashtide.llm.shingles import ShingleSets, shingle_sets
@@ -108,6 +108,7 @@ def drop_near_duplicates(
 
 
 def _link(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    ship_library(docs.sparkSession)
     texts = spread(docs.selectExpr("bigint(doc_id) AS doc_id", f"{_TEXT_KEY} AS text_key", f"{TEXT} AS text"))
     described = stored(
         texts.mapInArrow(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import derive, literal, named
 from cashtide.llm.arrays import MARK, UPPER, character_classes, code_points, text_chunks
-from cashtide.llm.frames import TEXT, stored, with_fields
+from cashtide.llm.frames import TEXT, ship_library, stored, with_fields
 from cashtide.session import spread
 
 UNDETERMINED = "und"
@@ -83,6 +83,7 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     Every row comes back once, repeated or not, and no rows give no rows. Other columns pass through
     unless they have one of the three names.
     """
+    ship_library(docs.sparkSession)
     languages = list(dictionaries)
     contents = docs.sparkSession.sparkContext.broadcast(tuple(dictionaries[language] for language in languages))
 

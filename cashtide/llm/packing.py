@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 from cashtide.functions.expressions import named
 from cashtide.llm.arrays import ranges, text_chunks
-from cashtide.llm.frames import TEXT, stored
+from cashtide.llm.frames import TEXT, ship_library, stored
 from cashtide.llm.tokens import Encoder, shared_encoder
 from cashtide.session import spread
 
@@ -84,6 +84,7 @@ def pack_documents(
     an id. Of sequences that fit equally well, the oldest is taken. No rows give no rows, and other
     columns are ignored.
     """
+    ship_library(docs.sparkSession)
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 

@@ -26,7 +26,7 @@ from cashtide.llm.arrays import (
     code_points,
     text_chunks,
 )
-from cashtide.llm.frames import TEXT, labelled_sample
+from cashtide.llm.frames import TEXT, labelled_sample, ship_library
 from cashtide.session import spread
 
 FEATURES = (
@@ -63,6 +63,7 @@ def fit_quality(
     those numbers are fetched. A document with both labels is an example of each. Without examples every
     text scores one half.
     """
+    ship_library(docs.sparkSession)
 
     @F.arrow_udf("array<double>")
     def measured(texts: pa.Array) -> pa.Array:
@@ -86,6 +87,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     A null text is scored as an empty one, and equal texts score the same. Every row comes back once,
     and no rows give no rows. Other columns pass through, except one that is already called ``score``.
     """
+    ship_library(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

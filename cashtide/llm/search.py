@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import derive, literal, named
 from cashtide.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch, farthest_first, score_bounds
-from cashtide.llm.frames import stored, with_fields
+from cashtide.llm.frames import ship_library, stored, with_fields
 from cashtide.llm.vectors import IS_FINITE, as_matrix
 from cashtide.sources.tables import no_rows
 
@@ -57,6 +57,7 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5, block_si
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = data.sparkSession
+    ship_library(spark)
     queries, data = _usable(queries), _usable(data)
     both = derive(queries, is_query="true").unionByName(derive(data, is_query="false"))
     asked, size, width = both.selectExpr("count_if(is_query)", "count_if(NOT is_query)", "max(size(vector))").first()

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cashtide.functions.expressions import derive, named
 from cashtide.llm.arrays import bounds_of, sigmoid, text_chunks
 from cashtide.llm.block_max import BlockMaxIndex
-from cashtide.llm.frames import TEXT, labelled_sample, stored, with_fields
+from cashtide.llm.frames import TEXT, labelled_sample, ship_library, stored, with_fields
 from cashtide.llm.shingles import shingle_sets
 from cashtide.llm.terms import TermCounts, count_terms
 from cashtide.session import spread
@@ -98,6 +98,7 @@ def fit_toxicity(
     copies with the same label mostly count as one example, and a document with both labels is an example
     of each. Without examples every text scores one half.
     """
+    ship_library(docs.sparkSession)
     examples = stored(_independent_examples(docs, labels, max_examples))
     vocabulary = _choose_vocabulary(examples, max_terms)
     vectors = (
@@ -129,6 +130,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     score the same. Every row comes back once, and no rows give no rows. Other columns pass through
     unless they have one of the two names.
     """
+    ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(_JUDGEMENT)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import derive, named
 from cashtide.llm.arrays import scramble
-from cashtide.llm.frames import stored, with_fields
+from cashtide.llm.frames import ship_library, stored, with_fields
 from cashtide.llm.links import TALLY_SCHEMA, LinkTally, summarise_links
 from cashtide.llm.vectors import IS_FINITE, as_matrix
 from cashtide.operators.joins import lookup
@@ -89,6 +89,7 @@ def near_duplicate_vectors(
     result. A row without an id takes part but is never kept. No rows give no rows, and other columns
     are ignored.
     """
+    ship_library(embeddings.sparkSession)
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1)")
     digest = "struct(xxhash64(embedding) AS high, xxhash64(1, embedding) AS low)"

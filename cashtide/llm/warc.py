@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
@@ -30,7 +31,7 @@ from pyspark.sql.types import StructType
 
 from cashtide.functions.expressions import derive, named
 from cashtide.llm.arrays import text_chunks
-from cashtide.llm.frames import stored
+from cashtide.llm.frames import ship_library, stored
 from cashtide.llm.warc_format import (
     GZIP_MAGIC,
     PLAIN_MAGIC,
@@ -71,6 +72,7 @@ def write_warc(
     White space and control characters in a URL are percent-encoded. No rows give an empty archive, and
     other columns are ignored.
     """
+    ship_library(pages.sparkSession)
     rows = pages.selectExpr(
         "bigint(page_id) AS page_id", "make_valid_utf8(string(url)) AS url", "coalesce(binary(html), X'') AS payload"
     ).transform(derive, digest="sha1(payload)")
@@ -114,6 +116,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, st
     damaged, :class:`BrokenArchiveError` is raised when it is read; without ``strict``, the records
     before the damage are returned. Empty files have no records.
     """
+    ship_library(spark)
     listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     files = listing.where("length > 0").selectExpr("path AS file", "length AS file_size")
     total, largest = files.selectExpr("coalesce(sum(file_size), 0)", "coalesce(max(file_size), 1)").first()
@@ -158,7 +161,7 @@ def resolve_revisits(records: DataFrame, columns: Iterable[str] = ("payload",))
 
 
 def _open(file: str) -> io.BufferedReader:
-    file_system, location = FileSystem.from_uri(quote(file, safe="/:@"))
+    file_system, location = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", file), safe="/:@"))
     return io.BufferedReader(file_system.open_input_file(location), buffer_size=256 * 1024)
 
 
