@@ -8,6 +8,7 @@ joins each tile by set-relation skipping. No step loses a link:
    first shingles, so only these *prefixes* are shuffled, and a set that shares too few drops out.
 3. Each remaining set joins the *family* that most of its shared shingles point to. Thousands of near
    copies thus become one entry in each shingle's list, and the lists pair families, not documents.
+   The families of a list that is still long are merged instead, so no list yields many pairs.
 4. A family meets itself and, all together as its *guests*, the smaller families that it shares enough
    with. These meetings are cut into tiles of bounded size.
 
@@ -35,11 +36,13 @@ from cashtide.llm.frames import TEXT, might_be_among, ship_library, stored
 from cashtide.llm.links import TALLY_SCHEMA, LinkTally, summarise_links
 from cashtide.llm.set_join import similar_pairs
 from cashtide.llm.shingles import ShingleSets, shingle_sets
+from cashtide.operators.components import connected_components
 from cashtide.operators.joins import lookup
 from cashtide.session import spread
 
 # The order knows this many recurring shingles, which bounds its broadcast at 8 MB.
 MAX_RECURRING = 500_000
+MAX_FAMILIES_IN_LIST = 64
 
 _TEXT_KEY = "unhex(md5(text))"
 _DIGEST = ["fingerprint", "check"]
@@ -123,9 +126,9 @@ def _link(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataF
         .transform(derive, node="monotonically_increasing_id()")
     )
     shared = stored(_shared_prefixes(texts, _recurring_shingles(described), similarity))
-    families = stored(_families(shared, similarity))
+    families, lists = _with_short_lists(shared, stored(_families(shared, similarity)))
     members = stored(nodes.join(families, "fingerprint").select("family", "node", "copies", "size", "text_key"))
-    places = stored(_tile_places(members, _family_pairs(shared, families, similarity), block_shingles))
+    places = stored(_tile_places(members, _family_pairs(lists, similarity), block_shingles))
     member_texts = texts.drop("doc_id").where(might_be_among(places, "text_key")).dropDuplicates(["text_key"])
 
     def join_tile(tile: pa.Table) -> pa.Table:
@@ -237,14 +240,25 @@ def _families(shared: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _family_pairs(shared: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``family`` and later ``partner`` that share enough prefix shingles among sets of like size."""
-    above, below = similarity.ratio.as_integer_ratio()
+def _with_short_lists(shared: DataFrame, families: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The families after merging those that meet in a long list, and each shingle's list of them."""
     lists = stored(
         shared.join(families, "fingerprint")
         .groupBy("shingle", "family")
         .agg(*named(least_size="min(size)", most_size="max(size)"))
     )
+    lengths = lists.groupBy("shingle").agg(*named(families="count(*)", first="min(family)"))
+    long_lists = lengths.where(f"families > {MAX_FAMILIES_IN_LIST}")
+    if long_lists.isEmpty():
+        return families, lists
+    merged = connected_components(lookup(lists, long_lists, ["shingle"], "inner").select("family", "first"))
+    renamed = lookup(families, merged.withColumnRenamed("node", "family"), ["family"])
+    return _with_short_lists(shared, stored(renamed.selectExpr("fingerprint", "coalesce(component, family) AS family")))
+
+
+def _family_pairs(lists: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``family`` and later ``partner`` that share enough prefix shingles among sets of like size."""
+    above, below = similarity.ratio.as_integer_ratio()
     partners = lists.toDF("shingle", "partner", "partner_least", "partner_most")
     like_size = f"most_size * {below} >= partner_least * {above} AND partner_most * {below} >= least_size * {above}"
     return (

@@ -87,9 +87,13 @@ def test_a_token_that_comes_too_late_in_a_set_is_skipped():
     assert SkipIndex(as_sets(sets)).probe(0, Fraction(4, 5)).tolist() == [2, 3]
 
 
-@pytest.mark.parametrize(("similarity", "recurring"), [(Similarity(4, 0.85), 500_000), (Similarity(), 20)])
-def test_links_and_components_are_exact_whatever_the_order_and_tiles(spark, monkeypatch, similarity, recurring):
-    monkeypatch.setattr(jaccard, "MAX_RECURRING", recurring)
+@pytest.mark.parametrize(
+    ("similarity", "limits"),
+    [(Similarity(4, 0.85), {}), (Similarity(), {"MAX_RECURRING": 20}), (Similarity(), {"MAX_FAMILIES_IN_LIST": 2})],
+)
+def test_links_and_components_are_exact_whatever_the_order_and_families(spark, monkeypatch, similarity, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(jaccard, name, limit)
     rows = awkward_rows()
     found = near_duplicate_texts(frame(spark, SCHEMA, rows), similarity, block_shingles=3000)
     assert_same_rows(found.collect(), joined_directly(rows, similarity))
