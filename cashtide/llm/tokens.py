@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -12,23 +14,29 @@ from tokenizers import Tokenizer
 from cashtide.llm.arrays import bounds_of, ranges, split_words
 
 _WORDS_PER_CALL = 256
-_SPACING_PROBE = " It's  a\tprobe,\n\nof 12 3 ́words ... \r\n'll\vend\f. "
+_PROBE = " It's  a\tProbe,\n\nof 12 3 \u0301words ... \r\n'll\vÉnd?!\f. "
+# Latin-1 letters, which every version of Unicode lower-cases alike, and the marks that follow words.
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", "[!#$%&*,.:;?]+"
 
 
 class Encoder:
     """Encodes batches of texts exactly as the tokenizer does, without special tokens or truncation.
 
-    If the tokenizer drops white space and never looks across it, a text's ids are those of its words
-    in a row. The ids of about ``memory`` recently seen words are then kept, and only new words reach
-    the tokenizer. Any other tokenizer is given the whole texts.
+    Some tokenizers lower-case, drop white space, part letters from punctuation and mark word ends. For
+    those, a text's ids are those of its words in a row. The ids of about ``memory`` recently seen words
+    are then kept, and only new words reach the tokenizer. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str, memory: int = 1_000_000) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        suffix, tokens = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends_word[[number for token, number in tokens.items() if suffix and token.endswith(suffix)]] = True
+        probe_words = " ".join(_simplified(pa.array(_PROBE.split())).to_pylist()).split()
+        self._by_words = bool(suffix) and self._ids(_PROBE) == sum(map(self._ids, probe_words), [])
         self._memory = memory
-        self._by_words = self._ids(_SPACING_PROBE) == [id_ for word in _SPACING_PROBE.split() for id_ in self._ids(word)]
         self._words = pa.array([], pa.string())
         self._word_ids = np.empty(0, np.uint32)
         self._lengths = np.empty(0, np.int32)
@@ -39,14 +47,14 @@ class Encoder:
         if not self._by_words:
             encoded = [np.array(self._ids(text or ""), np.uint32) for text in texts.to_pylist()]
             return np.concatenate(encoded), bounds_of(list(map(len, encoded)))
-        words = split_words(texts)
-        places = self._recall(words.distinct.cast(pa.string()))[words.codes]
-        bounds = bounds_of(self._lengths)
-        starts, stops = bounds[places], bounds[places + 1]
-        return self._word_ids[ranges(starts, stops)], bounds_of(stops - starts)[words.bounds]
+        spellings = split_words(texts)
+        words = split_words(_simplified(spellings.distinct.cast(pa.string())))
+        places = self._recall(words.distinct)[words.codes]
+        ids, bounds = _spell_out(self._word_ids, bounds_of(self._lengths), places, words.bounds)
+        return _spell_out(ids, bounds, spellings.codes, spellings.bounds)
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _recall(self, words: pa.Array) -> np.ndarray:
         """The place of each word in the memory, to which new ones are added."""
@@ -59,21 +67,31 @@ class Encoder:
         places = np.full(len(words), -1)
         places[asked[known]] = known
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.take(new))
+        is_plain = pc.match_substring_regex(words.take(new), f"^{_LETTERS}$").to_numpy(zero_copy_only=False)
+        for some, tokenise in ((new[is_plain], self._tokenise_plain), (new[~is_plain], self._tokenise)):
+            places[some] = len(self._words) + np.arange(len(some))
+            self._learn(words.take(some), tokenise)
         return places
 
-    def _learn(self, words: pa.Array) -> None:
-        ids, lengths = [self._word_ids], [self._lengths]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).astype(np.int32))
+    def _learn(self, words: pa.Array, tokenise: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
+        spelt = words.to_numpy(zero_copy_only=False).tolist()
+        learned = (tokenise(spelt[at : at + _WORDS_PER_CALL]) for at in range(0, len(spelt), _WORDS_PER_CALL))
+        ids, lengths = zip((self._word_ids, self._lengths), *learned)
         self._words = pa.concat_arrays([self._words, words])
-        self._word_ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        self._word_ids, self._lengths = np.concatenate(ids), np.concatenate(lengths, dtype=np.int32)
         self._idle = np.concatenate([self._idle, np.zeros(len(words), np.int32)])
 
+    def _tokenise(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words in a row, and how many each has."""
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32), np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+
+    def _tokenise_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same at half the cost, for words of letters only, whose ends the ids themselves mark."""
+        ids = np.array(self._ids(" ".join(words)), np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._tokenise(words)
+
     def _forget_idle_words(self) -> None:
         kept = np.zeros(len(self._words), bool)
         kept[np.argsort(self._idle, kind="stable")[: self._memory * 3 // 4]] = True
@@ -84,4 +102,20 @@ class Encoder:
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:
     """The encoder of this Python worker, so that its tasks parse the vocabulary once and share its memory."""
+    # Spark has given this worker one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
+
+
+def _simplified(spellings: pa.Array) -> pa.Array:
+    """Lower-case ordinary words and part them from the marks after them, so that far fewer are new."""
+    parted = pc.utf8_lower(pc.replace_substring_regex(spellings, f"{_MARKS}$", r" \0"))
+    return pc.if_else(pc.match_substring_regex(spellings, f"^{_LETTERS}({_MARKS})?$"), parted, spellings)
+
+
+def _spell_out(
+    ids: np.ndarray, bounds: np.ndarray, words: np.ndarray, text_bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and bounds of texts that are runs of numbered ``words``, from the ids and bounds of those."""
+    starts, stops = bounds[words], bounds[words + 1]
+    return ids[ranges(starts, stops)], bounds_of(stops - starts)[text_bounds]

@@ -22,6 +22,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import frame, prose
 
 ODD_TEXTS = [None, "", " \n\t", "e\u0301 \u0301e ΟΔΟΣ İ", "it's 'll 12", "a<|endoftext|>b", "x\u00a0y\x1cz\x00", "漢字😀"]
+ODD_TEXTS += ["ÄBC,. ß!! <|ENDOFTEXT|> J\u030c 5,"]
 
 
 def vocabulary(name="word_bpe_49k"):
@@ -57,6 +58,17 @@ def test_remembering_words_changes_no_id(name):
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_any_mix_of_letters_marks_and_spaces_is_encoded_as_the_tokenizer_does():
+    encoder, tokenizer = Encoder(vocabulary()), Tokenizer.from_str(vocabulary())
+
+    @settings(deadline=None, max_examples=300)
+    @given(st.text(st.sampled_from("aSsÉÿßİΣ'1,.!*~ \n\u00a0\u0301") | st.characters(codec="utf-8"), max_size=30))
+    def agrees(text):
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+    agrees()
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 8), max_size=40), st.sampled_from(["dot", "norm"]))
 def test_every_capacity_holds(lengths, rule):
@@ -98,7 +110,8 @@ def test_no_documents_give_no_pieces(spark):
 def test_the_sample_corpus_packs_within_a_percent_of_the_least_possible(spark, sample_books):
     docs = pq.read_table(f"{sample_books}/documents.parquet").to_pydict()
     pieces = packed_pieces(spark, sample_books).collect()
-    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in expected_pieces(zip(docs["doc_id"], docs["text"]), 4096)]
+    rows = zip(docs["doc_id"], docs["text"])
+    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in expected_pieces(rows, longest=4096)]
     assert_same_rows([piece[:5] for piece in pieces], expected)
     sequences = count_valid_sequences(((piece.sequence_id, piece.offset, piece.length) for piece in pieces), Capacity())
     assert sequences <= 1.01 * math.ceil(sum(piece.length for piece in pieces) / 4096)
