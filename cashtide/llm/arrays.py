@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -11,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 * 1024**2
+CHUNK_BYTES = 2 * 1024**2
 LOWER, UPPER, MARK, DIGIT, SPACE, PUNCTUATION, SYMBOL = range(7)
 
 
@@ -46,10 +48,21 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Runs of whole texts of about ``size`` bytes, which keep the arrays made from them small."""
+    """Runs of whole texts of about ``size`` bytes, which keep the arrays made from them small.
+
+    When the last has been worked on, the memory of those arrays is released.
+    """
     lengths = pc.binary_length(texts).fill_null(0).to_numpy() + 1
     starts = np.flatnonzero(run_starts(bounds_of(lengths)[:-1] // size)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    yield from map(slice, starts, [*starts[1:], len(texts)])
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 class Words(NamedTuple):

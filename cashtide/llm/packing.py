@@ -25,15 +25,17 @@ from pyspark.sql import DataFrame
 from cashtide.functions.expressions import named
 from cashtide.llm.arrays import ranges, text_chunks
 from cashtide.llm.frames import TEXT, ship_library, stored
-from cashtide.llm.tokens import Encoder, shared_encoder
+from cashtide.llm.tokens import Encoder
 from cashtide.session import spread
 
-POOL_TOKENS = 8 * 1024**2
+POOL_TOKENS = 4 * 1024**2
 
 _PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids"]
 _PACKED = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long, fill long"
 _WELL_FILLED = 0.99
 _ID_BYTES = 4
+# The encoder searches its whole memory once for each chunk of texts, so it gets larger ones than usual.
+_CHUNK_BYTES = 4 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -89,8 +91,8 @@ def pack_documents(
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
     def cut_and_pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(vocabulary.value)
-        chunks = (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"]))
+        encoder = Encoder(vocabulary.value)
+        chunks = (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"], _CHUNK_BYTES))
         pieces = (_cut(chunk, encoder, end_id, capacity.piece_tokens) for chunk in chunks)
         return _pack(pieces, capacity, pool_tokens, attempt=0)
 

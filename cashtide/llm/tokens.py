@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str, memory: int = 1_000_000) -> None:
+        # Spark has given this task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -99,14 +100,6 @@ class Encoder:
         self._lengths, self._idle = self._lengths[kept], self._idle[kept]
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> Encoder:
-    """The encoder of this Python worker, so that its tasks parse the vocabulary once and share its memory."""
-    # Spark has given this worker one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
-
-
 def _simplified(spellings: pa.Array) -> pa.Array:
     """Lower-case ordinary words and part them from the marks after them, so that far fewer are new."""
     parted = pc.utf8_lower(pc.replace_substring_regex(spellings, f"{_MARKS}$", r" \0"))

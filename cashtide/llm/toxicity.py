@@ -194,7 +194,7 @@ def _choose_vocabulary(examples: DataFrame, limit: int) -> pa.Array:
     rest = examples.where(is_unexplained("text"))
     if rest.where("label = 1").count() < _MIN_EXAMPLES_WITH_TERM:
         return sure
-    return pa.concat_arrays([sure, _telling_terms(rest, limit - len(sure), by_chance=1.0)])
+    return pa.concat_arrays([sure, _telling_terms(stored(rest), limit - len(sure), by_chance=1.0)])
 
 
 def _telling_terms(examples: DataFrame, limit: int, by_chance: float) -> pa.Array:
