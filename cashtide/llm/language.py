@@ -7,6 +7,7 @@ narrow margin is not accepted.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from functools import lru_cache
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import derive, literal, named
 from cashtide.llm.arrays import MARK, UPPER, character_classes, code_points, text_chunks
-from cashtide.llm.frames import TEXT, ship_library, stored, with_fields
+from cashtide.llm.frames import TEXT, ship_library, with_fields
 from cashtide.session import spread
 
 UNDETERMINED = "und"
@@ -28,6 +29,7 @@ MAX_LANGUAGES = 512
 _FRAME_WORDS = 1000
 # Zstandard stores a frame as it is unless it gains several bytes. This run lets even one word gain them.
 _FRAME_END = bytes(32)
+_DRAWS = 2**48
 _LETTER = literal(r"\p{L}")
 _NOT_A_LETTER = literal(r"[^\p{L}\p{M}]+")
 _VERDICT = "lang_pred string, score double, accepted boolean"
@@ -47,18 +49,20 @@ def fit_dictionaries(
     languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The examples name more than {MAX_LANGUAGES} languages")
-    usable = derive(labelled.where(f"text RLIKE {_LETTER}"), draw="xxhash64(text)")
-    drawn = stored(
-        derive(usable.select("lang", "draw").distinct(), nth="row_number() OVER (PARTITION BY lang ORDER BY draw)")
+    # Each language is first thinned to about twice its sample, so that a large one does not crowd a task.
+    chances = literal(json.dumps({lang: 2 * max_examples / count for lang, count in languages}))
+    drawn = (
+        derive(labelled, draw="xxhash64(text)")
+        .where(f"pmod(draw, {_DRAWS}) < {_DRAWS} * from_json({chances}, 'map<string, double>')[lang]")
+        .where(f"text RLIKE {_LETTER}")
+        .dropDuplicates(["lang", "draw"])
+        .transform(derive, nth="row_number() OVER (PARTITION BY lang ORDER BY draw)")
         .where(f"nth <= {max_examples}")
-        .drop("nth")
     )
     words = f"explode(array_distinct(split(lower(text), {_NOT_A_LETTER}))) AS word"
     commonest_first = "PARTITION BY lang ORDER BY texts DESC, xxhash64(word), word ROWS UNBOUNDED PRECEDING"
     contents = (
-        usable.join(F.broadcast(drawn), ["lang", "draw"])
-        .dropDuplicates(["lang", "draw"])
-        .selectExpr("lang", words)
+        drawn.selectExpr("lang", words)
         .where(f"octet_length(word) BETWEEN 1 AND {dictionary_bytes - 1}")
         .groupBy("lang", "word")
         .agg(*named(texts="count(*)"))
