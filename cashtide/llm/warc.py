@@ -42,6 +42,7 @@ from cashtide.llm.warc_format import (
     plain_record_end,
 )
 from cashtide.operators.joins import lookup
+from cashtide.session import hadoop_path, list_folder
 
 SPLIT_BYTES = 4 * 1024**2
 
@@ -65,7 +66,8 @@ def write_warc(
 
     Of pages with equal payloads of at least ``revisit_bytes``, the one with the largest id is stored
     as a response and the others as revisits of it. With ``compress``, each record is a gzip member.
-    The files are written and committed by Spark, under its own names, so a lost task leaves no trace.
+    Spark writes and commits the files, so a lost task leaves no trace. They then get the ending
+    ``.warc.gz`` or ``.warc``, by which other tools know them.
 
     Null html is an empty payload; it may also be binary. A null id is smaller than any other. Rows
     that tie for the largest id are all responses, and rows equal in id and payload share a record id.
@@ -103,6 +105,7 @@ def write_warc(
 
     encoded = records.mapInArrow(encode_all, "record binary").selectExpr("string(record)")
     encoded.write.text(folder, compression="none", lineSep=separator.decode())
+    _name_parts(pages.sparkSession, folder, ".warc.gz" if compress else ".warc")
 
 
 def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, strict: bool = True) -> DataFrame:
@@ -160,6 +163,16 @@ def resolve_revisits(records: DataFrame, columns: Iterable[str] = ("payload",))
     return records.where(f"NOT {is_revisit}").unionByName(revisits, allowMissingColumns=True)
 
 
+def _name_parts(spark: SparkSession, folder: str, ending: str) -> None:
+    """Give this ending to the files that the text writer has just committed to a new folder."""
+    for name in list_folder(spark, folder):
+        if name.endswith(".txt"):
+            file_system, part = hadoop_path(spark, f"{folder}/{name}")
+            _, renamed = hadoop_path(spark, f"{folder}/{name.removesuffix('.txt')}{ending}")
+            if not file_system.rename(part, renamed):
+                raise OSError(f"Cannot rename {name} in {folder}")
+
+
 def _open(file: str) -> io.BufferedReader:
     file_system, location = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", file), safe="/:@"))
     return io.BufferedReader(file_system.open_input_file(location), buffer_size=256 * 1024)

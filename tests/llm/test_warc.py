@@ -34,7 +34,7 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, compress):
     assert {row.page_id: row.refers_to for row in records if row.record_type != "response"} == {1: 3, None: 3}
     urls = {row.page_id: row.url for row in records}
     assert (urls[3], urls[4], urls[10]) == (None, "", "http://c/%0D%0AWARC-Type:%20forged")
-    contents = [file.read_bytes() for file in tmp_path.glob("*/part-*")]
+    contents = [file.read_bytes() for file in tmp_path.glob("*/*.warc.gz" if compress else "*/*.warc")]
     plain = b"".join(map(gzip.decompress, contents) if compress else contents)
     assert plain.startswith(b"WARC/1.1\r\n") and plain.endswith(b"\r\n\r\n") and plain.count(large.encode()) == 1
 
