@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import ctypes
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 from unicodedata import category
@@ -35,6 +35,23 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def run_bounds(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """Where each run of equal ``keys`` begins among sorted rows, and where the last one ends."""
+    return np.append(np.flatnonzero(run_starts(*(rows[key].to_numpy() for key in keys))), len(rows))
+
+
+def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Sorted batches, cut anew so that no run of equal ``keys`` is divided."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        last_run = run_bounds(rows, keys)[-2]
+        unfinished = [rows[last_run:]]
+        if last_run:
+            yield rows[:last_run]
+    yield from unfinished
+
+
 def scramble(hashes: np.ndarray) -> np.ndarray:
     """Spread every bit of unsigned 64-bit numbers over all others, with the constants of SplitMix64."""
     hashes = (hashes ^ (hashes >> 30)) * 0xBF58476D1CE4E5B9

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 import zipfile
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -39,20 +40,23 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(file_system.makeQualified(location).toString())
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, free the shuffles behind them, and return them as read back.
-
-    Nothing can need those shuffle files again, but Spark would keep them until it next collects garbage.
-    """
-    spark = rows.sparkSession
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a job's shuffle files go when it ends, not when Spark next collects garbage."""
     borrowed = fill_in(spark, _FREE_SHUFFLES)
     try:
-        return materialize(rows)
+        yield
     finally:
         for key in borrowed:
             spark.conf.unset(key)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder, free the shuffles behind them, and return them as read back."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns. They replace columns of the same names."""
     name = "_" * (1 + max(map(len, rows.columns)))

@@ -4,6 +4,10 @@ On unit vectors, a high cosine is a short distance. A hash table puts a vector i
 a few quantised Gaussian projections, which close vectors probably share, and several tables make that
 almost certain. Within a bucket, exact cosines decide.
 
+More vectors need more tables. So a vector enters its buckets only as a sketch, and follows in full just
+where that cannot rule out a link; see :mod:`cashtide.llm.sketches`. And the tables are worked on a few
+at a time, so that the disk space needed does not grow with their number.
+
 No pair is ever written out; see :mod:`cashtide.llm.links`. Three things keep crowds cheap. Identical
 vectors are hashed once. The vectors within half the linking angle of one centre are all linked by the
 triangle inequality, so such a *ball* is counted without comparisons. And a bucket that is still too
@@ -13,7 +17,9 @@ large for one task is compared in tiles.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +27,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import derive, named
-from cashtide.llm.arrays import scramble
-from cashtide.llm.frames import ship_library, stored, with_fields
+from cashtide.llm.arrays import run_bounds, scramble, whole_runs
+from cashtide.llm.frames import freeing_shuffles, ship_library, stored, with_fields
 from cashtide.llm.links import TALLY_SCHEMA, LinkTally, summarise_links
-from cashtide.llm.vectors import IS_FINITE, as_matrix
+from cashtide.llm.sketches import directions, may_be_within, sketch
+from cashtide.llm.vectors import IS_FINITE, as_lists, as_matrix
 from cashtide.operators.joins import lookup
+from cashtide.session import materialized
 
+_TILE = ["table", "bucket", "low", "high"]
 _MIN_PROJECTIONS = 5
 _WIDTH_IN_RADII = 4
 _BALL_SAMPLE = 2048
@@ -58,17 +67,21 @@ class StableHash:
         projections = max(_MIN_PROJECTIONS, math.ceil(math.log(bucket_size / max(vectors, 1), unrelated)))
         return cls(dimensions, math.ceil(math.log(1 - recall, 1 - near**projections)), projections, width)
 
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """For each unit vector, its bucket in each table."""
-        random = np.random.default_rng(self.seed)
-        directions = np.rint(random.standard_normal((self.dimensions, self.projections * self.tables)) * _GRID)
-        shifts = random.random(self.projections * self.tables)
-        steps = np.floor(np.rint(units * _GRID) @ directions / (_GRID**2 * self.width) + shifts).astype(np.int64)
-        keys = np.ones((len(units), self.tables), np.uint64)
-        for projection in np.split(steps.view(np.uint64), self.projections, axis=1):
-            keys = scramble(keys) + projection
+    def buckets(self, units: np.ndarray, tables: slice = slice(None)) -> np.ndarray:
+        """For each unit vector, its bucket in each of these tables."""
+        axes, shifts = (drawn[..., tables] for drawn in self._axes_and_shifts)
+        points, keys = np.rint(units * _GRID), np.ones((len(units), shifts.shape[1]), np.uint64)
+        for axis, shift in zip(axes, shifts):
+            steps = np.floor(points @ axis / (_GRID**2 * self.width) + shift).astype(np.int64)
+            keys = scramble(keys) + steps.view(np.uint64)
         return keys.view(np.int64)
 
+    @cached_property
+    def _axes_and_shifts(self) -> tuple[np.ndarray, np.ndarray]:
+        random = np.random.default_rng(self.seed)
+        axes = np.rint(random.standard_normal((self.projections, self.dimensions, self.tables)) * _GRID)
+        return axes, random.random((self.projections, self.tables))
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -76,6 +89,7 @@ def near_duplicate_vectors(
     recall: float = 0.99,
     bucket_size: int = 512,
     block_size: int = 1024,
+    tables_per_pass: int = 8,
 ) -> DataFrame:
     """Link rows (``vec_id``, ``embedding``) whose cosine, in double precision, reaches ``threshold``.
 
@@ -83,6 +97,7 @@ def near_duplicate_vectors(
     smallest id that links lead to, its own included) and ``kept`` (that is its own id). No link is below
     the threshold, and one exactly at it is found with probability ``recall``. ``bucket_size`` trades
     tables against comparisons; a task compares two blocks of about ``block_size`` vectors at most.
+    ``tables_per_pass`` trades disk space against passes over the vectors, and does not change the result.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing.
     Shorter vectors are filled up with zeros. Repeated rows are linked to each other and get the same
@@ -92,25 +107,26 @@ def near_duplicate_vectors(
     ship_library(embeddings.sparkSession)
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1)")
+    if min(bucket_size, block_size, tables_per_pass) < 1:
+        raise ValueError("Buckets, blocks and passes must have a positive size")
     digest = "struct(xxhash64(embedding) AS high, xxhash64(1, embedding) AS low)"
     rows = embeddings.selectExpr(
         "vec_id", "embedding", f"IF({IS_FINITE} AND exists(embedding, x -> x != 0), {digest}, NULL) AS digest"
     )
-    nodes = stored(
+    distinct = (
         rows.where("digest IS NOT NULL")
         .groupBy("digest", "embedding")
         .agg(*named(first_id="min(vec_id)", copies="count(*)"))
         .transform(derive, node="monotonically_increasing_id()")
     )
-    vectors, dimensions = nodes.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
+    with freeing_shuffles(embeddings.sparkSession), materialized(distinct) as distinct:
+        vectors, dimensions = distinct.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
+        nodes = stored(_sketched(distinct, dimensions, threshold))
     hashing = StableHash.tuned(vectors, dimensions, threshold, recall, bucket_size)
-    hashed = stored(_hash(nodes.select("node", "copies", "embedding"), hashing, threshold))
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, hashing, threshold)
-
-    tallies = _tiles(hashed, block_size).groupBy("table", "bucket", "low", "high").applyInArrow(compare, TALLY_SCHEMA)
-    linked = summarise_links(nodes.drop("embedding"), tallies.unionByName(_ball_tallies(hashed)))
+    passes = (slice(first, first + tables_per_pass) for first in range(0, hashing.tables, tables_per_pass))
+    tallies = [_search_tables(nodes, hashing, tables, threshold, block_size) for tables in passes]
+    tallies = reduce(DataFrame.unionByName, tallies, _ball_tallies(nodes))
+    linked = summarise_links(nodes.select("digest", "node", "first_id", "copies"), tallies)
     return (
         lookup(rows.drop("embedding"), linked, ["digest"])
         .transform(derive, n_links="coalesce(n_links, 0L)", component_id="bigint(coalesce(component_id, vec_id))")
@@ -130,40 +146,62 @@ def _scaled(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> tuple[np.nd
     return matrix, np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _hash(nodes: DataFrame, hashing: StableHash, threshold: float) -> DataFrame:
-    """Add each vector's ``buckets`` and its ``ball``. Balls are centred on crowded points of a bounded sample."""
+def _sketched(nodes: DataFrame, dimensions: int, threshold: float) -> DataFrame:
+    """Add ``sketch``, ``slack`` and ``ball``. Balls are centred on crowded points of a bounded sample."""
     half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
     sample = nodes.select("embedding").orderBy(F.xxhash64("embedding")).limit(_BALL_SAMPLE).toArrow()
-    points = np.divide(*_scaled(sample["embedding"], hashing.dimensions))
+    points = np.divide(*_scaled(sample["embedding"], dimensions))
     close, chosen = points @ points.T >= half_angle_cosine, []
     while (crowds := close.sum(axis=1)).max(initial=0) >= _MIN_SAMPLED_IN_BALL:
         chosen.append(crowds.argmax())
         close &= ~close[chosen[-1]]
     centres = points[chosen]
 
-    @F.arrow_udf("buckets array<long>, ball long")
-    def place(vectors: pa.Array) -> pa.Array:
-        units = np.divide(*_scaled(vectors, hashing.dimensions))
+    @F.arrow_udf("sketch array<long>, slack double, ball long")
+    def describe(vectors: pa.Array) -> pa.Array:
+        units = np.divide(*_scaled(vectors, dimensions))
         inside = units @ centres.T >= half_angle_cosine
         balls = np.where(inside, np.arange(len(centres), 0, -1), _NO_BALL).max(axis=1, initial=_NO_BALL)
-        buckets = pa.ListArray.from_arrays(np.arange(len(units) + 1) * hashing.tables, hashing.buckets(units).ravel())
-        return pa.StructArray.from_arrays([buckets, balls], ["buckets", "ball"])
+        return pa.StructArray.from_arrays([*sketch(units), balls], ["sketch", "slack", "ball"])
 
-    return with_fields(nodes, place("embedding"))
+    return with_fields(nodes, describe("embedding"))
 
 
-def _ball_tallies(hashed: DataFrame) -> DataFrame:
-    members = hashed.where(f"ball != {_NO_BALL}").select("ball", "node", "copies")
+def _search_tables(
+    nodes: DataFrame, hashing: StableHash, tables: slice, threshold: float, block_size: int
+) -> DataFrame:
+    """Tallies of the links that these tables are the first to find. Nothing else of the pass stays on disk."""
+
+    @F.arrow_udf("array<long>")
+    def buckets(vectors: pa.Array) -> pa.Array:
+        return as_lists(hashing.buckets(np.divide(*_scaled(vectors, hashing.dimensions)), tables))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare_tile(tile, hashing, threshold)
+
+    described = ["node", "sketch", "slack", "ball"]
+    hashed = nodes.select(*described, buckets("embedding").alias("buckets"))
+    with freeing_shuffles(nodes.sparkSession), materialized(hashed) as hashed:
+        entries = hashed.selectExpr(*described, "posexplode(buckets) AS (table, bucket)")
+        tiles = _tiles(derive(entries, table=f"table + {tables.start}"), block_size)
+        in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
+        screened = in_order.mapInArrow(partial(_screen, threshold=threshold), tiles.drop("sketch", "slack").schema)
+        with materialized(screened) as candidates:
+            in_full = candidates.join(nodes.select("node", "copies", "embedding"), "node")
+            return stored(in_full.groupBy(*_TILE).applyInArrow(compare, TALLY_SCHEMA))
+
+
+def _ball_tallies(nodes: DataFrame) -> DataFrame:
+    members = nodes.where(f"ball != {_NO_BALL}").select("ball", "node", "copies")
     balls = members.groupBy("ball").agg(*named(members="sum(copies)", root="min(node)"))
     return lookup(members, balls, ["ball"]).selectExpr("node", "members - copies AS links", "root")
 
 
-def _tiles(hashed: DataFrame, block_size: int) -> DataFrame:
-    """Each vector once for every tile, a ``low`` and a ``high`` block of one bucket, that it takes part in.
+def _tiles(entries: DataFrame, block_size: int) -> DataFrame:
+    """Each entry once for every tile, a ``low`` and a ``high`` block of one bucket, that it takes part in.
 
     Most buckets are one block. In a crowded one each ball has blocks of its own, which need not meet.
     """
-    entries = hashed.selectExpr("node", "copies", "embedding", "ball", "posexplode(buckets) AS (table, bucket)")
     in_bucket = "PARTITION BY table, bucket"
     crowded = stored(
         entries.groupBy("table", "bucket", "ball")
@@ -186,6 +224,24 @@ def _tiles(hashed: DataFrame, block_size: int) -> DataFrame:
     )
 
 
+def _screen(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Of entries sorted by tile, those that by their sketches may have a link that their tile must count."""
+    angle = math.acos(threshold)
+    for entries in whole_runs(batches, _TILE):
+        slacks, balls, blocks, lows, highs = (
+            entries[name].to_numpy() for name in ("slack", "ball", "block", "low", "high")
+        )
+        # A tile counts only links between parties: its two blocks, or else its balls and single vectors.
+        parties = np.select([lows != highs, balls != _NO_BALL], [blocks, balls], ~np.arange(len(entries)))
+        units, bounds = directions(entries["sketch"]), run_bounds(entries, _TILE).tolist()
+        stays = np.zeros(len(entries), bool)
+        for tile in map(slice, bounds, bounds[1:]):
+            if tile.stop - tile.start > 1:
+                close = may_be_within(angle, units[tile], slacks[tile])
+                stays[tile] = (close & (parties[tile, None] != parties[tile])).any(axis=1)
+        yield entries.drop_columns(["sketch", "slack"]).filter(stays)
+
+
 def _compare_tile(tile: pa.Table, hashing: StableHash, threshold: float) -> pa.Table:
     """Tally the tile's links, except those within a ball and those that an earlier table has found."""
     table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
@@ -198,7 +254,7 @@ def _compare_tile(tile: pa.Table, hashing: StableHash, threshold: float) -> pa.T
     is_new = ((ones < others) | (low != high)) & ((balls[ones] == _NO_BALL) | (balls[ones] != balls[others]))
     ones, others = ones[is_new], others[is_new]
     if len(ones):
-        for earlier in hashing.buckets(vectors / lengths).T[:table]:
+        for earlier in hashing.buckets(vectors / lengths, slice(table)).T:
             is_new = earlier[ones] != earlier[others]
             ones, others = ones[is_new], others[is_new]
         tally.add(ones, others)

@@ -5,12 +5,18 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 
 IS_FINITE = "coalesce(forall(embedding, x -> abs(x) < double('Infinity')), false)"
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.float64) -> np.ndarray:
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: DTypeLike = np.float64) -> np.ndarray:
     """A row for each vector. Those shorter than ``width`` are filled up with zeros."""
     matrix = np.zeros((len(vectors), width), dtype)
     matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """A list for each row."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

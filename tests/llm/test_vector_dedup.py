@@ -3,8 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from cashtide.llm.arrays import whole_runs
+from cashtide.llm.sketches import directions, may_be_within, sketch
 from cashtide.llm.vector_dedup import StableHash, near_duplicate_vectors
 from tests.compare import assert_same_rows
 from tests.llm.corpus import frame, link_all_pairs
@@ -31,7 +34,38 @@ def test_pairs_on_the_threshold_collide_as_often_as_promised_at_any_size(vectors
     assert (buckets[1:] == buckets[:-1]).mean() < 3 * 512 / vectors
 
 
-def test_crowds_chains_and_copies_are_counted_once_across_tables_and_tiles(spark):
+@pytest.mark.parametrize("dimensions", [2, 17, 64, 768])
+def test_sketches_never_rule_out_a_pair_on_the_threshold(dimensions):
+    random = np.random.default_rng(dimensions)
+    even, spiky = random.standard_normal((200, dimensions)), random.standard_cauchy((200, dimensions))
+    units = unit(np.vstack([even, spiky, np.eye(dimensions)[:2]]))
+    for pair in np.stack([units, turned(units, 0.9, random)], axis=1):
+        sketches, slacks = sketch(pair)
+        assert may_be_within(math.acos(0.9), directions(sketches), slacks).all()
+
+
+def test_sketches_rule_out_strangers():
+    sketches, slacks = sketch(unit(np.random.default_rng(0).standard_normal((1000, 64))))
+    assert may_be_within(math.acos(0.9), directions(sketches), slacks).sum() == 1000
+
+
+def test_runs_are_not_divided_between_batches():
+    batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 1], [1, 2], [], [2], [2, 3, 4])]
+    assert [rows["key"].to_pylist() for rows in whole_runs(batches, ["key"])] == [[1, 1, 1], [2, 2, 2, 3], [4]]
+
+
+def test_default_settings_find_pairs_just_above_the_threshold_in_any_number_of_passes(spark):
+    random = np.random.default_rng(2)
+    units = unit(random.standard_normal((1500, 64)))
+    embeddings = frame(spark, SCHEMA, enumerate(np.vstack([units, turned(units, 0.901, random)]).tolist()))
+    found = near_duplicate_vectors(embeddings).collect()
+    assert all((row.n_links, row.component_id) in [(1, row.vec_id % 1500), (0, row.vec_id)] for row in found)
+    assert np.mean([row.n_links for row in found]) > 0.975
+    assert_same_rows(near_duplicate_vectors(embeddings, tables_per_pass=100).collect(), found)
+
+
+def test_crowds_chains_and_copies_are_counted_once_across_tables_and_tiles(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     random = np.random.default_rng(1)
     strangers = unit(random.standard_normal((150, 32)))
     ball, cloud = (turned(np.tile(strangers[0], (70, 1)), cosine, random) for cosine in (0.995, 0.94))
