@@ -14,7 +14,7 @@ LARGEST_SCORE = 2**63 - 1
 NO_SCORE = -(2**63)
 
 _FANOUT = 16
-_LEAVES_PER_STEP = 32
+_LEAVES_PER_STEP = 64
 # Covers the rounding of distances and bounds, so that a tie with the worst score is never pruned.
 _SLACK = 1e-9
 
@@ -59,7 +59,9 @@ class CoverTree:
             radii.append(np.linalg.norm(self.points[self.order[start:stop]] - self.points[centre], axis=1).max())
             first_child = len(nodes)
             if stop - start > leaf_size:
-                nodes += self._divide(centre, start, stop, radii[-1])
+                # A small node gets few children, because half-full leaves still make efficient matrix products.
+                fanout = min(_FANOUT, 2 * (stop - start) // leaf_size)
+                nodes += self._divide(centre, start, stop, radii[-1], fanout)
             children.append((first_child, len(nodes)))
         centres, self.starts, self.stops = np.array(nodes).T
         self.centres, self.radii = self.points[centres], np.array(radii)
@@ -74,12 +76,12 @@ class CoverTree:
         """The nodes directly below these nodes."""
         return ranges(self.child_starts[nodes], self.child_stops[nodes])
 
-    def _divide(self, centre: int, start: int, stop: int, radius: float) -> list[tuple[int, int, int]]:
+    def _divide(self, centre: int, start: int, stop: int, radius: float, fanout: int) -> list[tuple[int, int, int]]:
         if radius == 0:
             middle = (start + stop) // 2
             return [(centre, start, middle), (centre, middle, stop)]
         members = self.order[start:stop].copy()
-        centres, nearest = farthest_first(self.points[members], (members == centre).argmax(), _FANOUT, radius / 2)
+        centres, nearest = farthest_first(self.points[members], (members == centre).argmax(), fanout, radius / 2)
         self.order[start:stop] = members[np.argsort(nearest, kind="stable")]
         stops = start + np.bincount(nearest).cumsum()
         return list(zip(members[centres], [start, *stops[:-1]], stops))
@@ -130,11 +132,15 @@ class DualTreeSearch:
             waiting = waiting[bounds[waiting] >= self._floors[rows].min()]
 
     def _offer(self, rows: np.ndarray, columns: np.ndarray) -> None:
-        columns = columns[np.argsort(self._data.ids[columns])]
         ids, scores = self._data.ids[columns], self._products(rows, columns)
+        in_reach = scores >= self._floors[rows, None]
+        # Few scores reach a floor once it has risen, so only their rows and columns are ranked.
+        open_rows, open_columns = in_reach.any(axis=1), in_reach.any(axis=0)
+        by_id = np.flatnonzero(open_columns)[np.argsort(ids[open_columns])]
+        rows, ids, scores = rows[open_rows], ids[by_id], scores.take(by_id, axis=1)[open_rows].astype(np.int64)
         scores[(ids == self._queries.ids[rows, None]) | (scores < self._floors[rows, None])] = NO_SCORE
         every_row, best_scores, best_ids = np.arange(len(rows)), [self.scores[rows]], [self.ids[rows]]
-        for _ in range(min(self._k, len(columns))):
+        for _ in range(min(self._k, len(ids))):
             best = scores.argmax(axis=1)
             best_scores.append(scores[every_row, best])
             best_ids.append(ids[best])
@@ -147,6 +153,6 @@ class DualTreeSearch:
     def _products(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         self.compared += len(rows) * len(columns)
         if self._doubles_are_exact:
-            return (self._queries.points[rows] @ self._data.points[columns].T).astype(np.int64)
+            return self._queries.points[rows] @ self._data.points[columns].T
         exact = self._queries.vectors[rows].astype(object) @ self._data.vectors[columns].astype(object).T
         return np.clip(exact, -LARGEST_SCORE, LARGEST_SCORE).astype(np.int64)

@@ -28,7 +28,12 @@ from cashtide.sources.tables import no_rows
 # These bound all that is fetched or broadcast: the sample, a row per cell, and a row per pair of cells.
 MAX_CELLS = 512
 SAMPLE_SIZE = 4096
+# A block of vectors takes up about 16 MB at most.
+BLOCK_COMPONENTS = 2 * 1024**2
 
+_SMALLEST_BLOCK = 4096
+# Each leaf of queries gathers the data that it cannot prune, so those leaves are the larger ones.
+_QUERY_LEAF, _DATA_LEAF = 512, 128
 _RESULT = "query_id long, rank int, vec_id long, score long"
 _HITS = "query long, query_id long, vec_id long, score long"
 
@@ -42,12 +47,14 @@ def quantise(embeddings: DataFrame, scale: float = 256.0) -> DataFrame:
     return embeddings.where(IS_FINITE).selectExpr("vec_id", vector)
 
 
-def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5, block_size: int = 4096) -> DataFrame:
+def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5, block_size: int | None = None) -> DataFrame:
     """For each query, the ``k`` rows of ``data`` with the highest inner product, or all if there are fewer.
 
     Both have ``vec_id`` and an integer ``vector``, as from :func:`quantise`. The result has ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller ``vec_id``, and rows with the
-    query's own id are skipped. A task holds about ``block_size`` vectors of either side.
+    query's own id are skipped. A task holds about ``block_size`` vectors of either side. A block is shuffled
+    once for each block that it meets, so by default they are as large as :data:`BLOCK_COMPONENTS` allows
+    while every core still gets one. The size does not change the result.
 
     Rows without an id, without a vector or with a null component take no part. Shorter vectors are
     filled up with zeros. A repeated query gets its list once for each row, and a repeated data row can
@@ -63,6 +70,8 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5, block_si
     asked, size, width = both.selectExpr("count_if(is_query)", "count_if(NOT is_query)", "max(size(vector))").first()
     if not (asked and size):
         return no_rows(spark, _RESULT)
+    per_core = max(_SMALLEST_BLOCK, math.ceil(size / spark.sparkContext.defaultParallelism))
+    block_size = block_size or min(per_core, math.ceil(BLOCK_COMPONENTS / max(width, 1)))
 
     sample = as_matrix(data.orderBy(F.xxhash64("vec_id", "vector")).limit(SAMPLE_SIZE).toArrow()["vector"], width)
     centres = sample[farthest_first(sample, 0, min(MAX_CELLS, math.ceil(size / block_size)))[0]]
@@ -153,8 +162,8 @@ def _search_tiles(queries: DataFrame, data: DataFrame, tile: list[str], k: int,
         scores, ids = np.full((2, len(asking), k), NO_SCORE)
         if len(asking) and len(offered):
             trees = [
-                CoverTree(side["vec_id"].to_numpy(), as_matrix(side["vector"], width, np.int64))
-                for side in (asking, offered)
+                CoverTree(side["vec_id"].to_numpy(), as_matrix(side["vector"], width, np.int64), leaf_size)
+                for side, leaf_size in ((asking, _QUERY_LEAF), (offered, _DATA_LEAF))
             ]
             found = DualTreeSearch(*trees, k, asking["floor"].to_numpy())
             scores, ids = found.scores, found.ids
