@@ -17,9 +17,12 @@ JOBS = {
         jobs.document_languages,
         jobs.toxicity_scores,
         jobs.quality_scores,
+        jobs.deduplicated_lines,
+        jobs.spelling_variants,
         jobs.text_duplicates,
         jobs.embedding_duplicates,
         jobs.nearest_embeddings,
+        jobs.benchmark_matches,
         jobs.source_mix,
         jobs.packed_pieces,
     )

@@ -28,6 +28,11 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists in a row, and the bounds of each list among them."""
+    return pc.list_flatten(lists).to_numpy(), bounds_of(pc.list_value_length(lists).to_numpy())
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """For sorted rows, whether each differs from the one before it."""
     starts = np.ones(len(columns[0]), bool)

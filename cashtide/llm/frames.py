@@ -8,12 +8,15 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import cache
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashtide.functions.expressions import derive
+from cashtide.operators.joins import lookup
 from cashtide.session import fill_in, hadoop_path, materialize, new_folder
 
 # Arrow refuses a string that is not UTF-8, so such bytes become U+FFFD before Python sees them.
@@ -59,11 +62,42 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns. They replace columns of the same names."""
-    name = "_" * (1 + max(map(len, rows.columns)))
+    name = _unused_name(rows)
     packed = rows.withColumn(name, struct)
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
+def with_match(rows: DataFrame, value: str, table: DataFrame, key: str) -> tuple[DataFrame, str]:
+    """Add the row of ``table`` whose ``key`` equals the expression ``value``, as a struct or null, and name it.
+
+    The new column's name clashes with none of ``rows``, whatever they are called.
+    """
+    name = _unused_name(rows)
+    packed = table.select(F.col(key).alias(f"{name}key"), F.struct(*table.drop(key).columns).alias(name))
+    return lookup(derive(rows, **{f"{name}key": value}), packed, [f"{name}key"]).drop(f"{name}key"), name
+
+
+def ascii_lower(text: str) -> str:
+    """The text with A to Z in lower case, and no other letter. ``lower`` is much faster where it does the same."""
+    only_these = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"IF(length({text}) = octet_length({text}), lower({text}), {only_these})"
+
+
+def first_per_key(rows: DataFrame, key: str, order: str, limit: int) -> DataFrame:
+    """The first ``limit`` rows of each ``key`` in ``order``, with their ``rank`` from 1.
+
+    No task gets all rows of a key. For a small limit Spark ranks each task's rows before the shuffle; for
+    a larger one, the rows are first ranked in salted parts.
+    """
+    settings = rows.sparkSession.conf
+    groups = [key]
+    if limit > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        groups.insert(0, f"{key}, pmod(hash(*), {settings.get('spark.sql.shuffle.partitions')})")
+    for group in groups:
+        rows = derive(rows, rank=f"row_number() OVER (PARTITION BY {group} ORDER BY {order})").where(f"rank <= {limit}")
+    return rows
+
+
 def might_be_among(keys: DataFrame, key: str) -> Column:
     """A test that holds wherever the column ``key`` has one of its values in ``keys``, and seldom elsewhere.
 
@@ -99,3 +133,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame
         .limit(limit)
     )
     return docs.selectExpr("doc_id", f"{TEXT} AS text").join(F.broadcast(sample), "doc_id")
+
+
+def _unused_name(rows: DataFrame) -> str:
+    return "_" * (1 + max(map(len, rows.columns)))

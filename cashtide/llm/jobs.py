@@ -1,9 +1,10 @@
 """Each corpus operator applied to a whole table of a data folder, and the stages of the corpus pipeline.
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``), ``labels``
-(``doc_id``, ``quality``, ``toxic``), ``pages`` (``page_id``, ``url``, ``html``) and ``embeddings``
-(``vec_id``, ``embedding``), each as ``<table>.parquet``. The classifiers hold out a fixed fold of the
-ids, so that their results can be scored on rows that they have not learned from.
+(``doc_id``, ``quality``, ``toxic``), ``pages`` (``page_id``, ``url``, ``html``), ``embeddings``
+(``vec_id``, ``embedding``) and ``benchmark`` (``item_id``, ``text``), each as ``<table>.parquet``. The
+classifiers hold out a fixed fold of the ids, so that their results can be scored on rows that they have
+not learned from.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ from cashtide.functions.expressions import array_of, derive
 from cashtide.llm.frames import stored
 from cashtide.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_texts
 from cashtide.llm.language import fit_dictionaries, identify_language
+from cashtide.llm.lexical import index_documents, search_index
+from cashtide.llm.lines import drop_repeated_lines
 from cashtide.llm.mixing import Mix, cyclic_weights, mix_sources, mixed_documents, words_taken
 from cashtide.llm.packing import pack_documents
 from cashtide.llm.quality import fit_quality, score_quality
 from cashtide.llm.search import quantise, top_inner_products
+from cashtide.llm.spelling import group_spellings, word_occurrences
 from cashtide.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from cashtide.llm.urls import judge_urls
 from cashtide.llm.vector_dedup import near_duplicate_vectors
@@ -52,6 +56,7 @@ class Fold(NamedTuple):
 LANGUAGE_FOLD, QUALITY_FOLD, TOXICITY_FOLD = Fold(5, 0), Fold(5, 0), Fold(3, 1)
 QUALITY_THRESHOLD, TOXICITY_THRESHOLD = 0.3, 0.7
 SOURCE_WEIGHTS = (1, 2, 3)
+SHORTEST_GROUPED_WORD = 7
 # Host, path and verdict.
 URL_RULES = (
     ("org", "/", "allow"),
@@ -126,6 +131,22 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25, where a leaked item would show."""
+    return search_index(index_documents(_texts(spark, data_dir)), read_corpus_table(spark, data_dir, "benchmark"), k=10)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recurring word of seven letters or more, and the far commoner spelling one edit away, if there is one."""
+    return group_spellings(word_occurrences(_texts(spark, data_dir), SHORTEST_GROUPED_WORD), SHORTEST_GROUPED_WORD)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses for being in ten documents or more, with a digest of what stays."""
+    digest = "sha2(coalesce(text, ''), 256) AS kept_sha256"
+    return drop_repeated_lines(_texts(spark, data_dir)).selectExpr("doc_id", "n_lines", "n_dropped", digest)
+
+
 def language_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that the folder's documents teach.
 
