@@ -12,6 +12,7 @@ from unicodedata import category
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 CHUNK_BYTES = 2 * 1024**2
 LOWER, UPPER, MARK, DIGIT, SPACE, PUNCTUATION, SYMBOL = range(7)
@@ -64,6 +65,12 @@ def scramble(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> 31)
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)).view(np.int64)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Probabilities from log odds, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
@@ -80,6 +87,11 @@ def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     release_memory()
 
 
+def chunks_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches cut into the :func:`text_chunks` of one column."""
+    return (batch[rows] for batch in batches for rows in text_chunks(batch[column]))
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. A Python worker outlives its task, and would keep its peak."""
     pa.default_memory_pool().release_unused()

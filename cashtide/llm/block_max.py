@@ -1,53 +1,169 @@
-"""Exact nearest neighbours among sparse vectors, with a block-max inverted index (Ding and Suel, 2011)."""
+"""Exact nearest neighbours among TF-IDF vectors, with a block-max inverted index.
+
+The search is Block-Max MaxScore (Ding and Suel, 2011; Dimopoulos, Nepomnyachiy and Suel, 2013). A whole text
+has hundreds of terms, and nearly all postings that it could meet belong to the commonest, which weigh least.
+So only the lists of its other terms are read. The common terms are replaced by their largest weight in each
+small block of vectors, which bounds what they can add. Their postings are read just for the few vectors
+whose bound still reaches the kth best score.
+"""
 
 from __future__ import annotations
 
+from functools import cached_property
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
+
+from cashtide.llm.arrays import bounds_of, ranges, run_starts
+from cashtide.llm.terms import TermCounts, damped
+
+_QUERIES_PER_STEP = 64
+# Covers the rounding of bounds, which are computed in single precision.
+_SLACK = 1 + 1e-4
+# Scores keep this many bits, so that the order in which they were summed breaks no tie.
+_SCORE_BITS = 40
+
+
+class Queries(NamedTuple):
+    """Sparse vectors, one after the other. Each entry gives one of the ``owners`` this weight for this term."""
+
+    owners: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+    def where(self, entries: np.ndarray | slice) -> Queries:
+        """Just these entries."""
+        return Queries(*(column[entries] for column in self))
+
+
+class Hits(NamedTuple):
+    """Each entry says that one of the ``queries`` has this score with one of the ``vectors``."""
+
+    queries: np.ndarray = np.empty(0, np.int64)
+    vectors: np.ndarray = np.empty(0, np.int64)
+    scores: np.ndarray = np.empty(0)
+
+    def merged(self, *others: Hits, k: int) -> Hits:
+        """Each query's ``k`` best of all these hits, best first, ties to the smaller vector."""
+        queries, vectors, scores = map(np.concatenate, zip(self, *others))
+        order = np.lexsort((vectors, -scores, queries))
+        order = order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < k]
+        return Hits(queries[order], vectors[order], scores[order])
 
-from cashtide.llm.arrays import ranges, run_starts
+    def floors(self, queries: int, k: int) -> np.ndarray:
+        """From :meth:`merged` hits, the kth score of each of so many queries; 0 where it has fewer."""
+        counts, floors = np.bincount(self.queries, minlength=queries), np.zeros(queries)
+        floors[counts == k] = self.scores[counts.cumsum()[counts == k] - 1]
+        return floors
 
 
 class BlockMaxIndex:
-    """Posting lists of non-negative ``weights``, by term, of the vectors that ``owners`` numbers.
+    """The unit vectors of some texts: their damped ``counts`` times the ``term_weights``.
 
-    Vectors with neighbouring numbers form a block, and each list knows its largest weight in every block.
-    That bounds the score of a whole block from above, so a search reads the postings of the promising
-    blocks only, and stops where no bound can reach the results that it already has.
+    Vectors of like length form a block. A common term's list is a column of counts. Any other's is kept in *runs*
+    of equal count, which share one weight and so hold nothing but places. ``postings_read`` counts what the
+    searches have needed.
     """
 
-    def __init__(self, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray, block_size: int = 64) -> None:
-        order = np.lexsort((owners, terms))
-        self._owners, self._weights = owners[order], weights[order]
-        terms, blocks = terms[order], self._owners // block_size
-        self._starts = np.flatnonzero(run_starts(terms, blocks))
-        self._stops = np.append(self._starts[1:], len(order))
-        self._terms, self._blocks = terms[self._starts], blocks[self._starts]
-        self._maxima = np.maximum.reduceat(self._weights, self._starts)
+    def __init__(
+        self, counts: TermCounts, term_weights: np.ndarray, common_terms: int = 256, block_size: int = 4
+    ) -> None:
+        size, owners = len(counts.bounds) - 1, counts.owners
+        weights = damped(counts.counts) * term_weights[counts.terms]
+        lengths = np.sqrt(np.bincount(owners, weights**2, size))
+        self._list_maxima = np.zeros(len(term_weights), np.float32)
+        np.maximum.at(self._list_maxima, counts.terms, (_SLACK * weights / lengths[owners]).astype(np.float32))
+
+        # Row i of this grid of places holds the ith vector of every block.
+        self._grid = (block_size, -(-size // block_size))
+        blocks, rows = np.divmod(np.argsort(np.argsort(lengths, kind="stable")), block_size)
+        places = (rows * self._grid[1] + blocks).astype(np.min_scalar_type(size + block_size))
+        self._vectors, self._scales = np.zeros(np.prod(self._grid), np.int64), np.zeros(np.prod(self._grid))
+        self._vectors[places], self._scales[places] = np.arange(size), 1 / np.where(lengths > 0, lengths, np.inf)
+
+        common = np.argsort(-np.bincount(counts.terms, minlength=len(term_weights)), kind="stable")[:common_terms]
+        self._columns, self._column_weights = np.full(len(term_weights), -1, np.int16), term_weights[common]
+        self._columns[common] = np.arange(len(common))
+        places, columns = places[owners], self._columns[counts.terms]
+        is_common, count_type = columns >= 0, np.min_scalar_type(counts.counts.max(initial=0))
+        self._column_counts = np.zeros((len(self._scales), len(common)), count_type)
+        self._column_counts[places[is_common], columns[is_common]] = counts.counts[is_common]
+        self._store_runs(counts.terms[~is_common], counts.counts[~is_common], places[~is_common], term_weights)
         self.postings_read = 0
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and scores of the ``k`` vectors with the largest positive dot product, ties to the smaller."""
-        firsts, lasts = np.searchsorted(self._terms, terms), np.searchsorted(self._terms, terms, side="right")
-        parts, part_weights = ranges(firsts, lasts), np.repeat(weights, lasts - firsts)
-        bounds = np.bincount(self._blocks[parts], part_weights * self._maxima[parts])
-        waiting, step = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)], 4
-        best, scores = np.empty(0, np.int64), np.empty(0)
-        while len(waiting):
-            is_opened = np.zeros(len(bounds), bool)
-            is_opened[waiting[:step]] = True
-            opened = is_opened[self._blocks[parts]]
-            found, found_scores = self._score(parts[opened], part_weights[opened])
-            best, scores = np.append(best, found), np.append(scores, found_scores)
-            top = np.lexsort((best, -scores))[:k]
-            best, scores, waiting, step = best[top], scores[top], waiting[step:], 4 * step
-            if len(best) == k:
-                waiting = waiting[bounds[waiting] >= scores[-1]]
-        return best, scores
-
-    def _score(self, parts: np.ndarray, part_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        starts, stops = self._starts[parts], self._stops[parts]
-        postings = ranges(starts, stops)
-        self.postings_read += len(postings)
-        scores = np.bincount(self._owners[postings], np.repeat(part_weights, stops - starts) * self._weights[postings])
-        found = np.flatnonzero(scores)
-        return found, scores[found]
+    def ceilings(self, queries: Queries, count: int) -> np.ndarray:
+        """For each of so many queries, a score that no vector exceeds."""
+        return np.bincount(queries.owners, queries.weights * self._list_maxima[queries.terms], count)
+
+    def nearest(self, queries: Queries, floors: np.ndarray, k: int) -> Hits:
+        """For each query, the ``k`` vectors with the largest positive dot product that reaches its floor."""
+        edges, found = np.flatnonzero(run_starts(queries.owners))[::_QUERIES_PER_STEP].tolist(), []
+        for some in map(queries.where, map(slice, edges, [*edges[1:], None])):
+            numbers, owners = np.unique(some.owners, return_inverse=True)
+            hits = self._search(some._replace(owners=owners), floors[numbers], k)
+            found.append(hits._replace(queries=numbers[hits.queries]))
+        return Hits().merged(*found, k=k)
+
+    def _store_runs(self, terms: np.ndarray, counts: np.ndarray, places: np.ndarray, term_weights: np.ndarray) -> None:
+        order = np.argsort(terms.astype(np.int64) << 32 | counts, kind="stable")
+        bounds = np.append(np.flatnonzero(run_starts(terms[order], counts[order])), len(order))
+        firsts = order[bounds[:-1]]
+        self._run_weights = damped(counts[firsts]) * term_weights[terms[firsts]]
+        self._run_sizes = np.diff(bounds).astype(places.dtype)
+        self._term_runs = bounds_of(np.bincount(terms[firsts], minlength=len(term_weights))).astype(np.int32)
+        # As binary values, whole runs are gathered at the speed of copying memory.
+        buffers = [None, pa.py_buffer(bounds * places.itemsize), pa.py_buffer(places[order])]
+        self._runs, self._place_type = pa.Array.from_buffers(pa.large_binary(), len(firsts), buffers), places.dtype
+
+    @cached_property
+    def _common_weights(self) -> np.ndarray:
+        counts = self._column_counts
+        return np.where(counts > 0, damped(np.maximum(counts, 1.0)), 0) * self._column_weights * self._scales[:, None]
+
+    @cached_property
+    def _block_maxima(self) -> np.ndarray:
+        in_grid = self._common_weights.reshape(*self._grid, len(self._column_weights))
+        return np.ascontiguousarray(_SLACK * in_grid.max(axis=0).T, np.float32)
+
+    def _search(self, queries: Queries, floors: np.ndarray, k: int) -> Hits:
+        columns, common = self._columns[queries.terms], np.zeros((len(floors), len(self._column_weights)))
+        common[queries.owners[columns >= 0], columns[columns >= 0]] = queries.weights[columns >= 0]
+        block_bounds = (common.astype(np.float32) @ self._block_maxima)[:, None]
+        partial = self._read_runs(queries.where(columns < 0), len(floors))
+        in_grid = partial.reshape(len(floors), *self._grid)
+
+        # A query without a floor gets one from the vectors that promise most.
+        if len(fresh := np.flatnonzero(floors == 0)) and len(self._scales) > 4 * k:
+            promises = (in_grid[fresh] + block_bounds[fresh] / 2).reshape(len(fresh), -1)
+            places = np.argpartition(promises, -4 * k)[:, -4 * k :]
+            first_hits = self._complete(np.repeat(fresh, 4 * k), places.ravel(), partial, common)
+            floors = np.maximum(floors, first_hits.merged(k=k).floors(len(floors), k))
+
+        in_reach = np.flatnonzero(in_grid > floors[:, None, None] / _SLACK - block_bounds)
+        hits = self._complete(*np.divmod(in_reach, len(self._scales)), partial, common)
+        return Hits(*(column[hits.scores >= floors[hits.queries]] for column in hits)).merged(k=k)
+
+    def _read_runs(self, queries: Queries, count: int) -> np.ndarray:
+        """What these terms add to the score of each query at each place."""
+        firsts, stops = self._term_runs[queries.terms], self._term_runs[queries.terms + 1]
+        runs, partial = ranges(firsts, stops), np.empty((count, len(self._scales)))
+        amounts, sizes = np.repeat(queries.weights, stops - firsts) * self._run_weights[runs], self._run_sizes[runs]
+        run_edges = bounds_of(stops - firsts)[np.searchsorted(queries.owners, np.arange(count + 1))]
+        edges = bounds_of(sizes)[run_edges].tolist()
+        places = np.frombuffer(self._runs.take(runs).buffers()[2], self._place_type, edges[-1])
+        for row, own_runs, own in zip(partial, map(slice, run_edges, run_edges[1:]), map(slice, edges, edges[1:])):
+            sums = np.bincount(places[own], amounts[own_runs].repeat(sizes[own_runs]), len(row))
+            np.multiply(sums, self._scales, out=row)
+        self.postings_read += len(places)
+        return partial
+
+    def _complete(self, queries: np.ndarray, places: np.ndarray, partial: np.ndarray, common: np.ndarray) -> Hits:
+        """Add the common terms to the ``partial`` scores of these queries at these places."""
+        scores, edges = partial[queries, places], np.searchsorted(queries, np.arange(len(common) + 1)).tolist()
+        for weights, own in zip(common, map(slice, edges, edges[1:])):
+            scores[own] += self._common_weights.take(places[own], axis=0) @ weights
+        self.postings_read += int(np.count_nonzero(common, axis=1)[queries].sum())
+        fractions, exponents = np.frexp(scores)
+        scores = np.ldexp(np.rint(np.ldexp(fractions, _SCORE_BITS)), exponents - _SCORE_BITS)
+        return Hits(queries[scores > 0], self._vectors[places[scores > 0]], scores[scores > 0])

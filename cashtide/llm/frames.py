@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from contextvars import copy_context
 from functools import cache
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import derive
 from cashtide.operators.joins import lookup
-from cashtide.session import fill_in, hadoop_path, materialize, new_folder
+from cashtide.session import Scratch, fill_in, hadoop_path, materialize, new_folder, scratch_scope
 
 # Arrow refuses a string that is not UTF-8, so such bytes become U+FFFD before Python sees them.
 TEXT = "make_valid_utf8(string(text))"
+TEXT_KEY = "unhex(md5(coalesce(string(text), '')))"
 
 _FILTER_WORDS = 2**21
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -60,6 +62,15 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stored_alone(compute: Callable[[], DataFrame]) -> Scratch:
+    """A copy of the rows that ``compute`` gives. Every table that it stored on the way is freed."""
+    outside = copy_context()
+    with scratch_scope():
+        rows = compute()
+        with freeing_shuffles(rows.sparkSession):
+            return outside.run(Scratch, rows)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns. They replace columns of the same names."""
     name = _unused_name(rows)
@@ -118,21 +129,22 @@ def might_be_among(keys: DataFrame, key: str) -> Column:
     return is_set(F.expr(bit))
 
 
+def usable_labels(labels: DataFrame) -> DataFrame:
+    """The distinct rows of ``doc_id`` and ``label`` that have an id and a label of 0 or 1."""
+    usable = labels.where("doc_id IS NOT NULL AND int(label) IN (0, 1)")
+    return usable.selectExpr("doc_id", "int(label) AS label").distinct()
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of the documents that carry at most ``limit`` of the labels.
+    """``doc_id``, ``label`` and ``text`` of the documents for at most ``limit`` of the :func:`usable_labels`.
 
-    ``labels`` has ``doc_id`` and ``label``. The sample is drawn by a hash of the id, so it does not
-    depend on partitioning, and its bound is what allows it to be broadcast. Labels other than 0 and 1
-    are ignored and a repeated label counts once.
+    The sample is drawn by a hash of the id, so it does not depend on partitioning, and its bound is what
+    allows it to be broadcast. Each label gives one row: of documents that share an id, the first text in
+    code point order.
     """
-    sample = (
-        labels.where("doc_id IS NOT NULL AND int(label) IN (0, 1)")
-        .selectExpr("doc_id", "int(label) AS label")
-        .distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
-        .limit(limit)
-    )
-    return docs.selectExpr("doc_id", f"{TEXT} AS text").join(F.broadcast(sample), "doc_id")
+    sample = usable_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(limit)
+    labelled = docs.selectExpr("doc_id", f"{TEXT} AS text").join(F.broadcast(sample), "doc_id")
+    return labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
 def _unused_name(rows: DataFrame) -> str:

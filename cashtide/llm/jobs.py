@@ -22,11 +22,11 @@ from cashtide.llm.language import fit_dictionaries, identify_language
 from cashtide.llm.lexical import index_documents, search_index
 from cashtide.llm.lines import drop_repeated_lines
 from cashtide.llm.mixing import Mix, cyclic_weights, mix_sources, mixed_documents, words_taken
-from cashtide.llm.packing import pack_documents
+from cashtide.llm.packing import Capacity, pack_documents
 from cashtide.llm.quality import fit_quality, score_quality
 from cashtide.llm.search import quantise, top_inner_products
 from cashtide.llm.spelling import group_spellings, word_occurrences
-from cashtide.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from cashtide.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from cashtide.llm.urls import judge_urls
 from cashtide.llm.vector_dedup import near_duplicate_vectors
 from cashtide.llm.warc import read_warc, resolve_revisits, write_warc
@@ -56,6 +56,8 @@ class Fold(NamedTuple):
 LANGUAGE_FOLD, QUALITY_FOLD, TOXICITY_FOLD = Fold(5, 0), Fold(5, 0), Fold(3, 1)
 QUALITY_THRESHOLD, TOXICITY_THRESHOLD = 0.3, 0.7
 SOURCE_WEIGHTS = (1, 2, 3)
+# Even documents of one token can fill a sequence.
+SEQUENCE_CAPACITY = Capacity(tokens=4096, documents=4096)
 SHORTEST_GROUPED_WORD = 7
 # Host, path and verdict.
 URL_RULES = (
@@ -162,8 +164,7 @@ def toxicity_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     A score right on the threshold goes. A null text counts as an empty one. Texts are judged whole and one
     by one, so repeated rows stay or go together. No rows give no rows, and all columns pass through unchanged.
     """
-    scored = score_toxicity(_wrapped(docs), _toxicity_model(spark, data_dir))
-    return _unwrapped(scored.where(f"score < {TOXICITY_THRESHOLD}"))
+    return drop_toxic(docs, _toxicity_model(spark, data_dir), TOXICITY_THRESHOLD)
 
 
 def duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -189,10 +190,10 @@ def pack_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """The documents' token ids, in pieces placed in sequences of 4096 tokens.
 
     A null or empty text is one end token, and a long one several pieces. Each repeated row is packed
-    again. No rows give no rows, and other columns are ignored.
+    again, under a ``document`` number of its own. No rows give no rows, and other columns are ignored.
     """
-    return pack_documents(docs).selectExpr(
-        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"
+    return pack_documents(docs, capacity=SEQUENCE_CAPACITY).selectExpr(
+        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "document", "ids"
     )
 
 

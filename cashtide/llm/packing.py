@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from cashtide.functions.expressions import named
+from cashtide.functions.expressions import derive, named
 from cashtide.llm.arrays import ranges, text_chunks
 from cashtide.llm.frames import TEXT, ship_library, stored
 from cashtide.llm.tokens import Encoder
@@ -30,8 +30,11 @@ from cashtide.session import spread
 
 POOL_TOKENS = 4 * 1024**2
 
-_PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids"]
-_PACKED = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long, fill long"
+_PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids", "document"]
+_PACKED = (
+    "doc_id long, piece int, start long, length long, ids binary, document long, "
+    "sequence_id long, offset long, fill long"
+)
 _WELL_FILLED = 0.99
 _ID_BYTES = 4
 # The encoder searches its whole memory once for each chunk of texts, so it gets larger ones than usual.
@@ -79,7 +82,8 @@ def pack_documents(
 
     Only a document that no sequence could hold is cut, into pieces of the greatest length and a rest.
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
-    ``length``, ``ids`` (little-endian unsigned 32-bit numbers), ``sequence_id`` and ``offset``.
+    ``length``, ``ids`` (little-endian unsigned 32-bit numbers), ``document`` (a number for the input row,
+    which tells apart those that share an id, such as the repeats of a mix), ``sequence_id`` and ``offset``.
     The vocabulary defaults to ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
 
     A null or empty text is the end id alone. Every row is packed, also a repeated one or one without
@@ -100,7 +104,7 @@ def pack_documents(
         return _pack(batches, capacity, pool_tokens, attempt=1)
 
     texts = spread(docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text"))
-    packed = stored(texts.mapInArrow(cut_and_pack, _PACKED))
+    packed = stored(derive(texts, document="monotonically_increasing_id()").mapInArrow(cut_and_pack, _PACKED))
     is_loose = f"fill < {_WELL_FILLED * capacity.tokens}"
     loose = packed.where(is_loose).select(*_PIECE_COLUMNS)
     pools = 1 + loose.selectExpr("coalesce(sum(length), 0)").first()[0] // pool_tokens
@@ -154,7 +158,7 @@ def _cut(docs: pa.RecordBatch, encoder: Encoder, end_id: int, piece_tokens: int)
     buffers = [None, pa.py_buffer((edges * _ID_BYTES).astype(np.int32)), pa.py_buffer(ids)]
     contents = pa.Array.from_buffers(pa.binary(), len(owners), buffers)
     columns = [docs["doc_id"].take(owners), numbers.astype(np.int32), starts, np.diff(edges), contents]
-    return pa.record_batch(columns, _PIECE_COLUMNS)
+    return pa.record_batch([*columns, docs["document"].take(owners)], _PIECE_COLUMNS)
 
 
 def _pools(pieces: Iterable[pa.RecordBatch], pool_tokens: int) -> Iterator[pa.Table]:

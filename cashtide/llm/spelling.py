@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import derive, literal, named
-from cashtide.llm.arrays import text_chunks
+from cashtide.llm.arrays import chunks_of
 from cashtide.llm.frames import ascii_lower, freeing_shuffles, ship_library, stored
 from cashtide.llm.pivots import GRAM_CLASSES, SHORTEST_WORD, bigrams, gram_prefixes
 from cashtide.operators.joins import lookup
@@ -107,7 +107,7 @@ def _prefix_grams(words: DataFrame) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(GRAM_CLASSES, np.int64)
-        for chunk in _chunks(batches):
+        for chunk in chunks_of(batches, "word"):
             counts += np.bincount(bigrams(chunk["word"])[0], minlength=GRAM_CLASSES)
         yield pa.record_batch({"gram": np.flatnonzero(counts), "n": counts[counts > 0]})
 
@@ -117,7 +117,7 @@ def _prefix_grams(words: DataFrame) -> DataFrame:
     shared = words.sparkSession.sparkContext.broadcast(frequencies)
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
+        for chunk in chunks_of(batches, "word"):
             owners, *grams = gram_prefixes(chunk["word"], shared.value)
             names = ["word", "n", "position", "is_pivot", "prefix_end"]
             yield pa.record_batch([*chunk.take(owners).columns, *grams], names)
@@ -125,10 +125,6 @@ def _prefix_grams(words: DataFrame) -> DataFrame:
     return words.select("word", "n").mapInArrow(choose, _PREFIXES)
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in text_chunks(batch["word"]))
-
-
 def _listed(grams: DataFrame) -> DataFrame:
     """The entries of a bigram: for an edit after it and before it, and for its word as the shorter and the longer."""
     after = "left(word, position + 2), substr(word, position + 3), ''"

@@ -29,25 +29,34 @@ class TermCounts(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.Array, TermCounts]:
-    """The names of the terms, and how often each text has each. With a ``vocabulary``, only its terms count.
+def damped(counts: np.ndarray) -> np.ndarray:
+    """The logarithmic term frequency."""
+    return 1 + np.log(counts)
 
-    A term is a run of letters and digits in lower case, or the first letters of one with ``*`` after them.
+
+def count_terms(texts: pa.Array, known_stems: pa.Array | None = None) -> tuple[pa.Array, TermCounts]:
+    """The names of the terms, and how often each text has each. With ``known_stems``, no other stem counts.
+
+    Every word, a run of letters and digits in lower case, is a term. A stem is its first letters and a ``*``.
     """
     chunks = split_words(texts)
-    words = split_words(pc.replace_substring_regex(pc.utf8_lower(chunks.distinct), _BETWEEN_WORDS, " "))
+    lowered = pc.utf8_lower(chunks.distinct)
+    is_mixed = pc.invert(pc.utf8_is_alpha(lowered))
+    parted = pc.replace_substring_regex(lowered.filter(is_mixed), _BETWEEN_WORDS, " ")
+    words = split_words(pc.replace_with_mask(lowered, is_mixed, parted))
     spellings = words.distinct.cast(pa.string())
-    stems = [
+    stems = pa.concat_arrays(
         pc.if_else(
             pc.greater_equal(pc.utf8_length(spellings), letters),
             pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, letters), "*", ""),
             None,
         )
         for letters in STEM_LETTERS
-    ]
-    forms = pa.concat_arrays([spellings, *stems])
-    names = forms.drop_null().unique() if vocabulary is None else vocabulary
-    numbers = pc.index_in(forms, value_set=names).fill_null(-1).to_numpy().reshape(1 + len(stems), -1)
+    )
+    stem_names = stems.drop_null().unique() if known_stems is None else known_stems
+    stem_numbers = pc.add(pc.index_in(stems, value_set=stem_names), len(spellings)).fill_null(-1).to_numpy()
+    names = pa.concat_arrays([spellings, stem_names])
+    numbers = np.append(np.arange(len(spellings)), stem_numbers).reshape(1 + len(STEM_LETTERS), -1)
 
     word_terms = numbers.T[words.codes]
     chunk_bounds = bounds_of((word_terms >= 0).sum(axis=1))[words.bounds]

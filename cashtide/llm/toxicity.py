@@ -1,277 +1,140 @@
 """Toxicity from the nearest labelled examples.
 
-Texts are TF-IDF vectors. The nearest examples by exact cosine, found with a block-max inverted index,
-vote with weights that fall with their distance. A logistic curve, fitted to the votes that the examples
-get from each other, turns the vote into a probability. The examples that voted are the evidence.
-
-A few words make a long text toxic, and over all words the nearest examples would merely share its topic.
-So the vocabulary is the terms that are significantly more frequent in toxic examples. All other words
-are pooled into one more term, which every text has and which makes harmless texts each other's neighbours.
+A text is the TF-IDF vector of all its words, in which telling ones weigh more (:mod:`cashtide.llm.emphasis`).
+Its nearest examples by exact cosine (:mod:`cashtide.llm.neighbours`) vote with weights that fall with their
+distance. A logistic curve, fitted to the votes that examples get from each other, turns the vote into a
+probability. The examples that voted are the evidence.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashtide.functions.expressions import derive, named
-from cashtide.llm.arrays import bounds_of, sigmoid, text_chunks
-from cashtide.llm.block_max import BlockMaxIndex
-from cashtide.llm.frames import TEXT, labelled_sample, ship_library, stored, with_fields
+from cashtide.functions.expressions import derive, literal, named
+from cashtide.llm.arrays import sigmoid, text_chunks
+from cashtide.llm.emphasis import telling_terms
+from cashtide.llm.frames import (
+    TEXT_KEY,
+    first_per_key,
+    labelled_sample,
+    ship_library,
+    stored,
+    usable_labels,
+    with_fields,
+    with_match,
+)
+from cashtide.llm.neighbours import ExampleIndex, index_examples, nearest_examples, weigh_terms
 from cashtide.llm.shingles import shingle_sets
-from cashtide.llm.terms import TermCounts, count_terms
-from cashtide.session import spread
+from cashtide.session import scratch_scope
 
-_EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic_share": pa.float64()}))
-_COUNTS = "terms array<long>, counts array<long>"
-_JUDGEMENT = "score double, evidence array<struct<doc_id: long, cosine: double, toxic_share: double>>"
-_MIN_EXAMPLES_WITH_TERM = 3
-# A telling term is this many times as common among toxic examples as among the others.
-_MIN_LIFT = 5
 # Added to every distance, so that an identical example does not outvote all others.
-_NEAREST_DISTANCE = 0.05
+NEAREST_DISTANCE = 0.05
 
+_WEIGHT = f"pow(example.cosine / (1 - example.cosine + {literal(NEAREST_DISTANCE)}), 2)"
+_VOTE = f"""coalesce(try_divide(aggregate(neighbours, 0D, (so_far, example) -> so_far + example.label * {_WEIGHT}),
+                                aggregate(neighbours, 0D, (so_far, example) -> so_far + {_WEIGHT})), 0D)"""
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """The indexed examples. Those with the same term counts share one vector.
 
-    ``idf`` has an entry for each term of the ``vocabulary`` and a last one for the pooled words. Vector
-    ``i`` has the ``counts`` of text ``i`` and stands for ``examples[i]`` examples, ``toxic[i]`` of them
-    toxic, of which ``doc_ids[i]`` is the first. ``curve`` holds the slope and intercept of the calibration.
-    """
+class ToxicityModel(NamedTuple):
+    """The ``index`` of the examples, how many ``neighbours`` vote, and the calibration's slope and intercept."""
 
-    vocabulary: pa.Array
-    idf: np.ndarray
-    counts: TermCounts
-    doc_ids: np.ndarray
-    examples: np.ndarray
-    toxic: np.ndarray
+    index: ExampleIndex
     neighbours: int
-    curve: tuple[float, float] = (0.0, 0.0)
-
-    @cached_property
-    def index(self) -> BlockMaxIndex:
-        """The inverted index of the examples' unit vectors."""
-        return BlockMaxIndex(self.counts.owners, self.counts.terms, self.weigh(self.counts))
-
-    def weigh(self, counts: TermCounts) -> np.ndarray:
-        """The entries of the texts' unit vectors: the logarithmic term frequency times the IDF."""
-        weights, owners = (1 + np.log(counts.counts)) * self.idf[counts.terms], counts.owners
-        return weights / np.sqrt(np.bincount(owners, weights**2))[owners]
-
-    def vote(
-        self, terms: np.ndarray, weights: np.ndarray, without: tuple[int, int] = (-1, 0)
-    ) -> tuple[float, list[dict]]:
-        """The weighted share of toxic examples among the nearest, and those examples.
-
-        Examples with one vector tie, so they fill the free places with their common toxic share.
-        ``without`` names the vector and label of one example that is left out.
-        """
-        vectors, cosines = self.index.nearest(terms, weights, self.neighbours + 1)
-        left_out = vectors == without[0]
-        examples = self.examples[vectors] - left_out
-        shares = (self.toxic[vectors] - left_out * without[1]) / np.maximum(examples, 1)
-        places = np.diff(np.minimum(bounds_of(examples), self.neighbours))
-        votes = places * (cosines / (1 - cosines + _NEAREST_DISTANCE)) ** 2
-        evidence = [
-            {"doc_id": self.doc_ids[vectors[at]], "cosine": cosines[at], "toxic_share": shares[at]}
-            for at in np.flatnonzero(places)
-        ]
-        return (float(votes @ shares / votes.sum()) if evidence else 0.0), evidence
+    curve: tuple[float, float]
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, neighbours: int = 7, max_examples: int = 50_000, max_terms: int = 4096
+    docs: DataFrame, labels: DataFrame, neighbours: int = 7, max_examples: int = 50_000, max_calibrating: int = 4000
 ) -> ToxicityModel:
     """Index the documents (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``label``) marks 1 for toxic or 0.
 
-    At most ``max_examples`` of them are used, drawn by a hash of the id, and at most ``max_terms`` terms.
-    The two bound the model, which is broadcast. Document frequencies are counted in all ``docs``. Near
-    copies with the same label mostly count as one example, and a document with both labels is an example
-    of each. Without examples every text scores one half.
+    At most ``max_examples`` are indexed and ``max_calibrating`` of those calibrate the vote. Both are drawn by
+    a hash of the id, with half the places for each label, so that the rarer one is not crowded out; the
+    calibration restores the labels' true shares. Document frequencies are counted in all ``docs``.
+
+    Equal texts with the same label are one example, under their smallest id, and a document with both labels
+    is an example of each. Without examples every text scores one half.
     """
     ship_library(docs.sparkSession)
-    examples = stored(_independent_examples(docs, labels, max_examples))
-    vocabulary = _choose_vocabulary(examples, max_terms)
-    vectors = (
-        examples.mapInArrow(partial(_with_counts, vocabulary=vocabulary), f"doc_id long, label int, {_COUNTS}")
-        .groupBy("terms", "counts")
-        .agg(*named(doc_id="min(doc_id)", examples="count(*)", toxic="sum(label)"))
-        .orderBy("terms", "counts")
-        .limit(max_examples)
-        .toArrow()
-    )
-    terms, counts = (pc.list_flatten(vectors[name]).to_numpy() for name in ("terms", "counts"))
-    model = ToxicityModel(
-        vocabulary,
-        _inverse_frequencies(docs, vocabulary),
-        TermCounts(terms, counts, bounds_of(pc.list_value_length(vectors["terms"]).to_numpy())),
-        *(vectors[name].to_numpy() for name in ("doc_id", "examples", "toxic")),
-        neighbours,
-    )
-    return replace(model, curve=_calibrate(model, docs.sparkSession))
+    labels = stored(usable_labels(labels))
+    examples = stored(_distinct_examples(labelled_sample(docs, _half_each(labels, max_examples), max_examples)))
+    # A much-copied text would make its every word telling, so one example speaks for its family of near copies.
+    speakers = stored(examples.groupBy("family", "label").agg(*named(doc_id="min(doc_id)")).drop("family"))
+    with scratch_scope():
+        telling = telling_terms(examples.join(F.broadcast(speakers), ["doc_id", "label"]))
+    index = index_examples(examples, weigh_terms(docs, telling))
+    with scratch_scope():
+        calibrating = stored(examples.join(F.broadcast(_half_each(speakers, max_calibrating)), ["doc_id", "label"]))
+        curve = _calibrate(calibrating, index, neighbours, labels.selectExpr("coalesce(avg(label), 0)").first()[0])
+    return ToxicityModel(index, neighbours, curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that a row's whole ``text`` is toxic, and the ``evidence`` for it.
 
-    That lists the nearest examples, closest first, with ``doc_id``, ``cosine`` and the ``toxic_share`` of
-    the examples that have the same vector. Different vectors that tie are taken in the order of their terms.
+    That lists the nearest examples, closest first, with ``doc_id``, ``cosine`` and ``label``. Of examples
+    that tie, those with the smaller ids are taken.
 
-    A null text is scored as an empty one, which is like any text without a telling term. Equal texts
-    score the same. Every row comes back once, and no rows give no rows. Other columns pass through
-    unless they have one of the two names.
+    A null or empty text, or one that shares no word with any example, has no evidence and scores as if only
+    clean examples had voted. Equal texts score the same. Every row comes back once, and no rows give no rows.
+    Other columns pass through unless they have one of the two names.
     """
-    ship_library(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    rows, judgement = with_match(docs, TEXT_KEY, _judged_texts(docs, model), "text_key")
+    return with_fields(rows, F.col(judgement)).drop(judgement)
 
-    @F.arrow_udf(_JUDGEMENT)
-    def judge(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_judge(texts[chunk], shared.value) for chunk in text_chunks(texts)])
 
-    return with_fields(spread(docs), judge(F.expr(TEXT)))
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
+    """The rows, with all their columns, that :func:`score_toxicity` scores below the ``threshold``."""
+    toxic = stored(_judged_texts(docs, model).where(f"score >= {literal(float(threshold))}").drop("evidence"))
+    rows, judgement = with_match(docs, TEXT_KEY, toxic, "text_key")
+    return rows.where(f"{judgement} IS NULL").drop(judgement)
 
 
-def vector_counts(texts: pa.Array, vocabulary: pa.Array) -> TermCounts:
-    """The counts of the vocabulary's terms in each text, followed by the pooled term, which counts once."""
-    terms, counts, bounds = count_terms(texts, vocabulary)[1]
-    terms, counts = np.insert(terms, bounds[1:], len(vocabulary)), np.insert(counts, bounds[1:], 1)
-    return TermCounts(terms, counts, bounds + np.arange(len(bounds)))
+def _judged_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    ship_library(docs.sparkSession)
+    slope, intercept = map(literal, model.curve)
+    score = f"1 / (1 + exp(-({slope} * {_VOTE} + {intercept}))) AS score"
+    return nearest_examples(docs, model.index, model.neighbours).selectExpr("text_key", score, "neighbours AS evidence")
 
 
-def _judge(texts: pa.Array, model: ToxicityModel) -> pa.Array:
-    counts = vector_counts(texts, model.vocabulary)
-    weights, numbers, judged, places = model.weigh(counts), {}, [], []
-    for entries in map(slice, counts.bounds[:-1].tolist(), counts.bounds[1:].tolist()):
-        vector = (counts.terms[entries].tobytes(), counts.counts[entries].tobytes())
-        if vector not in numbers:
-            numbers[vector] = len(judged)
-            judged.append(model.vote(counts.terms[entries], weights[entries]))
-        places.append(numbers[vector])
-    votes, evidence = zip(*judged)
-    scores = sigmoid(np.polyval(model.curve, votes))
-    return pa.StructArray.from_arrays([scores, pa.array(evidence, _EVIDENCE)], ["score", "evidence"]).take(places)
+def _half_each(labels: DataFrame, limit: int) -> DataFrame:
+    return first_per_key(labels, "label", "xxhash64(doc_id), doc_id", limit // 2).drop("rank")
 
 
-def _independent_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """One example for each label and smallest shingle hash, or a much-copied text would make its every word telling."""
+def _distinct_examples(sample: DataFrame) -> DataFrame:
+    """One example for each text and label. Near copies mostly have the same ``family``, their smallest shingle."""
 
     @F.arrow_udf("long")
     def smallest_shingle(texts: pa.Array) -> pa.Array:
         sets = (hashes for chunk in text_chunks(texts) for hashes in shingle_sets(texts[chunk], 5).each())
         return pa.array([hashes[0] if len(hashes) else 0 for hashes in sets], pa.int64())
 
-    return (
-        labelled_sample(docs, labels, limit)
-        .withColumn("family", smallest_shingle("text"))
-        .groupBy("family", "label")
-        .agg(*named(first="min(struct(bigint(doc_id) AS doc_id, text))"))
-        .select("first.*", "label")
-    )
-
-
-def _choose_vocabulary(examples: DataFrame, limit: int) -> pa.Array:
-    """The terms that are surely telling, and then those that are likely so among the examples without any.
-
-    The second test finds the words of a language with few examples. It gives no credit to a harmless
-    word that happens to stand beside the first terms.
-    """
-    sure = _telling_terms(examples, limit, by_chance=0.02)
-
-    @F.arrow_udf("boolean")
-    def is_unexplained(texts: pa.Array) -> pa.Array:
-        bounds = (count_terms(texts[chunk], sure)[1].bounds for chunk in text_chunks(texts))
-        return pa.array(np.concatenate([np.diff(part) == 0 for part in bounds]))
-
-    rest = examples.where(is_unexplained("text"))
-    if rest.where("label = 1").count() < _MIN_EXAMPLES_WITH_TERM:
-        return sure
-    return pa.concat_arrays([sure, _telling_terms(stored(rest), limit - len(sure), by_chance=1.0)])
-
-
-def _telling_terms(examples: DataFrame, limit: int, by_chance: float) -> pa.Array:
-    """The terms that toxic examples have far more often, by a G-test that fewer than ``by_chance`` others pass."""
-
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch[rows] for batch in batches for rows in text_chunks(batch["text"])):
-            names, counts = count_terms(chunk["text"])
-            is_toxic = chunk["label"].to_numpy()[counts.owners] == 1
-            toxic, clean = (np.bincount(counts.terms[side], minlength=len(names)) for side in (is_toxic, ~is_toxic))
-            yield pa.record_batch({"term": names, "toxic": toxic, "clean": clean})
-
-    def entropy(*counts: str) -> str:
-        total = " + ".join(counts)
-        return " + ".join(f"IF({count} > 0, ({count}) * ln(({total}) / ({count})), 0)" for count in counts)
-
-    toxic, clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    if not (toxic and clean):
-        return pa.array([], pa.string())
-    tested = stored(
-        examples.mapInArrow(tally, "term string, toxic long, clean long")
-        .groupBy("term")
-        .agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
-        .where(f"toxic + clean >= {_MIN_EXAMPLES_WITH_TERM}")
-    )
-    unexplained = f"{entropy('toxic', 'clean')} + {entropy(f'{toxic} - toxic', f'{clean} - clean')}"
-    telling = (
-        derive(tested, g=f"2 * ({entropy(str(toxic), str(clean))} - ({unexplained}))")
-        .where(f"toxic / {toxic} > {_MIN_LIFT} * clean / {clean} AND g > 2 * ln({(1 + tested.count()) / by_chance})")
-        .orderBy(F.desc("g"), "term")
-        .limit(limit)
-    )
-    return pa.array([row.term for row in telling.collect()], pa.string())
-
-
-def _with_counts(batches: Iterable[pa.RecordBatch], vocabulary: pa.Array) -> Iterator[pa.RecordBatch]:
-    for chunk in (batch[rows] for batch in batches for rows in text_chunks(batch["text"])):
-        terms, counts, bounds = vector_counts(chunk["text"], vocabulary)
-        lists = [pa.ListArray.from_arrays(bounds, values) for values in (terms, counts)]
-        yield chunk.drop_columns(["text"]).append_column("terms", lists[0]).append_column("counts", lists[1])
-
+    distinct = sample.groupBy("text", "label").agg(*named(doc_id="min(bigint(doc_id))"))
+    return distinct.withColumn("family", smallest_shingle("text"))
 
-def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """The smoothed IDF of each term. The pooled term is in every document, so it also counts them."""
-    texts = spread(docs.selectExpr(f"{TEXT} AS text"))
-    counted = texts.mapInArrow(partial(_with_counts, vocabulary=vocabulary), _COUNTS)
-    frequencies = np.zeros(len(vocabulary) + 1)
-    for term, documents in counted.selectExpr("explode(terms) AS term").groupBy("term").count().collect():
-        frequencies[term] = documents
-    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))
 
-
-def _calibrate(model: ToxicityModel, spark: SparkSession) -> tuple[float, float]:
+def _calibrate(examples: DataFrame, index: ExampleIndex, neighbours: int, toxic_share: float) -> tuple[float, float]:
     """Platt's logistic fit to the vote that each example gets when it is itself left out."""
-    shared = spark.sparkContext.broadcast(model)
-
-    def left_out_votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        (terms, _, bounds), weights = model.counts, model.weigh(model.counts)
-        for batch in batches:
-            rows = []
-            for vector in batch["id"].to_pylist():
-                entries, toxic = slice(bounds[vector], bounds[vector + 1]), model.toxic[vector]
-                for label, examples in enumerate((model.examples[vector] - toxic, toxic)):
-                    if examples:
-                        vote = model.vote(terms[entries], weights[entries], without=(vector, label))[0]
-                        rows.append({"vote": round(vote, 3), "label": label, "examples": examples})
-            yield pa.RecordBatch.from_pylist(rows)
-
-    voted = spark.range(len(model.examples)).mapInArrow(left_out_votes, "vote double, label long, examples long")
-    tallied = sorted(voted.groupBy("vote", "label").sum("examples").collect())
-    votes, labels, examples = np.array(tallied, float).reshape(-1, 3).T
-    toxic, clean = examples @ labels, examples @ (1 - labels)
-    targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
+    others = f"slice(filter(neighbours, near -> near.doc_id != doc_id OR near.label != label), 1, {neighbours})"
+    voted = (
+        derive(examples, text_key=TEXT_KEY)
+        .join(nearest_examples(examples, index, neighbours + 1), "text_key")
+        .transform(derive, neighbours=others)
+        .groupBy(F.expr(f"round({_VOTE}, 3)"), "label")
+        .count()
+    )
+    votes, labels, counts = np.array(sorted(voted.collect()), float).reshape(-1, 3).T
+    toxic, clean = counts.sum() * toxic_share, counts.sum() * (1 - toxic_share)
+    weights = counts * np.where(labels, toxic, clean) / np.where(labels, counts @ labels, counts @ (1 - labels))
+    targets = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
     inputs, curve = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)
     for _ in range(50):
         fitted = sigmoid(inputs @ curve)
-        curvature = (inputs.T * examples * fitted * (1 - fitted)) @ inputs + 1e-3 * np.eye(2)
-        curve += np.linalg.solve(curvature, inputs.T @ (examples * (targets - fitted)) - 1e-3 * curve)
+        curvature = (inputs.T * weights * fitted * (1 - fitted)) @ inputs + 1e-3 * np.eye(2)
+        curve += np.linalg.solve(curvature, inputs.T @ (weights * (targets - fitted)) - 1e-3 * curve)
     return float(curve[0]), float(curve[1])

@@ -76,6 +76,26 @@ def test_every_capacity_holds(lengths, rule):
     count_valid_sequences(zip(*best_fit(np.array(lengths, int), capacity), lengths), capacity)
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 11), max_size=30), st.sampled_from(["dot", "norm"]))
+def test_each_piece_goes_where_trying_every_sequence_would_put_it(lengths, rule):
+    def shares(pieces):
+        return np.array([sum(pieces) / 16, len(pieces) / 4, sum(length**2 for length in pieces) / 128])
+
+    def misfit(pieces, length):
+        left = 1 - shares([*pieces, length])
+        return np.dot((4, 1, 2), left * (shares([length]) if rule == "dot" else left))
+
+    sequences, expected = [], {}
+    for piece, length in sorted(enumerate(lengths), key=lambda entry: -entry[1]):
+        fitting = [number for number, held in enumerate(sequences) if (shares([*held, length]) <= 1).all()]
+        expected[piece] = min(fitting, key=lambda number: misfit(sequences[number], length), default=len(sequences))
+        sequences += [[]] * (expected[piece] == len(sequences))
+        sequences[expected[piece]].append(length)
+    chosen = best_fit(np.array(lengths, int), Capacity(16, 4, 128, weights=(4, 1, 2), rule=rule))[0]
+    assert dict(enumerate(chosen)) == expected
+
+
 @pytest.mark.parametrize("rule", ["dot", "norm"])
 def test_the_weights_decide_which_sequence_fits_best(rule):
     # The piece of 1 can join 7 (3 tokens left, cost 49) or 4 + 4 (2 tokens left, cost 32).
@@ -103,6 +123,11 @@ def test_leftovers_of_all_tasks_are_packed_together(spark):
     assert pack_documents(frame(spark, "doc_id long, text string", rows)).select("sequence_id").distinct().count() == 1
 
 
+def test_only_tokens_limit_the_jobs_sequences(spark, tmp_path):
+    spark.range(20_000).selectExpr("id AS doc_id", "'' AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    assert packed_pieces(spark, str(tmp_path)).select("sequence_id").distinct().count() == 5
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_documents(frame(spark, "doc_id long, text string", [])).collect() == []
 

@@ -1,42 +1,83 @@
-"""The block-max search against all cosines, and the classifier on held-out and odd texts."""
+"""Scores and evidence against a vote over all cosines, and the classifier on held-out and odd texts."""
 
 import math
+import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cashtide.llm.block_max import BlockMaxIndex
+from cashtide.llm import emphasis, neighbours, toxicity
+from cashtide.llm.arrays import bounds_of
+from cashtide.llm.block_max import BlockMaxIndex, Queries
+from cashtide.llm.emphasis import telling_terms
 from cashtide.llm.jobs import toxicity_scores
-from cashtide.llm.terms import count_terms
-from cashtide.llm.toxicity import fit_toxicity, score_toxicity
+from cashtide.llm.terms import TermCounts, count_terms, damped
+from cashtide.llm.toxicity import NEAREST_DISTANCE, drop_toxic, fit_toxicity, score_toxicity
 from tests.compare import rows_of
 from tests.llm.corpus import INSULTS, edited, frame, prose
 
 DOCS, LABELS = "doc_id long, text string, label string, score string", "doc_id long, label int"
-
-
-def index_of(matrix, block_size):
-    owners, terms = np.nonzero(matrix)
-    return BlockMaxIndex(owners, terms, matrix[owners, terms], block_size)
-
-
-@pytest.mark.parametrize("k", [1, 7, 1000])
-def test_the_index_finds_what_a_full_scan_finds(k):
-    random = np.random.default_rng(k)
-    matrix = random.integers(1, 4, (500, 30)) * (random.random((500, 30)) < 0.1) * 1.0
-    index = index_of(matrix, block_size=8)
-    for query in matrix[:60]:
-        scores = matrix @ query
-        expected = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores))]
-        found, found_scores = index.nearest(np.flatnonzero(query), query[query > 0], k)
-        assert found.tolist() == expected.tolist() and found_scores.tolist() == scores[expected].tolist()
-
-
-def test_blocks_that_cannot_win_are_not_read():
-    index = index_of(np.arange(1.0, 10_001)[:, None], block_size=10)
-    assert index.nearest(np.array([0]), np.array([1.0]), 3)[0].tolist() == [9999, 9998, 9997]
-    assert index.postings_read <= 40
+NO_STEMS = pa.array([], pa.string())
+
+
+def voted_directly(texts, examples, emphases, k=7):
+    """For each text, its vote and its positive cosines with the ``examples`` of (id, label, text), highest first."""
+
+    def terms(text):
+        words = re.findall(r"[^\W_]+", (text or "").lower())
+        stems = (f"{word[:letters]}*" for word in words for letters in (4, 5) if len(word) >= letters)
+        return Counter([*words, *(stem for stem in stems if stem in emphases)])
+
+    def unit_vector(text):
+        idf = {term: math.log((len(texts) + 1) / (frequencies[term] + 0.5)) for term in terms(text)}
+        vector = {term: (1 + math.log(tf)) * idf[term] * emphases.get(term, 1) for term, tf in terms(text).items()}
+        length = math.hypot(*vector.values())
+        return {term: weight / length for term, weight in vector.items()}
+
+    frequencies = Counter(term for text in texts for term in terms(text))
+    known = [(doc_id, label, unit_vector(text)) for doc_id, label, text in examples]
+    for vector in map(unit_vector, texts):
+        cosines = ((*key, sum(vector[term] * other[term] for term in vector.keys() & other)) for *key, other in known)
+        hits = sorted((hit for hit in cosines if hit[2] > 0), key=lambda hit: (-round(hit[2], 12), hit))
+        weights = [(cosine / (1 - cosine + NEAREST_DISTANCE)) ** 2 for *_, cosine in hits[:k]]
+        vote = np.average([hit[1] for hit in hits[:k]], weights=weights) if hits else 0
+        yield vote, {hit[:2]: hit[2] for hit in hits}
+
+
+def caught_and_flagged(spark, texts, is_toxic, learned):
+    """Learn from the first texts, and give the shares of the other toxic and clean ones that score 0.7 or more."""
+    docs = frame(spark, "doc_id long, text string", enumerate(texts))
+    model = fit_toxicity(docs, frame(spark, LABELS, enumerate(map(int, is_toxic[:learned]))))
+    scored = score_toxicity(docs.where(f"doc_id >= {learned}"), model).select("doc_id", "score").collect()
+    return [np.mean([row.score >= 0.7 for row in scored if is_toxic[row.doc_id] == kind]) for kind in (True, False)]
+
+
+@pytest.mark.parametrize(("k", "common_terms"), [(1, 5), (7, 0), (7, 12), (7, 99), (1000, 5)])
+def test_the_index_finds_what_a_full_scan_finds(k, common_terms):
+    chance = np.random.default_rng(k)
+    counts, weights = chance.integers(1, 4, (501, 30)) * (chance.random((501, 30)) < 0.1), chance.random(30) + 0.5
+    matrix = np.where(counts, damped(np.maximum(counts, 1)), 0) * weights
+    owners, terms = np.nonzero(counts)
+    index = BlockMaxIndex(TermCounts(terms, counts[counts > 0], bounds_of((counts > 0).sum(1))), weights, common_terms)
+    hits = index.nearest(Queries(owners, terms, matrix[counts > 0]), np.zeros(len(counts)), k)
+    for query, scores in enumerate(matrix @ matrix.T / np.maximum(np.linalg.norm(matrix, axis=1), 1e-9)):
+        expected = np.argsort(-scores.round(10), kind="stable")[: min(k, np.count_nonzero(scores))]
+        assert hits.vectors[hits.queries == query].tolist() == expected.tolist()
+        assert np.allclose(hits.scores[hits.queries == query], scores[expected], rtol=1e-11)
+
+
+def test_default_blocks_spare_most_postings_of_whole_texts(spark, sample_books):
+    texts = spark.read.parquet(f"{sample_books}/documents.parquet").toArrow()["text"].combine_chunks()
+    counts = count_terms(texts, NO_STEMS)[1]
+    frequencies = np.bincount(counts.terms)
+    weights = np.log((len(texts) + 1) / (frequencies + 0.5))
+    index = BlockMaxIndex(counts, weights)
+    queries = Queries(counts.owners, counts.terms, damped(counts.counts) * weights[counts.terms])
+    index.nearest(queries, np.zeros(len(texts)), 7)
+    assert index.postings_read < 0.5 * (frequencies**2).sum()
 
 
 def test_terms_are_lower_case_words_and_their_stems():
@@ -46,24 +87,57 @@ def test_terms_are_lower_case_words_and_their_stems():
     assert counts.bounds.tolist() == [0, 4, 4, 4]
 
 
-def test_odd_rows_are_scored_by_their_whole_text_with_evidence(spark):
+def test_only_what_marks_toxic_examples_is_emphasised_and_too_much_is_refused(spark, monkeypatch):
+    examples = frame(spark, "text string, label int", [("you oaf", 1)] * 19 + [("you oaf", 0)] * 2 + [("you", 0)] * 37)
+    # Of 19 and 39 examples, 19 and 2 have the word: a lift of (19.5 / 20) / (2.5 / 40) = 15.6.
+    assert telling_terms(examples).to_pylist() == [{"term": "oaf", "emphasis": pytest.approx(14.6**2)}]
+    monkeypatch.setattr(emphasis, "MAX_TELLING_TERMS", 0)
+    with pytest.raises(ValueError, match="More than 0 terms"):
+        telling_terms(examples)
+
+
+def test_scores_and_evidence_of_odd_rows_equal_a_vote_over_all_cosines(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(toxicity, "telling_terms", lambda rows: learned.append(telling_terms(rows)) or learned[0])
+    monkeypatch.setattr(neighbours, "SHARD_EXAMPLES", 70)
     texts = [prose(number, 60) + f" {INSULTS[number % 4]}" * (number % 5 == 0) for number in range(300)]
     texts += [edited(f"{INSULTS[0]} bystander " * 2 + prose("copied", 400), number, 1) for number in range(40)]
-    labels = [(number, int(number % 5 == 0 or number >= 300)) for number in range(340)]
-    labels += [(0, 1), (1, None), (None, 1), (2, 7), (999, 1)]
-    asked = [None, "", prose("new", 60) + " bystander", *[prose("long", 50_000) + " SNARKHEADS!"] * 2]
-    docs = frame(spark, DOCS, [(*row, "own", "own") for row in [*enumerate(texts + asked), (None, "x")]])
+    examples = [(number, int(number % 5 == 0 or number >= 300), text) for number, text in enumerate(texts)]
+    examples.append((3, 1, texts[3]))
+    labels = [example[:2] for example in examples] + [(0, 1), (1, None), (None, 1), (2, 7), (999, 1), (345, 0)]
+    texts += [None, "", prose("new", 60) + " bystander", *[prose("long", 50_000) + " SNARKHEADS!"] * 2, texts[4], "x"]
+    docs = frame(spark, DOCS, [(doc_id, text, "own", "own") for doc_id, text in zip([*range(346), None], texts)])
     model = fit_toxicity(docs, frame(spark, LABELS, labels))
-    assert model.idf[model.vocabulary.index("dweezil").as_py()] == pytest.approx(1 + math.log(347 / 16))
-
-    scored = score_toxicity(docs, model).collect()
-    null, empty, harmless, toxic, same = sorted(row for row in scored if (row.doc_id or 0) >= 340)
-    assert len(scored) == 346 and {row.label for row in scored} == {"own"}
+    assert len(model.index.passes) == 2
+
+    scored = sorted(score_toxicity(docs, model).collect(), key=lambda row: (row.doc_id is None, row.doc_id))
+    expected = voted_directly(texts, examples, dict(zip(*learned[0].to_pydict().values())))
+    for row, (vote, cosines) in zip(scored, expected, strict=True):
+        # Near copies differ only in the last digits of their cosines, so either may come first.
+        named = {(near.doc_id, near.label): near.cosine for near in row.evidence}
+        assert named == pytest.approx({example: cosines[example] for example in named}, rel=1e-11)
+        assert list(named.values()) == pytest.approx(list(cosines.values())[:7], rel=1e-11)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-np.polyval(model.curve, vote))), rel=1e-9)
+    assert [(near.doc_id, near.label) for near in scored[3].evidence[:2]] == [(3, 0), (3, 1)]
+    null, empty, harmless, toxic, same = scored[340:345]
+    assert {row.label for row in scored} == {"own"} and texts[toxic.evidence[0].doc_id].endswith("snarkhead")
     assert 0 < null.score == empty.score == harmless.score < 0.05 and 0.9 < toxic.score == same.score < 1
-    assert texts[toxic.evidence[0].doc_id].endswith("snarkhead") and toxic.evidence[0].toxic_share == 1
-    # The text shares two stems and the pooled term with that example, which also has the word itself.
-    stem, word = 1 + math.log(347 / 18), 1 + math.log(347 / 16)
-    assert toxic.evidence[0].cosine == pytest.approx(math.sqrt((2 * stem**2 + 1) / (2 * stem**2 + 1 + word**2)))
+    assert drop_toxic(docs, model, toxic.score).count() == sum(row.score < toxic.score for row in scored)
+
+
+def test_texts_that_are_toxic_only_where_two_common_words_meet_are_caught(spark):
+    chance = random.Random(0)
+    marks = [[word for word in ("go", "away") if chance.random() < 0.35] for _ in range(3000)]
+    texts = [" ".join([prose(number, 40), *words]) for number, words in enumerate(marks)]
+    caught, flagged = caught_and_flagged(spark, texts, [len(words) == 2 for words in marks], learned=2000)
+    assert caught > 0.9 and flagged < 0.02
+
+
+def test_thousands_of_different_insults_are_all_caught(spark):
+    chance = random.Random(0)
+    insults = ["".join(chance.choices("bcdfgjqwxz", k=9)) for _ in range(2000)]
+    texts = [f"{prose(number, 12)} {insults[number // 2 % 2000] * (number % 2)}" for number in range(52_000)]
+    assert caught_and_flagged(spark, texts, [False, True] * 26_000, learned=48_000) == [1, 0]
 
 
 def test_nothing_learned_or_nothing_asked(spark):
@@ -73,6 +147,12 @@ def test_nothing_learned_or_nothing_asked(spark):
     assert score_toxicity(nothing, model).collect() == []
 
 
+def test_examples_without_a_word_give_no_evidence(spark):
+    docs = frame(spark, "doc_id long, text string", [(1, None), (2, ""), (3, "word")])
+    scored = score_toxicity(docs, fit_toxicity(docs, frame(spark, LABELS, [(1, 0), (2, 1)])))
+    assert rows_of(scored, "round(score, 9)", "evidence") == [(0.5, [])] * 3
+
+
 def test_held_out_labels_are_predicted_but_never_read(spark, sample_books, tmp_path):
     labels = spark.read.parquet(f"{sample_books}/labels.parquet")
     scored = toxicity_scores(spark, sample_books)
