@@ -7,7 +7,6 @@ narrow margin is not accepted.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from functools import lru_cache
 
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import derive, literal, named
 from cashtide.llm.arrays import MARK, UPPER, character_classes, code_points, text_chunks
-from cashtide.llm.frames import TEXT, ship_library, with_fields
+from cashtide.llm.frames import TEXT, first_per_key, ship_library, stored, with_fields
 from cashtide.session import spread
 
 UNDETERMINED = "und"
@@ -29,7 +28,6 @@ MAX_LANGUAGES = 512
 _FRAME_WORDS = 1000
 # Zstandard stores a frame as it is unless it gains several bytes. This run lets even one word gain them.
 _FRAME_END = bytes(32)
-_DRAWS = 2**48
 _LETTER = literal(r"\p{L}")
 _NOT_A_LETTER = literal(r"[^\p{L}\p{M}]+")
 _VERDICT = "lang_pred string, score double, accepted boolean"
@@ -40,25 +38,22 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each ``lang``: its most widespread words, the commonest last, where they are cheapest.
 
-    They are counted in the whole ``text`` of up to ``max_examples`` examples per language, drawn by a
-    hash of the text. Copies count once. Rows without a language or a letter are ignored. More than
-    :data:`MAX_LANGUAGES` languages are refused, which bounds what is sent to the executors. The
-    language with the most examples comes first.
+    They are counted in the whole ``text`` of up to ``max_examples`` examples per language: the distinct texts
+    with the smallest hashes. Copies, and rows without a language or a letter, therefore change nothing. More
+    than :data:`MAX_LANGUAGES` languages are refused, which bounds what is sent to the executors. The
+    language with the most distinct texts comes first.
     """
-    labelled = examples.selectExpr("string(lang) AS lang", f"{TEXT} AS text").where("lang IS NOT NULL")
-    languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
+    labelled = (
+        examples.selectExpr("string(lang) AS lang", f"{TEXT} AS text")
+        .where(f"lang IS NOT NULL AND text RLIKE {_LETTER}")
+        .transform(derive, draw="xxhash64(text)")
+    )
+    draws = stored(labelled.select("lang", "draw").distinct())
+    languages = draws.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The examples name more than {MAX_LANGUAGES} languages")
-    # Each language is first thinned to about twice its sample, so that a large one does not crowd a task.
-    chances = literal(json.dumps({lang: 2 * max_examples / count for lang, count in languages}))
-    drawn = (
-        derive(labelled, draw="xxhash64(text)")
-        .where(f"pmod(draw, {_DRAWS}) < {_DRAWS} * from_json({chances}, 'map<string, double>')[lang]")
-        .where(f"text RLIKE {_LETTER}")
-        .dropDuplicates(["lang", "draw"])
-        .transform(derive, nth="row_number() OVER (PARTITION BY lang ORDER BY draw)")
-        .where(f"nth <= {max_examples}")
-    )
+    smallest = first_per_key(draws, "lang", "draw", max_examples)
+    drawn = labelled.join(F.broadcast(smallest), ["lang", "draw"], "semi").distinct()
     words = f"explode(array_distinct(split(lower(text), {_NOT_A_LETTER}))) AS word"
     commonest_first = "PARTITION BY lang ORDER BY texts DESC, xxhash64(word), word ROWS UNBOUNDED PRECEDING"
     contents = (

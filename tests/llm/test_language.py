@@ -26,6 +26,17 @@ def test_dictionaries_are_bounded_and_do_not_depend_on_row_order(spark, dictiona
         fit_dictionaries(reordered)
 
 
+def test_copies_and_rows_without_a_letter_change_no_dictionary(spark, dictionaries):
+    flood = spark.range(200_000).selectExpr("'cc'", f"IF(id % 2 = 0, string(id), '{prose(0, 80, 'cc')}')")
+    flooded = frame(spark, "lang string, text string", EXAMPLES).union(flood)
+    assert list(fit_dictionaries(flooded, max_examples=20, dictionary_bytes=4000).items()) == list(dictionaries.items())
+
+
+def test_the_sample_is_as_large_as_promised(spark):
+    examples = frame(spark, "lang string, text string", [("aa", "w" * length) for length in range(1, 60)] * 3)
+    assert len(fit_dictionaries(examples, max_examples=25)["aa"].split()) == 25
+
+
 def test_whole_texts_decide_and_narrow_margins_are_rejected(spark, dictionaries):
     cases = [(text, "und", False) for text in (None, "", " 12 ?!\u0301")]
     cases += [(prose("new", 40, "bb").upper(), "bb", True)] * 2
@@ -51,3 +62,10 @@ def test_held_out_sample_documents_get_their_language(spark, sample_books):
     held_out = document_languages(spark, sample_books).where("held_out").join(known, "doc_id").toPandas()
     is_right = held_out.lang == held_out.lang_pred
     assert is_right.mean() > 0.97 and held_out.accepted.mean() > 0.95 and is_right[held_out.accepted].mean() > 0.99
+
+
+def test_the_language_of_held_out_documents_is_never_read(spark, small_books, tmp_path):
+    changed = "IF(crc32(string(doc_id)) % 5 = 0, 'zz', lang) AS lang"
+    docs = spark.read.parquet(f"{small_books}/documents.parquet")
+    docs.selectExpr("doc_id", "text", changed).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(document_languages(spark, str(tmp_path))) == rows_of(document_languages(spark, small_books))
