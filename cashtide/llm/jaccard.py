@@ -10,7 +10,7 @@ joins each tile by set-relation skipping. No step loses a link:
    copies thus become one entry in each shingle's list, and the lists pair families, not documents.
    The families of a list that is still long are merged instead, so no list yields many pairs.
 4. A family meets itself and, all together as its *guests*, the smaller families that it shares enough
-   with. These meetings are cut into tiles of bounded size.
+   with. :mod:`cashtide.llm.meetings` cuts these meetings into tiles of bounded size.
 
 Any order and any choice of families gives the same result; good ones only make it cheap. Texts are
 hashed anew in each pass, because their shingles are twice as large as they are.
@@ -34,11 +34,12 @@ from cashtide.functions.expressions import derive, named
 from cashtide.llm.arrays import bounds_of, ranges, run_starts, text_chunks
 from cashtide.llm.frames import TEXT, might_be_among, ship_library, stored
 from cashtide.llm.links import TALLY_SCHEMA, LinkTally, summarise_links
+from cashtide.llm.meetings import TILE, crowded_seats, seat_members, spanning_forest, tile_places
 from cashtide.llm.set_join import similar_pairs
 from cashtide.llm.shingles import ShingleSets, shingle_sets
 from cashtide.operators.components import connected_components
 from cashtide.operators.joins import lookup
-from cashtide.session import spread
+from cashtide.session import materialized, spread
 
 # The order knows this many recurring shingles, which bounds its broadcast at 8 MB.
 MAX_RECURRING = 500_000
@@ -47,7 +48,6 @@ MAX_FAMILIES_IN_LIST = 64
 _TEXT_KEY = "unhex(md5(text))"
 _DIGEST = ["fingerprint", "check"]
 _ENTRIES = "shingle long, fingerprint long, size long, leader long"
-_SETS_PER_BLOCK = 2048
 # A prefix is lengthened by one shingle in this many, and similar sets must share as many more of them.
 _EXTRA_SHINGLE_EVERY = 32
 
@@ -70,21 +70,22 @@ class Similarity:
 
 
 def near_duplicate_texts(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 400_000
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 400_000, count_links: bool = False
 ) -> DataFrame:
     """Link the similar texts among rows of ``doc_id`` and ``text``.
 
-    One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead
-    to, its own included) and ``n_links`` (other rows linked directly). Words are split at ASCII white
-    space, with A to Z in lower case. Shingles are compared by 64-bit hashes. A task holds two blocks of
-    about ``block_shingles`` at most.
+    One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead
+    to, its own included. ``count_links`` adds ``n_links``, the other rows linked directly; that takes work in
+    the square of a crowd of near copies. Words are split at ASCII white space, with A to Z in lower case.
+    Shingles are compared by 64-bit hashes. A task holds two blocks of about ``block_shingles`` at most.
 
     A text with fewer words than a shingle has them all as its only shingle. A null or blank one has
     none and links with nothing. Long texts are compared whole. Repeated rows are linked to each other
     and get the same result, and a row without an id takes part like any other. No rows give no rows,
     and other columns are ignored.
     """
-    return _link(docs, similarity, block_shingles).select("doc_id", "n_shingles", "component_id", "n_links")
+    linked = _link(docs, similarity, block_shingles, count_links)
+    return linked.select("doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else []))
 
 
 def drop_near_duplicates(
@@ -110,7 +111,8 @@ def drop_near_duplicates(
     return reduce(DataFrame.union, (part.select("doc.*") for part in parts))
 
 
-def _link(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+def _link(docs: DataFrame, similarity: Similarity, block_shingles: int, count_links: bool = False) -> DataFrame:
+    """Without ``count_links``, ``n_links`` says only whether there is any."""
     ship_library(docs.sparkSession)
     texts = spread(docs.selectExpr("bigint(doc_id) AS doc_id", f"{_TEXT_KEY} AS text_key", f"{TEXT} AS text"))
     described = stored(
@@ -127,15 +129,15 @@ def _link(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataF
     )
     shared = stored(_shared_prefixes(texts, _recurring_shingles(described), similarity))
     families, lists = _with_short_lists(shared, stored(_families(shared, similarity)))
-    members = stored(nodes.join(families, "fingerprint").select("family", "node", "copies", "size", "text_key"))
-    places = stored(_tile_places(members, _family_pairs(lists, similarity), block_shingles))
-    member_texts = texts.drop("doc_id").where(might_be_among(places, "text_key")).dropDuplicates(["text_key"])
-
-    def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, similarity)
-
-    tallies = places.join(member_texts, "text_key").groupBy("host", "low", "high").applyInArrow(join_tile, TALLY_SCHEMA)
-    linked = summarise_links(nodes.drop("text_key", "size"), tallies)
+    members = stored(nodes.join(families, "fingerprint").drop(*_DIGEST, "first_id"))
+    seats = stored(seat_members(members, _family_pairs(lists, similarity), similarity.ratio))
+    forest = None
+    if not count_links and not (crowds := stored(crowded_seats(seats, block_shingles))).isEmpty():
+        with materialized(_texts_of(crowds, texts)) as crowd_texts:
+            forest = spanning_forest(crowds, partial(_compare, texts=crowd_texts, similarity=similarity))
+    places = stored(tile_places(seats, block_shingles, forest))
+    tallies = _compare(places, _texts_of(places, texts), similarity)
+    linked = summarise_links(nodes.drop("text_key", "size"), tallies if forest is None else tallies.union(forest))
     return lookup(described, linked, _DIGEST).selectExpr(
         "doc_id",
         "text_key",
@@ -229,14 +231,19 @@ def _must_share(size: str, similarity: Similarity) -> str:
 
 
 def _families(shared: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``family`` of each set that shares enough of its prefix: the leader of most of its lists."""
+    """The ``family`` of each set that shares enough of its prefix: the leader of most of its lists.
+
+    The rest of its prefix is in no other set, which leaves so many ``shareable`` shingles at most.
+    """
+    above, below = similarity.ratio.as_integer_ratio()
+    prefix = f"least(size, size * {below - above} DIV {below} + 1 + size DIV {_EXTRA_SHINGLE_EVERY})"
     return (
         shared.groupBy("fingerprint", "leader")
         .agg(*named(votes="count(*)", size="min(size)"))
         .groupBy("fingerprint")
         .agg(*named(family="min(struct(-votes, leader)).leader", votes="sum(votes)", size="min(size)"))
         .where(f"votes >= {_must_share('size', similarity)}")
-        .select("fingerprint", "family")
+        .selectExpr("fingerprint", "family", f"size - {prefix} + votes AS shareable")
     )
 
 
@@ -253,7 +260,7 @@ def _with_short_lists(shared: DataFrame, families: DataFrame) -> tuple[DataFrame
         return families, lists
     merged = connected_components(lookup(lists, long_lists, ["shingle"], "inner").select("family", "first"))
     renamed = lookup(families, merged.withColumnRenamed("node", "family"), ["family"])
-    return _with_short_lists(shared, stored(renamed.selectExpr("fingerprint", "coalesce(component, family) AS family")))
+    return _with_short_lists(shared, stored(derive(renamed, family="coalesce(component, family)").drop("component")))
 
 
 def _family_pairs(lists: DataFrame, similarity: Similarity) -> DataFrame:
@@ -271,40 +278,21 @@ def _family_pairs(lists: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _tile_places(members: DataFrame, pairs: DataFrame, block_shingles: int) -> DataFrame:
-    """Each member once for every tile, a ``low`` and a ``high`` block of a ``host`` family, that it is in.
+def _compare(places: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each place its text, and tally the links in each tile."""
 
-    The host's own blocks come first, then those of its guests, which need not meet each other here.
-    """
-
-    def blocks(side: str) -> str:
-        sets, shingles = f"count_if({side})", f"sum(IF({side}, size, 0))"
-        return f"least({sets}, ceil(greatest({shingles} / {block_shingles}, {sets} / {_SETS_PER_BLOCK})))"
+    def join_tile(tile: pa.Table) -> pa.Table:
+        tally = LinkTally(tile["node"].to_numpy(), tile["copies"].to_numpy())
+        sets = shingle_sets(tile["text"].combine_chunks(), similarity.words)
+        is_left, is_right = (pc.equal(tile["block"], tile[side]).to_numpy() for side in ("low", "high"))
+        for ones, others in similar_pairs(sets, is_left, is_right, similarity.ratio):
+            tally.add(ones, others)
+        linked = tally.table()
+        return pa.table([*tile.select(TILE)[: len(linked)].columns, *linked.columns], [*TILE, *linked.column_names])
 
-    weights = members.groupBy("family").agg(*named(weight="struct(sum(size) AS shingles, family)"))
-    visits = (
-        pairs.join(weights, "family")
-        .join(weights.toDF("partner", "partner_weight"), "partner")
-        .selectExpr("greatest(weight, partner_weight).family AS host", "least(weight, partner_weight).family AS family")
-    )
-    seated = stored(derive(members, host="family").unionByName(lookup(members, visits, ["family"], "inner")))
-    hosts = seated.groupBy("host").agg(
-        *named(own_blocks=blocks("family = host"), guest_blocks=blocks("family != host"), sets="count(*)")
-    )
-    block = "IF(family = host, pmod(hash(text_key), own_blocks), own_blocks + pmod(hash(text_key), guest_blocks))"
-    return (
-        lookup(seated, hosts.where("sets > 1"), ["host"], "inner")
-        .transform(derive, block=block)
-        .transform(derive, other="explode(sequence(0L, own_blocks + IF(family = host, guest_blocks, 0) - 1))")
-        .transform(derive, low="least(block, other)", high="greatest(block, other)")
-        .select("host", "low", "high", "block", "node", "copies", "text_key")
-    )
+    tiles = places.join(texts, "text_key").groupBy(*TILE)
+    return tiles.applyInArrow(join_tile, f"host long, low long, high long, {TALLY_SCHEMA}")
 
 
-def _join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    tally = LinkTally(tile["node"].to_numpy(), tile["copies"].to_numpy())
-    sets = shingle_sets(tile["text"].combine_chunks(), similarity.words)
-    is_left, is_right = (pc.equal(tile["block"], tile[side]).to_numpy() for side in ("low", "high"))
-    for ones, others in similar_pairs(sets, is_left, is_right, similarity.ratio):
-        tally.add(ones, others)
-    return tally.table()
+def _texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.drop("doc_id").where(might_be_among(rows, "text_key")).dropDuplicates(["text_key"])

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from cashtide.llm import jaccard
 from cashtide.llm.arrays import bounds_of
 from cashtide.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_texts
+from cashtide.llm.jobs import text_duplicates
 from cashtide.llm.set_join import SkipIndex, similar_pairs
 from cashtide.llm.shingles import ShingleSets
 from tests.compare import assert_same_rows
@@ -95,10 +96,36 @@ def test_links_and_components_are_exact_whatever_the_order_and_families(spark, m
     for name, limit in limits.items():
         monkeypatch.setattr(jaccard, name, limit)
     rows = awkward_rows()
-    found = near_duplicate_texts(frame(spark, SCHEMA, rows), similarity, block_shingles=3000)
+    found = near_duplicate_texts(frame(spark, SCHEMA, rows), similarity, block_shingles=3000, count_links=True)
     assert_same_rows(found.collect(), joined_directly(rows, similarity))
 
 
+def test_a_spanning_forest_gives_the_same_components(spark):
+    # With up to ten edits, some copies link with many, some with just one, and some with none.
+    rows = awkward_rows() + [(1000 + n, edited(prose("star", 300), n, n % 11), "x", 0) for n in range(150)]
+    found = near_duplicate_texts(frame(spark, SCHEMA, rows), Similarity(4, 0.85), block_shingles=6000)
+    assert_same_rows(found.collect(), [row[:3] for row in joined_directly(rows, Similarity(4, 0.85))])
+
+
+@pytest.mark.parametrize("edits", [(1, 2, 3), (5, 6, 7), (1, 2, 12)], ids=["all linked", "a star", "with strays"])
+def test_tile_rows_grow_in_proportion_to_a_crowd_of_near_copies(spark, monkeypatch, edits):
+    places, compare = [], jaccard._compare
+    monkeypatch.setattr(jaccard, "_compare", lambda rows, *a, **k: places.append(rows.count()) or compare(rows, *a, **k))
+    original = prose("crowd", 400)
+    texts = [original, *(edited(original, number, edits[number % 3]) for number in range(3000))]
+    docs = frame(spark, "doc_id long, text string", enumerate(texts))
+    found = near_duplicate_texts(docs, Similarity(4, 0.85), block_shingles=40_000)
+    assert found.where("component_id = 0").count() >= (3001 if max(edits) < 9 else 2001)
+    # Comparing each of the 30 blocks with every other would take 30 places a text.
+    assert sum(places) < 6 * len(texts)
+
+
+def test_the_job_equals_a_comparison_of_all_sample_documents(spark, small_books):
+    rows = spark.read.parquet(f"{small_books}/documents.parquet").collect()
+    expected = joined_directly(rows, Similarity(4, 0.85))
+    assert_same_rows(text_duplicates(spark, small_books).collect(), [row[:3] for row in expected])
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     staying = [(1, edited(text, 1, 1)), (4, "short"), (5, None), (5, None), (6, ""), (None, "no id"), (4, "same id")]
