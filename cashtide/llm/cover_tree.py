@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import numpy as np
 
-from cashtide.llm.arrays import ranges
+from cashtide.llm.arrays import bounds_of, ranges
 
 LARGEST_SCORE = 2**63 - 1
 NO_SCORE = -(2**63)
 
 _FANOUT = 16
-_LEAVES_PER_STEP = 64
+_QUERIES_PER_SCAN = 1024
+_LEAVES_PER_STEP = 32
 # Covers the rounding of distances and bounds, so that a tie with the worst score is never pruned.
 _SLACK = 1e-9
 
@@ -35,11 +36,11 @@ def farthest_first(points: np.ndarray, first: int, limit: int, radius: float = 0
     return centres, nearest
 
 
-def score_bounds(centre: np.ndarray, radius: float, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
-    """No point of the one ball has a larger inner product with any point of each of the others."""
-    length, lengths = np.linalg.norm(centre), np.linalg.norm(centres, axis=1)
-    reach = (length + radius) * (lengths + radii)
-    return np.maximum(centres @ centre + reach * (1 + _SLACK) - length * lengths, NO_SCORE)
+def score_bounds(centres: np.ndarray, radii: np.ndarray, others: np.ndarray, other_radii: np.ndarray) -> np.ndarray:
+    """For each of some balls and each of some others, an inner product that no two of their points exceed."""
+    lengths, other_lengths = np.linalg.norm(centres, axis=1), np.linalg.norm(others, axis=1)
+    reach = np.outer(lengths + radii, other_lengths + other_radii)
+    return np.maximum(centres @ others.T + reach * (1 + _SLACK) - np.outer(lengths, other_lengths), NO_SCORE)
 
 
 class CoverTree:
@@ -49,22 +50,28 @@ class CoverTree:
     cover it at half that radius, or as finely as a bounded number of them can. They are separated by
     at least their covering radius, and the first keeps its parent's centre. Node 0 is the root, and the
     points of a node are ``order[start:stop]``.
+
+    A wide leaf prunes nothing. So however few points a node has, it is divided while its radius exceeds
+    ``leaf_radius``, and also if it spans much of the tree but falls apart into tight clusters.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int = 128) -> None:
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int = 128, leaf_radius: float = np.inf) -> None:
         self.ids, self.vectors, self.points = ids, vectors, vectors.astype(float)
         self.order = np.arange(len(ids))
         nodes, radii, children = [(0, 0, len(ids))], [], []
         for centre, start, stop in nodes:
-            radii.append(np.linalg.norm(self.points[self.order[start:stop]] - self.points[centre], axis=1).max())
+            radius = np.linalg.norm(self.points[self.order[start:stop]] - self.points[centre], axis=1).max()
+            radii.append(radius)
             first_child = len(nodes)
             if stop - start > leaf_size:
                 # A small node gets few children, because half-full leaves still make efficient matrix products.
                 fanout = min(_FANOUT, 2 * (stop - start) // leaf_size)
-                nodes += self._divide(centre, start, stop, radii[-1], fanout)
+                nodes += self._divide(centre, start, stop, radius, fanout)
+            elif radius > leaf_radius or radius > radii[0] / 4 and self._falls_apart(start, stop, radius):
+                nodes += self._divide(centre, start, stop, radius, _FANOUT)
             children.append((first_child, len(nodes)))
         centres, self.starts, self.stops = np.array(nodes).T
-        self.centres, self.radii = self.points[centres], np.array(radii)
+        self.centres, self.radii, self.sizes = self.points[centres], np.array(radii), self.stops - self.starts
         self.child_starts, self.child_stops = np.array(children).T
         self.is_leaf = self.child_starts == self.child_stops
 
@@ -76,6 +83,18 @@ class CoverTree:
         """The nodes directly below these nodes."""
         return ranges(self.child_starts[nodes], self.child_stops[nodes])
 
+    def leaves(self, nodes: np.ndarray) -> np.ndarray:
+        """The leaves at or below these nodes, in the order of their points."""
+        while not self.is_leaf[nodes].all():
+            nodes = np.append(nodes[self.is_leaf[nodes]], self.children(nodes))
+        return nodes[np.argsort(self.starts[nodes])]
+
+    def _falls_apart(self, start: int, stop: int, radius: float) -> bool:
+        """Whether these points are a few clusters, each much tighter than they are together."""
+        points = self.points[self.order[start:stop]]
+        centres, nearest = farthest_first(points, 0, _FANOUT, radius / 4)
+        return np.linalg.norm(points - points[centres][nearest], axis=1).max() <= radius / 4
+
     def _divide(self, centre: int, start: int, stop: int, radius: float, fanout: int) -> list[tuple[int, int, int]]:
         if radius == 0:
             middle = (start + stop) // 2
@@ -91,8 +110,8 @@ class DualTreeSearch:
     """The ``k`` highest inner products of each query with the data, ties to the smaller id.
 
     ``floors`` are scores that each query is known to reach ``k`` times elsewhere; lower ones are not
-    looked for. Data with a query's own id is skipped. ``scores`` and ``ids`` have a row per query, best
-    first, padded with :data:`NO_SCORE`. ``compared`` counts the inner products that were needed.
+    looked for. ``scores`` and ``ids`` have a row per query, best first, padded with :data:`NO_SCORE`.
+    ``compared`` counts the inner products that were needed, those between centres included.
     """
 
     def __init__(self, queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray) -> None:
@@ -102,34 +121,58 @@ class DualTreeSearch:
         self.compared = 0
         longest = [np.linalg.norm(tree.points, axis=1).max() for tree in (queries, data)]
         self._doubles_are_exact = longest[0] * longest[1] < 2**52
-        pending = [(0, np.array([0]))]
+        pending = [(np.array([0]), np.array([0]))]
         while pending:
             group, nodes = pending.pop()
-            nodes, bounds = self._descend(group, nodes)
-            if queries.is_leaf[group]:
-                self._scan(group, nodes, bounds)
-            elif len(nodes):
-                pending += [(child, nodes) for child in queries.children(np.array([group]))]
-
-    def _descend(self, group: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            if not len(nodes := self._descend(group, nodes)):
+                continue
+            children = group if queries.is_leaf[group] else queries.children(group)
+            is_large = ~queries.is_leaf[children] & (queries.sizes[children] > _QUERIES_PER_SCAN)
+            pending += [(child, nodes) for child in children[is_large, None]]
+            groups, leaves = queries.leaves(children[~is_large]), data.leaves(nodes)
+            scans = queries.sizes[groups].cumsum() // _QUERIES_PER_SCAN
+            for scan in np.unique(scans):
+                self._scan(groups[scans == scan], leaves)
+
+    def _descend(self, group: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Open the data nodes down to the group's scale, dropping those that cannot reach its worst score."""
-        queries, data = self._queries, self._data
-        worst = self._floors[queries.members(np.array([group]))].min()
+        data, worst = self._data, self._worst(group)
         while True:
-            bounds = score_bounds(queries.centres[group], queries.radii[group], data.centres[nodes], data.radii[nodes])
-            nodes, bounds = nodes[bounds >= worst], bounds[bounds >= worst]
-            too_wide = ~data.is_leaf[nodes] & (queries.is_leaf[group] | (data.radii[nodes] > queries.radii[group]))
+            nodes = nodes[self._bounds(group, nodes)[0] >= worst]
+            too_wide = ~data.is_leaf[nodes] & (data.radii[nodes] > self._queries.radii[group])
             if not too_wide.any():
-                return nodes, bounds
+                return nodes
             nodes = np.concatenate([nodes[~too_wide], data.children(nodes[too_wide])])
 
-    def _scan(self, group: int, leaves: np.ndarray, bounds: np.ndarray) -> None:
-        """Score the most promising leaves first, so that the group's worst score rises and prunes the rest."""
-        rows, waiting, step = self._queries.members(np.array([group])), np.argsort(-bounds), 1
-        while len(waiting):
-            self._offer(rows, self._data.members(leaves[waiting[:step]]))
-            waiting, step = waiting[step:], min(4 * step, _LEAVES_PER_STEP)
-            waiting = waiting[bounds[waiting] >= self._floors[rows].min()]
+    def _scan(self, groups: np.ndarray, leaves: np.ndarray) -> None:
+        """Search these data leaves for these query leaves. Each first tries the most promising, to raise its floor."""
+        bounds, sizes = self._bounds(groups, leaves), self._data.sizes[leaves]
+        promises, tried = self._queries.centres[groups] @ self._data.centres[leaves].T, np.zeros(len(groups), np.int64)
+        while len(hungry := np.flatnonzero(tried < min(self._k, sizes.sum()))):
+            best = promises[hungry].argmax(axis=1)
+            promises[hungry, best] = -np.inf
+            tried[hungry] += sizes[best]
+        self._visit(groups, leaves, np.where(promises == -np.inf, bounds, -np.inf))
+        self.scores[self._queries.members(groups)] = NO_SCORE
+        self._visit(groups, leaves, bounds)
+
+    def _visit(self, groups: np.ndarray, leaves: np.ndarray, bounds: np.ndarray) -> None:
+        """Multiply out the pairs of leaves whose bound reaches the group's worst score; if most do, all at once."""
+        for first in range(0, len(leaves), _LEAVES_PER_STEP):
+            survives = bounds[:, first : first + _LEAVES_PER_STEP] >= self._worst(groups)[:, None]
+            visited = np.flatnonzero(survives.any(axis=0))
+            for together in [visited] if survives.mean() > 0.5 else visited[:, None]:
+                rows = self._queries.members(groups[survives[:, together].any(axis=1)])
+                self._offer(rows, self._data.members(leaves[first + together]))
+
+    def _worst(self, groups: np.ndarray) -> np.ndarray:
+        starts = bounds_of(self._queries.sizes[groups])[:-1]
+        return np.minimum.reduceat(self._floors[self._queries.members(groups)], starts)
+
+    def _bounds(self, groups: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        queries, data = self._queries, self._data
+        self.compared += len(groups) * len(nodes)
+        return score_bounds(queries.centres[groups], queries.radii[groups], data.centres[nodes], data.radii[nodes])
 
     def _offer(self, rows: np.ndarray, columns: np.ndarray) -> None:
         ids, scores = self._data.ids[columns], self._products(rows, columns)
@@ -138,7 +181,7 @@ class DualTreeSearch:
         open_rows, open_columns = in_reach.any(axis=1), in_reach.any(axis=0)
         by_id = np.flatnonzero(open_columns)[np.argsort(ids[open_columns])]
         rows, ids, scores = rows[open_rows], ids[by_id], scores.take(by_id, axis=1)[open_rows].astype(np.int64)
-        scores[(ids == self._queries.ids[rows, None]) | (scores < self._floors[rows, None])] = NO_SCORE
+        scores[scores < self._floors[rows, None]] = NO_SCORE
         every_row, best_scores, best_ids = np.arange(len(rows)), [self.scores[rows]], [self.ids[rows]]
         for _ in range(min(self._k, len(ids))):
             best = scores.argmax(axis=1)

@@ -1,10 +1,11 @@
 """Exact top-k inner-product search with two cover trees, one over the queries and one over the data.
 
-Spark holds the top level of both. Centres from a bounded sample cut the data into *cells* and, with
-fewer of the same centres, the queries into *groups*. Each query first searches one block of its own
-cell, which gives a floor under its kth score. A group then meets only the cells that, by the two
-covering radii, could reach its worst floor. Each task grows the trees further over one block of either
-side and goes on pruning; see :mod:`cashtide.llm.cover_tree`.
+Spark holds the top level of both. Centres from a bounded sample cut both sides into *cells*, which are laid
+end to end and dealt into blocks: small cells share a task, and a crowded one spans many. Each query first
+searches one block of its own cell, which gives a floor under its kth score. The queries of a cell then go
+only to the data that, by the two covering radii, could reach their worst floor. Each task grows the trees
+further, the queries' until its leaves are as tight as the data's, and goes on pruning; see
+:mod:`cashtide.llm.cover_tree`.
 
 How much is pruned depends on the data. Clustered vectors skip most pairs; vectors spread evenly in many
 dimensions skip none, and cost what a blocked matrix product does.
@@ -13,29 +14,32 @@ dimensions skip none, and cost what a blocked matrix product does.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import derive, literal, named
+from cashtide.llm.arrays import bounds_of
 from cashtide.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch, farthest_first, score_bounds
-from cashtide.llm.frames import ship_library, stored, with_fields
-from cashtide.llm.vectors import IS_FINITE, as_matrix
+from cashtide.llm.frames import first_per_key, ship_library, stored, with_fields
+from cashtide.llm.vectors import IS_FINITE, as_matrix, matrix_width
 from cashtide.sources.tables import no_rows
 
 # These bound all that is fetched or broadcast: the sample, a row per cell, and a row per pair of cells.
 MAX_CELLS = 512
 SAMPLE_SIZE = 4096
-# A block of vectors takes up about 16 MB at most.
+# A block of vectors, or the sample, takes up about 16 MB at most.
 BLOCK_COMPONENTS = 2 * 1024**2
 
 _SMALLEST_BLOCK = 4096
-# Each leaf of queries gathers the data that it cannot prune, so those leaves are the larger ones.
-_QUERY_LEAF, _DATA_LEAF = 512, 128
-_RESULT = "query_id long, rank int, vec_id long, score long"
-_HITS = "query long, query_id long, vec_id long, score long"
+_CELLS_PER_BLOCK = 32
+_HITS = "query long, query_id long, vec_id long, score long, is_own boolean"
 
 
 def quantise(embeddings: DataFrame, scale: float = 256.0) -> DataFrame:
@@ -47,129 +51,164 @@ def quantise(embeddings: DataFrame, scale: float = 256.0) -> DataFrame:
     return embeddings.where(IS_FINITE).selectExpr("vec_id", vector)
 
 
-def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5, block_size: int | None = None) -> DataFrame:
+def top_inner_products(
+    queries: DataFrame, data: DataFrame, k: int = 5, block_size: int | None = None, compared: Accumulator | None = None
+) -> DataFrame:
     """For each query, the ``k`` rows of ``data`` with the highest inner product, or all if there are fewer.
 
     Both have ``vec_id`` and an integer ``vector``, as from :func:`quantise`. The result has ``query_id``,
-    ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller ``vec_id``, and rows with the
-    query's own id are skipped. A task holds about ``block_size`` vectors of either side. A block is shuffled
-    once for each block that it meets, so by default they are as large as :data:`BLOCK_COMPONENTS` allows
-    while every core still gets one. The size does not change the result.
-
-    Rows without an id, without a vector or with a null component take no part. Shorter vectors are
-    filled up with zeros. A repeated query gets its list once for each row, and a repeated data row can
-    take several ranks. Scores are exact, and stop at the limits of 64 bits. No rows on either side give
-    no rows, and other columns are ignored.
+    ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller ``vec_id``. The query's own row is
+    skipped: one row equal to it in id and vector. A task holds about ``block_size`` vectors of either side. A
+    row is shuffled once for each block that it meets, so by default they are as large as :data:`BLOCK_COMPONENTS`
+    allows while every core still gets one. The size does not change the result. ``compared`` counts the inner
+    products that the tasks compute, which shows how well the data prunes.
+
+    Rows without an id, without a vector or with a null component take no part. Shorter vectors count as filled
+    up with zeros, but a very long one does not widen the others. A repeated query gets its list once for each
+    row, and a repeated data row can take several ranks. Scores are exact, and stop at the limits of 64 bits.
+    No rows on either side give no rows, and other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    spark = data.sparkSession
-    ship_library(spark)
-    queries, data = _usable(queries), _usable(data)
-    both = derive(queries, is_query="true").unionByName(derive(data, is_query="false"))
-    asked, size, width = both.selectExpr("count_if(is_query)", "count_if(NOT is_query)", "max(size(vector))").first()
-    if not (asked and size):
-        return no_rows(spark, _RESULT)
-    per_core = max(_SMALLEST_BLOCK, math.ceil(size / spark.sparkContext.defaultParallelism))
-    block_size = block_size or min(per_core, math.ceil(BLOCK_COMPONENTS / max(width, 1)))
-
-    sample = as_matrix(data.orderBy(F.xxhash64("vec_id", "vector")).limit(SAMPLE_SIZE).toArrow()["vector"], width)
-    centres = sample[farthest_first(sample, 0, min(MAX_CELLS, math.ceil(size / block_size)))[0]]
-    data = stored(derive(_place(data, centres, "cell"), row="monotonically_increasing_id()"))
-    cells = _summarise(data, "cell", block_size)
-    data = _in_blocks(data, cells, "cell")
-
-    queries = _place(_place(queries, centres, "cell"), centres[: math.ceil(asked / block_size)], "group")
-    queries = stored(derive(queries, row="monotonically_increasing_id()"))
-    queries = stored(_with_floors(queries, data, k, width, block_size))
-    groups = _summarise(queries, "group", block_size, worst="min(floor)")
-
-    pairs = F.broadcast(spark.createDataFrame(_surviving_pairs(centres, groups, cells)))
-    asking = _in_blocks(queries, groups, "group").join(pairs, "group")
-    hits = _search_tiles(
-        derive(asking, cell_block="explode(sequence(0L, cell_blocks - 1))"),
-        derive(data.join(pairs, "cell"), group_block="explode(sequence(0L, group_blocks - 1))"),
-        ["group", "group_block", "cell", "cell_block"],
-        k,
-        width,
+    ship_library(data.sparkSession)
+    queries, data = stored(derive(_usable(queries), row="monotonically_increasing_id()")), _usable(data)
+    # One more is found than asked for, as the query's own row may be among them.
+    searches = (_Search(k + 1, width, compared).run(*sides, block_size) for *sides, width in _by_width(queries, data))
+    hits = reduce(DataFrame.union, searches, no_rows(data.sparkSession, _HITS))
+    return (
+        first_per_key(hits, "query", "score DESC, vec_id", k + 1)
+        .transform(derive, own_rank=f"min(IF(is_own, rank, {k + 1})) OVER (PARTITION BY query)")
+        .where("rank != own_rank")
+        .selectExpr("query_id", "rank - int(rank > own_rank) AS rank", "vec_id", "score")
     )
-    rank = "row_number() OVER (PARTITION BY query ORDER BY score DESC, vec_id) AS rank"
-    return hits.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    return rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)").selectExpr(
-        "bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector"
-    )
-
-
-def _place(rows: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
-    """Add the number of the nearest centre as ``name``, and the ``distance`` to it."""
-
-    @F.arrow_udf(f"{name} long, distance double")
+    usable = rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+    typed = usable.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
+    return derive(typed, identity="xxhash64(vec_id, vector)")
+
+
+def _by_width(queries: DataFrame, data: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, int]]:
+    """Parts of both sides that hold every pair once, each with a width beyond which one side has only zeros."""
+    while not (queries.isEmpty() or data.isEmpty()):
+        width = matrix_width(queries.select("vector").union(data.select("vector")), "vector")
+        is_long = F.size("vector") > width
+        yield queries.where(~is_long), data, width
+        if not (queries := queries.where(is_long)).isEmpty():
+            yield queries, data.where(~is_long), width
+        data = data.where(is_long)
+
+
+class _Cells:
+    """Stored ``rows`` that have a ``cell``, each dealt into a ``block``, and a ``summary`` of each cell."""
+
+    def __init__(self, rows: DataFrame, block_size: int, **more: str) -> None:
+        measures = named(radius="max(distance)", members="count(*)", **more)
+        self.summary = rows.groupBy("cell").agg(*measures).toArrow().sort_by("cell")
+        self.numbers, self.radii = self.summary["cell"].to_numpy(), self.summary["radius"].to_numpy()
+        bounds = bounds_of(self.summary["members"].to_numpy())
+        self.first_blocks, self.last_blocks = bounds[:-1] // block_size, (bounds[1:] - 1) // block_size
+        self.middle_blocks = (bounds[:-1] + bounds[1:]) // 2 // block_size
+        spans = {"start": bounds[:-1], "members": np.diff(bounds), "middle_block": self.middle_blocks}
+        block = f"(start + pmod(xxhash64(row), members)) DIV {block_size}"
+        self.rows = derive(_attach(rows, cell=self.numbers, **spans), block=block)
+
+    def sent(self, meets: np.ndarray, first_blocks: np.ndarray, last_blocks: np.ndarray) -> DataFrame:
+        """Each row once for every ``other_block`` in the spans of the other side's cells that its cell ``meets``."""
+        reached = np.maximum.accumulate(np.where(meets, last_blocks + 1, 0), axis=1)
+        firsts = np.maximum(first_blocks, np.pad(reached[:, :-1], [(0, 0), (1, 0)]))
+        own, other = np.nonzero(meets & (firsts <= last_blocks))
+        spanned = _attach(self.rows, cell=self.numbers[own], first=firsts[own, other], last=last_blocks[other])
+        return derive(spanned, other_block="explode(sequence(first, last))")
+
+
+@dataclass(frozen=True)
+class _Search:
+    """A search for the ``k`` best hits by the first ``width`` components."""
+
+    k: int
+    width: int
+    compared: Accumulator | None
+
+    def run(self, queries: DataFrame, data: DataFrame, block_size: int | None) -> DataFrame:
+        """Hits among which are the best of each query."""
+        spark, size, fitting = data.sparkSession, data.count(), math.ceil(BLOCK_COMPONENTS / self.width)
+        if not size or queries.isEmpty():
+            return no_rows(spark, _HITS)
+        per_core = max(_SMALLEST_BLOCK, math.ceil(size / spark.sparkContext.defaultParallelism))
+        block_size = block_size or min(per_core, fitting)
+        sample = data.orderBy("identity").limit(min(SAMPLE_SIZE, fitting)).select(F.slice("vector", 1, self.width))
+        centres = _centres(as_matrix(sample.toArrow()[0], self.width), 1 + _CELLS_PER_BLOCK * size // block_size)
+
+        queries = stored(_place(queries, centres))
+        offered = _Cells(stored(derive(_place(data, centres), row="monotonically_increasing_id()")), block_size)
+        asking = _Cells(stored(self._with_floors(queries, offered, block_size)), block_size, worst="min(floor)")
+        bounds = score_bounds(centres[asking.numbers], asking.radii, centres[offered.numbers], offered.radii)
+        meets = bounds >= asking.summary["worst"].to_numpy()[:, None]
+        return self._in_tiles(
+            asking.sent(meets, offered.first_blocks, offered.last_blocks),
+            offered.sent(meets.T, asking.first_blocks, asking.last_blocks),
+        )
+
+    def _with_floors(self, queries: DataFrame, offered: _Cells, block_size: int) -> DataFrame:
+        """Add each query's ``floor``: its kth score in the middle block of its cell, if it has as many there."""
+        asking = _Cells(derive(queries, floor=f"{NO_SCORE}L"), block_size)
+        meets = asking.numbers[:, None] == offered.numbers
+        nearby = self._in_tiles(
+            asking.sent(meets, offered.middle_blocks, offered.middle_blocks),
+            offered.sent(meets.T, asking.first_blocks, asking.last_blocks).where("block = middle_block"),
+        )
+        kth_score = f"IF(count(*) = {self.k}, min(score), NULL)"
+        floors = nearby.groupBy(F.col("query").alias("row")).agg(*named(floor=kth_score))
+        return derive(queries.join(floors, "row", "left"), floor=f"coalesce(floor, {NO_SCORE}L)")
+
+    def _in_tiles(self, queries: DataFrame, data: DataFrame) -> DataFrame:
+        """Each query's best hits in each block of data that it was sent to."""
+
+        def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+            offered = offered.sort_by("vec_id")
+            scores, places = self._best(asking, offered) if len(asking) and len(offered) else np.empty((2, 0, 0), int)
+            hit = scores != NO_SCORE
+            query, found = asking.drop("vector").take(np.nonzero(hit)[0]), offered.drop("vector").take(places[hit])
+            is_own = query["identity"].to_numpy() == found["identity"].to_numpy()
+            columns = [query["row"], query["vec_id"], found["vec_id"], scores[hit], is_own]
+            return pa.table(columns, ["query", "query_id", "vec_id", "score", "is_own"])
+
+        shared, tile = ["vec_id", "identity", "vector"], ["query_block", "data_block"]
+        asking = queries.selectExpr("block AS query_block", "other_block AS data_block", *shared, "row", "floor")
+        offered = data.selectExpr("other_block AS query_block", "block AS data_block", *shared)
+        return asking.groupBy(*tile).cogroup(offered.groupBy(*tile)).applyInArrow(search, _HITS)
+
+    def _best(self, asking: pa.Table, offered: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        queries, data = (as_matrix(side["vector"], self.width, np.int64) for side in (asking, offered))
+        data_tree = CoverTree(np.arange(len(data)), data)
+        leaf_radius = np.median(data_tree.radii[data_tree.is_leaf])
+        query_tree = CoverTree(np.arange(len(queries)), queries, leaf_radius=leaf_radius)
+        found = DualTreeSearch(query_tree, data_tree, self.k, asking["floor"].to_numpy())
+        if self.compared is not None:
+            self.compared.add(found.compared)
+        return found.scores, found.ids
+
+
+def _centres(sample: np.ndarray, cells: int) -> np.ndarray:
+    """Centres for so many cells, in an order that keeps neighbours together."""
+    centres = sample[farthest_first(sample, 0, min(MAX_CELLS, cells))[0]]
+    return centres[CoverTree(np.arange(len(centres)), centres, leaf_size=1).order]
+
+
+def _place(rows: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Cut the vectors to the centres' width, and add the nearest one's number as ``cell`` and the ``distance``."""
+
+    @F.arrow_udf("cell long, distance double")
     def nearest_centre(vectors: pa.Array) -> pa.Array:
         points = as_matrix(vectors, centres.shape[1])
         nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
         distances = np.linalg.norm(points - centres[nearest], axis=1)
-        return pa.StructArray.from_arrays([nearest, distances], [name, "distance"])
-
-    return with_fields(rows, nearest_centre("vector"))
+        return pa.StructArray.from_arrays([nearest, distances], ["cell", "distance"])
 
+    return with_fields(derive(rows, vector=f"slice(vector, 1, {centres.shape[1]})"), nearest_centre("vector"))
 
-def _summarise(rows: DataFrame, node: str, block_size: int, **more: str) -> pa.Table:
-    """The covering radius and the number of blocks of each top-level node."""
-    summary = named(radius="max(distance)", blocks=f"ceil(count(*) / {block_size})", **more)
-    return rows.groupBy(node).agg(*summary).toArrow()
 
-
-def _in_blocks(rows: DataFrame, nodes: pa.Table, node: str) -> DataFrame:
-    """Deal the rows of each top-level node into its blocks, so that a crowded node is shared among tasks."""
-    counts = F.broadcast(rows.sparkSession.createDataFrame(nodes.select([node, "blocks"])))
-    return derive(rows.join(counts, node), **{f"{node}_block": "pmod(xxhash64(row), blocks)"}).drop("blocks")
-
-
-def _with_floors(queries: DataFrame, data: DataFrame, k: int, width: int, block_size: int) -> DataFrame:
-    """Add each query's ``floor``: its kth score in the first block of its cell, if it has as many there."""
-    crowds = _summarise(queries, "cell", block_size)
-    counts = F.broadcast(data.sparkSession.createDataFrame(crowds.select(["cell", "blocks"])))
-    nearby = _search_tiles(
-        derive(_in_blocks(queries, crowds, "cell"), floor=f"{NO_SCORE}L"),
-        derive(data.where("cell_block = 0").join(counts, "cell"), cell_block="explode(sequence(0L, blocks - 1))"),
-        ["cell", "cell_block"],
-        k,
-        width,
-    )
-    floors = nearby.groupBy(F.col("query").alias("row")).agg(*named(floor=f"IF(count(*) = {k}, min(score), NULL)"))
-    return derive(queries.drop("cell").join(floors, "row", "left"), floor=f"coalesce(floor, {NO_SCORE}L)")
-
-
-def _surviving_pairs(centres: np.ndarray, groups: pa.Table, cells: pa.Table) -> pa.Table:
-    """The groups and cells that must meet."""
-    cell_centres, cell_radii = centres[cells["cell"].to_numpy()], cells["radius"].to_numpy()
-    reachable = [
-        score_bounds(centres[group["group"]], group["radius"], cell_centres, cell_radii) >= group["worst"]
-        for group in groups.to_pylist()
-    ]
-    groups, cells = (nodes.take(places) for nodes, places in zip((groups, cells), np.nonzero(reachable)))
-    columns = [groups["group"], groups["blocks"], cells["cell"], cells["blocks"]]
-    return pa.table(columns, ["group", "group_blocks", "cell", "cell_blocks"])
-
-
-def _search_tiles(queries: DataFrame, data: DataFrame, tile: list[str], k: int, width: int) -> DataFrame:
-    """Each query's best hits among the data that has the same ``tile`` columns."""
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        scores, ids = np.full((2, len(asking), k), NO_SCORE)
-        if len(asking) and len(offered):
-            trees = [
-                CoverTree(side["vec_id"].to_numpy(), as_matrix(side["vector"], width, np.int64), leaf_size)
-                for side, leaf_size in ((asking, _QUERY_LEAF), (offered, _DATA_LEAF))
-            ]
-            found = DualTreeSearch(*trees, k, asking["floor"].to_numpy())
-            scores, ids = found.scores, found.ids
-        hit = scores != NO_SCORE
-        asked = asking.select(["row", "vec_id"]).take(np.nonzero(hit)[0])
-        return pa.table({"query": asked["row"], "query_id": asked["vec_id"], "vec_id": ids[hit], "score": scores[hit]})
-
-    asking = queries.select(*tile, "row", "vec_id", "vector", "floor").groupBy(*tile)
-    return asking.cogroup(data.select(*tile, "vec_id", "vector").groupBy(*tile)).applyInArrow(search, _HITS)
+def _attach(rows: DataFrame, **per_cell: np.ndarray) -> DataFrame:
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(per_cell))), "cell")

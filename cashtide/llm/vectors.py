@@ -6,17 +6,43 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
+from pyspark.sql import DataFrame
+
+from cashtide.llm.arrays import flattened, ranges
 
 IS_FINITE = "coalesce(forall(embedding, x -> abs(x) < double('Infinity')), false)"
 
+_MAX_PADDING = 4
+
+
+def matrix_width(rows: DataFrame, column: str) -> int:
+    """The length of the longest vector, leaving out any that would make all others several times as wide."""
+    longest, mean = rows.selectExpr(f"coalesce(max(size({column})), 0)", f"coalesce(avg(size({column})), 0)").first()
+    if longest > _MAX_PADDING * mean:
+        [longest] = rows.where(f"size({column}) <= {_MAX_PADDING * mean}").selectExpr(f"max(size({column}))").first()
+    return max(longest, 1)
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: DTypeLike = np.float64) -> np.ndarray:
-    """A row for each vector. Those shorter than ``width`` are filled up with zeros."""
-    matrix = np.zeros((len(vectors), width), dtype)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
+    """A row for each vector: its first ``width`` components, filled up with zeros."""
+    values, bounds = flattened(vectors)
+    lengths, matrix = np.minimum(np.diff(bounds), width), np.zeros((len(vectors), width), dtype)
+    if lengths.sum() < len(values):
+        values = values[ranges(bounds[:-1], bounds[:-1] + lengths)]
+    matrix[np.arange(width) < lengths[:, None]] = values
     return matrix
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:
     """A list for each row."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def inner_products(left: pa.Array, right: pa.Array, width: int) -> np.ndarray:
+    """Every left vector times every right one. Only those longer than ``width`` pay for what lies beyond it."""
+    products = as_matrix(left, width) @ as_matrix(right, width).T
+    rows, columns = (np.flatnonzero(side.value_lengths().to_numpy() > width) for side in (left, right))
+    if len(rows) and len(columns):
+        rests = pc.list_slice(left.take(rows), width), pc.list_slice(right.take(columns), width)
+        products[np.ix_(rows, columns)] += inner_products(*rests, 2 * width)
+    return products

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from cashtide.llm import search
 from cashtide.llm.cover_tree import LARGEST_SCORE, NO_SCORE, CoverTree, DualTreeSearch
 from cashtide.llm.jobs import nearest_embeddings
 from cashtide.llm.search import quantise, top_inner_products
@@ -21,7 +22,10 @@ def clustered(count, seed=0):
 
 def best_directly(queries, data, k):
     for query_id, query in queries:
-        scores = ((sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in data if vec_id != query_id)
+        others = list(data)
+        if (query_id, query) in others:
+            others.remove((query_id, query))
+        scores = ((sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others)
         ranked = sorted((-min(max(score, -LARGEST_SCORE), LARGEST_SCORE), vec_id) for score, vec_id in scores)
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(ranked[:k], 1))
 
@@ -41,11 +45,34 @@ def test_clustered_data_is_searched_exactly_with_few_comparisons():
     ids, vectors = np.arange(3000), clustered(3000)
     trees = CoverTree(ids[:60], vectors[:60], leaf_size=4), CoverTree(ids, vectors, leaf_size=16)
     found = DualTreeSearch(*trees, 5, np.full(60, NO_SCORE))
-    rows = list(enumerate(vectors.tolist()))
-    assert list(zip(found.ids.flat, found.scores.flat)) == [hit[2:] for hit in best_directly(rows[:60], rows, 5)]
+    expected = best_directly([(None, vector) for vector in vectors[:60].tolist()], list(enumerate(vectors.tolist())), 5)
+    assert list(zip(found.ids.flat, found.scores.flat)) == [hit[2:] for hit in expected]
     assert found.compared < 0.15 * 60 * 3000
 
 
+@pytest.mark.parametrize("count", [3000, 20_000])
+def test_default_settings_compute_few_products_on_clustered_rows(spark, count):
+    random, compared = np.random.default_rng(count), spark.sparkContext.accumulator(0)
+    vectors = random.integers(-200, 200, (100, 64))[random.integers(100, size=count)] + random.integers(-4, 5, (count, 64))
+    data = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+    found = sorted(top_inner_products(data.where("vec_id % 50 = 0"), data, compared=compared).collect())
+    scores = np.where(np.arange(count) == np.arange(0, count, 50)[:, None], -(2**62), vectors[::50] @ vectors.T)
+    assert [hit.vec_id for hit in found] == np.argsort(-scores, kind="stable")[:, :5].ravel().tolist()
+    assert 0 < compared.value < 0.2 * scores.size
+
+
+def test_a_few_very_long_vectors_widen_only_each_other(spark):
+    rows = [*enumerate(clustered(500).tolist()), (600, [9] * 100_000), (601, [0] * 99_999 + [10**7]), (602, [3] * 2000)]
+    vectors = frame(spark, SCHEMA, rows)
+    assert [(side.count(), width) for _, side, width in search._by_width(vectors, vectors)] == [
+        (503, 8),
+        (500, 8),
+        (3, 100_000),
+    ]
+    found = top_inner_products(vectors.where("vec_id >= 490"), vectors)
+    assert_same_rows(found.collect(), best_directly(rows[490:], rows, 5))
+
+
 def test_cells_and_blocks_lose_no_hit_and_break_no_tie(spark):
     vectors = [*clustered(400).tolist(), *[[900] * 8] * 200, *[[0] * 8] * 3]
     data = list(zip(np.random.default_rng(2).permutation(len(vectors)).tolist(), vectors))
@@ -55,7 +82,7 @@ def test_cells_and_blocks_lose_no_hit_and_break_no_tie(spark):
 
 def test_odd_rows_huge_scores_and_too_few_candidates(spark):
     usable = [(1, [2**31 + 1, 3]), (2, [2**31 - 1, -1]), (3, [-(2**62), 0])]
-    usable += [(4, [7]), (4, [7]), (5, []), (-6, [1, 1, 1])]
+    usable += [(4, [7]), (4, [7]), (4, [8]), (5, []), (-6, [1, 1, 1])]
     rows = [(*row, 0, "") for row in [*usable, (None, [1, 1]), (7, None), (8, [1, None])]]
     vectors = frame(spark, f"{SCHEMA}, cell int, score string", rows)
     assert_same_rows(top_inner_products(vectors, vectors, k=10).collect(), best_directly(usable, usable, 10))
