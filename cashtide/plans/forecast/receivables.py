@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.operators.cleaning import ACCOUNT, LEDGER_KEYS, STAFF, with_date_parts
@@ -39,7 +41,7 @@ def publish_receivables(
     outputs: Outputs,
     settings: Settings = DEFAULTS,
 ) -> dict[str, Published]:
-    """Predict a cleaned ledger's open invoices and write the nine receivables outputs.
+    """Predict a cleaned ledger's open invoices and release the nine receivables outputs.
 
     ``weekdays`` and ``delays`` are its weekday profile and delay profiles. They are read several
     times, so they should be stored.
@@ -47,12 +49,12 @@ def publish_receivables(
     ladders = delay_ladders(at_grain(delays, ACCOUNT), settings)
     habits = PaymentHabits(ladders, weekdays_from_profile(weekdays))
 
-    def publish_profiles() -> dict[str, Published]:
-        return outputs.publish(csv={"weekday_profile": weekdays, **grain_outputs(delays)})
+    def publish_profiles(draft: Outputs) -> dict[str, Published]:
+        return draft.publish(csv={"weekday_profile": weekdays, **grain_outputs(delays)})
 
-    def publish_predictions() -> dict[str, Published]:
+    def publish_predictions(draft: Outputs) -> dict[str, Published]:
         with materialized(predict_payments(ledger, settings, habits)) as detail:
-            return outputs.publish(
+            return draft.publish(
                 tables={"receivables_dashboard": receivables_rows(detail)},
                 stamped_csv={
                     "predict_open_invoices": unpack_extra_columns(with_date_parts(detail), ledger),
@@ -60,7 +62,9 @@ def publish_receivables(
                 },
             )
 
-    profiles, predictions = concurrently(outputs.spark, publish_profiles, publish_predictions)
+    with outputs.release() as draft:
+        halves = (partial(publish, draft) for publish in (publish_profiles, publish_predictions))
+        profiles, predictions = concurrently(outputs.spark, *halves)
     return profiles | predictions
 
 

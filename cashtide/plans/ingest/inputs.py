@@ -52,8 +52,8 @@ def prepare_exports(
     }
     with Exports(lines, list(steps)) as exports:
         if strict and (empty := sorted({feed.name for feed in steps} - exports.feeds_with_records())):
-            refused = outputs.table("refused_quarantine")
-            refused.replace(exports.rejected())
+            refused = outputs.immediate().table("refused_quarantine")
+            refused.write(exports.rejected())
             raise EmptyFeedError(empty, refused.path)
         tables = {
             f"prepared/{feed.name}": clean(exports.accepted(feed, keep=(), extras=True))

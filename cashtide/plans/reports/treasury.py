@@ -108,10 +108,11 @@ def combined_dashboard(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, outputs: Outputs | None = None
 ) -> DataFrame:
     """Publish the planned invoices as one dashboard, and with the open invoices as the final one."""
-    outputs = outputs or Outputs(spark)
-    both = outputs.table("final_dashboard").replace(full_dashboard(read_books(spark, data_dir, settings), settings))
-    outputs.table("forecast_dashboard").replace(both.where(f"type = {PLANNED}"))
-    return both
+    rows = full_dashboard(read_books(spark, data_dir, settings), settings)
+    with (outputs or Outputs(spark)).release() as draft:
+        final = draft.publish({"final_dashboard": rows})["final_dashboard"]
+        draft.table("forecast_dashboard").write(final.rows.where(f"type = {PLANNED}"))
+    return final.rows
 
 
 def week_weekday_pivot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,71 +2,89 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from copy import copy
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cashtide.session import concurrently, hadoop_path, list_folder, new_folder
+from cashtide.session import concurrently, new_folder
+from cashtide.sources.releases import Release, finish_release, path_exists
 from cashtide.sources.tables import Table, read_folders, write_folder
 
 STAMP_FORMAT = "%d_%m_%y_%H_%M_%S"
 
 
-class Published(NamedTuple):
-    """An output as read back after writing, whether its name ends in the run time, and its folder."""
-
-    rows: DataFrame
-    stamped: bool
-    path: str
-
-
 class Output:
     """A Parquet or CSV output whose files lie directly in the folder ``path``, where any tool can open them.
 
-    New rows are written aside. When they are complete, the folder is moved to ``_history`` next to it and
-    they are moved into its place, so it never holds part of a run or rows of two. Nothing is deleted. If a
-    job stops between the two moves, :meth:`read` gives the previous rows until it is run again.
+    New rows are written aside and moved there by a :class:`~cashtide.sources.releases.Release` of the output
+    ``folder``, by default the one that holds ``path``. Without ``release``, each replacement is one of its own.
+    The address thus never holds part of a run or rows of two, and what it held goes to ``_history`` next to it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        folder: str | None = None,
+        release: Release | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.file_format = file_format
-        parent, _, name = path.rpartition("/")
-        self._history = f"{parent}/_history/{name}"
+        self._folder = folder or path.rpartition("/")[0]
+        self._name = path.removeprefix(f"{self._folder}/")
+        self._release = release
 
     def exists(self) -> bool:
-        """Whether rows lie at the address."""
-        file_system, location = hadoop_path(self.spark, self.path)
-        return file_system.exists(location)
+        """Whether there are rows to :meth:`read`."""
+        return path_exists(self.spark, self._latest())
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """The latest rows. Without ``schema``, all columns of a CSV output are strings."""
-        folders = [] if self.exists() else self._superseded()[-1:]
-        return read_folders(self.spark, folders or [self.path], self.file_format, schema)
+        """The latest rows, also if their release was interrupted. Without ``schema``, CSV columns are strings."""
+        return read_folders(self.spark, [self._latest()], self.file_format, schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Put ``rows`` at the address, and return them as read back."""
-        staged = f"{self._history}/staged-{uuid.uuid4().hex}"
-        write_folder(rows, staged, self.file_format)
-        if self.exists():
-            number = max((int(folder.rpartition("/")[2]) for folder in self._superseded()), default=0) + 1
-            self._move(self.path, f"{self._history}/{number:06d}")
-        self._move(staged, self.path)
+        """Like :meth:`write`, and return the rows as read back."""
+        self.write(rows)
         return self.read(rows.schema)
 
-    def _superseded(self) -> list[str]:
-        return [f"{self._history}/{name}" for name in sorted(list_folder(self.spark, self._history)) if name.isdigit()]
+    def write(self, rows: DataFrame) -> None:
+        """Put ``rows`` at the address, at once or when the release is committed."""
+        release = self._release or Release(self.spark, self._folder)
+        write_folder(rows, release.staged(self._name), self.file_format)
+        release.names.append(self._name)
+        if self._release is None:
+            release.commit()
+
+    def _latest(self) -> str:
+        release = self._release or Release.pending(self.spark, self._folder)
+        return release.staged(self._name) if release and release.holds(self._name) else self.path
+
+
+@dataclass(frozen=True)
+class Published:
+    """An output that has been written, and whether its name ends in the run time."""
+
+    output: Output
+    schema: StructType
+    stamped: bool = False
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows, read from where they lie now. Ask again after their release has been committed."""
+        return self.output.read(self.schema)
 
-    def _move(self, source: str, target: str) -> None:
-        file_system, location = hadoop_path(self.spark, source)
-        if not file_system.rename(location, hadoop_path(self.spark, target)[1]):
-            raise OSError(f"Could not move {source} to {target}")
+    @property
+    def path(self) -> str:
+        """The output's address."""
+        return self.output.path
 
 
 class Outputs:
@@ -82,6 +100,25 @@ class Outputs:
         self.spark = spark
         self.folder = folder or new_folder(spark, "outputs")
         self.stamp = (run_time or datetime.now()).strftime(STAMP_FORMAT)
+        self._release: Release | None = None
+
+    @contextmanager
+    def release(self) -> Iterator[Outputs]:
+        """Outputs that reach their addresses together when the block ends, and not at all if it fails.
+
+        Within the block they can be read back as usual. A release inside another is part of that one.
+        """
+        if self._release is not None:
+            yield self
+            return
+        finish_release(self.spark, self.folder)
+        release = Release(self.spark, self.folder)
+        yield self._within(release)
+        release.commit()
+
+    def immediate(self) -> Outputs:
+        """The same outputs outside any :meth:`release`, for what must appear even if that fails."""
+        return self._within(None)
 
     def path(self, name: str) -> str:
         """Where the output of that name lies."""
@@ -89,15 +126,15 @@ class Outputs:
 
     def table(self, name: str) -> Output:
         """A Parquet output under a fixed name."""
-        return Output(self.spark, self.path(name))
+        return Output(self.spark, self.path(name), "parquet", self.folder, self._release)
 
     def log(self, name: str) -> Table:
-        """A table under a fixed name that runs add to."""
+        """A table under a fixed name that runs add to. It takes no part in releases."""
         return Table(self.spark, self.path(name))
 
     def csv(self, name: str) -> Output:
         """A CSV output under a fixed name."""
-        return Output(self.spark, self.path(name), "csv")
+        return Output(self.spark, self.path(name), "csv", self.folder, self._release)
 
     def stamped_csv(self, name: str) -> Output:
         """A CSV output whose name ends in the run time, so that runs accumulate."""
@@ -109,17 +146,18 @@ class Outputs:
         csv: Mapping[str, DataFrame] | None = None,
         stamped_csv: Mapping[str, DataFrame] | None = None,
     ) -> dict[str, Published]:
-        """Write outputs of the three kinds side by side, each replacing what has its name."""
-        kinds = ((self.table, tables), (self.csv, csv), (self.stamped_csv, stamped_csv))
-        writes = {
-            name: partial(target(name).replace, rows)
-            for target, frames in kinds
-            for name, rows in (frames or {}).items()
-        }
-        read_back = concurrently(self.spark, *writes.values())
-        return {
-            name: Published(rows, True, self.stamped_csv(name).path)
-            if name in (stamped_csv or ())
-            else Published(rows, False, self.path(name))
-            for name, rows in zip(writes, read_back)
-        }
+        """Write outputs of the three kinds side by side and release them, each replacing what has its name."""
+        published, writes = {}, []
+        with self.release() as draft:
+            kinds = ((draft.table, tables, False), (draft.csv, csv, False), (draft.stamped_csv, stamped_csv, True))
+            for target, frames, stamped in kinds:
+                for name, rows in (frames or {}).items():
+                    published[name] = Published(target(name), rows.schema, stamped)
+                    writes.append(partial(published[name].output.write, rows))
+            concurrently(self.spark, *writes)
+        return published
+
+    def _within(self, release: Release | None) -> Outputs:
+        outputs = copy(self)
+        outputs._release = release
+        return outputs
