@@ -37,6 +37,8 @@ NULL_TOKENS = (
 # A comma and all that follows up to the next comma outside quotes. The quantifiers are possessive,
 # so matching takes linear time and no stack however long the line is.
 _FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
+_QUOTED_START = r'"(?:[^"]++|"")*+'
+_OPEN_LAST_FIELD = rf'\A(?:(?:{_QUOTED_START}"|(?!"))[^,]*+,)*+{_QUOTED_START}\z'
 _PLAIN_DECIMAL = r"-?[0-9]{1,15}+(?:\.[0-9]++)?+"
 
 
@@ -66,6 +68,11 @@ def has_open_quote(text: str) -> str:
     return f"""((octet_length({text}) - octet_length(replace({text}, '"', ''))) % 2 = 1)"""
 
 
+def ends_in_quotes(text: str) -> str:
+    """Whether a line ends inside a quoted field. A quote in the middle of a field, as in ``5" pipe``, opens none."""
+    return f"({has_open_quote(text)} AND {text} RLIKE {literal(_OPEN_LAST_FIELD)})"
+
+
 def is_null_token(field: str) -> str:
     """Whether a field stands for a missing value."""
     return f"({field} IN ({', '.join(map(literal, NULL_TOKENS))}))"
@@ -73,9 +80,9 @@ def is_null_token(field: str) -> str:
 
 def are_numbers(fields: Sequence[str]) -> str:
     """Whether every field is a plain decimal or missing. '1,250.00' and '(310.40)' are neither."""
-    # No field holds a line feed, so one match can check them all.
+    # One match checks them all. It counts the line feeds, so a field that holds one cannot pass for two numbers.
     ended = [f"concat(coalesce({typed_value(field, 'string')}, '0'), '\\n')" for field in fields]
-    pattern = rf"\A(?:{_PLAIN_DECIMAL}\n)*+\z"
+    pattern = rf"\A(?:{_PLAIN_DECIMAL}\n){{{len(fields)}}}\z"
     return f"(concat({', '.join(ended)}) RLIKE {literal(pattern)})"
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cashtide.functions.dates import months_apart
 from cashtide.functions.expressions import literal, named
 from cashtide.operators.joins import lookup
+from cashtide.operators.ordering import running_total
 from cashtide.operators.planning import unpivot_months
-from cashtide.schemas import BILLING_KEY, LEDGER, MAPPING, Feed, plan_feed
+from cashtide.schemas import BILLING_KEY, LEDGER, MAPPING, Feed, Field, plan_feed
 from cashtide.session import concurrently
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_table
-from cashtide.sources.exports import POSITION, REASONS, Exports, of_feed
+from cashtide.sources.exports import POSITION, REASONS, Exports, of_feed, read_export_files
 from cashtide.sources.outputs import Outputs
 from cashtide.sources.tables import Table
 
@@ -52,6 +53,25 @@ def load_ledger(lines: DataFrame, outputs: Outputs) -> DataFrame:
     return ledger.read()
 
 
+def load_ledger_files(path: str, outputs: Outputs, note_header: str = "Note") -> DataFrame:
+    """Add the ledger CSV files at ``path``, whose quoted fields may span lines, to the table ``noted_ledger``.
+
+    It has ``file_name``, ``record_no`` (which counts a file's loaded records from 1), the ``note`` from the
+    column ``note_header`` and the ledger's columns, and is returned. A file is loaded only once. A rejected
+    record goes to ``noted_ledger_quarantine`` with all its lines, under the number of the first.
+    """
+    ledger = outputs.log("noted_ledger")
+    with Exports(read_export_files(outputs.spark, {LEDGER.name: path}, multiline=True), [LEDGER]) as exports:
+        accepted = exports.accepted(LEDGER, optional=[Field(note_header, "note")])
+        numbered = running_total(accepted, ["file_name"], ["line_no"], "1", "record_no")
+        concurrently(
+            outputs.spark,
+            partial(_append_new_files, ledger, numbered.select("file_name", "record_no", "note", *LEDGER.columns)),
+            partial(_append_new_files, outputs.log("noted_ledger_quarantine"), exports.rejected()),
+        )
+    return ledger.read()
+
+
 def load_plan(
     lines: DataFrame,
     outputs: Outputs,

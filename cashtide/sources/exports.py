@@ -25,6 +25,7 @@ from cashtide.functions.expressions import array_of, derive, literal, named
 from cashtide.operators.joins import lookup
 from cashtide.schemas import Feed, Field
 from cashtide.session import materialize, spread
+from cashtide.sources.text_files import numbered_lines, read_pieces, whole_records
 
 REASONS = ("bad_header", "bad_shape", "bad_number")
 POSITION = ("file_name", "line_no")
@@ -33,30 +34,19 @@ _FEED_NAME = "substring_index(file_name, '/', 1)"
 _EXTRAS_SUFFIX = "_extra_columns"
 
 
-def read_export_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def read_export_files(spark: SparkSession, paths: Mapping[str, str], multiline: bool = False) -> DataFrame:
     """The lines of CSV files on disk. ``paths`` gives each feed's file, folder or pattern.
 
-    A large file is read in blocks by many tasks. Lines are numbered within their block, and then
-    raised by the number of lines in the blocks before it.
+    With ``multiline``, a line break inside quotes belongs to its field and each row is a whole record, wherever
+    the file's blocks are cut. A quote that is left open by mistake then takes the lines up to the next quote
+    with it into the quarantine; without ``multiline`` it costs only its own line.
     """
     feeds = (
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-            f"concat({literal(feed + '/')}, _metadata.file_path) AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS position",
-            "binary(value) AS raw_bytes",
-        )
+        derive(read_pieces(spark, path), file_name=f"concat({literal(feed + '/')}, file_name)")
         for feed, path in paths.items()
     )
-    lines = materialize(reduce(DataFrame.unionByName, feeds))
-    lines_before = "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - lines"
-    blocks = materialize(
-        lines.groupBy("file_name", "block")
-        .agg(*named(lines="count(*)", first_position="min(position)"))
-        .selectExpr("file_name", "block", f"{lines_before} - first_position + 1 AS shift")
-    )
-    numbered = lookup(lines, blocks, ["file_name", "block"], "inner")
-    return numbered.selectExpr("file_name", "position + shift AS line_no", "raw_bytes")
+    pieces = reduce(DataFrame.unionByName, feeds)
+    return whole_records(pieces) if multiline else numbered_lines(pieces)
 
 
 def of_feed(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -116,8 +106,9 @@ class Exports:
         self.layouts = file_layouts(materialize(first_lines(lines)) if headers is None else headers, feeds)
         most_numbers = max(len(feed.number_fields) for feed in feeds)
         numbers = [f"get(fields, get(number_positions, {index}))" for index in range(most_numbers)]
+        is_runaway = "is_runaway" if "is_runaway" in lines.columns else "false"
         reason = f"""CASE WHEN NOT header_ok THEN 'bad_header'
-                          WHEN size(fields) != width OR {has_open_quote("text")} THEN 'bad_shape'
+                          WHEN size(fields) != width OR {has_open_quote("text")} OR {is_runaway} THEN 'bad_shape'
                           WHEN NOT {are_numbers(numbers)} THEN 'bad_number' END"""
         self._records = (
             lookup(lines.where(f"NOT {is_blank('raw_bytes')}"), self.layouts, ["file_name"], "inner")
@@ -138,13 +129,20 @@ class Exports:
     def __exit__(self, *error: object) -> None:
         self._records.unpersist()
 
-    def accepted(self, feed: Feed, keep: Sequence[str] = POSITION, extras: bool = False) -> DataFrame:
+    def accepted(
+        self, feed: Feed, keep: Sequence[str] = POSITION, extras: bool = False, optional: Sequence[Field] = ()
+    ) -> DataFrame:
         """A feed's good records as typed columns, after the columns in ``keep`` that say where they stood.
 
         With ``extras``, the columns that the feed does not list travel along in one array column,
-        which :func:`unpack_extra_columns` takes apart.
+        which :func:`unpack_extra_columns` takes apart. The ``optional`` columns are text exactly as it was
+        written, or null where a file lacks their header.
         """
         values = {
+            field.name: f"get(fields, get(filter(extras, c -> c.name = {literal(field.header)}), 0).at)"
+            for field in optional
+        }
+        values |= {
             field.name: typed_value(f"get(fields, get(positions, {index}))", field.data_type)
             for index, field in enumerate(feed.fields)
         }
