@@ -16,6 +16,7 @@ from cashtide.plans.ingest.inputs import EmptyFeedError
 from cashtide.session import build_session
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.outputs import Outputs
+from cashtide.sources.releases import finish_release
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -42,8 +43,16 @@ def _parser() -> argparse.ArgumentParser:
         forecast.add_argument(f"--{feed}", required=True, help=f"file, folder or pattern of the {feed} export")
     forecast.add_argument("--organisation", help="export of who looks after each customer, for the final dashboard")
     forecast.add_argument("--output", required=True, help="folder for all outputs")
+    forecast.add_argument(
+        "--multiline", action=argparse.BooleanOptionalAction, default=True, help="let quoted fields span lines"
+    )
     forecast.set_defaults(command=_forecast)
 
+    recover = commands.add_parser("recover", help="complete a release that was interrupted among its moves")
+    recover.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
+    recover.add_argument("--output", required=True, help="folder of the outputs")
+    recover.set_defaults(command=_recover)
+
     run = commands.add_parser("run", parents=[shared], help="run one job on a folder of Parquet tables")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables")
@@ -79,13 +88,18 @@ def _forecast(arguments: argparse.Namespace) -> None:
     outputs = Outputs(spark, arguments.output, arguments.run_time)
     paths = (arguments.ledger, arguments.plan, arguments.mapping)
     try:
-        published = run_from_files(*paths, outputs, _settings(arguments), arguments.organisation)
+        published = run_from_files(*paths, outputs, _settings(arguments), arguments.organisation, arguments.multiline)
     except EmptyFeedError as refusal:
         raise SystemExit(f"Nothing was published. {refusal}") from refusal
     summarise_outputs(spark, published).orderBy("output_name").show(len(published), truncate=False)
     print("\n".join(f"{name}: {published[name].path}" for name in sorted(published)))
 
 
+def _recover(arguments: argparse.Namespace) -> None:
+    names = finish_release(build_session(arguments.master), arguments.output)
+    print(f"Released: {', '.join(sorted(names))}" if names else "No release was interrupted.")
+
+
 def _run(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     job, outputs = JOBS[arguments.job], Outputs(spark, arguments.output, arguments.run_time)

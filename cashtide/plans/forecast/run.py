@@ -20,7 +20,7 @@ from cashtide.plans.forecast.revenue import publish_plan_forecast
 from cashtide.plans.ingest.inputs import EmptyFeedError, prepare_exports
 from cashtide.plans.ingest.loads import load_whole
 from cashtide.schemas import ORGANISATION
-from cashtide.session import concurrently, materialize, materialize_all
+from cashtide.session import concurrently, materialize, materialize_all, scratch_scope
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_books, read_table
 from cashtide.sources.exports import read_export_files
@@ -44,8 +44,8 @@ def run_cash_forecast(
 
     ``outputs`` holds the output folder and run time, ``settings`` the cutoff and the start of the
     delay history. Both forecasts share one weekday profile, which is learned from the ledger unless
-    it has been stored already. Every output appears whole or not at all, so a run that stopped is
-    simply started again.
+    it has been stored already. The outputs are released together or not at all, so a run that stopped
+    is simply started again.
     """
     learned = [delay_profiles(ledger, settings), billing_habits(ledger, settings)]
     if stored_profile is None:
@@ -53,11 +53,12 @@ def run_cash_forecast(
     else:
         delays, habits, profile = *materialize_all(*learned), stored_profile
     weekdays = weekdays_from_profile(profile)
-    receivables, planned = concurrently(
-        outputs.spark,
-        partial(publish_receivables, ledger, profile, delays, outputs, settings),
-        partial(publish_plan_forecast, plan, mapping, habits, weekdays, outputs, settings),
-    )
+    with outputs.release() as draft:
+        receivables, planned = concurrently(
+            outputs.spark,
+            partial(publish_receivables, ledger, profile, delays, draft, settings),
+            partial(publish_plan_forecast, plan, mapping, habits, weekdays, draft, settings),
+        )
     return receivables | planned
 
 
@@ -69,8 +70,9 @@ def run_from_exports(
     Columns that the exports have beyond those needed reappear in the invoice detail and the plan
     schedule. With ``strict``, a run in which a whole feed is unusable is refused.
     """
-    ledger, plan, mapping, profile = prepare_exports(lines, outputs, settings, strict)
-    return run_cash_forecast(ledger, plan, mapping, outputs, settings, profile)
+    with outputs.release() as draft:
+        ledger, plan, mapping, profile = prepare_exports(lines, draft, settings, strict)
+        return run_cash_forecast(ledger, plan, mapping, draft, settings, profile)
 
 
 def release_dashboards(
@@ -78,16 +80,18 @@ def release_dashboards(
 ) -> dict[str, Published]:
     """A strict :func:`run_from_exports` that ends in all three :data:`DASHBOARDS`, with its ``quarantine``.
 
-    If a feed has no usable record, ``EmptyFeedError`` names it and the last release stays as it is.
+    No address changes until every output has been written, so the dashboards and profiles are always of one
+    run. If a feed has no usable record, ``EmptyFeedError`` names it and the last release stays as it is.
     Planned invoices get their company and staff from the organisation export, if there is one.
     """
-    published = run_from_exports(lines, outputs, settings, strict=True)
-    organisation = None if organisation_lines is None else load_whole(organisation_lines, ORGANISATION, outputs)
-    planned = planned_rows(published["plan_forecast_records"].rows, organisation)
-    both = published["receivables_dashboard"].rows.unionByName(planned)
-    published |= outputs.publish({"forecast_dashboard": planned, "final_dashboard": both})
+    with scratch_scope(), outputs.release() as draft:
+        published = run_from_exports(lines, draft, settings, strict=True)
+        organisation = None if organisation_lines is None else load_whole(organisation_lines, ORGANISATION, draft)
+        planned = planned_rows(published["plan_forecast_records"].rows, organisation)
+        both = published["receivables_dashboard"].rows.unionByName(planned)
+        published |= draft.publish({"forecast_dashboard": planned, "final_dashboard": both})
     quarantine = outputs.table("quarantine")
-    return published | {"quarantine": Published(quarantine.read(), False, quarantine.path)}
+    return published | {"quarantine": Published(quarantine, quarantine.read().schema)}
 
 
 def run_from_files(
@@ -97,10 +101,12 @@ def run_from_files(
     outputs: Outputs,
     settings: Settings = DEFAULTS,
     organisation_path: str | None = None,
+    multiline: bool = True,
 ) -> dict[str, Published]:
-    """:func:`release_dashboards` on CSV files, folders or patterns."""
-    lines = read_export_files(outputs.spark, {"ledger": ledger_path, "plan": plan_path, "mapping": mapping_path})
-    staff = read_export_files(outputs.spark, {ORGANISATION.name: organisation_path}) if organisation_path else None
+    """:func:`release_dashboards` on CSV files, folders or patterns; see :func:`read_export_files` for ``multiline``."""
+    read = partial(read_export_files, outputs.spark, multiline=multiline)
+    lines = read({"ledger": ledger_path, "plan": plan_path, "mapping": mapping_path})
+    staff = read({ORGANISATION.name: organisation_path}) if organisation_path else None
     return release_dashboards(lines, outputs, settings, staff)
 
 
@@ -111,7 +117,7 @@ def summarise_outputs(spark: SparkSession, published: Mapping[str, Published]) -
             f"{literal(name)} AS output_name",
             f"{output.stamped} AS stamped",
             "true AS is_row",
-            f"CAST({'amount' if 'amount' in output.rows.columns else 'NULL'} AS {TOTAL}) AS amount",
+            f"CAST({'amount' if 'amount' in output.schema.names else 'NULL'} AS {TOTAL}) AS amount",
         )
         for name, output in published.items()
     ]
