@@ -63,6 +63,7 @@ from cashtide.plans.profiles.habits import (
 )
 from cashtide.plans.quality.customers import customer_identity_groups, mapping_audit, suggest_customer_matches
 from cashtide.plans.quality.ledger import duplicate_invoices, ledger_quality_report
+from cashtide.plans.quality.organisation import org_mapping_repair
 from cashtide.plans.reports.collectors import (
     collection_effectiveness,
     collector_worklist,
@@ -174,6 +175,7 @@ JOBS = {
         weekly_cash_outlook,
         cash_by_organisation,
         mapping_audit,
+        org_mapping_repair,
         suggest_customer_matches,
         customer_identity_groups,
         ledger_quality_report,
