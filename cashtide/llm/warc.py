@@ -1,54 +1,44 @@
 """Writing web archives, and reading them in parallel with verified record boundaries.
 
-A task that starts in the middle of a file cannot tell a record from an archive quoted in a payload.
-So reading has three steps:
+Spark's own reader cuts the files at every line that starts like a record, so any store and compression that
+Spark knows will do. But such a line may belong to an archive quoted in a payload. So reading has three steps:
 
-1. Each split of a file reports every *candidate*, an offset where a record seems to start, with the
-   offset of its successor.
+1. Each task reports every *candidate*, an offset where a record seems to start, with the offset of its successor.
 2. Pointer jumping keeps the candidates that can be reached from the start of the file: across splits
    by joins that double their stride each time, and within a split on arrays.
-3. Each split reads the records that were reached.
+3. The pieces between two reached offsets are put together and decoded.
 
-Only offsets are shuffled, and no task needs a whole file.
+Only offsets are shuffled, and the few records that were cut in pieces. No task holds a whole file: a plain one
+is read by many tasks, and a compressed one is inflated as a stream, however large its members are.
 """
 
 from __future__ import annotations
 
 import gzip
-import io
-import re
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cashtide.functions.expressions import derive, named
-from cashtide.llm.arrays import text_chunks
+from cashtide.llm.arrays import chunks_of
 from cashtide.llm.frames import ship_library, stored
-from cashtide.llm.warc_format import (
-    GZIP_MAGIC,
-    PLAIN_MAGIC,
-    RECORD_SCHEMA,
-    decode_records,
-    encode_record,
-    gzip_member_end,
-    plain_record_end,
-)
+from cashtide.llm.warc_format import MAGIC, RECORD_SCHEMA, decode_record, encode_record, stated_length
 from cashtide.operators.joins import lookup
 from cashtide.session import hadoop_path, list_folder
+from cashtide.sources.text_files import read_pieces
 
 SPLIT_BYTES = 4 * 1024**2
 
-_TASK_BYTES = 64 * 1024**2
 _GZIP_LEVEL = 3
-_CANDIDATES = "file string, file_size long, offset long, successor long, exit long"
+_SEPARATOR = b"\n" + MAGIC
+_PIECES = "file string, block long, start long, length long, record_length long, content binary"
+_BIN_BYTES = 16 * 1024
 
 
 class BrokenArchiveError(ValueError):
@@ -99,9 +89,8 @@ def write_warc(
         return record[:-1]
 
     def encode_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in text_chunks(batch["payload"]):
-                yield pa.record_batch({"record": pa.array(map(encode, batch[chunk].to_pylist()), pa.binary())})
+        for chunk in chunks_of(batches, "payload"):
+            yield pa.record_batch({"record": pa.array(map(encode, chunk.to_pylist()), pa.binary())})
 
     encoded = records.mapInArrow(encode_all, "record binary").selectExpr("string(record)")
     encoded.write.text(folder, compression="none", lineSep=separator.decode())
@@ -109,38 +98,38 @@ def write_warc(
 
 
 def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, strict: bool = True) -> DataFrame:
-    """The records of the WARC files at ``path``, plain or compressed record by record.
+    """The records of the WARC files at ``path``. A compressed file must say so by its ending, such as ``.gz``.
 
-    Columns: ``file``, ``offset``, ``record_id``, ``record_type``, ``refers_to_id``, ``page_id``, ``url``,
-    ``headers``, ``http_headers`` and ``payload``. Executors read byte ranges with ``pyarrow.fs``, so the
-    files must lie in a store that it supports.
+    Columns: ``file``, ``offset`` (in the uncompressed file), ``record_id``, ``record_type``, ``refers_to_id``,
+    ``page_id``, ``url``, ``headers``, ``http_headers`` and ``payload``. The offsets within ``split_bytes`` are
+    followed together, which does not change the result.
 
     Nothing inside a payload is taken for a record, not even a whole archive. If a file is cut short or
-    damaged, :class:`BrokenArchiveError` is raised when it is read; without ``strict``, the records
-    before the damage are returned. Empty files have no records.
+    damaged, :class:`BrokenArchiveError` is raised, or Spark's own error where it cannot be inflated. Without
+    ``strict``, the records before the damage are returned. Empty files have no records.
     """
     ship_library(spark)
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    files = listing.where("length > 0").selectExpr("path AS file", "length AS file_size")
-    total, largest = files.selectExpr("coalesce(sum(file_size), 0)", "coalesce(max(file_size), 1)").first()
-    tasks = max(spark.sparkContext.defaultParallelism, total // _TASK_BYTES)
-    splits = derive(files, split=f"explode(sequence(0L, (file_size - 1) DIV {split_bytes}))").repartition(tasks)
-    candidates = stored(splits.mapInArrow(partial(_find_candidates, split_bytes=split_bytes), _CANDIDATES))
-
+    pieces, files = _place_pieces(read_pieces(spark, path, _SEPARATOR.decode(), ignoreCorruptFiles=not strict))
     in_split = f"offset DIV {split_bytes} AS split"
-    entries = _reachable_entries(candidates, hops=(largest - 1) // split_bytes)
-    chains = (
-        candidates.selectExpr("*", in_split)
-        .groupBy("file", "file_size", "split")
-        .agg(*named(links="sort_array(collect_list(struct(offset, successor)))"))
-        .join(entries.selectExpr("file", in_split, "offset AS entry"), ["file", "split"])
-        .selectExpr("file", "file_size", "entry", "links.offset AS offsets", "links.successor AS successors")
+    # If the rest of a file cannot be inflated, its last whole record has lost one byte to the separator.
+    chains = stored(
+        pieces.where("successor <= file_size + 1")
+        .selectExpr("file", in_split, "struct(offset, successor, successor > offset + length AS is_cut) AS link")
+        .groupBy("file", "split")
+        .agg(*named(links="sort_array(collect_list(link))"))
     )
-    schema = StructType.fromDDL(f"file string, offset long, {RECORD_SCHEMA}")
-    read = partial(_read_chains, schema=to_arrow_schema(schema))
+    candidates = stored(chains.mapInArrow(_with_exits, "file string, offset long, exit long"))
+    entries = _reachable_entries(candidates, hops=chains.selectExpr("coalesce(max(split), 0)").first()[0])
+    ends = stored(files.join(entries.groupBy("file").agg(*named(end="max(exit)")), "file", "left"))
     if strict:
-        _require_whole_files(files, entries)
-    return chains.repartition(tasks).mapInArrow(read, schema)
+        for broken in ends.where("NOT end <=> file_size").take(1):
+            raise BrokenArchiveError(f"No whole record at byte {broken.end or 0} of {broken.file}")
+
+    entered = chains.join(entries.selectExpr("file", in_split, "offset AS entry"), ["file", "split"])
+    cut_records = entered.mapInArrow(_cut_records, "file string, first long, stop long")
+    records = _put_together(lookup(pieces, ends.select("file", "end"), ["file"]).where("offset < end"), cut_records)
+    schema = StructType.fromDDL(f"file string, offset long, {RECORD_SCHEMA}")
+    return records.mapInArrow(partial(_decode, schema=to_arrow_schema(schema), strict=strict), schema)
 
 
 def resolve_revisits(records: DataFrame, columns: Iterable[str] = ("payload",)) -> DataFrame:
@@ -173,36 +162,61 @@ def _name_parts(spark: SparkSession, folder: str, ending: str) -> None:
                 raise OSError(f"Cannot rename {name} in {folder}")
 
 
-def _open(file: str) -> io.BufferedReader:
-    file_system, location = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", file), safe="/:@"))
-    return io.BufferedReader(file_system.open_input_file(location), buffer_size=256 * 1024)
+def _place_pieces(between_separators: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pieces with their ``offset`` and, if they start with a header, their ``successor``; and the files' sizes."""
+    pieces = stored(between_separators.drop("position").mapInArrow(_measure_pieces, _PIECES))
+    blocks = stored(
+        pieces.groupBy("file", "block")
+        .agg(*named(bytes="sum(length)"))
+        .selectExpr(
+            "file",
+            "block",
+            "sum(bytes) OVER (PARTITION BY file ORDER BY block) - bytes AS bytes_before",
+            "sum(bytes) OVER (PARTITION BY file) - 1 AS file_size",
+        )
+    )
+    placed = derive(lookup(pieces, blocks, ["file", "block"], "inner"), offset="bytes_before + start")
+    return derive(placed, successor="offset + record_length"), blocks.select("file", "file_size").distinct()
+
+
+def _measure_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A piece's ``content`` begins with the line feed before its candidate. A file's first piece is lent one."""
+    place, start = None, 0
+    for chunk in chunks_of(batches, "raw_bytes"):
+        starts, contents = [], []
+        for file, block, raw_bytes in zip(*chunk.to_pydict().values()):
+            if (file, block) != place:
+                place, start = (file, block), 0
+            starts.append(start)
+            contents.append((_SEPARATOR if block or start else b"\n") + raw_bytes)
+            start += len(contents[-1])
+        yield pa.record_batch(
+            {
+                "file": chunk["file_name"],
+                "block": chunk["block"],
+                "start": starts,
+                "length": list(map(len, contents)),
+                "record_length": pa.array([stated_length(content[1:] + b"\n") for content in contents], pa.int64()),
+                "content": contents,
+            }
+        )
 
 
-def _find_candidates(splits: Iterable[pa.RecordBatch], split_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Each split's candidates with their ``successor``, and the ``exit`` where their chain leaves the split."""
-    for split in (row for batch in splits for row in batch.to_pylist()):
-        with _open(split["file"]) as stream:
-            links = list(_scan(stream, split["split"] * split_bytes, split_bytes, split["file_size"]))
-        if not links:
-            continue
-        offsets, successors = np.array(links, np.int64).T
-        last = _next_candidates(offsets, successors)
-        for _ in range(len(links).bit_length()):
-            last = last[last]
-        place = {name: pa.repeat(split[name], len(links)) for name in ("file", "file_size")}
-        yield pa.record_batch(place | {"offset": offsets, "successor": successors, "exit": successors[last]})
+def _each_chain(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each split's other columns, and the three fields of its ``links``."""
+    for batch in batches:
+        for split, links in zip(batch.drop_columns(["links"]).to_pylist(), batch["links"]):
+            yield split, *(field.to_numpy(zero_copy_only=False) for field in links.values.flatten())
 
 
-def _scan(stream: io.BufferedReader, start: int, length: int, file_size: int) -> Iterator[tuple[int, int]]:
-    """The start and end of all that looks like a record and starts within the range."""
-    is_gzip = stream.read(len(GZIP_MAGIC)) == GZIP_MAGIC
-    magic = GZIP_MAGIC if is_gzip else PLAIN_MAGIC
-    stream.seek(start)
-    window, found = stream.read(length + len(magic) - 1), -1
-    while (found := window.find(magic, found + 1)) >= 0:
-        stream.seek(start + found)
-        if end := gzip_member_end(stream) if is_gzip else plain_record_end(stream, file_size):
-            yield start + found, end
+def _with_exits(chains: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each candidate with the ``exit`` at which its chain leaves its split."""
+    for split, offsets, successors, _ in _each_chain(chains):
+        last = _next_candidates(offsets, successors)
+        for _ in range(len(offsets).bit_length()):
+            last = last[last]
+        exits = successors[last]
+        yield pa.record_batch({"file": pa.repeat(split["file"], len(exits)), "offset": offsets, "exit": exits})
 
 
 def _next_candidates(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
@@ -233,25 +247,37 @@ def _reachable_entries(candidates: DataFrame, hops: int) -> DataFrame:
     return nodes.where("reached").select("file", "offset", "exit")
 
 
-def _require_whole_files(files: DataFrame, entries: DataFrame) -> None:
-    ends = entries.groupBy("file").agg(*named(end="max(exit)"))
-    for broken in files.join(ends, "file", "left").where("NOT end <=> file_size").take(1):
-        raise BrokenArchiveError(f"No whole record at byte {broken.end or 0} of {broken.file}")
-
-
-def _read_chains(chains: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The records of each split that can be reached from its entry."""
-    for chain in (batch[row : row + 1].to_pylist()[0] for batch in chains for row in range(len(batch))):
-        offsets, successors = np.array(chain["offsets"]), np.array(chain["successors"])
-        reached, pointers = offsets == chain["entry"], _next_candidates(offsets, successors)
+def _cut_records(chains: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records that can be reached from their split's entry and that go on beyond their first piece."""
+    for split, offsets, successors, is_cut in _each_chain(chains):
+        reached, pointers = offsets == split["entry"], _next_candidates(offsets, successors)
         for _ in range(len(offsets).bit_length()):
             reached[pointers[reached]] = True
             pointers = pointers[pointers]
+        firsts, stops = offsets[reached & is_cut], successors[reached & is_cut]
+        yield pa.record_batch({"file": pa.repeat(split["file"], len(firsts)), "first": firsts, "stop": stops})
+
+
+def _put_together(pieces: DataFrame, cut_records: DataFrame) -> DataFrame:
+    """``file``, ``offset`` and ``content`` of each record. The chain has no gaps, so all other pieces are whole."""
+    bins = derive(cut_records, bin=f"explode(sequence(first DIV {_BIN_BYTES}, (stop - 1) DIV {_BIN_BYTES}))")
+    parts = stored(
+        pieces.selectExpr("file", "offset", f"offset DIV {_BIN_BYTES} AS bin")
+        .join(bins, ["file", "bin"])
+        .where("offset >= first AND offset < stop")
+        .select("file", "offset", "first")
+    )
+    content = "binary(array_join(sort_array(collect_list(struct(offset, string(content) AS part))).part, ''))"
+    joined = pieces.join(parts, ["file", "offset"]).groupBy("file", "first").agg(*named(content=content))
+    return pieces.join(parts, ["file", "offset"], "anti").select("file", "offset", "content").union(joined)
+
+
+def _decode(batches: Iterable[pa.RecordBatch], schema: pa.Schema, strict: bool) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks_of(batches, "content"):
         rows = []
-        with _open(chain["file"]) as stream:
-            for offset, successor in zip(offsets[reached].tolist(), successors[reached].tolist()):
-                stream.seek(offset)
-                data = stream.read(successor - offset)
-                content = io.BytesIO(gzip.decompress(data) if data.startswith(GZIP_MAGIC) else data)
-                rows += ({"file": chain["file"], "offset": offset} | record for record in decode_records(content))
+        for file, offset, content in zip(*chunk.to_pydict().values()):
+            if record := decode_record(content[1:]):
+                rows.append({"file": file, "offset": offset} | record)
+            elif strict:
+                raise BrokenArchiveError(f"No whole record at byte {offset} of {file}")
         yield pa.RecordBatch.from_pylist(rows, schema)

@@ -1,17 +1,15 @@
-"""Single records of the WARC format (ISO 28500), plain or as one gzip member each."""
+"""Single records of the WARC format (ISO 28500)."""
 
 from __future__ import annotations
 
 import base64
+import io
 import re
 import uuid
-import zlib
-from collections.abc import Iterator
 from typing import Any, BinaryIO
 from urllib.parse import quote
 
-PLAIN_MAGIC = b"WARC/1."
-GZIP_MAGIC = b"\x1f\x8b\x08"
+MAGIC = b"WARC/1."
 RECORD_SCHEMA = (
     "record_id string, record_type string, refers_to_id string, page_id long, url string, "
     "headers map<string, string>, http_headers binary, payload binary"
@@ -23,7 +21,6 @@ _FIELD = re.compile(rb"([!-9;-~]+):(.*)\r\n", re.DOTALL)
 _NUMBER = re.compile(r"-?[0-9]{1,19}")
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f<>]")
 _NO_URL = "about:invalid"
-_READ_BYTES = 8192
 
 
 def encode_record(
@@ -49,47 +46,37 @@ def encode_record(
     return b"".join([_VERSION_LINES[1], header.encode(), b"\r\n", block, _END])
 
 
-def decode_records(stream: BinaryIO) -> Iterator[dict[str, Any]]:
-    """The records of an uncompressed stream, as rows of :data:`RECORD_SCHEMA`."""
-    while fields := _read_header(stream):
-        http, payload = None, stream.read(int(fields["content-length"]))
-        stream.read(len(_END))
-        if fields.get("content-type", "").startswith("application/http"):
-            http, _, payload = payload.partition(_END)
-        url, page_id = fields.get("warc-target-uri", _NO_URL).strip("<>"), fields.get("page-id", "")
-        yield {
-            "record_id": fields.get("warc-record-id"),
-            "record_type": fields.get("warc-type"),
-            "refers_to_id": fields.get("warc-refers-to"),
-            "page_id": int(page_id) if _NUMBER.fullmatch(page_id) else None,
-            "url": None if url == _NO_URL else url,
-            "headers": list(fields.items()),
-            "http_headers": http,
-            "payload": payload,
-        }
+def decode_record(data: bytes) -> dict[str, Any] | None:
+    """The record at the start of ``data`` as a row of :data:`RECORD_SCHEMA`; none unless it ends where it says.
 
-
-def plain_record_end(stream: BinaryIO, file_size: int) -> int | None:
-    """Where the record at the stream's position ends by its own account; none if no whole record is there."""
-    fields = _read_header(stream)
-    if not fields:
+    Its last line feed may be missing.
+    """
+    stream = io.BytesIO(data)
+    if not (fields := _read_header(stream)):
         return None
-    end = stream.tell() + int(fields["content-length"]) + len(_END)
-    if end > file_size:
+    http, payload = None, stream.read(int(fields["content-length"]))
+    if stream.read(len(_END)) not in (_END, _END[:-1]):
         return None
-    stream.seek(end - len(_END))
-    return end if stream.read(len(_END)) == _END else None
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(_END)
+    url, page_id = fields.get("warc-target-uri", _NO_URL).strip("<>"), fields.get("page-id", "")
+    return {
+        "record_id": fields.get("warc-record-id"),
+        "record_type": fields.get("warc-type"),
+        "refers_to_id": fields.get("warc-refers-to"),
+        "page_id": int(page_id) if _NUMBER.fullmatch(page_id) else None,
+        "url": None if url == _NO_URL else url,
+        "headers": list(fields.items()),
+        "http_headers": http,
+        "payload": payload,
+    }
 
 
-def gzip_member_end(stream: BinaryIO) -> int | None:
-    """Where the gzip member at the stream's position ends; none if no whole member is there."""
-    inflater = zlib.decompressobj(wbits=31)
-    try:
-        while not inflater.eof and (data := stream.read(_READ_BYTES)):
-            inflater.decompress(data)
-    except zlib.error:
-        return None
-    return stream.tell() - len(inflater.unused_data) if inflater.eof else None
+def stated_length(data: bytes) -> int | None:
+    """How long the record at the start of ``data`` is by its own account; none if no header is there."""
+    stream = io.BytesIO(data)
+    fields = _read_header(stream)
+    return fields and stream.tell() + int(fields["content-length"]) + len(_END)
 
 
 def _read_header(stream: BinaryIO) -> dict[str, str] | None:
@@ -106,7 +93,7 @@ def _read_header(stream: BinaryIO) -> dict[str, str] | None:
         else:
             return None
     length = fields.get("content-length", "")
-    return fields if _NUMBER.fullmatch(length) and int(length) >= 0 else None
+    return fields if _NUMBER.fullmatch(length) and 0 <= int(length) < 2**62 else None
 
 
 def _record_id(page_id: int | None, digest: str) -> str:

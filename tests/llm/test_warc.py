@@ -39,7 +39,9 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, compress):
     assert plain.startswith(b"WARC/1.1\r\n") and plain.endswith(b"\r\n\r\n") and plain.count(large.encode()) == 1
 
 
-def test_archives_inside_payloads_are_not_taken_for_records(spark, tmp_path):
+def test_archives_inside_payloads_are_not_taken_for_records(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1009", "spark.sql.files.openCostInBytes": "0"})
+
     def member(data):
         return gzip.compress(data, compresslevel=0)
 
@@ -63,6 +65,28 @@ def test_damage_is_reported_unless_the_caller_accepts_it(spark, tmp_path):
     assert rows_of(read_warc(spark, str(tmp_path), strict=False), "page_id") == [(1,)]
 
 
+def test_a_compressed_file_that_breaks_off_gives_the_records_before_the_break(spark, tmp_path):
+    members = [gzip.compress(record(random.Random(number).randbytes(100_000), number)) for number in range(3)]
+    (tmp_path / "cut.warc.gz").write_bytes(b"".join(members)[:-100])
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        read_warc(spark, str(tmp_path))
+    assert rows_of(read_warc(spark, str(tmp_path), strict=False), "page_id") == [(0,), (1,)]
+
+
+def test_one_large_member_is_streamed_in_pieces_no_larger_than_a_record(spark, tmp_path):
+    one = record(b"x" * 10_000)
+    (tmp_path / "large.warc.gz").write_bytes(gzip.compress(one * 5000, compresslevel=1))
+    read = read_warc(spark, str(tmp_path))
+    assert rows_of(read, "count(*)", "max(offset)", "min(length(payload))") == [(5000, 4999 * len(one), 10_000)]
+
+
+def test_the_round_trip_works_in_a_store_that_only_spark_can_open(spark, small_books, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./mounted", tmp_path.as_uri())
+    mounted = archived_pages(spark, small_books, "viewfs://archives/mounted/pages")
+    assert list(tmp_path.glob("pages/*.warc.gz"))
+    assert_same_rows(mounted.collect(), archived_pages(spark, small_books).collect())
+
+
 def test_a_record_of_over_16_mib_is_whole(spark, tmp_path):
     write_warc(spark.sql("SELECT 1 AS page_id, 'u' AS url, repeat('ab', 9000000) AS html"), f"{tmp_path}/archive")
     assert rows_of(read_warc(spark, f"{tmp_path}/archive"), "length(payload)") == [(18_000_000,)]
