@@ -18,8 +18,12 @@ _TOLERANCE = 1e-3
 
 
 def sketch(units: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The sketch of each unit vector, as a list of 64-bit words, and its slack: the angle between the two."""
-    levels = np.rint(_LARGEST_LEVEL * units / np.abs(units).max(axis=1, keepdims=True))
+    """The sketch of each unit vector, as a list of 64-bit words, and its slack: the angle between the two.
+
+    The slack also holds where a row is only the first components of its vector, even if these are all zero.
+    """
+    largest = np.abs(units).max(axis=1, keepdims=True)
+    levels = np.rint(_LARGEST_LEVEL * np.divide(units, largest, out=np.ones_like(units), where=largest > 0))
     slacks = np.arccos(np.minimum((levels * units).sum(axis=1) / np.linalg.norm(levels, axis=1), 1))
     padded = np.pad(levels, [(0, 0), (0, -units.shape[1] % _LEVELS_PER_WORD)])
     high, low = np.hsplit((padded + _LARGEST_LEVEL).astype(np.uint8), 2)

@@ -2,7 +2,8 @@
 
 On unit vectors, a high cosine is a short distance. A hash table puts a vector into the bucket given by
 a few quantised Gaussian projections, which close vectors probably share, and several tables make that
-almost certain. Within a bucket, exact cosines decide.
+almost certain. Within a bucket, exact cosines decide. The hash is fitted to the distances in a bounded
+sample, so that buckets stay small even where all vectors point much the same way.
 
 More vectors need more tables. So a vector enters its buckets only as a sketch, and follows in full just
 where that cannot rule out a link; see :mod:`cashtide.llm.sketches`. And the tables are worked on a few
@@ -27,18 +28,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import derive, named
-from cashtide.llm.arrays import run_bounds, scramble, whole_runs
+from cashtide.llm.arrays import flattened, run_bounds, scramble, whole_runs
 from cashtide.llm.frames import freeing_shuffles, ship_library, stored, with_fields
 from cashtide.llm.links import TALLY_SCHEMA, LinkTally, summarise_links
 from cashtide.llm.sketches import directions, may_be_within, sketch
-from cashtide.llm.vectors import IS_FINITE, as_lists, as_matrix
+from cashtide.llm.vectors import IS_FINITE, as_lists, as_matrix, inner_products, matrix_width
 from cashtide.operators.joins import lookup
 from cashtide.session import materialized
 
+SAMPLE_SIZE = 2048
+
 _TILE = ["table", "bucket", "low", "high"]
-_MIN_PROJECTIONS = 5
-_WIDTH_IN_RADII = 4
-_BALL_SAMPLE = 2048
+_PROJECTIONS = range(5, 65)
+_WIDTHS_IN_RADII = (3, 4, 5)
+_COSINE_BINS = 256
 _MIN_SAMPLED_IN_BALL = 8
 _NO_BALL = -1
 # Vectors and directions are rounded to this grid for hashing, so every machine finds the same bucket.
@@ -56,16 +59,32 @@ class StableHash:
     seed: int = 0
 
     @classmethod
-    def tuned(cls, vectors: int, dimensions: int, threshold: float, recall: float, bucket_size: int) -> StableHash:
-        """The hash that finds a pair at the ``threshold`` with probability ``recall``, and closer ones more often.
-
-        It has enough projections for a vector to share its bucket with about ``bucket_size`` unrelated ones.
+    def tuned(
+        cls,
+        vectors: int,
+        dimensions: int,
+        threshold: float,
+        recall: float,
+        bucket_size: int,
+        sample: np.ndarray | None = None,
+    ) -> StableHash:
+        """The cheapest hash that finds a pair at the ``threshold`` with probability ``recall``, closer ones oftener.
+
+        In each table a vector costs as much as ``bucket_size`` comparisons, and one more for each stranger in its
+        bucket. How many those are follows from the distances within a ``sample`` of the unit vectors; without one,
+        strangers are taken to be orthogonal. Near the least cost, buckets hold about ``bucket_size`` or fewer.
         """
         radius = math.sqrt(max(2 - 2 * threshold, 1e-4))
-        width = _WIDTH_IN_RADII * radius
-        near, unrelated = _collision_chance(width / radius), _collision_chance(width / math.sqrt(2))
-        projections = max(_MIN_PROJECTIONS, math.ceil(math.log(bucket_size / max(vectors, 1), unrelated)))
-        return cls(dimensions, math.ceil(math.log(1 - recall, 1 - near**projections)), projections, width)
+        cosines = np.zeros(1) if sample is None else (sample @ sample.T)[np.triu_indices(len(sample), 1)]
+        pairs, edges = np.histogram(cosines, _COSINE_BINS, (-1, threshold))
+        strangers, distances = vectors * pairs / max(len(cosines), 1), np.sqrt(2 - edges[:-1] - edges[1:])
+        options = []
+        for width in (radii * radius for radii in _WIDTHS_IN_RADII):
+            near, far = _collision_chance(width / radius), np.array(list(map(_collision_chance, width / distances)))
+            for projections in _PROJECTIONS:
+                tables = math.ceil(math.log1p(-recall) / math.log1p(-(near**projections)))
+                options.append((tables * (bucket_size + strangers @ far**projections), tables, projections, width))
+        return cls(dimensions, *min(options)[1:])
 
     def buckets(self, units: np.ndarray, tables: slice = slice(None)) -> np.ndarray:
         """For each unit vector, its bucket in each of these tables."""
@@ -100,9 +119,9 @@ def near_duplicate_vectors(
     ``tables_per_pass`` trades disk space against passes over the vectors, and does not change the result.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing.
-    Shorter vectors are filled up with zeros. Repeated rows are linked to each other and get the same
-    result. A row without an id takes part but is never kept. No rows give no rows, and other columns
-    are ignored.
+    Shorter vectors count as filled up with zeros, but a very long one does not widen the others. Repeated
+    rows are linked to each other and get the same result. A row without an id takes part but is never
+    kept. No rows give no rows, and other columns are ignored.
     """
     ship_library(embeddings.sparkSession)
     if not (0 < threshold <= 1 and 0 < recall < 1):
@@ -120,9 +139,9 @@ def near_duplicate_vectors(
         .transform(derive, node="monotonically_increasing_id()")
     )
     with freeing_shuffles(embeddings.sparkSession), materialized(distinct) as distinct:
-        vectors, dimensions = distinct.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
-        nodes = stored(_sketched(distinct, dimensions, threshold))
-    hashing = StableHash.tuned(vectors, dimensions, threshold, recall, bucket_size)
+        sample = _sample(distinct, matrix_width(distinct, "embedding"))
+        nodes = stored(_sketched(distinct, sample, threshold))
+    hashing = StableHash.tuned(nodes.count(), sample.shape[1], threshold, recall, bucket_size, sample)
     passes = (slice(first, first + tables_per_pass) for first in range(0, hashing.tables, tables_per_pass))
     tallies = [_search_tables(nodes, hashing, tables, threshold, block_size) for tables in passes]
     tallies = reduce(DataFrame.unionByName, tallies, _ball_tallies(nodes))
@@ -139,18 +158,28 @@ def _collision_chance(steps: float) -> float:
     return math.erf(steps / math.sqrt(2)) - math.sqrt(2 / math.pi) / steps * (1 - math.exp(-(steps**2) / 2))
 
 
-def _scaled(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+def _scaled(vectors: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The vectors and a column of their lengths, scaled by powers of two so that no square overflows."""
-    matrix = as_matrix(vectors, dimensions)
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix, np.linalg.norm(matrix, axis=1, keepdims=True)
+    values, bounds = flattened(vectors)
+    exponents = np.frexp(np.maximum.reduceat(np.abs(values), bounds[:-1]))[1]
+    values = np.ldexp(values.astype(float), -np.repeat(exponents, np.diff(bounds)))
+    return pa.ListArray.from_arrays(bounds, values), np.sqrt(np.add.reduceat(values**2, bounds[:-1]))[:, None]
+
+
+def _units(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """The first components of the unit vectors. Leaving out the others moves no two vectors apart."""
+    scaled, lengths = _scaled(vectors)
+    return as_matrix(scaled, dimensions) / lengths
+
+
+def _sample(nodes: DataFrame, dimensions: int) -> np.ndarray:
+    ordinary = nodes.select("embedding").where(f"size(embedding) <= {dimensions}")
+    return _units(ordinary.orderBy(F.xxhash64("embedding")).limit(SAMPLE_SIZE).toArrow()["embedding"], dimensions)
 
 
-def _sketched(nodes: DataFrame, dimensions: int, threshold: float) -> DataFrame:
-    """Add ``sketch``, ``slack`` and ``ball``. Balls are centred on crowded points of a bounded sample."""
-    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
-    sample = nodes.select("embedding").orderBy(F.xxhash64("embedding")).limit(_BALL_SAMPLE).toArrow()
-    points = np.divide(*_scaled(sample["embedding"], dimensions))
+def _sketched(nodes: DataFrame, points: np.ndarray, threshold: float) -> DataFrame:
+    """Add ``sketch``, ``slack`` and ``ball``. Balls are centred on the crowded ones among the sampled ``points``."""
+    half_angle_cosine, dimensions = math.sqrt((1 + threshold) / 2) + 1e-9, points.shape[1]
     close, chosen = points @ points.T >= half_angle_cosine, []
     while (crowds := close.sum(axis=1)).max(initial=0) >= _MIN_SAMPLED_IN_BALL:
         chosen.append(crowds.argmax())
@@ -159,7 +188,7 @@ def _sketched(nodes: DataFrame, dimensions: int, threshold: float) -> DataFrame:
 
     @F.arrow_udf("sketch array<long>, slack double, ball long")
     def describe(vectors: pa.Array) -> pa.Array:
-        units = np.divide(*_scaled(vectors, dimensions))
+        units = _units(vectors, dimensions)
         inside = units @ centres.T >= half_angle_cosine
         balls = np.where(inside, np.arange(len(centres), 0, -1), _NO_BALL).max(axis=1, initial=_NO_BALL)
         return pa.StructArray.from_arrays([*sketch(units), balls], ["sketch", "slack", "ball"])
@@ -174,7 +203,7 @@ def _search_tables(
 
     @F.arrow_udf("array<long>")
     def buckets(vectors: pa.Array) -> pa.Array:
-        return as_lists(hashing.buckets(np.divide(*_scaled(vectors, hashing.dimensions)), tables))
+        return as_lists(hashing.buckets(_units(vectors, hashing.dimensions), tables))
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, hashing, threshold)
@@ -247,14 +276,15 @@ def _compare_tile(tile: pa.Table, hashing: StableHash, threshold: float) -> pa.T
     table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
     nodes, copies, balls, blocks = (tile[name].to_numpy() for name in ("node", "copies", "ball", "block"))
     tally = LinkTally(nodes, copies)
-    vectors, lengths = _scaled(tile["embedding"], hashing.dimensions)
+    vectors, lengths = _scaled(tile["embedding"])
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    rows, columns = np.nonzero(vectors[left] @ vectors[right].T / (lengths[left] * lengths[right].T) >= threshold)
+    products = inner_products(vectors.take(left), vectors.take(right), hashing.dimensions)
+    rows, columns = np.nonzero(products / (lengths[left] * lengths[right].T) >= threshold)
     ones, others = left[rows], right[columns]
     is_new = ((ones < others) | (low != high)) & ((balls[ones] == _NO_BALL) | (balls[ones] != balls[others]))
     ones, others = ones[is_new], others[is_new]
     if len(ones):
-        for earlier in hashing.buckets(vectors / lengths, slice(table)).T:
+        for earlier in hashing.buckets(as_matrix(vectors, hashing.dimensions) / lengths, slice(table)).T:
             is_new = earlier[ones] != earlier[others]
             ones, others = ones[is_new], others[is_new]
         tally.add(ones, others)

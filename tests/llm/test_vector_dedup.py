@@ -7,8 +7,10 @@ import pyarrow as pa
 import pytest
 
 from cashtide.llm.arrays import whole_runs
+from cashtide.llm.jobs import embedding_duplicates
 from cashtide.llm.sketches import directions, may_be_within, sketch
 from cashtide.llm.vector_dedup import StableHash, near_duplicate_vectors
+from cashtide.llm.vectors import matrix_width
 from tests.compare import assert_same_rows
 from tests.llm.corpus import frame, link_all_pairs
 
@@ -34,6 +36,18 @@ def test_pairs_on_the_threshold_collide_as_often_as_promised_at_any_size(vectors
     assert (buckets[1:] == buckets[:-1]).mean() < 3 * 512 / vectors
 
 
+@pytest.mark.parametrize("vectors", [10**5, 10**6, 10**7])
+def test_buckets_stay_small_when_all_vectors_point_much_the_same_way(vectors):
+    random = np.random.default_rng(0)
+    # Any two of these have a cosine of about 0.6.
+    sample, units = turned(np.tile(unit(np.ones(64)), (2, 1500, 1)), math.sqrt(0.6), random)
+    hashing = StableHash.tuned(vectors, 64, 0.9, recall=0.99, bucket_size=512, sample=sample)
+    buckets = hashing.buckets(units)
+    assert (buckets == hashing.buckets(turned(units, 0.9, random))).any(axis=1).mean() > 0.975
+    sharing = np.mean([(np.unique(table, return_counts=True)[1] ** 2).sum() - 1500 for table in buckets.T])
+    assert vectors * sharing / (1500 * 1499) < 2 * 512
+
+
 @pytest.mark.parametrize("dimensions", [2, 17, 64, 768])
 def test_sketches_never_rule_out_a_pair_on_the_threshold(dimensions):
     random = np.random.default_rng(dimensions)
@@ -90,5 +104,22 @@ def test_odd_vectors_and_a_pair_exactly_on_the_threshold(spark):
     assert_same_rows(near_duplicate_vectors(embeddings, recall=0.9999).collect(), expected)
 
 
+def test_very_long_vectors_are_compared_whole_and_widen_no_others(spark):
+    units, rest = unit(np.random.default_rng(3).standard_normal((500, 64))).tolist(), [0.0] * 100_000
+    long = [units[0] + rest + [0.4], units[1] + rest + [0.5], rest + [1.0, 0.0], rest + [1.0, 0.1], rest + [0.0, 1.0]]
+    embeddings = frame(spark, SCHEMA, enumerate(units + long))
+    assert matrix_width(embeddings, "embedding") == 64
+    linked = near_duplicate_vectors(embeddings, recall=0.9999).where("n_links > 0").select("vec_id", "component_id")
+    assert sorted(linked.collect()) == [(0, 0), (500, 0), (502, 502), (503, 502)]
+
+
+def test_the_job_finds_copies_planted_among_the_sample_embeddings(spark, small_books, tmp_path):
+    sample = spark.read.parquet(f"{small_books}/embeddings.parquet").select("vec_id", "embedding")
+    copies = sample.where("vec_id < 20").selectExpr("vec_id + 10000", "transform(embedding, x -> float(3 * x + 0.01))")
+    sample.union(copies).write.parquet(f"{tmp_path}/embeddings.parquet")
+    dropped = embedding_duplicates(spark, str(tmp_path)).where("NOT kept")
+    assert sorted(dropped.collect()) == [(10_000 + own, 1, own, False) for own in range(20)]
+
+
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(frame(spark, SCHEMA, [])).collect() == []
