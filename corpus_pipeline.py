@@ -6,11 +6,12 @@
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cashtide import build_session
-from cashtide.llm.frames import stored
+from cashtide.llm.frames import stored_alone
 from cashtide.llm.jobs import (
     duplicate_stage,
     language_stage,
@@ -33,11 +34,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, and return the pieces of the packed sequences.
 
     Each stage's result is written as Parquet to the session's shared folder and read back as the next
-    one's input, so a lost executor never costs more than tasks of the stage that is running.
+    one's input, so a lost executor never costs more than tasks of the stage that is running. Once it is
+    written, the stage's working tables and the result of the stage before are freed.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, earlier = read_corpus_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        result = stored_alone(partial(stage, spark, docs, sf_dir))
+        if earlier:
+            earlier.remove()
+        docs, earlier = result.rows, result
     return docs
 
 
