@@ -63,7 +63,8 @@ def spanning_forest(crowds: DataFrame, compare: Callable[[DataFrame], DataFrame]
     within_blocks = stored(compare(derive(crowds, low="block", high="block").select(*_PLACE)))
     central = within_blocks.groupBy("host", "low", "root").agg(*named(links="max(links)", node="max_by(node, links)"))
     # The most linked sets may all be of one cluster, but any one block is a sample of every large cluster.
-    chosen = (first_per_key(central, "host", order, _LEADERS) for order in ("links DESC, node", "low, links DESC, node"))
+    orders = ("links DESC, node", "low, links DESC, node")
+    chosen = (first_per_key(central, "host", order, _LEADERS) for order in orders)
     leaders = crowds.join(stored(DataFrame.union(*chosen)), ["host", "node"], "semi")
     every_block = f"explode(sequence(0L, {_SMALL_BLOCKS_PER_BLOCK} * blocks - 1))"
     places = derive(leaders, block="-1L", high=every_block).unionByName(derive(crowds, high="block"))

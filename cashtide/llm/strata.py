@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cashtide.llm.arrays import Words, bounds_of, flattened, ranges, run_starts, split_words, text_chunks
+from cashtide.llm.arrays import Words, flattened, ranges, run_starts, split_words, text_chunks
 
 # Anything but the ASCII characters that are neither letters nor digits.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"

@@ -64,10 +64,11 @@ def link_all_pairs(ids: Sequence[int | None], is_linked: Callable[[int, int], bo
     return list(zip(links, smallest))
 
 
-def assert_job_as_defined(spark: SparkSession, job: Callable, table: str, data_dir: str) -> None:
-    """The job returns the columns and rows of the SQL file that bears its name."""
+def assert_job_as_defined(spark: SparkSession, job: Callable, tables: str, data_dir: str) -> None:
+    """On these tables, named with spaces between, the job returns what the SQL file of its name does."""
     connection = duckdb.connect()
-    connection.register(table, spark.read.parquet(f"{data_dir}/{table}.parquet").toArrow())
+    for table in tables.split():
+        connection.register(table, spark.read.parquet(f"{data_dir}/{table}.parquet").toArrow())
     result, expected = job(spark, data_dir), connection.sql(definition(job.__name__))
     assert result.columns == expected.columns
     assert_same_rows(result.collect(), expected.fetchall())

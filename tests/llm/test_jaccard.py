@@ -109,8 +109,12 @@ def test_a_spanning_forest_gives_the_same_components(spark):
 
 @pytest.mark.parametrize("edits", [(1, 2, 3), (5, 6, 7), (1, 2, 12)], ids=["all linked", "a star", "with strays"])
 def test_tile_rows_grow_in_proportion_to_a_crowd_of_near_copies(spark, monkeypatch, edits):
+    def count_and_compare(rows, texts, similarity):
+        places.append(rows.count())
+        return compare(rows, texts, similarity)
+
     places, compare = [], jaccard._compare
-    monkeypatch.setattr(jaccard, "_compare", lambda rows, *a, **k: places.append(rows.count()) or compare(rows, *a, **k))
+    monkeypatch.setattr(jaccard, "_compare", count_and_compare)
     original = prose("crowd", 400)
     texts = [original, *(edited(original, number, edits[number % 3]) for number in range(3000))]
     docs = frame(spark, "doc_id long, text string", enumerate(texts))

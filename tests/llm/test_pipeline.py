@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from cashtide.session import list_folder, shared_folder
 from tests.compare import assert_same_rows
 from tests.llm.corpus import DOCUMENTS, INSULTS, edited, frame, prose, words_of
 
@@ -23,10 +24,14 @@ TOXIC = [document(400 + number, f"{prose(-number - 1, 60)} {INSULTS[number % 2]}
 COPIES = [CLEAN[0], document(500, CLEAN[2][1].upper()), document(501, edited(CLEAN[200][1], 0, 20))]
 
 
-def run_recorded(spark, folder, rows, labels):
-    """Run the pipeline, and return the rows that each stage was given and the result."""
+def write_corpus(spark, folder, rows, labels):
     frame(spark, SCHEMA, rows).write.parquet(f"{folder}/documents.parquet")
     frame(spark, LABELS, labels).write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
+
+
+def run_recorded(spark, folder):
+    """Run the pipeline, and return the rows that each stage was given and the result."""
     given = {}
 
     def recording(name, stage):
@@ -39,13 +44,18 @@ def run_recorded(spark, folder, rows, labels):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(corpus_pipeline, "STAGES", [recording(*stage) for stage in corpus_pipeline.STAGES])
-        return given, corpus_pipeline.run(spark, str(folder)).collect()
+        return given, corpus_pipeline.run(spark, folder).collect()
 
 
 @pytest.fixture(scope="module")
-def recorded(spark, tmp_path_factory):
+def corpus(spark, tmp_path_factory):
     labels = [(row[0], 1, 0) for row in CLEAN] + [(row[0], 1, 1) for row in TOXIC[:30]]
-    return run_recorded(spark, tmp_path_factory.mktemp("corpus"), CLEAN + UNREADABLE + TOXIC + COPIES, labels)
+    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), CLEAN + UNREADABLE + TOXIC + COPIES, labels)
+
+
+@pytest.fixture(scope="module")
+def recorded(spark, corpus):
+    return run_recorded(spark, corpus)
 
 
 @pytest.mark.parametrize(
@@ -73,6 +83,32 @@ def test_every_mixed_row_is_packed(recorded):
     assert max(piece.offset + piece.length for piece in pieces) == 4096 and max(piece.piece for piece in pieces) > 0
 
 
-def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
-    given, pieces = run_recorded(spark, tmp_path, [], [])
+def test_the_pieces_of_repeated_documents_can_be_told_apart(recorded):
+    given, pieces = recorded
+    assert len({(piece.document, piece.piece) for piece in pieces}) == len(pieces)
+    assert len({(piece.document, piece.doc_id) for piece in pieces}) == len(given["packing"])
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_takes_rows_that_earlier_stages_would_have_removed(spark, corpus, name):
+    blank = [document(600, None, None, None), document(601, ""), document(None, " \n"), document(601, "")]
+    rows = [*blank, *CLEAN[:4], CLEAN[0], document(602, prose(602, 30_000)), TOXIC[-1]]
+    result = dict(corpus_pipeline.STAGES)[name](spark, frame(spark, SCHEMA, rows), corpus).collect()
+    if name == "mixing":
+        assert_same_rows(result, rows[4:])
+    elif name == "packing":
+        assert Counter(piece.doc_id for piece in result if piece.piece == 0) == Counter(row[0] for row in rows)
+        assert [piece.length for piece in result if piece.doc_id in (600, 601, None)] == [1] * 4
+    else:
+        kept = {"language": rows[4:], "toxicity": rows[:-1], "near_duplicates": rows[:8] + rows[9:]}
+        assert_same_rows(result, kept[name])
+
+
+def test_an_empty_corpus_passes_through_every_stage_and_leaves_only_its_result(spark, tmp_path):
+    def tables():
+        return {name for name in list_folder(spark, shared_folder(spark)) if name.startswith("scratch")}
+
+    before = tables()
+    given, pieces = run_recorded(spark, write_corpus(spark, tmp_path, [], []))
+    assert len(tables() - before) == 1
     assert list(given.values()) == [[]] * 5 and pieces == []

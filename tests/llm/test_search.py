@@ -53,7 +53,8 @@ def test_clustered_data_is_searched_exactly_with_few_comparisons():
 @pytest.mark.parametrize("count", [3000, 20_000])
 def test_default_settings_compute_few_products_on_clustered_rows(spark, count):
     random, compared = np.random.default_rng(count), spark.sparkContext.accumulator(0)
-    vectors = random.integers(-200, 200, (100, 64))[random.integers(100, size=count)] + random.integers(-4, 5, (count, 64))
+    vectors = random.integers(-200, 200, (100, 64))[random.integers(100, size=count)]
+    vectors += random.integers(-4, 5, vectors.shape)
     data = frame(spark, SCHEMA, enumerate(vectors.tolist()))
     found = sorted(top_inner_products(data.where("vec_id % 50 = 0"), data, compared=compared).collect())
     scores = np.where(np.arange(count) == np.arange(0, count, 50)[:, None], -(2**62), vectors[::50] @ vectors.T)
