@@ -154,7 +154,9 @@ def _halved(entries: DataFrame) -> DataFrame:
 def _verified(entries: DataFrame) -> DataFrame:
     """Join the pivots to the prefixes that end no earlier in the order, and keep the pairs one edit apart."""
     prefixes = entries.selectExpr(*_LIST, "gap AS other_gap", "n AS other_n", "prefix_end AS other_end")
-    is_earlier = "prefix_end < other_end OR prefix_end = other_end AND gap < other_gap"
+    # A tie must fall the same way in every list. Gaps sort as their words do only if they are equally long.
+    wins_tie = "IF(length(gap) = length(other_gap), gap < other_gap, length(gap) = span)"
+    is_earlier = f"prefix_end < other_end OR prefix_end = other_end AND {wins_tie}"
     is_candidate = f"({is_earlier}) AND least(length(gap), length(other_gap)) = span"
     one, other = (f"struct(concat(head, {side}gap, tail) AS word, {side}n AS n)" for side in ("", "other_"))
     return (

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +74,12 @@ def test_a_dense_vocabulary_is_grouped_exactly_however_its_lists_are_divided(spa
     assert_same_rows(grouped.collect(), grouped_directly(counts, dominance=2))
 
 
+def test_words_made_of_the_same_few_bigrams_lose_no_link_to_a_tie(spark):
+    counts = {"".join(letters): 1 for length in range(4, 10) for letters in product("ab", repeat=length)}
+    grouped = group_spellings(occurrences(spark, counts), min_length=4, min_count=1)
+    assert_same_rows(grouped.collect(), grouped_directly(counts, dominance=10))
+
+
 def test_chains_ties_thresholds_and_very_long_words(spark):
     chain = {"b" * step + "a" * (7 - step): 2 * 10**step for step in range(5)}
     counts = chain | {"spelling": 20, "speling": 2, "spellinz": 3, "spewing": 20, "xy" * 3000: 2, "xy" * 3000 + "x": 30}
