@@ -25,6 +25,8 @@ from cashtide.llm.frames import stored
 from cashtide.operators.joins import lookup
 from cashtide.operators.ordering import repeat_rows, running_total
 
+PLACES = ("epoch", "shard", "slot")
+
 _WORD = r"[^\x20\x09-\x0D]+"
 _WORD_AND_SPACE = _WORD + r"[\x20\x09-\x0D]*"
 _DOCUMENT_KEY = "unhex(md5(to_json(struct(doc_id, source, xxhash64(text) AS text))))"
@@ -98,18 +100,20 @@ def words_taken(mix: Mix) -> DataFrame:
     )
 
 
-def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
+def mixed_documents(docs: DataFrame, mix: Mix, places: bool = False) -> DataFrame:
     """The rows of ``docs``, once for each epoch in which ``mix`` takes any of their words.
 
     A document taken whole keeps its text. Of one that reaches into blocks that were not drawn, the
     text is the words taken, each with the white space after it. All other columns pass through; rows
-    equal in id, source and text get those of one of them.
+    equal in id, source and text get those of one of them. With ``places``, the :data:`PLACES` are added or
+    replaced: the row's epoch and where it first appears in the mix, by which a trainer can follow its order.
     """
+    parts = "sort_array(collect_list(struct(first_word, words)))"
     takes = (
         mix.spans.groupBy("key", "copy", "epoch")
-        .agg(*named(words="sum(words)", parts="sort_array(collect_list(struct(first_word, words)))"))
+        .agg(*named(words="sum(words)", parts=parts, shard="min(shard)", slot="min(slot)"))
         .join(mix.documents, ["key", "copy"])
-        .selectExpr("key", "IF(words < size, parts, NULL) AS parts")
+        .selectExpr("key", *PLACES, "IF(words < size, parts, NULL) AS parts")
     )
     rows = docs.selectExpr(f"{_DOCUMENT_KEY} AS key", "struct(*) AS doc").dropDuplicates(["key"])
     passages = "transform(parts, part -> slice(all_words, int(part.first_word) + 1, int(part.words)))"
@@ -117,8 +121,10 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     # As a lambda's argument the text is split once, not again for every part.
     excerpt = f"transform(array({all_words}), all_words -> array_join(flatten({passages}), ''))[0]"
     text = F.expr(f"IF(parts IS NULL, doc.text, {excerpt})")
-    taken = lookup(stored(takes), rows, ["key"], "inner")
-    return taken.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    doc = F.col("doc").withField("text", text)
+    for name in PLACES if places else ():
+        doc = doc.withField(name, F.col(name))
+    return lookup(stored(takes), rows, ["key"], "inner").select(doc.alias("doc")).select("doc.*")
 
 
 def permuted(index: str, size: str, key: str) -> str:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Literal
@@ -21,8 +21,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cashtide.functions.expressions import derive, named
+from cashtide.functions.expressions import named
 from cashtide.llm.arrays import ranges, text_chunks
 from cashtide.llm.frames import TEXT, ship_library, stored
 from cashtide.llm.tokens import Encoder
@@ -30,11 +32,8 @@ from cashtide.session import spread
 
 POOL_TOKENS = 4 * 1024**2
 
-_PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids", "document"]
-_PACKED = (
-    "doc_id long, piece int, start long, length long, ids binary, document long, "
-    "sequence_id long, offset long, fill long"
-)
+_PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids", "carried"]
+_PACKED = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long, fill long"
 _WELL_FILLED = 0.99
 _ID_BYTES = 4
 # The encoder searches its whole memory once for each chunk of texts, so it gets larger ones than usual.
@@ -77,13 +76,14 @@ def pack_documents(
     capacity: Capacity = Capacity(),
     end_id: int = 1,
     pool_tokens: int = POOL_TOKENS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Tokenise ``text``, end each document with ``end_id`` and place it in a sequence.
 
     Only a document that no sequence could hold is cut, into pieces of the greatest length and a rest.
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
-    ``length``, ``ids`` (little-endian unsigned 32-bit numbers), ``document`` (a number for the input row,
-    which tells apart those that share an id, such as the repeats of a mix), ``sequence_id`` and ``offset``.
+    ``length``, ``ids`` (little-endian unsigned 32-bit numbers), ``sequence_id``, ``offset``, ``document`` (a
+    number for the input row, which tells the repeats of a mix apart) and the row's columns named in ``keep``.
     The vocabulary defaults to ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
 
     A null or empty text is the end id alone. Every row is packed, also a repeated one or one without
@@ -103,13 +103,15 @@ def pack_documents(
     def pack_again(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pack(batches, capacity, pool_tokens, attempt=1)
 
-    texts = spread(docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text"))
-    packed = stored(derive(texts, document="monotonically_increasing_id()").mapInArrow(cut_and_pack, _PACKED))
+    carried = F.struct(F.monotonically_increasing_id().alias("document"), *keep).alias("carried")
+    texts = spread(docs.select("doc_id", "text", *keep)).select(*named(doc_id="bigint(doc_id)", text=TEXT), carried)
+    schema = StructType.fromDDL(_PACKED).add(texts.schema["carried"]).toNullable()
+    packed = stored(texts.mapInArrow(cut_and_pack, schema))
     is_loose = f"fill < {_WELL_FILLED * capacity.tokens}"
     loose = packed.where(is_loose).select(*_PIECE_COLUMNS)
     pools = 1 + loose.selectExpr("coalesce(sum(length), 0)").first()[0] // pool_tokens
-    repacked = stored(loose.repartition(pools).mapInArrow(pack_again, _PACKED))
-    return packed.where(f"NOT {is_loose}").unionByName(repacked).drop("fill")
+    repacked = stored(loose.repartition(pools).mapInArrow(pack_again, schema))
+    return packed.where(f"NOT {is_loose}").unionByName(repacked).select("*", "carried.*").drop("fill", "carried")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -158,7 +160,7 @@ def _cut(docs: pa.RecordBatch, encoder: Encoder, end_id: int, piece_tokens: int)
     buffers = [None, pa.py_buffer((edges * _ID_BYTES).astype(np.int32)), pa.py_buffer(ids)]
     contents = pa.Array.from_buffers(pa.binary(), len(owners), buffers)
     columns = [docs["doc_id"].take(owners), numbers.astype(np.int32), starts, np.diff(edges), contents]
-    return pa.record_batch([*columns, docs["document"].take(owners)], _PIECE_COLUMNS)
+    return pa.record_batch([*columns, docs["carried"].take(owners)], _PIECE_COLUMNS)
 
 
 def _pools(pieces: Iterable[pa.RecordBatch], pool_tokens: int) -> Iterator[pa.Table]:
@@ -183,5 +185,6 @@ def _pack(
         sequences, offsets = best_fit(lengths, capacity)
         fills = np.bincount(sequences, lengths).astype(np.int64)
         placed = {"sequence_id": first_id + sequences, "offset": offsets, "fill": fills[sequences]}
-        yield from pa.table({name: pool[name] for name in _PIECE_COLUMNS} | placed).to_batches()
+        own = {name: pool[name] for name in _PIECE_COLUMNS[:-1]}
+        yield from pa.table(own | placed | {"carried": pool["carried"]}).to_batches()
         first_id += len(fills)

@@ -5,7 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cashtide.llm.mixing import cyclic_weights, mix_sources, mixed_documents, permuted, words_taken
+from cashtide.llm.jobs import source_mix
+from cashtide.llm.mixing import PLACES, cyclic_weights, mix_sources, mixed_documents, permuted, words_taken
+from cashtide.llm.packing import pack_documents
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import frame, prose, words_of
 from tests.test_scale import plan_of
@@ -86,6 +88,31 @@ def test_mixed_documents_hold_the_words_that_were_drawn(docs, mix, spans):
     assert [words_of(row.text) for row in rows if row.doc_id == 100] == [[f"w{number}" for number in drawn]]
 
 
+def test_epochs_and_shards_can_be_carried_to_the_packed_pieces(docs, mix, spans):
+    firsts = {}
+    for span in sorted(spans, key=lambda span: span.slot):
+        firsts.setdefault((bytes(span.key), span.copy, span.epoch), (span.doc_id, span.epoch, span.shard, span.slot))
+    pieces = pack_documents(mixed_documents(docs, mix, places=True), keep=PLACES)
+    assert_same_rows(pieces.where("piece = 0").select("doc_id", *PLACES).collect(), firsts.values())
+
+
+def test_the_job_meets_the_targets_that_resharing_step_by_step_gives(spark, sample_books):
+    sizes = Counter()
+    for row in spark.read.parquet(f"{sample_books}/documents.parquet").collect():
+        sizes[row.source] += len(words_of(row.text))
+    in_order = sorted(sizes, key=lambda source: (source is None, source))
+    weights, targets, excess = {source: 1 + rank % 3 for rank, source in enumerate(in_order)}, Counter(), sizes.total()
+    while excess:
+        targets.update({source: excess * weight / sum(weights.values()) for source, weight in weights.items()})
+        above = {source: targets[source] - 3 * sizes[source] for source in weights}
+        weights = {source: weight for source, weight in weights.items() if above[source] <= 0}
+        targets.subtract(+Counter(above))
+        excess = (+Counter(above)).total()
+    mixed = source_mix(spark, sample_books).groupBy("source", "source_size", "target").sum("taken").collect()
+    assert_same_rows([row[:3] for row in mixed], [(source, sizes[source], targets[source]) for source in sizes])
+    assert all(abs(row[3] - row.target) <= 0.5 for row in mixed)
+
+
 def test_a_rerun_agrees_however_the_rows_are_partitioned(spark, spans, many_slices):
     shuffled = frame(spark, SCHEMA, ROWS[::-1]).repartition(5)
     assert_same_rows(mix_sources(shuffled, cyclic_weights(shuffled, (1, 2, 3)), **SMALL_BLOCKS).spans.collect(), spans)
