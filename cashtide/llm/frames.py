@@ -25,6 +25,7 @@ TEXT = "make_valid_utf8(string(text))"
 TEXT_KEY = "unhex(md5(coalesce(string(text), '')))"
 
 _FILTER_WORDS = 2**21
+_PARTS_MERGED_AT_ONCE = 64
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -98,13 +99,15 @@ def first_per_key(rows: DataFrame, key: str, order: str, limit: int) -> DataFram
     """The first ``limit`` rows of each ``key`` in ``order``, with their ``rank`` from 1.
 
     No task gets all rows of a key. For a small limit Spark ranks each task's rows before the shuffle; for
-    a larger one, the rows are first ranked in salted parts.
+    a larger one, the rows are first ranked in ever fewer salted parts.
     """
-    settings = rows.sparkSession.conf
-    groups = [key]
+    settings, groups = rows.sparkSession.conf, []
     if limit > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        groups.insert(0, f"{key}, pmod(hash(*), {settings.get('spark.sql.shuffle.partitions')})")
-    for group in groups:
+        salts = int(settings.get("spark.sql.shuffle.partitions"))
+        while salts > 1:
+            groups.append(f"{key}, pmod(hash(*), {salts})")
+            salts //= _PARTS_MERGED_AT_ONCE
+    for group in [*groups, key]:
         rows = derive(rows, rank=f"row_number() OVER (PARTITION BY {group} ORDER BY {order})").where(f"rank <= {limit}")
     return rows
 

@@ -1,5 +1,7 @@
 """Language identification on held-out and on odd texts."""
 
+import re
+
 import pytest
 
 from cashtide.llm import language
@@ -50,6 +52,16 @@ def test_whole_texts_decide_and_narrow_margins_are_rejected(spark, dictionaries)
     assert all(0.02 <= row.score <= 1 if row.accepted else row.score == 0 for row in rows)
 
 
+def test_the_smallest_compressed_size_wins_by_its_margin(spark, dictionaries):
+    texts = [f"{prose(number, 30, 'aa')} {prose(number, 3 * number, 'bb')}" for number in range(20)]
+    compressors = language._compressors(tuple(dictionaries.values()))
+    for row in identify_language(frame(spark, "text string", zip(texts)), dictionaries).collect():
+        words = " ".join(dict.fromkeys(re.findall(r"\w+", row.text)))
+        sizes = [len(compressor.compress(f" {words} ".encode() + bytes(32))) for compressor in compressors]
+        smallest, second = sorted(sizes)[:2]
+        assert (row.lang_pred, row.score) == (list(dictionaries)[sizes.index(smallest)], 1 - smallest / second)
+
+
 def test_nothing_learned_or_nothing_asked(spark, dictionaries):
     nothing = frame(spark, "lang string, text string", [])
     unlearned = identify_language(frame(spark, "text string", [("word",)]), fit_dictionaries(nothing))

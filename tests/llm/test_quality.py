@@ -1,11 +1,14 @@
 """The additive model on known functions, and the quality classifier on held-out and odd texts."""
 
+import math
+
 import numpy as np
 import pytest
 import zstandard
 
 from cashtide.llm.additive import Boosting, fit_additive
 from cashtide.llm.arrays import sigmoid
+from cashtide.llm.frames import labelled_sample
 from cashtide.llm.jobs import quality_scores
 from cashtide.llm.quality import FEATURES, fit_quality, measure, score_quality
 from tests.compare import rows_of
@@ -31,6 +34,21 @@ def test_only_a_pair_table_learns_an_interaction():
     assert np.mean((paired.probabilities(features[3000:]) > 0.5) == labels[3000:]) > 0.95
 
 
+def test_a_score_is_the_sum_of_one_entry_from_each_table():
+    features = np.random.default_rng(2).integers(9, size=(500, 4)) * 1.0
+    model = fit_additive(features, (features[:, 0] > features[:, 1]).astype(int), Boosting(pairs=2))
+    for row, probability in zip(features, model.probabilities(features)):
+        bins = [sum(edge < value for edge in edges) for value, edges in zip(row, model.edges)]
+        entries = (table[tuple(bins[feature] for feature in term)] for term, table in model.tables.items())
+        assert probability == pytest.approx(1 / (1 + math.exp(-model.intercept - sum(entries))))
+
+
+def test_a_much_repeated_document_takes_one_place_in_the_sample(spark):
+    docs = spark.range(5000).selectExpr("least(id, 9) AS doc_id", "'text' AS text")
+    sample = labelled_sample(docs, spark.range(10).selectExpr("id AS doc_id", "1 AS label"), limit=10)
+    assert rows_of(sample, "doc_id") == [(doc_id,) for doc_id in range(10)]
+
+
 def test_measurements_of_a_small_text():
     measured = measure("Ab ab.\n\nAb ab.\n12 $", zstandard.ZstdCompressor())
     expected = {"words": 6, "upper_case_share": 2 / 8, "repeated_line_share": 1 / 3, "repeated_pair_share": 1 / 5}
