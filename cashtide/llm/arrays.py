@@ -12,7 +12,6 @@ from unicodedata import category
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 CHUNK_BYTES = 2 * 1024**2
 LOWER, UPPER, MARK, DIGIT, SPACE, PUNCTUATION, SYMBOL = range(7)
@@ -65,12 +64,6 @@ def scramble(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> 31)
 
 
-def hash_words(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string."""
-    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)).view(np.int64)
-
-
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Probabilities from log odds, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

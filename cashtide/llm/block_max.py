@@ -9,7 +9,6 @@ whose bound still reaches the kth best score.
 
 from __future__ import annotations
 
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -82,14 +81,13 @@ class BlockMaxIndex:
         self._vectors, self._scales = np.zeros(np.prod(self._grid), np.int64), np.zeros(np.prod(self._grid))
         self._vectors[places], self._scales[places] = np.arange(size), 1 / np.where(lengths > 0, lengths, np.inf)
 
-        common = np.argsort(-np.bincount(counts.terms, minlength=len(term_weights)), kind="stable")[:common_terms]
-        self._columns, self._column_weights = np.full(len(term_weights), -1, np.int16), term_weights[common]
-        self._columns[common] = np.arange(len(common))
-        places, columns = places[owners], self._columns[counts.terms]
-        is_common, count_type = columns >= 0, np.min_scalar_type(counts.counts.max(initial=0))
-        self._column_counts = np.zeros((len(self._scales), len(common)), count_type)
-        self._column_counts[places[is_common], columns[is_common]] = counts.counts[is_common]
-        self._store_runs(counts.terms[~is_common], counts.counts[~is_common], places[~is_common], term_weights)
+        # Lists are numbered from the longest down, so that those which are read most lie close together.
+        commonest_first = np.argsort(-np.bincount(counts.terms, minlength=len(term_weights)), kind="stable")
+        self._lists, list_weights = np.argsort(commonest_first).astype(np.int32), term_weights[commonest_first]
+        postings = (self._lists[counts.terms], counts.counts, places[owners])
+        is_common = postings[0] < common_terms
+        self._store_columns(*(part[is_common] for part in postings), list_weights[:common_terms])
+        self._store_runs(*(part[~is_common] for part in postings), list_weights)
         self.postings_read = 0
 
     def ceilings(self, queries: Queries, count: int) -> np.ndarray:
@@ -101,52 +99,55 @@ class BlockMaxIndex:
         edges, found = np.flatnonzero(run_starts(queries.owners))[::_QUERIES_PER_STEP].tolist(), []
         for some in map(queries.where, map(slice, edges, [*edges[1:], None])):
             numbers, owners = np.unique(some.owners, return_inverse=True)
-            hits = self._search(some._replace(owners=owners), floors[numbers], k)
+            hits = self._search(Queries(owners, self._lists[some.terms], some.weights), floors[numbers], k)
             found.append(hits._replace(queries=numbers[hits.queries]))
         return Hits().merged(*found, k=k)
 
-    def _store_runs(self, terms: np.ndarray, counts: np.ndarray, places: np.ndarray, term_weights: np.ndarray) -> None:
-        order = np.argsort(terms.astype(np.int64) << 32 | counts, kind="stable")
-        bounds = np.append(np.flatnonzero(run_starts(terms[order], counts[order])), len(order))
+    def _store_columns(self, lists: np.ndarray, counts: np.ndarray, places: np.ndarray, weights: np.ndarray) -> None:
+        distinct, levels = np.unique(counts, return_inverse=True)
+        self._column_weights, self._level_weights = weights.copy(), np.append(0, damped(distinct))
+        self._levels = np.zeros((len(self._scales), len(weights)), np.min_scalar_type(len(distinct)))
+        self._levels[places, lists] = levels + 1
+        self._block_maxima = np.zeros((len(weights), self._grid[1]), np.float32)
+        entries = _SLACK * damped(counts) * weights[lists] * self._scales[places]
+        np.maximum.at(self._block_maxima, (lists, places % self._grid[1]), entries.astype(np.float32))
+
+    def _store_runs(self, lists: np.ndarray, counts: np.ndarray, places: np.ndarray, weights: np.ndarray) -> None:
+        order = np.argsort(lists.astype(np.int64) << 32 | counts, kind="stable")
+        bounds = np.append(np.flatnonzero(run_starts(lists[order], counts[order])), len(order))
         firsts = order[bounds[:-1]]
-        self._run_weights = damped(counts[firsts]) * term_weights[terms[firsts]]
+        self._run_weights = damped(counts[firsts]) * weights[lists[firsts]]
         self._run_sizes = np.diff(bounds).astype(places.dtype)
-        self._term_runs = bounds_of(np.bincount(terms[firsts], minlength=len(term_weights))).astype(np.int32)
+        self._list_runs = bounds_of(np.bincount(lists[firsts], minlength=len(weights))).astype(np.int32)
         # As binary values, whole runs are gathered at the speed of copying memory.
-        buffers = [None, pa.py_buffer(bounds * places.itemsize), pa.py_buffer(places[order])]
-        self._runs, self._place_type = pa.Array.from_buffers(pa.large_binary(), len(firsts), buffers), places.dtype
-
-    @cached_property
-    def _common_weights(self) -> np.ndarray:
-        counts = self._column_counts
-        return np.where(counts > 0, damped(np.maximum(counts, 1.0)), 0) * self._column_weights * self._scales[:, None]
-
-    @cached_property
-    def _block_maxima(self) -> np.ndarray:
-        in_grid = self._common_weights.reshape(*self._grid, len(self._column_weights))
-        return np.ascontiguousarray(_SLACK * in_grid.max(axis=0).T, np.float32)
+        buffers = [None, pa.py_buffer((bounds * places.itemsize).astype(np.int32)), pa.py_buffer(places[order])]
+        self._runs, self._place_type = pa.Array.from_buffers(pa.binary(), len(firsts), buffers), places.dtype
 
     def _search(self, queries: Queries, floors: np.ndarray, k: int) -> Hits:
-        columns, common = self._columns[queries.terms], np.zeros((len(floors), len(self._column_weights)))
-        common[queries.owners[columns >= 0], columns[columns >= 0]] = queries.weights[columns >= 0]
+        """Search for a few queries, whose terms are given by the numbers of their lists."""
+        common = np.zeros((len(floors), len(self._column_weights)))
+        is_common = queries.terms < common.shape[1]
+        common[queries.owners[is_common], queries.terms[is_common]] = queries.weights[is_common]
         block_bounds = (common.astype(np.float32) @ self._block_maxima)[:, None]
-        partial = self._read_runs(queries.where(columns < 0), len(floors))
+        partial = self._read_runs(queries.where(~is_common), len(floors))
         in_grid = partial.reshape(len(floors), *self._grid)
 
-        # A query without a floor gets one from the vectors that promise most.
-        if len(fresh := np.flatnonzero(floors == 0)) and len(self._scales) > 4 * k:
-            promises = (in_grid[fresh] + block_bounds[fresh] / 2).reshape(len(fresh), -1)
-            places = np.argpartition(promises, -4 * k)[:, -4 * k :]
-            first_hits = self._complete(np.repeat(fresh, 4 * k), places.ravel(), partial, common)
+        # Queries without a floor get one from the vector that promises most in each of several lots.
+        lots, lot_size = 6 * k, len(self._scales) // (6 * k)
+        if lot_size and not floors.all():
+            promises = (in_grid + block_bounds / 2).reshape(len(floors), -1)[:, -lots * lot_size :]
+            winners = promises.reshape(len(floors), lot_size, lots).argmax(axis=1)
+            places = len(self._scales) - lots * (lot_size - winners) + np.arange(lots)
+            first_hits = self._complete(np.repeat(np.arange(len(floors)), lots), places.ravel(), partial, common)
             floors = np.maximum(floors, first_hits.merged(k=k).floors(len(floors), k))
 
-        in_reach = np.flatnonzero(in_grid > floors[:, None, None] / _SLACK - block_bounds)
+        in_reach = np.flatnonzero(in_grid > floors[:, None, None] * (1 - 4 / 2**_SCORE_BITS) - block_bounds)
         hits = self._complete(*np.divmod(in_reach, len(self._scales)), partial, common)
         return Hits(*(column[hits.scores >= floors[hits.queries]] for column in hits)).merged(k=k)
 
     def _read_runs(self, queries: Queries, count: int) -> np.ndarray:
         """What these terms add to the score of each query at each place."""
-        firsts, stops = self._term_runs[queries.terms], self._term_runs[queries.terms + 1]
+        firsts, stops = self._list_runs[queries.terms], self._list_runs[queries.terms + 1]
         runs, partial = ranges(firsts, stops), np.empty((count, len(self._scales)))
         amounts, sizes = np.repeat(queries.weights, stops - firsts) * self._run_weights[runs], self._run_sizes[runs]
         run_edges = bounds_of(stops - firsts)[np.searchsorted(queries.owners, np.arange(count + 1))]
@@ -160,10 +161,14 @@ class BlockMaxIndex:
 
     def _complete(self, queries: np.ndarray, places: np.ndarray, partial: np.ndarray, common: np.ndarray) -> Hits:
         """Add the common terms to the ``partial`` scores of these queries at these places."""
-        scores, edges = partial[queries, places], np.searchsorted(queries, np.arange(len(common) + 1)).tolist()
-        for weights, own in zip(common, map(slice, edges, edges[1:])):
-            scores[own] += self._common_weights.take(places[own], axis=0) @ weights
-        self.postings_read += int(np.count_nonzero(common, axis=1)[queries].sum())
-        fractions, exponents = np.frexp(scores)
+        edges = np.searchsorted(queries, np.arange(len(common) + 1)).tolist()
+        added = np.zeros(len(places))
+        for weights, own in zip(common * self._column_weights, map(slice, edges, edges[1:])):
+            if own.start < own.stop:
+                [columns] = weights.nonzero()
+                levels = self._levels.take(places[own], axis=0).take(columns, axis=1)
+                added[own] = self._level_weights.take(levels).dot(weights[columns])
+                self.postings_read += levels.size
+        fractions, exponents = np.frexp(partial[queries, places] + added * self._scales[places])
         scores = np.ldexp(np.rint(np.ldexp(fractions, _SCORE_BITS)), exponents - _SCORE_BITS)
         return Hits(queries[scores > 0], self._vectors[places[scores > 0]], scores[scores > 0])

@@ -30,7 +30,7 @@ _EXPLAINING_LIFT = 5
 
 
 def telling_terms(examples: DataFrame) -> pa.Table:
-    """The ``term`` and ``emphasis`` of the telling words and stems among independent rows of ``text`` and ``label``.
+    """The ``term`` hash and ``emphasis`` of the telling words and stems in independent rows of ``text`` and ``label``.
 
     First come those that are surely telling, and then those that are likely so among the examples which none
     of the first explains. That finds the words of a language with few examples, and gives no credit to a
@@ -43,8 +43,8 @@ def telling_terms(examples: DataFrame) -> pa.Table:
     def is_unexplained(texts: pa.Array) -> pa.Array:
         unexplained = np.ones(len(texts), bool)
         for chunk in text_chunks(texts):
-            names, counts = count_terms(texts[chunk])
-            explains = pc.is_in(names, explaining).to_numpy(zero_copy_only=False)
+            terms, counts = count_terms(texts[chunk], explaining)
+            explains = pc.is_in(terms, explaining).to_numpy(zero_copy_only=False)
             unexplained[chunk.start + counts.owners[explains[counts.terms]]] = False
         return pa.array(unexplained)
 
@@ -61,10 +61,10 @@ def _tested(examples: DataFrame, by_chance: float) -> pa.Table:
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks_of(batches, "text"):
-            names, counts = count_terms(chunk["text"])
+            terms, counts = count_terms(chunk["text"])
             is_toxic = chunk["label"].to_numpy()[counts.owners] == 1
-            toxic, clean = (np.bincount(counts.terms[side], minlength=len(names)) for side in (is_toxic, ~is_toxic))
-            yield pa.record_batch({"term": names, "toxic": toxic, "clean": clean})
+            toxic, clean = (np.bincount(counts.terms[side], minlength=len(terms)) for side in (is_toxic, ~is_toxic))
+            yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
 
     def entropy(*counts: str) -> str:
         total = " + ".join(counts)
@@ -72,10 +72,10 @@ def _tested(examples: DataFrame, by_chance: float) -> pa.Table:
 
     toxic, clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     if not (toxic and clean):
-        return pa.schema({"term": pa.string(), "lift": pa.float64()}).empty_table()
+        return pa.schema({"term": pa.int64(), "lift": pa.float64()}).empty_table()
     counted = stored(
         examples.select("text", "label")
-        .mapInArrow(tally, "term string, toxic long, clean long")
+        .mapInArrow(tally, "term long, toxic long, clean long")
         .groupBy("term")
         .agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
         .where(f"toxic + clean >= {_MIN_EXAMPLES_WITH_TERM}")

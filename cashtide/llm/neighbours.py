@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from cashtide.functions.expressions import derive, literal, named
-from cashtide.llm.arrays import bounds_of, chunks_of, flattened, hash_words, release_memory, text_chunks
+from cashtide.llm.arrays import bounds_of, chunks_of, flattened, release_memory, run_starts, text_chunks
 from cashtide.llm.block_max import BlockMaxIndex, Hits, Queries
 from cashtide.llm.frames import TEXT, TEXT_KEY, stored
 from cashtide.llm.terms import TermCounts, count_terms, damped
@@ -79,17 +79,18 @@ class ExampleIndex:
 
 
 def weigh_terms(docs: DataFrame, telling: pa.Table) -> TermWeights:
-    """Weigh each term by ln((N + 1) / (df + 0.5)) over all N ``docs``, times its emphasis if it is ``telling``."""
-    names = telling["term"].combine_chunks()
-    stems = names.filter(pc.ends_with(names, "*"))
+    """Weigh each term by ln((N + 1) / (df + 0.5)) over all N ``docs``, times its emphasis if it is ``telling``.
+
+    A stem only repeats what its words say, so it counts just where it is telling.
+    """
+    stems = telling["term"].combine_chunks()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks_of(batches, "text"):
             terms, counts = count_terms(chunk["text"], stems)
-            yield pa.record_batch({"term": hash_words(terms), "df": np.bincount(counts.terms, minlength=len(terms))})
+            yield pa.record_batch({"term": terms, "df": np.bincount(counts.terms)})
 
-    documents = docs.count()
-    emphases = docs.sparkSession.createDataFrame(pa.table({"term": hash_words(names), "emphasis": telling["emphasis"]}))
+    documents, emphases = docs.count(), docs.sparkSession.createDataFrame(telling)
     table = (
         spread(docs.selectExpr(f"{TEXT} AS text"))
         .mapInArrow(count, "term long, df long")
@@ -142,8 +143,8 @@ def _with_more_hits(found: DataFrame, more: DataFrame) -> DataFrame:
 
 def _with_terms(batches: Iterable[pa.RecordBatch], stems: pa.Array) -> Iterator[pa.RecordBatch]:
     for chunk in chunks_of(batches, "text"):
-        names, (terms, counts, bounds) = count_terms(chunk["text"], stems)
-        lists = [pa.ListArray.from_arrays(bounds, part) for part in (hash_words(names)[terms], counts.astype(np.int32))]
+        hashes, (terms, counts, bounds) = count_terms(chunk["text"], stems)
+        lists = [pa.ListArray.from_arrays(bounds, part) for part in (hashes[terms], counts.astype(np.int32))]
         yield chunk.drop_columns(["text"]).append_column("terms", lists[0]).append_column("counts", lists[1])
 
 
@@ -162,15 +163,16 @@ def _search(
 ) -> Iterator[pa.RecordBatch]:
     """Rows of :data:`_FINDINGS`. The copies of a text within a batch are searched for once."""
     for batch in batches:
-        distinct = batch.take(np.unique(batch["text_key"].dictionary_encode().indices, return_index=True)[1])
-        for chunk in text_chunks(distinct["text"]):
-            findings = _search_chunk(distinct["text"][chunk], [shard.value for shard in shards], stems, k)
-            yield pa.record_batch({"text_key": distinct["text_key"][chunk]} | findings)
+        is_first = run_starts(np.maximum.accumulate(batch["text_key"].dictionary_encode().indices.to_numpy()))
+        for chunk in text_chunks(batch["text"]):
+            distinct = batch[chunk].filter(is_first[chunk])
+            findings = _search_chunk(distinct["text"], [shard.value for shard in shards], stems, k)
+            yield pa.record_batch({"text_key": distinct["text_key"]} | findings)
 
 
 def _search_chunk(texts: pa.Array, shards: Sequence[Shard], stems: pa.Array, k: int) -> dict[str, pa.Array]:
-    names, counts = count_terms(texts, stems)
-    hashes, owners, frequencies = hash_words(names), counts.owners, damped(counts.counts)
+    hashes, counts = count_terms(texts, stems)
+    owners, frequencies = counts.owners, damped(counts.counts)
     ascending, weights, asked = np.argsort(hashes), np.zeros(len(owners)), []
     for shard in shards:
         numbers = np.empty(len(hashes), np.int64)

@@ -1,23 +1,24 @@
-"""Texts as counts of terms: their words and the words' stems."""
+"""Texts as counts of terms: their words and the words' stems, each known by a 64-bit hash."""
 
 from __future__ import annotations
 
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cashtide.llm.arrays import bounds_of, ranges, split_words
+from cashtide.llm.arrays import DIGIT, UPPER, bounds_of, character_classes, code_points, scramble
 
 # Cutting words short stems them in any language, so that a form never seen in the examples still matches.
 STEM_LETTERS = (4, 5)
 
-_BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+_BASE = 0x9E3779B97F4A7C15
 
 
 class TermCounts(NamedTuple):
-    """Text ``i`` has the terms ``terms[bounds[i]:bounds[i + 1]]``, in ascending order, ``counts`` times each."""
+    """Text ``i`` has the terms ``terms[bounds[i]:bounds[i + 1]]``, ``counts`` times each."""
 
     terms: np.ndarray
     counts: np.ndarray
@@ -34,34 +35,62 @@ def damped(counts: np.ndarray) -> np.ndarray:
     return 1 + np.log(counts)
 
 
-def count_terms(texts: pa.Array, known_stems: pa.Array | None = None) -> tuple[pa.Array, TermCounts]:
-    """The names of the terms, and how often each text has each. With ``known_stems``, no other stem counts.
+def term_hash(term: str) -> int:
+    """The hash of a word in lower case, or of a stem, which is written with a ``*`` after its letters."""
+    polynomial = sum(ord(letter) * pow(_BASE, place, 2**64) for place, letter in enumerate(term))
+    return int(scramble(np.array([polynomial % 2**64], np.uint64)).view(np.int64)[0])
 
-    Every word, a run of letters and digits in lower case, is a term. A stem is its first letters and a ``*``.
+
+def count_terms(texts: pa.Array, known_stems: pa.Array | None = None) -> tuple[np.ndarray, TermCounts]:
+    """The :func:`term_hash` of each term, and how often each text has each. With ``known_stems``, no other stem counts.
+
+    Every word, a run of letters and digits in lower case, is a term.
     """
-    chunks = split_words(texts)
-    lowered = pc.utf8_lower(chunks.distinct)
-    is_mixed = pc.invert(pc.utf8_is_alpha(lowered))
-    parted = pc.replace_substring_regex(lowered.filter(is_mixed), _BETWEEN_WORDS, " ")
-    words = split_words(pc.replace_with_mask(lowered, is_mixed, parted))
-    spellings = words.distinct.cast(pa.string())
-    stems = pa.concat_arrays(
-        pc.if_else(
-            pc.greater_equal(pc.utf8_length(spellings), letters),
-            pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, letters), "*", ""),
-            None,
-        )
-        for letters in STEM_LETTERS
-    )
-    stem_names = stems.drop_null().unique() if known_stems is None else known_stems
-    stem_numbers = pc.add(pc.index_in(stems, value_set=stem_names), len(spellings)).fill_null(-1).to_numpy()
-    names = pa.concat_arrays([spellings, stem_names])
-    numbers = np.append(np.arange(len(spellings)), stem_numbers).reshape(1 + len(STEM_LETTERS), -1)
-
-    word_terms = numbers.T[words.codes]
-    chunk_bounds = bounds_of((word_terms >= 0).sum(axis=1))[words.bounds]
-    has_terms = (np.diff(chunk_bounds) > 0)[chunks.codes]
-    starts, stops = chunk_bounds[chunks.codes[has_terms]], chunk_bounds[chunks.codes[has_terms] + 1]
-    terms = word_terms[word_terms >= 0][ranges(starts, stops)]
-    keys, counts = np.unique(np.repeat(chunks.owners[has_terms], stops - starts) << 32 | terms, return_counts=True)
-    return names, TermCounts(keys & (2**32 - 1), counts, bounds_of(np.bincount(keys >> 32, minlength=len(texts))))
+    texts = texts.fill_null("")
+    letters = _lower_case()[code_points(" ".join(["", *texts.to_pylist(), ""]))]
+    starts, stops = (1 + np.flatnonzero(np.diff(letters > 0))).reshape(-1, 2).T
+    words = pa.array(_word_hashes(letters, starts)).dictionary_encode()
+    codes, occurrences = words.indices.to_numpy(), np.empty(len(words.dictionary), np.int64)
+    occurrences[codes] = np.arange(len(codes))
+    text_bounds = np.searchsorted(starts, bounds_of(pc.utf8_length(texts).to_numpy() + 1))
+    owners = np.repeat(np.arange(len(texts)) << 32, np.diff(text_bounds))
+
+    hashes, keys = [words.dictionary.to_numpy()], [owners | codes]
+    for length in STEM_LETTERS:
+        stems = _stem_hashes(letters, starts[occurrences], stops[occurrences], length)
+        if known_stems is not None:
+            stems = pc.if_else(pc.is_in(stems, known_stems), stems, None)
+        stems = stems.dictionary_encode()
+        numbers = stems.indices.fill_null(-1).to_numpy()[codes]
+        stemmed = np.flatnonzero(numbers >= 0)
+        keys.append(owners[stemmed] | numbers[stemmed] + sum(map(len, hashes)))
+        hashes.append(stems.dictionary.to_numpy())
+    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    bounds = np.searchsorted(keys, np.arange(len(texts) + 1) << 32)
+    return np.concatenate(hashes), TermCounts(keys & (2**32 - 1), counts, bounds)
+
+
+@cache
+def _lower_case() -> np.ndarray:
+    """Every code point in lower case, or 0 if it is no part of a word."""
+    classes = character_classes()
+    table = np.where(classes <= DIGIT, np.arange(len(classes), dtype=np.uint32), 0)
+    table[classes == UPPER] = [ord(chr(capital).lower()[0]) for capital in np.flatnonzero(classes == UPPER)]
+    return table
+
+
+def _word_hashes(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """All letters are one polynomial. A word's part of it, divided by the power at its start, is its own."""
+    powers = np.full(len(letters), _BASE, np.uint64)
+    powers.cumprod(out=powers)
+    divisions = powers[::-1][starts] * pow(_BASE, -len(letters) - 1, 2**64)
+    powers *= letters
+    return scramble(np.add.reduceat(powers, starts) * divisions).view(np.int64)
+
+
+def _stem_hashes(letters: np.ndarray, starts: np.ndarray, stops: np.ndarray, length: int) -> pa.Array:
+    """Null for the words that are too short."""
+    polynomials = np.full(len(starts), ord("*"), np.uint64)
+    for place in reversed(range(length)):
+        polynomials = polynomials * _BASE + letters.take(starts + place, mode="clip")
+    return pa.array(scramble(polynomials).view(np.int64), mask=stops - starts < length)

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,13 @@ from cashtide.llm.arrays import bounds_of
 from cashtide.llm.block_max import BlockMaxIndex, Queries
 from cashtide.llm.emphasis import telling_terms
 from cashtide.llm.jobs import toxicity_scores
-from cashtide.llm.terms import TermCounts, count_terms, damped
+from cashtide.llm.terms import TermCounts, count_terms, damped, term_hash
 from cashtide.llm.toxicity import NEAREST_DISTANCE, drop_toxic, fit_toxicity, score_toxicity
 from tests.compare import rows_of
 from tests.llm.corpus import INSULTS, edited, frame, prose
 
 DOCS, LABELS = "doc_id long, text string, label string, score string", "doc_id long, label int"
-NO_STEMS = pa.array([], pa.string())
+NO_STEMS = pa.array([], pa.int64())
 
 
 def voted_directly(texts, examples, emphases, k=7):
@@ -29,14 +30,16 @@ def voted_directly(texts, examples, emphases, k=7):
     def terms(text):
         words = re.findall(r"[^\W_]+", (text or "").lower())
         stems = (f"{word[:letters]}*" for word in words for letters in (4, 5) if len(word) >= letters)
-        return Counter([*words, *(stem for stem in stems if stem in emphases)])
+        return Counter([*words, *(stem for stem in stems if hashed(stem) in emphases)])
 
     def unit_vector(text):
-        idf = {term: math.log((len(texts) + 1) / (frequencies[term] + 0.5)) for term in terms(text)}
-        vector = {term: (1 + math.log(tf)) * idf[term] * emphases.get(term, 1) for term, tf in terms(text).items()}
+        counts = terms(text).items()
+        idf = {term: math.log((len(texts) + 1) / (frequencies[term] + 0.5)) for term, _ in counts}
+        vector = {term: (1 + math.log(tf)) * idf[term] * emphases.get(hashed(term), 1) for term, tf in counts}
         length = math.hypot(*vector.values())
         return {term: weight / length for term, weight in vector.items()}
 
+    hashed = cache(term_hash)
     frequencies = Counter(term for text in texts for term in terms(text))
     known = [(doc_id, label, unit_vector(text)) for doc_id, label, text in examples]
     for vector in map(unit_vector, texts):
@@ -81,16 +84,16 @@ def test_default_blocks_spare_most_postings_of_whole_texts(spark, sample_books):
 
 
 def test_terms_are_lower_case_words_and_their_stems():
-    names, counts = count_terms(pa.array(["Äpfel, äpfel-ok", None, "?!"]))
-    terms = names.take(counts.terms).to_pylist()
-    assert dict(zip(terms, counts.counts)) == {"äpfel": 2, "äpfe*": 2, "äpfel*": 2, "ok": 1}
+    hashes, counts = count_terms(pa.array(["Äpfel, äpfel-ok", None, "?!"]))
+    expected = {"äpfel": 2, "äpfe*": 2, "äpfel*": 2, "ok": 1}
+    assert dict(zip(hashes[counts.terms], counts.counts)) == {term_hash(term): n for term, n in expected.items()}
     assert counts.bounds.tolist() == [0, 4, 4, 4]
 
 
 def test_only_what_marks_toxic_examples_is_emphasised_and_too_much_is_refused(spark, monkeypatch):
     examples = frame(spark, "text string, label int", [("you oaf", 1)] * 19 + [("you oaf", 0)] * 2 + [("you", 0)] * 37)
     # Of 19 and 39 examples, 19 and 2 have the word: a lift of (19.5 / 20) / (2.5 / 40) = 15.6.
-    assert telling_terms(examples).to_pylist() == [{"term": "oaf", "emphasis": pytest.approx(14.6**2)}]
+    assert telling_terms(examples).to_pylist() == [{"term": term_hash("oaf"), "emphasis": pytest.approx(14.6**2)}]
     monkeypatch.setattr(emphasis, "MAX_TELLING_TERMS", 0)
     with pytest.raises(ValueError, match="More than 0 terms"):
         telling_terms(examples)
