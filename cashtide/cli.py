@@ -43,9 +43,7 @@ def _parser() -> argparse.ArgumentParser:
         forecast.add_argument(f"--{feed}", required=True, help=f"file, folder or pattern of the {feed} export")
     forecast.add_argument("--organisation", help="export of who looks after each customer, for the final dashboard")
     forecast.add_argument("--output", required=True, help="folder for all outputs")
-    forecast.add_argument(
-        "--multiline", action=argparse.BooleanOptionalAction, default=True, help="let quoted fields span lines"
-    )
+    forecast.add_argument("--multiline", action="store_true", help="let quoted fields span lines")
     forecast.set_defaults(command=_forecast)
 
     recover = commands.add_parser("recover", help="complete a release that was interrupted among its moves")

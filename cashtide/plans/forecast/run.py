@@ -101,7 +101,7 @@ def run_from_files(
     outputs: Outputs,
     settings: Settings = DEFAULTS,
     organisation_path: str | None = None,
-    multiline: bool = True,
+    multiline: bool = False,
 ) -> dict[str, Published]:
     """:func:`release_dashboards` on CSV files, folders or patterns; see :func:`read_export_files` for ``multiline``."""
     read = partial(read_export_files, outputs.spark, multiline=multiline)

@@ -155,19 +155,20 @@ def test_runs_replace_fixed_outputs_keep_stamped_ones_and_survive_a_stop(spark,
     assert {"doc_weekday", "terms_days", "week"} <= set(second.stamped_csv("predict_open_invoices").read().columns)
 
 
-def test_the_command_line_runs_the_forecast_on_csv_files(spark, tmp_path, capsys):
+@pytest.mark.parametrize(("note", "options"), [("ø", []), ("ø\r\nø", ["--multiline"])])
+def test_the_command_line_runs_the_forecast_on_csv_files(spark, tmp_path, capsys, note, options):
     staff = [{"cust_id": "C1", "customer_name": "ACME", "collection_agent": "Rémy"}]
     arguments = ["forecast", "--cutoff=2024-07-28", "--history-start=2024-01-01", "--closure=2024-07-31"]
     for feed, rows in {LEDGER: LEDGER_ROWS, plan_feed(): PLAN_ROWS, MAPPING: MAPPING_ROWS, ORGANISATION: staff}.items():
         lines = [[f"{feed.name} note", *(field.header for field in feed.fields)]]
-        lines += [['"ø\r\nø"', *(str(row.get(column)) for column in feed.columns)] for row in rows]
+        lines += [[f'"{note}"', *(str(row.get(column)) for column in feed.columns)] for row in rows]
         Path(tmp_path, f"{feed.name}.csv").write_text("".join(",".join(line) + "\r\n" for line in lines), "latin-1")
         arguments.append(f"--{feed.name}={tmp_path}/{feed.name}.csv")
-    main([*arguments, f"--output={tmp_path}/out", "--run-time=2024-07-29T08:00"])
+    main([*arguments, *options, f"--output={tmp_path}/out", "--run-time=2024-07-29T08:00"])
 
     outputs = Outputs(spark, f"{tmp_path}/out", datetime(2024, 7, 29, 8))
     detail = outputs.stamped_csv("predict_open_invoices").read()
-    assert rows_of(detail.where("ref_nbr = 'o3'"), "pred_date", "`ledger note`") == [("2024-08-02", "ø\r\nø")]
+    assert rows_of(detail.where("ref_nbr = 'o3'"), "pred_date", "`ledger note`") == [("2024-08-02", note)]
     assert {"plan note", "mapping note"} <= set(outputs.stamped_csv("plan_invoice_schedule").read().columns)
     dashboard = outputs.table("final_dashboard").read().groupBy("type", "collection_agent").sum("amount")
     assert rows_of(dashboard) == [("ARAging", None, 650), ("Forecast", None, 30), ("Forecast", "Rémy", 9000)]
