@@ -177,7 +177,7 @@ def test_the_command_line_runs_the_forecast_on_csv_files(spark, tmp_path, capsys
 
     # An August run needs a November column, which this plan lacks.
     with pytest.raises(SystemExit, match="No usable record in: plan"):
-        main([*arguments, "--cutoff=2024-08-04", f"--output={tmp_path}/out"])
+        main([*arguments, *options, "--cutoff=2024-08-04", f"--output={tmp_path}/out"])
     assert rows_of(outputs.table("refused_quarantine").read(), "reason") == [("bad_header",)] * 3
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/forecast_dashboard"), "sum(amount)") == [(9030,)]
 
