@@ -30,7 +30,10 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
 
 def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all lists in a row, and the bounds of each list among them."""
-    return pc.list_flatten(lists).to_numpy(), bounds_of(pc.list_value_length(lists).to_numpy())
+    if isinstance(lists, pa.ChunkedArray):
+        lists = lists.combine_chunks()
+    offsets = lists.offsets.to_numpy().astype(np.int64) if len(lists) else np.zeros(1, np.int64)
+    return lists.values[offsets[0] : offsets[-1]].to_numpy(), offsets - offsets[0]
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

@@ -70,12 +70,14 @@ class StableHash:
     ) -> StableHash:
         """The cheapest hash that finds a pair at the ``threshold`` with probability ``recall``, closer ones oftener.
 
-        In each table a vector costs as much as ``bucket_size`` comparisons, and one more for each stranger in its
-        bucket. How many those are follows from the distances within a ``sample`` of the unit vectors; without one,
-        strangers are taken to be orthogonal. Near the least cost, buckets hold about ``bucket_size`` or fewer.
+        A table costs the same until a vector shares its bucket with ``bucket_size`` strangers, and then grows with
+        their number, so the cheapest hash has buckets of about that size. How many strangers meet follows from the
+        distances within a ``sample`` of the unit vectors; without one, they are taken to be spread evenly.
         """
         radius = math.sqrt(max(2 - 2 * threshold, 1e-4))
-        cosines = np.zeros(1) if sample is None else (sample @ sample.T)[np.triu_indices(len(sample), 1)]
+        if sample is None:
+            sample = _units(as_lists(np.random.default_rng(0).standard_normal((SAMPLE_SIZE, dimensions))), dimensions)
+        cosines = (sample @ sample.T)[np.triu_indices(len(sample), 1)]
         pairs, edges = np.histogram(cosines, _COSINE_BINS, (-1, threshold))
         strangers, distances = vectors * pairs / max(len(cosines), 1), np.sqrt(2 - edges[:-1] - edges[1:])
         options = []
@@ -83,7 +85,7 @@ class StableHash:
             near, far = _collision_chance(width / radius), np.array(list(map(_collision_chance, width / distances)))
             for projections in _PROJECTIONS:
                 tables = math.ceil(math.log1p(-recall) / math.log1p(-(near**projections)))
-                options.append((tables * (bucket_size + strangers @ far**projections), tables, projections, width))
+                options.append((tables * max(bucket_size, strangers @ far**projections), tables, projections, width))
         return cls(dimensions, *min(options)[1:])
 
     def buckets(self, units: np.ndarray, tables: slice = slice(None)) -> np.ndarray:
@@ -277,14 +279,15 @@ def _compare_tile(tile: pa.Table, hashing: StableHash, threshold: float) -> pa.T
     nodes, copies, balls, blocks = (tile[name].to_numpy() for name in ("node", "copies", "ball", "block"))
     tally = LinkTally(nodes, copies)
     vectors, lengths = _scaled(tile["embedding"])
+    heads = as_matrix(vectors, hashing.dimensions)
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    products = inner_products(vectors.take(left), vectors.take(right), hashing.dimensions)
+    products = inner_products(vectors, heads, left, right)
     rows, columns = np.nonzero(products / (lengths[left] * lengths[right].T) >= threshold)
     ones, others = left[rows], right[columns]
     is_new = ((ones < others) | (low != high)) & ((balls[ones] == _NO_BALL) | (balls[ones] != balls[others]))
     ones, others = ones[is_new], others[is_new]
     if len(ones):
-        for earlier in hashing.buckets(as_matrix(vectors, hashing.dimensions) / lengths, slice(table)).T:
+        for earlier in hashing.buckets(heads / lengths, slice(table)).T:
             is_new = earlier[ones] != earlier[others]
             ones, others = ones[is_new], others[is_new]
         tally.add(ones, others)

@@ -38,11 +38,15 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def inner_products(left: pa.Array, right: pa.Array, width: int) -> np.ndarray:
-    """Every left vector times every right one. Only those longer than ``width`` pay for what lies beyond it."""
-    products = as_matrix(left, width) @ as_matrix(right, width).T
-    rows, columns = (np.flatnonzero(side.value_lengths().to_numpy() > width) for side in (left, right))
-    if len(rows) and len(columns):
-        rests = pc.list_slice(left.take(rows), width), pc.list_slice(right.take(columns), width)
-        products[np.ix_(rows, columns)] += inner_products(*rests, 2 * width)
+def inner_products(vectors: pa.ListArray, heads: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The vectors at the places ``left`` times those at ``right``, given their first components as a matrix.
+
+    Only the vectors that are longer than that pay for what lies beyond it.
+    """
+    products, width = heads[left] @ heads[right].T, heads.shape[1]
+    is_long = np.diff(vectors.offsets) > width
+    if is_long[left].any() and is_long[right].any():
+        rests, places = pc.list_slice(vectors.filter(is_long), width), is_long.cumsum() - 1
+        sides = (places[side[is_long[side]]] for side in (left, right))
+        products[np.ix_(is_long[left], is_long[right])] += inner_products(rests, as_matrix(rests, 2 * width), *sides)
     return products
