@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import numpy as np
 
-from cashtide.llm.arrays import bounds_of, ranges
+from cashtide.llm.arrays import bounds_of, ranges, run_starts
 
 LARGEST_SCORE = 2**63 - 1
 NO_SCORE = -(2**63)
 
 _FANOUT = 16
 _QUERIES_PER_SCAN = 1024
-_LEAVES_PER_STEP = 32
+_ROWS_PER_STEP = 2048
 # Covers the rounding of distances and bounds, so that a tie with the worst score is never pruned.
 _SLACK = 1e-9
 
@@ -89,10 +89,15 @@ class CoverTree:
             nodes = np.append(nodes[self.is_leaf[nodes]], self.children(nodes))
         return nodes[np.argsort(self.starts[nodes])]
 
+    @property
+    def typical_leaf_radius(self) -> float:
+        """Half of the points lie in leaves that are no wider."""
+        return float(np.median(np.repeat(self.radii[self.is_leaf], self.sizes[self.is_leaf])))
+
     def _falls_apart(self, start: int, stop: int, radius: float) -> bool:
         """Whether these points are a few clusters, each much tighter than they are together."""
         points = self.points[self.order[start:stop]]
-        centres, nearest = farthest_first(points, 0, _FANOUT, radius / 4)
+        centres, nearest = farthest_first(points, 0, min(_FANOUT, len(points) // 2), radius / 4)
         return np.linalg.norm(points - points[centres][nearest], axis=1).max() <= radius / 4
 
     def _divide(self, centre: int, start: int, stop: int, radius: float, fanout: int) -> list[tuple[int, int, int]]:
@@ -158,10 +163,12 @@ class DualTreeSearch:
 
     def _visit(self, groups: np.ndarray, leaves: np.ndarray, bounds: np.ndarray) -> None:
         """Multiply out the pairs of leaves whose bound reaches the group's worst score; if most do, all at once."""
-        for first in range(0, len(leaves), _LEAVES_PER_STEP):
-            survives = bounds[:, first : first + _LEAVES_PER_STEP] >= self._worst(groups)[:, None]
+        firsts = np.flatnonzero(run_starts(self._data.sizes[leaves].cumsum() // _ROWS_PER_STEP))
+        for first, stop in zip(firsts, [*firsts[1:], len(leaves)]):
+            survives = bounds[:, first:stop] >= self._worst(groups)[:, None]
             visited = np.flatnonzero(survives.any(axis=0))
-            for together in [visited] if survives.mean() > 0.5 else visited[:, None]:
+            share = np.average(survives.mean(axis=0), weights=self._data.sizes[leaves[first:stop]])
+            for together in [visited] if share > 0.5 else visited[:, None]:
                 rows = self._queries.members(groups[survives[:, together].any(axis=1)])
                 self._offer(rows, self._data.members(leaves[first + together]))
 

@@ -183,8 +183,7 @@ class _Search:
     def _best(self, asking: pa.Table, offered: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         queries, data = (as_matrix(side["vector"], self.width, np.int64) for side in (asking, offered))
         data_tree = CoverTree(np.arange(len(data)), data)
-        leaf_radius = np.median(data_tree.radii[data_tree.is_leaf])
-        query_tree = CoverTree(np.arange(len(queries)), queries, leaf_radius=leaf_radius)
+        query_tree = CoverTree(np.arange(len(queries)), queries, leaf_radius=data_tree.typical_leaf_radius)
         found = DualTreeSearch(query_tree, data_tree, self.k, asking["floor"].to_numpy())
         if self.compared is not None:
             self.compared.add(found.compared)

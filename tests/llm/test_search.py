@@ -50,6 +50,15 @@ def test_clustered_data_is_searched_exactly_with_few_comparisons():
     assert found.compared < 0.15 * 60 * 3000
 
 
+@pytest.mark.parametrize(("dimensions", "spread", "k"), [(1, 1, 3), (2, 1000, 1), (3, 2, 200), (20, 50, 6)])
+def test_thousands_of_queries_with_many_ties_get_what_sorting_gives(dimensions, spread, k):
+    random = np.random.default_rng(dimensions)
+    queries, data = (random.integers(-spread, spread + 1, (count, dimensions)) for count in (5000, 700))
+    trees = CoverTree(np.arange(5000), queries, leaf_radius=spread / 4), CoverTree(np.arange(700), data)
+    found = DualTreeSearch(*trees, k, np.full(5000, NO_SCORE))
+    assert (found.ids == np.argsort(-queries @ data.T, kind="stable")[:, :k]).all()
+
+
 @pytest.mark.parametrize("count", [3000, 20_000])
 def test_default_settings_compute_few_products_on_clustered_rows(spark, count):
     random, compared = np.random.default_rng(count), spark.sparkContext.accumulator(0)
