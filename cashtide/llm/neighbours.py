@@ -125,7 +125,8 @@ def nearest_examples(docs: DataFrame, index: ExampleIndex, k: int) -> DataFrame:
 
     unknown = findings[0].selectExpr("text_key", "inline(unknown)")
     square = f"pow((1 + ln(tf)) * coalesce(weight, {literal(index.weights.unseen)}), 2)"
-    rests = lookup(unknown, index.weights.table, ["term"]).groupBy("text_key").agg(*named(rest=f"sum({square})"))
+    weighed = lookup(unknown, index.weights.table, ["term"])
+    rests = stored(weighed.groupBy("text_key").agg(*named(rest=f"sum({square})")))
     ranked = "sort_array(transform(hits, hit -> named_struct('order', -hit.dot, 'hit', hit))).hit"
     cosine = "least(hit.dot / sqrt(known_squares + coalesce(rest, 0)), 1D)"
     neighbour = f"hit -> named_struct('doc_id', hit.doc_id, 'cosine', {cosine}, 'label', hit.label)"

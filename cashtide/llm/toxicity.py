@@ -21,6 +21,7 @@ from cashtide.llm.emphasis import telling_terms
 from cashtide.llm.frames import (
     TEXT_KEY,
     first_per_key,
+    freeing_shuffles,
     labelled_sample,
     ship_library,
     stored,
@@ -30,11 +31,12 @@ from cashtide.llm.frames import (
 )
 from cashtide.llm.neighbours import ExampleIndex, index_examples, nearest_examples, weigh_terms
 from cashtide.llm.shingles import shingle_sets
-from cashtide.session import scratch_scope
+from cashtide.session import materialized, scratch_scope
 
 # Added to every distance, so that an identical example does not outvote all others.
 NEAREST_DISTANCE = 0.05
 
+_EXAMPLE = ["doc_id", "label"]
 _WEIGHT = f"pow(example.cosine / (1 - example.cosine + {literal(NEAREST_DISTANCE)}), 2)"
 _VOTE = f"""coalesce(try_divide(aggregate(neighbours, 0D, (so_far, example) -> so_far + example.label * {_WEIGHT}),
                                 aggregate(neighbours, 0D, (so_far, example) -> so_far + {_WEIGHT})), 0D)"""
@@ -62,15 +64,16 @@ def fit_toxicity(
     """
     ship_library(docs.sparkSession)
     labels = stored(usable_labels(labels))
-    examples = stored(_distinct_examples(labelled_sample(docs, _half_each(labels, max_examples), max_examples)))
-    # A much-copied text would make its every word telling, so one example speaks for its family of near copies.
-    speakers = stored(examples.groupBy("family", "label").agg(*named(doc_id="min(doc_id)")).drop("family"))
-    with scratch_scope():
-        telling = telling_terms(examples.join(F.broadcast(speakers), ["doc_id", "label"]))
-    index = index_examples(examples, weigh_terms(docs, telling))
-    with scratch_scope():
-        calibrating = stored(examples.join(F.broadcast(_half_each(speakers, max_calibrating)), ["doc_id", "label"]))
-        curve = _calibrate(calibrating, index, neighbours, labels.selectExpr("coalesce(avg(label), 0)").first()[0])
+    sample = labelled_sample(docs, _half_each(labels, max_examples), max_examples)
+    with freeing_shuffles(docs.sparkSession), materialized(_distinct_examples(sample)) as examples:
+        # A much-copied text would make its every word telling, so one example speaks for its family of near copies.
+        speakers = stored(examples.groupBy("family", "label").agg(*named(doc_id="min(doc_id)")).drop("family"))
+        with scratch_scope():
+            telling = telling_terms(examples.join(F.broadcast(speakers), _EXAMPLE))
+        index = index_examples(examples, weigh_terms(docs, telling))
+        with scratch_scope():
+            calibrating = stored(examples.join(F.broadcast(_half_each(speakers, max_calibrating)), _EXAMPLE))
+            curve = _calibrate(calibrating, index, neighbours, labels.selectExpr("coalesce(avg(label), 0)").first()[0])
     return ToxicityModel(index, neighbours, curve)
 
 
