@@ -26,7 +26,12 @@ TEXT_KEY = "unhex(md5(coalesce(string(text), '')))"
 
 _FILTER_WORDS = 2**21
 _PARTS_MERGED_AT_ONCE = 64
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL = {
+    # A job's shuffle files go when it ends, not when Spark next collects garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A task holds several copies of the batch on its way to Python, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @cache
@@ -47,9 +52,9 @@ def ship_library(spark: SparkSession) -> None:
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, a job's shuffle files go when it ends, not when Spark next collects garbage."""
-    borrowed = fill_in(spark, _FREE_SHUFFLES)
+def frugal_jobs(spark: SparkSession) -> Iterator[None]:
+    """Within the block, jobs use little disk and memory, unless the session has its own settings for that."""
+    borrowed = fill_in(spark, _FRUGAL)
     try:
         yield
     finally:
@@ -59,7 +64,7 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffles behind them, and return them as read back."""
-    with freeing_shuffles(rows.sparkSession):
+    with frugal_jobs(rows.sparkSession):
         return materialize(rows)
 
 
@@ -68,7 +73,7 @@ def stored_alone(compute: Callable[[], DataFrame]) -> Scratch:
     outside = copy_context()
     with scratch_scope():
         rows = compute()
-        with freeing_shuffles(rows.sparkSession):
+        with frugal_jobs(rows.sparkSession):
             return outside.run(Scratch, rows)
 
 

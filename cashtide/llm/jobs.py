@@ -164,7 +164,8 @@ def toxicity_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     A score right on the threshold goes. A null text counts as an empty one. Texts are judged whole and one
     by one, so repeated rows stay or go together. No rows give no rows, and all columns pass through unchanged.
     """
-    return drop_toxic(docs, _toxicity_model(spark, data_dir), TOXICITY_THRESHOLD)
+    # Other stages have grown the executors' heaps, which leaves the index less room than it has in a job of its own.
+    return drop_toxic(docs, _toxicity_model(spark, data_dir, shards_per_pass=2), TOXICITY_THRESHOLD)
 
 
 def duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -214,8 +215,8 @@ def _dictionaries(spark: SparkSession, data_dir: str) -> dict[str, bytes]:
     return fit_dictionaries(LANGUAGE_FOLD.training(read_corpus_table(spark, data_dir, "documents")))
 
 
-def _toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    return fit_toxicity(_texts(spark, data_dir), _training_labels(spark, data_dir, "toxic", TOXICITY_FOLD))
+def _toxicity_model(spark: SparkSession, data_dir: str, **options: int) -> ToxicityModel:
+    return fit_toxicity(_texts(spark, data_dir), _training_labels(spark, data_dir, "toxic", TOXICITY_FOLD), **options)
 
 
 def _mix(docs: DataFrame) -> Mix:

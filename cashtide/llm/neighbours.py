@@ -62,10 +62,11 @@ class TermWeights:
 
 @dataclass(frozen=True)
 class ExampleIndex:
-    """The stored ``shards`` of examples whose terms have these ``weights``."""
+    """The stored ``shards`` of examples whose terms have these ``weights``, and how many a task holds at once."""
 
     weights: TermWeights
     shards: DataFrame
+    shards_per_pass: int
 
     @cached_property
     def passes(self) -> list[list[Broadcast]]:
@@ -75,7 +76,7 @@ class ExampleIndex:
             [content] = self.shards.where(f"shard = {number}").toArrow()["content"]
             sent.append(context.broadcast(pickle.loads(content.as_buffer())))
             release_memory()
-        return [sent[first : first + SHARDS_PER_PASS] for first in range(0, len(sent) or 1, SHARDS_PER_PASS)]
+        return [sent[first : first + self.shards_per_pass] for first in range(0, len(sent) or 1, self.shards_per_pass)]
 
 
 def weigh_terms(docs: DataFrame, telling: pa.Table) -> TermWeights:
@@ -102,7 +103,7 @@ def weigh_terms(docs: DataFrame, telling: pa.Table) -> TermWeights:
     return TermWeights(stored(table), math.log(2 * (documents + 1)), stems)
 
 
-def index_examples(examples: DataFrame, weights: TermWeights) -> ExampleIndex:
+def index_examples(examples: DataFrame, weights: TermWeights, shards_per_pass: int = SHARDS_PER_PASS) -> ExampleIndex:
     """Index rows of ``doc_id``, ``label`` and ``text``. Each label has shards of its own, which many texts can skip."""
     needed = f"ceil(greatest(sum(octet_length(text)) / {SHARD_BYTES}, count(*) / {SHARD_EXAMPLES}))"
     counts = {0: 1, 1: 1} | dict(examples.groupBy("label").agg(*named(shards=needed)).collect())
@@ -111,7 +112,8 @@ def index_examples(examples: DataFrame, weights: TermWeights) -> ExampleIndex:
     with materialized(dealt.mapInArrow(partial(_with_terms, stems=weights.stems), _VECTORS)) as vectors:
         vocabularies = vectors.selectExpr("shard", "explode(terms) AS term").distinct().join(weights.table, "term")
         shards = vectors.groupBy("shard").cogroup(vocabularies.withColumnRenamed("shard", "own").groupBy("own"))
-        return ExampleIndex(weights, stored(shards.applyInArrow(_build_shard, "shard long, content binary")))
+        built = stored(shards.applyInArrow(_build_shard, "shard long, content binary"))
+    return ExampleIndex(weights, built, shards_per_pass)
 
 
 def nearest_examples(docs: DataFrame, index: ExampleIndex, k: int) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import derive, literal, named
 from cashtide.llm.arrays import chunks_of
-from cashtide.llm.frames import ascii_lower, freeing_shuffles, ship_library, stored
+from cashtide.llm.frames import ascii_lower, frugal_jobs, ship_library, stored
 from cashtide.llm.pivots import GRAM_CLASSES, SHORTEST_WORD, bigrams, gram_prefixes
 from cashtide.operators.joins import lookup
 from cashtide.session import Scratch, spread
@@ -91,7 +91,7 @@ def near_words(words: DataFrame, list_size: int = 128) -> DataFrame:
     """Each two of the distinct ``words`` (``word``, ``n``) that are one edit apart, the later as ``other``."""
     ship_library(words.sparkSession)
     links = []
-    with freeing_shuffles(words.sparkSession):
+    with frugal_jobs(words.sparkSession):
         entries = Scratch(_listed(_prefix_grams(spread(words))))
         while entries:
             crowded = stored(_crowded_lists(entries.rows, list_size))

@@ -21,7 +21,7 @@ from cashtide.llm.emphasis import telling_terms
 from cashtide.llm.frames import (
     TEXT_KEY,
     first_per_key,
-    freeing_shuffles,
+    frugal_jobs,
     labelled_sample,
     ship_library,
     stored,
@@ -29,7 +29,7 @@ from cashtide.llm.frames import (
     with_fields,
     with_match,
 )
-from cashtide.llm.neighbours import ExampleIndex, index_examples, nearest_examples, weigh_terms
+from cashtide.llm.neighbours import SHARDS_PER_PASS, ExampleIndex, index_examples, nearest_examples, weigh_terms
 from cashtide.llm.shingles import shingle_sets
 from cashtide.session import materialized, scratch_scope
 
@@ -51,13 +51,19 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, neighbours: int = 7, max_examples: int = 50_000, max_calibrating: int = 4000
+    docs: DataFrame,
+    labels: DataFrame,
+    neighbours: int = 7,
+    max_examples: int = 50_000,
+    max_calibrating: int = 4000,
+    shards_per_pass: int = SHARDS_PER_PASS,
 ) -> ToxicityModel:
     """Index the documents (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``label``) marks 1 for toxic or 0.
 
     At most ``max_examples`` are indexed and ``max_calibrating`` of those calibrate the vote. Both are drawn by
     a hash of the id, with half the places for each label, so that the rarer one is not crowded out; the
     calibration restores the labels' true shares. Document frequencies are counted in all ``docs``.
+    ``shards_per_pass`` trades a task's memory against passes over the texts, and does not change the result.
 
     Equal texts with the same label are one example, under their smallest id, and a document with both labels
     is an example of each. Without examples every text scores one half.
@@ -65,12 +71,12 @@ def fit_toxicity(
     ship_library(docs.sparkSession)
     labels = stored(usable_labels(labels))
     sample = labelled_sample(docs, _half_each(labels, max_examples), max_examples)
-    with freeing_shuffles(docs.sparkSession), materialized(_distinct_examples(sample)) as examples:
+    with frugal_jobs(docs.sparkSession), materialized(_distinct_examples(sample)) as examples:
         # A much-copied text would make its every word telling, so one example speaks for its family of near copies.
         speakers = stored(examples.groupBy("family", "label").agg(*named(doc_id="min(doc_id)")).drop("family"))
         with scratch_scope():
             telling = telling_terms(examples.join(F.broadcast(speakers), _EXAMPLE))
-        index = index_examples(examples, weigh_terms(docs, telling))
+        index = index_examples(examples, weigh_terms(docs, telling), shards_per_pass)
         with scratch_scope():
             calibrating = stored(examples.join(F.broadcast(_half_each(speakers, max_calibrating)), _EXAMPLE))
             curve = _calibrate(calibrating, index, neighbours, labels.selectExpr("coalesce(avg(label), 0)").first()[0])

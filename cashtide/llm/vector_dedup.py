@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import derive, named
 from cashtide.llm.arrays import flattened, run_bounds, scramble, whole_runs
-from cashtide.llm.frames import freeing_shuffles, ship_library, stored, with_fields
+from cashtide.llm.frames import frugal_jobs, ship_library, stored, with_fields
 from cashtide.llm.links import TALLY_SCHEMA, LinkTally, summarise_links
 from cashtide.llm.sketches import directions, may_be_within, sketch
 from cashtide.llm.vectors import IS_FINITE, as_lists, as_matrix, inner_products, matrix_width
@@ -140,7 +140,7 @@ def near_duplicate_vectors(
         .agg(*named(first_id="min(vec_id)", copies="count(*)"))
         .transform(derive, node="monotonically_increasing_id()")
     )
-    with freeing_shuffles(embeddings.sparkSession), materialized(distinct) as distinct:
+    with frugal_jobs(embeddings.sparkSession), materialized(distinct) as distinct:
         sample = _sample(distinct, matrix_width(distinct, "embedding"))
         nodes = stored(_sketched(distinct, sample, threshold))
     hashing = StableHash.tuned(nodes.count(), sample.shape[1], threshold, recall, bucket_size, sample)
@@ -212,7 +212,7 @@ def _search_tables(
 
     described = ["node", "sketch", "slack", "ball"]
     hashed = nodes.select(*described, buckets("embedding").alias("buckets"))
-    with freeing_shuffles(nodes.sparkSession), materialized(hashed) as hashed:
+    with frugal_jobs(nodes.sparkSession), materialized(hashed) as hashed:
         entries = hashed.selectExpr(*described, "posexplode(buckets) AS (table, bucket)")
         tiles = _tiles(derive(entries, table=f"table + {tables.start}"), block_size)
         in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
