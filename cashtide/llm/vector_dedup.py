@@ -1,9 +1,9 @@
-"""Near-duplicate embeddings by Euclidean p-stable hashing (Datar, Immorlica, Indyk and Mirrokni, 2004).
+"""Near-duplicate embeddings by Euclidean p-stable hashing.
 
-On unit vectors, a high cosine is a short distance. A hash table puts a vector into the bucket given by
-a few quantised Gaussian projections, which close vectors probably share, and several tables make that
-almost certain. Within a bucket, exact cosines decide. The hash is fitted to the distances in a bounded
-sample, so that buckets stay small even where all vectors point much the same way.
+On unit vectors, a high cosine is a short distance. Close vectors probably share a bucket of a hash table,
+and several tables make that almost certain; see :mod:`cashtide.llm.stable_hash`. Within a bucket, exact
+cosines decide. The hash is fitted to the distances in a bounded sample, so that buckets stay small even
+where all vectors point much the same way.
 
 More vectors need more tables. So a vector enters its buckets only as a sketch, and follows in full just
 where that cannot rule out a link; see :mod:`cashtide.llm.sketches`. And the tables are worked on a few
@@ -19,8 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,80 +27,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import derive, named
-from cashtide.llm.arrays import flattened, run_bounds, scramble, whole_runs
+from cashtide.llm.arrays import flattened, run_bounds, whole_runs
 from cashtide.llm.frames import frugal_jobs, ship_library, stored, with_fields
 from cashtide.llm.links import TALLY_SCHEMA, LinkTally, summarise_links
 from cashtide.llm.sketches import directions, may_be_within, sketch
+from cashtide.llm.stable_hash import SAMPLE_SIZE, StableHash
 from cashtide.llm.vectors import IS_FINITE, as_lists, as_matrix, inner_products, matrix_width
 from cashtide.operators.joins import lookup
 from cashtide.session import materialized
 
-SAMPLE_SIZE = 2048
-
 _TILE = ["table", "bucket", "low", "high"]
-_PROJECTIONS = range(5, 65)
-_WIDTHS_IN_RADII = (3, 4, 5)
-_COSINE_BINS = 256
 _MIN_SAMPLED_IN_BALL = 8
 _NO_BALL = -1
-# Vectors and directions are rounded to this grid for hashing, so every machine finds the same bucket.
-_GRID = 2**18
-
-
-@dataclass(frozen=True)
-class StableHash:
-    """``tables`` hash functions, each of ``projections`` Gaussian projections cut into steps of ``width``."""
-
-    dimensions: int
-    tables: int
-    projections: int
-    width: float
-    seed: int = 0
-
-    @classmethod
-    def tuned(
-        cls,
-        vectors: int,
-        dimensions: int,
-        threshold: float,
-        recall: float,
-        bucket_size: int,
-        sample: np.ndarray | None = None,
-    ) -> StableHash:
-        """The cheapest hash that finds a pair at the ``threshold`` with probability ``recall``, closer ones oftener.
-
-        A table costs the same until a vector shares its bucket with ``bucket_size`` strangers, and then grows with
-        their number, so the cheapest hash has buckets of about that size. How many strangers meet follows from the
-        distances within a ``sample`` of the unit vectors; without one, they are taken to be spread evenly.
-        """
-        radius = math.sqrt(max(2 - 2 * threshold, 1e-4))
-        if sample is None:
-            sample = _units(as_lists(np.random.default_rng(0).standard_normal((SAMPLE_SIZE, dimensions))), dimensions)
-        cosines = (sample @ sample.T)[np.triu_indices(len(sample), 1)]
-        pairs, edges = np.histogram(cosines, _COSINE_BINS, (-1, threshold))
-        strangers, distances = vectors * pairs / max(len(cosines), 1), np.sqrt(2 - edges[:-1] - edges[1:])
-        options = []
-        for width in (radii * radius for radii in _WIDTHS_IN_RADII):
-            near, far = _collision_chance(width / radius), np.array(list(map(_collision_chance, width / distances)))
-            for projections in _PROJECTIONS:
-                tables = math.ceil(math.log1p(-recall) / math.log1p(-(near**projections)))
-                options.append((tables * max(bucket_size, strangers @ far**projections), tables, projections, width))
-        return cls(dimensions, *min(options)[1:])
-
-    def buckets(self, units: np.ndarray, tables: slice = slice(None)) -> np.ndarray:
-        """For each unit vector, its bucket in each of these tables."""
-        axes, shifts = (drawn[..., tables] for drawn in self._axes_and_shifts)
-        points, keys = np.rint(units * _GRID), np.ones((len(units), shifts.shape[1]), np.uint64)
-        for axis, shift in zip(axes, shifts):
-            steps = np.floor(points @ axis / (_GRID**2 * self.width) + shift).astype(np.int64)
-            keys = scramble(keys) + steps.view(np.uint64)
-        return keys.view(np.int64)
-
-    @cached_property
-    def _axes_and_shifts(self) -> tuple[np.ndarray, np.ndarray]:
-        random = np.random.default_rng(self.seed)
-        axes = np.rint(random.standard_normal((self.projections, self.dimensions, self.tables)) * _GRID)
-        return axes, random.random((self.projections, self.tables))
 
 
 def near_duplicate_vectors(
@@ -110,7 +47,8 @@ def near_duplicate_vectors(
     recall: float = 0.99,
     bucket_size: int = 512,
     block_size: int = 1024,
-    tables_per_pass: int = 8,
+    tables_per_pass: int = 2,
+    probes: int = 3,
 ) -> DataFrame:
     """Link rows (``vec_id``, ``embedding``) whose cosine, in double precision, reaches ``threshold``.
 
@@ -119,6 +57,7 @@ def near_duplicate_vectors(
     the threshold, and one exactly at it is found with probability ``recall``. ``bucket_size`` trades
     tables against comparisons; a task compares two blocks of about ``block_size`` vectors at most.
     ``tables_per_pass`` trades disk space against passes over the vectors, and does not change the result.
+    In each table a vector also enters ``probes`` neighbouring buckets, so that fewer tables reach the recall.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing.
     Shorter vectors count as filled up with zeros, but a very long one does not widen the others. Repeated
@@ -143,7 +82,7 @@ def near_duplicate_vectors(
     with frugal_jobs(embeddings.sparkSession), materialized(distinct) as distinct:
         sample = _sample(distinct, matrix_width(distinct, "embedding"))
         nodes = stored(_sketched(distinct, sample, threshold))
-    hashing = StableHash.tuned(nodes.count(), sample.shape[1], threshold, recall, bucket_size, sample)
+    hashing = StableHash.tuned(nodes.count(), sample.shape[1], threshold, recall, bucket_size, sample, probes)
     passes = (slice(first, first + tables_per_pass) for first in range(0, hashing.tables, tables_per_pass))
     tallies = [_search_tables(nodes, hashing, tables, threshold, block_size) for tables in passes]
     tallies = reduce(DataFrame.unionByName, tallies, _ball_tallies(nodes))
@@ -155,11 +94,6 @@ def near_duplicate_vectors(
     )
 
 
-def _collision_chance(steps: float) -> float:
-    """How likely two points fall into one step of a projection that is ``steps`` times their distance wide."""
-    return math.erf(steps / math.sqrt(2)) - math.sqrt(2 / math.pi) / steps * (1 - math.exp(-(steps**2) / 2))
-
-
 def _scaled(vectors: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The vectors and a column of their lengths, scaled by powers of two so that no square overflows."""
     values, bounds = flattened(vectors)
@@ -214,7 +148,7 @@ def _search_tables(
     hashed = nodes.select(*described, buckets("embedding").alias("buckets"))
     with frugal_jobs(nodes.sparkSession), materialized(hashed) as hashed:
         entries = hashed.selectExpr(*described, "posexplode(buckets) AS (table, bucket)")
-        tiles = _tiles(derive(entries, table=f"table + {tables.start}"), block_size)
+        tiles = _tiles(derive(entries, table=f"int(table DIV {1 + hashing.probes}) + {tables.start}"), block_size)
         in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
         screened = in_order.mapInArrow(partial(_screen, threshold=threshold), tiles.drop("sketch", "slack").schema)
         with materialized(screened) as candidates:
@@ -274,8 +208,8 @@ def _screen(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.
 
 
 def _compare_tile(tile: pa.Table, hashing: StableHash, threshold: float) -> pa.Table:
-    """Tally the tile's links, except those within a ball and those that an earlier table has found."""
-    table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
+    """Tally the tile's links, except those within a ball and those that an earlier bucket has found."""
+    table, bucket, low, high = (tile[name][0].as_py() for name in _TILE)
     nodes, copies, balls, blocks = (tile[name].to_numpy() for name in ("node", "copies", "ball", "block"))
     tally = LinkTally(nodes, copies)
     vectors, lengths = _scaled(tile["embedding"])
@@ -287,8 +221,5 @@ def _compare_tile(tile: pa.Table, hashing: StableHash, threshold: float) -> pa.T
     is_new = ((ones < others) | (low != high)) & ((balls[ones] == _NO_BALL) | (balls[ones] != balls[others]))
     ones, others = ones[is_new], others[is_new]
     if len(ones):
-        for earlier in hashing.buckets(heads / lengths, slice(table)).T:
-            is_new = earlier[ones] != earlier[others]
-            ones, others = ones[is_new], others[is_new]
-        tally.add(ones, others)
+        tally.add(*hashing.first_meetings(heads / lengths, ones, others, table, bucket))
     return tally.table()

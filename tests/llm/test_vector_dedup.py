@@ -1,6 +1,7 @@
 """Hashed near-duplicate search against all pairs of cosines."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,8 @@ import pytest
 from cashtide.llm.arrays import whole_runs
 from cashtide.llm.jobs import embedding_duplicates
 from cashtide.llm.sketches import directions, may_be_within, sketch
-from cashtide.llm.vector_dedup import StableHash, near_duplicate_vectors
+from cashtide.llm.stable_hash import StableHash, meeting_chances
+from cashtide.llm.vector_dedup import near_duplicate_vectors
 from cashtide.llm.vectors import matrix_width
 from tests.compare import assert_same_rows
 from tests.llm.corpus import frame, link_all_pairs
@@ -48,6 +50,45 @@ def test_buckets_stay_small_when_all_vectors_point_much_the_same_way(vectors):
     assert vectors * sharing / (1500 * 1499) < 2 * 512
 
 
+def meetings(hashing, ones, others):
+    """For each pair and table, whether the two vectors share a bucket."""
+    left, right = (hashing.buckets(units).reshape(len(units), hashing.tables, -1) for units in (ones, others))
+    return (left[..., None] == right[..., None, :]).any(axis=(2, 3))
+
+
+@pytest.mark.parametrize("mean_cosine", [0, 0.6])
+@pytest.mark.parametrize("vectors", [10**5, 10**7])
+def test_probes_reach_the_recall_with_far_fewer_tables_and_small_buckets(vectors, mean_cosine):
+    random = np.random.default_rng(0)
+    sample, units = turned(np.tile(unit(np.ones(64)), (2, 1500, 1)), math.sqrt(mean_cosine), random)
+    plain, probing = (StableHash.tuned(vectors, 64, 0.9, 0.99, 512, sample, probes) for probes in (0, 3))
+    assert probing.tables <= plain.tables / 3
+    assert meetings(probing, units, turned(units, 0.9, random)).any(axis=1).mean() > 0.975
+    tables = np.hsplit(probing.buckets(units), probing.tables)
+    sharing = np.mean([(np.unique(table, return_counts=True)[1] ** 2).sum() / table.size - 1 for table in tables])
+    assert vectors * sharing / 1499 < 2 * 512
+
+
+@pytest.mark.parametrize("probes", [0, 1, 3, 12])
+def test_the_chance_of_meeting_in_one_table_is_as_reckoned(probes):
+    random, hashing = np.random.default_rng(probes), StableHash(64, 60, 12, 4 * math.sqrt(0.2), probes)
+    units = unit(random.standard_normal((1000, 64)))
+    measured = meetings(hashing, units, turned(units, 0.9, random)).mean()
+    assert 0.95 < measured / meeting_chances(4, probes)[11] < 1.15
+
+
+def test_a_pair_that_shares_many_buckets_belongs_to_exactly_one():
+    units = turned(np.tile(unit(np.ones(16)), (60, 1)), 0.9, np.random.default_rng(0))
+    hashing, met, counted = StableHash(16, 3, 6, 1.5, probes=3), Counter(), Counter()
+    for table, keys in enumerate(np.hsplit(hashing.buckets(units), hashing.tables)):
+        for bucket in np.unique(keys):
+            members = np.flatnonzero((keys == bucket).any(axis=1))
+            ones, others = members[np.array(np.triu_indices(len(members), 1))]
+            met.update(zip(ones, others))
+            counted.update(zip(*hashing.first_meetings(units, ones, others, table, bucket)))
+    assert max(met.values()) > hashing.tables and counted == dict.fromkeys(met, 1)
+
+
 @pytest.mark.parametrize("dimensions", [2, 17, 64, 768])
 def test_sketches_never_rule_out_a_pair_on_the_threshold(dimensions):
     random = np.random.default_rng(dimensions)
