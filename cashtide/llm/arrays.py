@@ -111,9 +111,18 @@ class Words(NamedTuple):
 def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space. A null text has no words."""
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
-    words = lists.flatten()
-    is_word = pc.binary_length(words).to_numpy() > 0
-    encoded = words.filter(is_word).dictionary_encode()
+    return _coded(lists.flatten(), lists)
+
+
+def split_lines(texts: pa.Array) -> Words:
+    """The lines of texts, as if they were words: without ASCII white space at their ends, and none of them empty."""
+    lists = pc.split_pattern(texts.fill_null(""), "\n")
+    return _coded(pc.ascii_trim_whitespace(lists.flatten()), lists)
+
+
+def _coded(parts: pa.Array, lists: pa.Array) -> Words:
+    is_word = pc.binary_length(parts).to_numpy() > 0
+    encoded = parts.filter(is_word).dictionary_encode()
     bounds = bounds_of(is_word)[bounds_of(lists.value_lengths().to_numpy())]
     return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 

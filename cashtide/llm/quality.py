@@ -6,10 +6,9 @@ model is a set of small lookup tables, in which one can read what it rewards and
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +23,9 @@ from cashtide.llm.arrays import (
     UPPER,
     character_classes,
     code_points,
+    run_starts,
+    split_lines,
+    split_words,
     text_chunks,
 )
 from cashtide.llm.frames import TEXT, labelled_sample, ship_library
@@ -51,7 +53,8 @@ FEATURES = (
 )
 
 _SHORT_LINE = 30
-_SENTENCE_ENDS = (".", "!", "?", "。")
+_SENTENCE_ENDS = ".!?。"
+_CLASSES = SYMBOL + 1
 
 
 def fit_quality(
@@ -96,39 +99,73 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     return spread(docs).withColumn("score", score(F.expr(TEXT)))
 
 
-def measure(text: str, compressor: zstandard.ZstdCompressor) -> dict[str, float]:
-    """The :data:`FEATURES` of a text. A share of nothing is 0."""
+def measure(texts: pa.Array) -> dict[str, np.ndarray]:
+    """Each of the :data:`FEATURES` for all of these texts. A null text counts as empty, and a share of nothing is 0."""
+    texts = texts.fill_null("")
+    lengths, points = pc.utf8_length(texts).to_numpy(), code_points("".join(texts.to_pylist()))
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+    classes = np.bincount(owners * _CLASSES + character_classes()[points], minlength=len(texts) * _CLASSES)
+    classes = classes.reshape(-1, _CLASSES).T
+    sentences = np.bincount(owners[np.isin(points, code_points(_SENTENCE_ENDS), kind="sort")], minlength=len(texts))
+    letters, of_words = classes[LOWER] + classes[UPPER], _measure_words(texts)
+    compressor = zstandard.ZstdCompressor(level=1)
+    compressed = np.array([len(compressor.compress(data)) for data in texts.cast(pa.large_binary()).to_pylist()])
+    measured = {
+        **of_words,
+        **_measure_lines(texts),
+        "mean_word_length": _share(lengths - classes[SPACE], of_words["words"]),
+        "letter_share": _share(letters, lengths),
+        "upper_case_share": _share(classes[UPPER], letters),
+        "digit_share": _share(classes[DIGIT], lengths),
+        "space_share": _share(classes[SPACE], lengths),
+        "punctuation_share": _share(classes[PUNCTUATION], lengths),
+        "symbol_share": _share(classes[SYMBOL], lengths),
+        "sentences_per_word": _share(sentences, of_words["words"]),
+        "compressed_share": _share(compressed, pc.binary_length(texts).to_numpy()),
+    }
+    return {name: measured[name] for name in FEATURES}
 
-    def share(part: float, whole: float) -> float:
-        return part / whole if whole > 0 else 0.0
 
-    classes = np.bincount(character_classes()[code_points(text)], minlength=SYMBOL + 1).tolist()
-    letters = classes[LOWER] + classes[UPPER]
-    words, lines, data = text.split(), [line for line in map(str.strip, text.splitlines()) if line], text.encode()
-    counts = Counter(words)
+def _measure_words(texts: pa.Array) -> dict[str, np.ndarray]:
+    words = split_words(texts)
+    totals, owners = np.diff(words.bounds), words.owners
+    kinds, numbers, counts = np.unique(owners << 32 | words.codes, return_inverse=True, return_counts=True)
+    kind_owners, (longest, commonest) = kinds >> 32, np.zeros((2, len(texts)), np.int64)
+    np.maximum.at(longest, kind_owners, pc.utf8_length(words.distinct).to_numpy().astype(np.int64)[kinds % 2**32])
+    np.maximum.at(commonest, kind_owners, counts)
+    repeated_pairs = _repeats((numbers[:-1] << 32 | numbers[1:])[owners[:-1] == owners[1:]])
     return {
-        "words": len(words),
-        "mean_word_length": share(len(text) - classes[SPACE], len(words)),
-        "longest_word": max(map(len, counts), default=0),
-        "letter_share": share(letters, len(text)),
-        "upper_case_share": share(classes[UPPER], letters),
-        "digit_share": share(classes[DIGIT], len(text)),
-        "space_share": share(classes[SPACE], len(text)),
-        "punctuation_share": share(classes[PUNCTUATION], len(text)),
-        "symbol_share": share(classes[SYMBOL], len(text)),
-        "sentences_per_word": share(sum(map(text.count, _SENTENCE_ENDS)), len(words)),
-        "distinct_word_share": share(len(counts), len(words)),
-        "top_word_share": share(max(counts.values(), default=0), len(words)),
-        "repeated_pair_share": share(len(words) - 1 - len(set(zip(words, words[1:]))), len(words) - 1),
-        "mean_line_length": share(sum(map(len, lines)), len(lines)),
-        "short_line_share": share(sum(len(line) < _SHORT_LINE for line in lines), len(lines)),
-        "finished_line_share": share(sum(line.endswith(_SENTENCE_ENDS) for line in lines), len(lines)),
-        "repeated_line_share": share(len(lines) - len(set(lines)), len(lines)),
-        "compressed_share": share(len(compressor.compress(data)), len(data)),
+        "words": totals,
+        "longest_word": longest,
+        "distinct_word_share": _share(np.bincount(kind_owners, minlength=len(texts)), totals),
+        "top_word_share": _share(commonest, totals),
+        "repeated_pair_share": _share(np.bincount(kind_owners[repeated_pairs >> 32], minlength=len(texts)), totals - 1),
+    }
+
+
+def _measure_lines(texts: pa.Array) -> dict[str, np.ndarray]:
+    lines = split_lines(texts)
+    owners, lengths = lines.owners, pc.utf8_length(lines.distinct).to_numpy()[lines.codes]
+    is_finished = np.logical_or.reduce([np.asarray(pc.ends_with(lines.distinct, end)) for end in _SENTENCE_ENDS])
+    sums = {
+        "mean_line_length": np.bincount(owners, lengths, len(texts)),
+        "short_line_share": np.bincount(owners, lengths < _SHORT_LINE, len(texts)),
+        "finished_line_share": np.bincount(owners, is_finished[lines.codes], len(texts)),
+        "repeated_line_share": np.bincount(_repeats(owners << 32 | lines.codes) >> 32, minlength=len(texts)),
     }
+    return {name: _share(total, np.diff(lines.bounds)) for name, total in sums.items()}
+
+
+def _repeats(keys: np.ndarray) -> np.ndarray:
+    """Every occurrence of a key but its first."""
+    ordered = np.sort(keys)
+    return ordered[~run_starts(ordered)]
+
+
+def _share(parts: np.ndarray, wholes: np.ndarray) -> np.ndarray:
+    return np.divide(parts, wholes, out=np.zeros(len(parts)), where=wholes > 0)
 
 
 def _measure_all(texts: pa.Array) -> np.ndarray:
-    compressor = zstandard.ZstdCompressor(level=1)
-    measured = (measure(text or "", compressor) for chunk in text_chunks(texts) for text in texts[chunk].to_pylist())
-    return np.array([[values[name] for name in FEATURES] for values in measured], float).reshape(-1, len(FEATURES))
+    measured = [np.column_stack(list(measure(texts[chunk]).values())) for chunk in text_chunks(texts)]
+    return np.vstack([np.empty((0, len(FEATURES))), *measured])

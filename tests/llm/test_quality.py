@@ -1,10 +1,17 @@
 """The additive model on known functions, and the quality classifier on held-out and odd texts."""
 
 import math
+import re
+from collections import Counter
+from string import whitespace
+from unicodedata import category
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from cashtide.llm.additive import Boosting, fit_additive
 from cashtide.llm.arrays import sigmoid
@@ -49,11 +56,52 @@ def test_a_much_repeated_document_takes_one_place_in_the_sample(spark):
     assert rows_of(sample, "doc_id") == [(doc_id,) for doc_id in range(10)]
 
 
+def measured_together(texts):
+    return pa.table(measure(pa.array(texts, pa.string()))).to_pylist()
+
+
+def measured_alone(text):
+    kinds = Counter("Z" if c in whitespace else "Lu" if category(c) == "Lu" else category(c)[0] for c in text)
+    words, letters = re.findall(r"\S+", text, re.ASCII), kinds["L"] + kinds["Lu"]
+    lines = [line.strip(whitespace) for line in text.split("\n") if line.strip(whitespace)]
+    pairs = list(zip(words, words[1:]))
+    fractions = {
+        "words": (len(words), 1),
+        "mean_word_length": (len(text) - kinds["Z"], len(words)),
+        "longest_word": (max(map(len, words), default=0), 1),
+        "letter_share": (letters, len(text)),
+        "upper_case_share": (kinds["Lu"], letters),
+        "digit_share": (kinds["N"], len(text)),
+        "space_share": (kinds["Z"], len(text)),
+        "punctuation_share": (kinds["P"], len(text)),
+        "symbol_share": (kinds["S"] + kinds["C"], len(text)),
+        "sentences_per_word": (sum(c in ".!?。" for c in text), len(words)),
+        "distinct_word_share": (len(set(words)), len(words)),
+        "top_word_share": (max(map(words.count, words), default=0), len(words)),
+        "repeated_pair_share": (len(pairs) - len(set(pairs)), len(pairs)),
+        "mean_line_length": (sum(map(len, lines)), len(lines)),
+        "short_line_share": (sum(len(line) < 30 for line in lines), len(lines)),
+        "finished_line_share": (sum(line[-1] in ".!?。" for line in lines), len(lines)),
+        "repeated_line_share": (len(lines) - len(set(lines)), len(lines)),
+        "compressed_share": (len(zstandard.compress(text.encode(), 1)), len(text.encode())),
+    }
+    return {name: part / whole if whole else 0 for name, (part, whole) in fractions.items()}
+
+
+PIECES = st.sampled_from(["a", "É", "long" * 8, "7", "$", ".", "。", "😀", " ", "\xa0", "\n", "\r\n", "\0"])
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(st.lists(st.none() | st.text() | st.lists(PIECES, max_size=60).map("".join), min_size=1))
+def test_a_batch_is_measured_like_each_of_its_texts_alone(texts):
+    assert measured_together(texts) == [measured_alone(text or "") for text in texts]
+
+
 def test_measurements_of_a_small_text():
-    measured = measure("Ab ab.\n\nAb ab.\n12 $", zstandard.ZstdCompressor())
+    measured, empty = measured_together(["Ab ab.\n\nAb ab.\n12 $", ""])
     expected = {"words": 6, "upper_case_share": 2 / 8, "repeated_line_share": 1 / 3, "repeated_pair_share": 1 / 5}
     assert tuple(measured) == FEATURES and expected.items() <= measured.items()
-    assert set(measure("", zstandard.ZstdCompressor()).values()) == {0}
+    assert set(empty.values()) == {0}
 
 
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark):
