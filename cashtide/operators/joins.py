@@ -23,11 +23,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     aggregate reuses the aggregate's partitioning, and leaves the largest customer to one task.
     Null-safe keys are hashed differently, so here ``table`` gets the shuffle that the cut needs.
 
-    In a session without adaptive skew handling, the join is salted instead.
+    In a session without adaptive skew handling, the join is salted instead. A row's salt follows from its
+    content and its partition, so exact copies are parted too, and a retried task deals its rows as before.
     """
     if _splits_hot_keys(rows.sparkSession):
         return _join(rows, table, keys, how)
-    salted = derive(rows, _salt=f"pmod(hash(string(struct(*))), {SALTS})")
+    salted = derive(rows, _salt=f"pmod(hash(string(struct(*)), spark_partition_id()), {SALTS})")
     repeated = derive(table, _salt=f"explode(sequence(0, {SALTS - 1}))")
     return _join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 

@@ -45,6 +45,16 @@ def test_a_hot_key_is_shared_by_many_tasks_when_joined_to_an_aggregate(spark, co
     assert largest_task(lookup(rows, totals, ["key"])) < 15_000
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi"])
+def test_exact_copies_are_shared_by_many_tasks_without_adaptive_execution(spark, configure, no_broadcasts, how):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(60_000, numPartitions=32).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"], how)
+    placed = joined.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert len(placed) == 60_000 and (placed.key == 0).sum() == 20_000
+    assert placed.task.value_counts().max() < 10_000
+
+
 @pytest.mark.parametrize(
     "job", ["predict_open_invoices", "weekly_cash_outlook", "strict_plan_records", "receivables_backtest"]
 )
