@@ -47,7 +47,7 @@ MAX_FAMILIES_IN_LIST = 64
 
 _TEXT_KEY = "unhex(md5(text))"
 _DIGEST = ["fingerprint", "check"]
-_ENTRIES = "shingle long, fingerprint long, size long, leader long"
+_ENTRIES = "shingle long, fingerprint long, size long, leader long, is_shared boolean"
 # A prefix is lengthened by one shingle in this many, and similar sets must share as many more of them.
 _EXTRA_SHINGLE_EVERY = 32
 
@@ -186,7 +186,11 @@ def _recurring_shingles(described: DataFrame) -> Broadcast:
 def _prefixes(
     batches: Iterable[pa.RecordBatch], recurring: Broadcast, similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
-    """An entry for each shingle in the prefix of each distinct set, with a ``leader`` if it is a recurring one."""
+    """An entry for each shingle in the prefix of each distinct set, with a ``leader`` if it is a recurring one.
+
+    Of a chunk's entries for any other shingle, the first leads the rest, and only it goes without a leader.
+    ``is_shared`` says that the chunk has several.
+    """
     known, (above, below) = recurring.value, similarity.ratio.as_integer_ratio()
     for _, sets in _shingled(batches, similarity.words):
         fingerprints, distinct = np.unique(sets.digests()[:, 0], return_index=True)
@@ -199,12 +203,17 @@ def _prefixes(
             for start, size, length in zip(sets.bounds[distinct].tolist(), sizes.tolist(), lengths.tolist())
         ]
         chosen = np.concatenate(prefixes)
+        shingles, owners = sets.hashes[chosen], np.repeat(fingerprints, lengths)
+        codes = pa.array(shingles).dictionary_encode().indices.to_numpy()
+        is_first = run_starts(np.maximum.accumulate(codes))
+        known_leaders = known["leader"].take(places.take(chosen)).combine_chunks()
         yield pa.record_batch(
             {
-                "shingle": sets.hashes[chosen],
-                "fingerprint": np.repeat(fingerprints, lengths),
+                "shingle": shingles,
+                "fingerprint": owners,
                 "size": np.repeat(sizes, lengths),
-                "leader": known["leader"].take(places.take(chosen)).combine_chunks(),
+                "leader": pc.coalesce(known_leaders, pa.array(owners[is_first][codes], mask=is_first)),
+                "is_shared": np.bincount(codes)[codes] > 1,
             }
         )
 
@@ -213,12 +222,13 @@ def _shared_prefixes(texts: DataFrame, recurring: Broadcast, similarity: Similar
     """The prefix entries whose shingle another set may have too, each with the ``leader`` of its list.
 
     A recurring shingle is known to be shared and has its leader already, so its list is never gathered.
+    Any other list gathers one entry for each chunk of texts, however many sets there have the shingle.
     """
     entries = texts.select("text").mapInArrow(partial(_prefixes, recurring=recurring, similarity=similarity), _ENTRIES)
     in_list = "OVER (PARTITION BY IF(leader IS NULL, shingle, shingle ^ fingerprint))"
     return (
         entries.selectExpr("*", f"min(fingerprint) {in_list} AS first", f"max(fingerprint) {in_list} AS last")
-        .where("leader IS NOT NULL OR first < last")
+        .where("leader IS NOT NULL OR is_shared OR first < last")
         .selectExpr("shingle", "fingerprint", "size", "coalesce(leader, first) AS leader")
         .distinct()
     )

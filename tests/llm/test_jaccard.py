@@ -3,8 +3,10 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -140,3 +142,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_texts(frame(spark, SCHEMA, [])).collect() == []
+
+
+def test_a_common_shingle_that_the_order_does_not_know_is_gathered_once_a_chunk():
+    texts = pa.record_batch({"text": [edited(prose("crowd", 200), number, 1) for number in range(500)]})
+    nothing_known = SimpleNamespace(value=pa.table(dict.fromkeys(["shingle", "leader"], pa.array([], pa.int64()))))
+    [entries] = jaccard._prefixes([texts], nothing_known, Similarity())
+    entries = entries.to_pandas()
+    list_lengths = entries.groupby("shingle").shingle.transform("size")
+    assert list_lengths.max() > 300 and entries.is_shared.equals(list_lengths > 1)
+    assert sorted(entries.shingle[entries.leader.isna()]) == sorted(set(entries.shingle))
