@@ -60,7 +60,8 @@ def index_documents(docs: DataFrame, ranking: Bm25 = Bm25(), segment_terms: int
     def build(segment: pa.Table) -> pa.Table:
         return build_segment(segment, ranking, documents, terms)
 
-    segment = f"pmod(xxhash64(doc_id, text), {segments}[band]) * {_BANDS} + band AS segment"
+    # The number of the input split parts the repeats of one row, and is the same when a task is retried.
+    segment = f"pmod(xxhash64(doc_id, text, spark_partition_id()), {segments}[band]) * {_BANDS} + band AS segment"
     postings = banded.selectExpr(segment, "doc_id", "text").groupBy("segment").applyInArrow(build, SEGMENT_SCHEMA)
     return LexicalIndex(stored(postings), documents, ranking)
 

@@ -42,6 +42,12 @@ def ranked_directly(docs, items, k, k1=8, b=90):
         yield from ((item_id, rank, doc_id, -lost) for rank, (lost, doc_id) in enumerate(best, 1) if lost)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def warm_arrow():
+    """Arrow imports pandas for its first array, which must not count against an example's deadline."""
+    pa.array([], pa.string())
+
+
 @given(st.lists(st.none() | st.text(st.sampled_from("aZ9É_ \x00\x7f ") | st.characters(codec="utf-8"))))
 def test_terms_are_the_matches_of_their_pattern(texts):
     words = split_terms(pa.array(["skipped", *texts], pa.string())[1:])
@@ -102,3 +108,9 @@ def test_nothing_to_match_gives_no_rows(spark, docs, items):
 
 def test_the_job_returns_what_is_defined(spark, sample_books):
     assert_job_as_defined(spark, benchmark_matches, "documents benchmark", sample_books)
+
+
+def test_a_much_repeated_row_is_dealt_over_many_segments(spark):
+    docs = spark.range(4000, numPartitions=16).selectExpr("7L AS doc_id", "'one two three' AS text")
+    postings = index_documents(docs, segment_terms=300).postings.where("term = 'one'").toPandas()
+    assert postings.documents.sum() == 4000 and postings.documents.max() <= 1000
