@@ -17,11 +17,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import derive, literal, named, table_of
-from cashtide.llm.arrays import release_memory, run_bounds
-from cashtide.llm.frames import TEXT, ascii_lower, first_per_key, ship_library, stored
-from cashtide.llm.strata import SEGMENT_SCHEMA, TERM, Bm25, SegmentSearch, build_segment
+from cashtide.llm.arrays import release_memory, run_bounds, text_chunks
+from cashtide.llm.frames import TEXT, ascii_lower, first_per_key, frugal_jobs, ship_library, stored
+from cashtide.llm.strata import SEGMENT_SCHEMA, TERM, Bm25, SegmentSearch, build_segment, count_terms
 from cashtide.operators.joins import lookup
 
 # Documents share a segment if their lengths lie in the same band, of which there are four to a doubling.
@@ -48,11 +49,18 @@ def index_documents(docs: DataFrame, ranking: Bm25 = Bm25(), segment_terms: int
     Repeated rows are documents of their own. No rows give an empty index, and other columns are ignored.
     """
     ship_library(docs.sparkSession)
+
+    @F.arrow_udf("long")
+    def term_counts(texts: pa.Array) -> pa.Array:
+        counts = [count_terms(texts[chunk]) for chunk in text_chunks(texts)]
+        return pa.chunked_array(counts, pa.int64()).combine_chunks()
+
     # As a generator's output the terms are counted once, not again for the filter.
-    length = f"explode(array(regexp_count(text, {literal(TERM)})))"
+    length = F.explode(F.array(term_counts("text")))
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
-    banded = derive(texts, length=length).where("length > 0").transform(derive, band=_BAND)
-    bands = banded.groupBy("band").agg(*named(documents="count(*)", terms="sum(length)")).collect()
+    banded = texts.withColumn("length", length).where("length > 0").transform(derive, band=_BAND)
+    with frugal_jobs(docs.sparkSession):
+        bands = banded.groupBy("band").agg(*named(documents="count(*)", terms="sum(length)")).collect()
     documents, terms = sum(band.documents for band in bands), sum(band.terms for band in bands)
     needed = {band.band: math.ceil(band.terms / segment_terms) for band in bands}
     segments = table_of((needed.get(band, 1) for band in range(_BANDS)), "bigint")

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cashtide.llm.arrays import Words, flattened, ranges, run_starts, split_words, text_chunks
+from cashtide.llm.arrays import Words, bounds_of, flattened, ranges, run_starts, split_words, text_chunks
 
 # Anything but the ASCII characters that are neither letters nor digits.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -59,6 +59,16 @@ def split_terms(texts: pa.Array) -> Words:
     return split_words(pa.Array.from_buffers(compact.type, len(compact), [nulls, offsets, spaced]))
 
 
+def count_terms(texts: pa.Array) -> np.ndarray:
+    """How many matches of :data:`TERM` each text has. A null text has none."""
+    compact = pa.concat_arrays([texts.fill_null("")])
+    bounds = bounds_of(pc.binary_length(compact).to_numpy())
+    in_term = _TERM_BYTES[np.frombuffer(compact.buffers()[2], np.uint8)[: bounds[-1]]] != ord(" ")
+    continues = np.append(False, in_term)
+    continues[bounds] = False
+    return np.diff(np.searchsorted(np.flatnonzero(in_term & ~continues[:-1]), bounds))
+
+
 def build_segment(docs: pa.Table, ranking: Bm25, documents: int, terms: int) -> pa.Table:
     """Rows of :data:`SEGMENT_SCHEMA`, one per term, for the ``doc_id`` and ``text`` of one ``segment``.
 

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from cashtide.llm import lexical
 from cashtide.llm.jobs import benchmark_matches
 from cashtide.llm.lexical import index_documents, search_index
-from cashtide.llm.strata import TERM, Bm25, SegmentSearch, build_segment, split_terms
+from cashtide.llm.strata import TERM, Bm25, SegmentSearch, build_segment, count_terms, split_terms
 from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_job_as_defined, frame, prose
 
@@ -110,6 +110,12 @@ def test_the_job_returns_what_is_defined(spark, sample_books):
     assert_job_as_defined(spark, benchmark_matches, "documents benchmark", sample_books)
 
 
+@given(st.lists(st.none() | st.text() | st.text("aZ9 _é")))
+def test_terms_are_counted_like_the_matches_of_their_pattern(texts):
+    sliced = pa.array(["left out", *texts], pa.string())[1:]
+    assert count_terms(sliced).tolist() == [len(re.findall(TERM, text or "")) for text in texts]
+
+
 def test_a_much_repeated_row_is_dealt_over_many_segments(spark):
     docs = spark.range(4000, numPartitions=16).selectExpr("7L AS doc_id", "'one two three' AS text")
     postings = index_documents(docs, segment_terms=300).postings.where("term = 'one'").toPandas()
