@@ -11,9 +11,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cashtide.functions.expressions import array_of, derive, literal, named
-from cashtide.operators.joins import lookup
+from cashtide.functions.expressions import derive, literal, named
+from cashtide.operators.joins import lookup, sift
+from cashtide.operators.timelines import PERIOD, always, as_of
 from cashtide.schemas import LEDGER
+from cashtide.session import materialize
 
 IS_VALID = "coalesce(ref_nbr IS NOT NULL AND change_type IN ('upsert', 'delete'), false)"
 IS_UPSERT = "change_type = 'upsert'"
@@ -62,7 +64,8 @@ def ledger_timeline(raw_ledger: DataFrame, updates: DataFrame, days: Sequence[da
 
     Each row appears once, with the period in which it stood: from ``known_from`` until before
     ``known_until``, null meaning no limit. The ledger is thus joined to the feed once, however many
-    days are asked for. :func:`ledger_as_of` spells them out.
+    days are asked for. :func:`ledger_as_of` spells them out. Only documents that the feed may change
+    are shuffled and stored; the others are read where they lie.
     """
     first_day = " ".join(f"WHEN date(received_at) <= {day} THEN {day}" for day in map(literal, sorted(days)))
     arrived = derive(updates, known_from=f"CASE {first_day} END").where("known_from IS NOT NULL")
@@ -71,12 +74,13 @@ def ledger_timeline(raw_ledger: DataFrame, updates: DataFrame, days: Sequence[da
                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     changes = derive(latest_changes(arrived, ["known_from"]), known_until=f"min(known_from) OVER ({posted_later})")
     first_changes = valid_updates(arrived).groupBy("ref_nbr").agg(*named(known_until="min(known_from)"))
-    exported = derive(lookup(raw_ledger, first_changes, ["ref_nbr"]), known_from="date(NULL)")
-    columns = (*LEDGER.columns, "known_from", "known_until")
-    return exported.selectExpr(*columns).union(changes.where(IS_UPSERT).selectExpr(*columns))
+    mentioned, untouched = sift(raw_ledger, valid_updates(arrived), ["ref_nbr"])
+    exported = derive(lookup(mentioned, first_changes, ["ref_nbr"]), known_from="date(NULL)")
+    columns = (*LEDGER.columns, *PERIOD)
+    changing = materialize(exported.selectExpr(*columns).union(changes.where(IS_UPSERT).selectExpr(*columns)))
+    return always(untouched).selectExpr(*columns).union(changing)
 
 
 def ledger_as_of(timeline: DataFrame, days: Sequence[date]) -> DataFrame:
     """The raw ledger on each of some days of a :func:`ledger_timeline`, with that day as ``cutoff``."""
-    stood = "(known_from IS NULL OR known_from <= cutoff) AND (known_until IS NULL OR known_until > cutoff)"
-    return derive(timeline, cutoff=f"explode({array_of(days)})").where(stood).selectExpr(*LEDGER.columns, "cutoff")
+    return as_of(timeline, days).selectExpr(*LEDGER.columns, "cutoff")

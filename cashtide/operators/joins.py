@@ -7,10 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashtide.functions.expressions import derive
+from cashtide.functions.expressions import derive, named
+from cashtide.session import estimated_bytes
 
 SALTS = 16
 
+# The bitmap of a sift has at most this many words of 64 bits, however many keys there are.
+_BITMAP_WORDS = 2**21
+# Fewer rows are shuffled sooner than a bitmap is built.
+_BYTES_WORTH_SIFTING = 8 * 1024**2
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` on equal ``keys``, null matching null.
@@ -43,6 +49,22 @@ def lookup_all(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup(rows, table, keys, "inner").unionByName(unmatched, allowMissingColumns=True)
 
 
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts, without a shuffle: those whose ``keys`` may be in ``table``, and those that are not.
+
+    Only the first part then needs a :func:`lookup`, which decides exactly. Each key of ``table`` sets three
+    bits in a broadcast bitmap of bounded size; the fuller that is, the more rows are in the first part.
+    """
+    if estimated_bytes(rows) < _BYTES_WORTH_SIFTING:
+        return rows, rows.where("false")
+    hashed = f"xxhash64({', '.join(f'string({key})' for key in keys)})"
+    word = f"pmod({hashed}, {_BITMAP_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (32, 40, 48))
+    bitmap = table.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
+    all_set = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(bitmap), all_set, "semi"), rows.join(F.broadcast(bitmap), all_set, "anti")
+
+
 def _splits_hot_keys(spark: SparkSession) -> bool:
     switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
     return all(spark.conf.get(switch).lower() == "true" for switch in switches)

@@ -13,7 +13,8 @@ from cashtide.functions.ladders import full_days
 from cashtide.operators.cleaning import IS_PAID, NO_ID, PAYER
 from cashtide.operators.joins import lookup, lookup_all
 from cashtide.operators.prediction import with_week
-from cashtide.operators.weekdays import preferred_weekdays
+from cashtide.operators.timelines import PERIOD, always, as_of, at_own_cutoff, by_cutoff
+from cashtide.operators.weekdays import preferred_weekdays, preferred_weekdays_as_of
 from cashtide.schemas import BILLING_KEY
 from cashtide.session import spread
 from cashtide.settings import DEFAULTS, Settings
@@ -82,14 +83,16 @@ def billing_habits(ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
     "Lately" reaches back from the customer's own latest paid invoice for the delay, and from its
     latest invoice in a closed month for the day. Rows are first summed per customer and date, so
-    the window that finds those dates sees a row per calendar day at most.
+    the window that finds those dates sees a row per calendar day at most. A timeline is summed per
+    period as well, and its cutoffs are spelt out only once each customer's sums lie together.
     """
     keys = ["cust_id", *settings.scope]
     per_customer = f"OVER (PARTITION BY {', '.join(keys)})"
     in_closed_month = f"doc_date < trunc({settings.cutoff_sql}, 'month')"
     recently_paid = f"datediff(latest_paid_date, doc_date) BETWEEN 0 AND {settings.trailing_days}"
     recently_billed = f"datediff(latest_closed_date, doc_date) BETWEEN 0 AND {settings.trailing_days}"
-    daily = ledger.groupBy(*keys, "doc_date").agg(
+    versions = PERIOD if settings.timeline_days else settings.scope
+    daily = ledger.groupBy("cust_id", *versions, "doc_date").agg(
         *named(
             invoices="count(*)",
             has_paid=f"count_if({IS_PAID}) > 0",
@@ -97,6 +100,8 @@ def billing_habits(ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFram
             delay_sum=f"sum(IF({IS_PAID}, dso_days, NULL))",
         )
     )
+    if settings.timeline_days:
+        daily = as_of(daily.repartition("cust_id"), settings.timeline_days)
     return (
         derive(
             daily,
@@ -137,7 +142,8 @@ def with_billing_habits(rows: DataFrame, habits: DataFrame, settings: Settings =
     """Add ``mean_dso`` and ``invoice_day`` by customer id, with defaults for unknown customers.
 
     The missing id 'Not Available' and a literal 'NOT AVAILABLE' share a ``match_id``. That id alone
-    can have two delays and two days, and a plan row gets every combination.
+    can have two delays and two days, and a plan row gets every combination. With the habits of a timeline,
+    a row is joined once and then repeated for each ``cutoff``.
     """
     default_dso = literal(float(settings.default_dso))
     default_day = literal(float(settings.default_invoice_day))
@@ -151,9 +157,13 @@ def with_billing_habits(rows: DataFrame, habits: DataFrame, settings: Settings =
         )
         .withColumnRenamed("match_id", "cust_id")
     )
+    if settings.timeline_days:
+        joined = lookup(rows, by_cutoff(by_id, ["cust_id"]), ["cust_id"])
+        joined = at_own_cutoff(as_of(always(joined), settings.timeline_days), "delays", "days")
+    else:
+        joined = lookup(rows, by_id, [*settings.scope, "cust_id"])
     return (
-        lookup(rows, by_id, [*settings.scope, "cust_id"])
-        .transform(derive, mean_dso=f"explode(IF(size(delays) > 0, delays, array({default_dso})))")
+        derive(joined, mean_dso=f"explode(IF(size(delays) > 0, delays, array({default_dso})))")
         .transform(derive, invoice_day=f"explode(IF(size(days) > 0, days, array({default_day})))")
         .drop("delays", "days")
     )
@@ -191,14 +201,12 @@ def expected_invoices(
 
     All joins come before the months are unpivoted, so they move one row per plan line.
     """
-    return (
-        map_customers(plan, mapping)
-        .where(f"NOT {id_contains(settings.placeholder_tokens)}")
-        .transform(with_billing_habits, habits, settings)
-        .transform(lookup, weekdays, [*settings.scope, *PAYER])
-        .transform(monthly_invoices, settings)
-        .drop("mapped", "plan_month")
-    )
+    rows = map_customers(plan, mapping).where(f"NOT {id_contains(settings.placeholder_tokens)}")
+    if settings.timeline_days:
+        rows = at_own_cutoff(with_billing_habits(lookup(rows, weekdays, PAYER), habits, settings), "weekdays")
+    else:
+        rows = lookup(with_billing_habits(rows, habits, settings), weekdays, [*settings.scope, *PAYER])
+    return monthly_invoices(rows, settings).drop("mapped", "plan_month")
 
 
 def planned_payment_date(calendar: BusinessCalendar) -> str:
@@ -219,7 +227,10 @@ def schedule_plan(
     weekdays: DataFrame | None = None,
 ) -> DataFrame:
     """The plan schedule, with billing habits and, unless given, weekdays learned from a cleaned ledger."""
-    weekdays = preferred_weekdays(ledger, settings.scope) if weekdays is None else weekdays
+    if weekdays is None and settings.timeline_days:
+        weekdays = by_cutoff(preferred_weekdays_as_of(ledger, settings.timeline_days), PAYER)
+    elif weekdays is None:
+        weekdays = preferred_weekdays(ledger, settings.scope)
     expected = expected_invoices(plan, mapping, billing_habits(ledger, settings), weekdays, settings)
     return date_invoices(expected, settings)
 

@@ -24,7 +24,8 @@ from cashtide.functions.ladders import (
 from cashtide.operators.cleaning import ACCOUNT, IS_OPEN, PAYER, dated_since, delay_history
 from cashtide.operators.joins import lookup
 from cashtide.operators.statistics import describe, describe_grains
-from cashtide.operators.weekdays import preferred_weekdays
+from cashtide.operators.timelines import as_of, at_own_cutoff, by_cutoff
+from cashtide.operators.weekdays import preferred_weekdays, preferred_weekdays_as_of
 from cashtide.session import spread
 from cashtide.settings import DEFAULTS, Settings
 
@@ -70,7 +71,8 @@ class PaymentHabits:
     """How late each account pays, and on which weekdays each payer does.
 
     ``scope`` names further key columns, so that several versions of a ledger (one per replayed
-    cutoff, say) can be learned from and predicted in one pass.
+    cutoff, say) can be learned from and predicted in one pass. Habits learned from a timeline
+    have one row per customer instead, in which ``ladder`` and ``weekdays`` are maps from the cutoff.
     """
 
     ladders: DataFrame
@@ -86,8 +88,11 @@ class PaymentHabits:
         beyond_longest: Iterable[int] = (),
     ) -> PaymentHabits:
         """Read the habits off the paid rows of a cleaned ledger."""
-        keys = [*scope, *ACCOUNT]
-        ladders = delay_ladders(delay_statistics(ledger, settings, keys), settings, keys, beyond_longest)
+        keys, days = [*scope, *ACCOUNT], settings.timeline_days
+        delays = delay_statistics(as_of(ledger, days) if days else ledger, settings, keys)
+        ladders = delay_ladders(delays, settings, keys, beyond_longest)
+        if days:
+            return cls(by_cutoff(ladders, ACCOUNT), by_cutoff(preferred_weekdays_as_of(ledger, days), PAYER))
         return cls(ladders, preferred_weekdays(ledger, scope), scope)
 
     def attach(self, invoices: DataFrame) -> DataFrame:
@@ -104,8 +109,19 @@ def open_as_of(ledger: DataFrame, cutoff: str, settings: Settings = DEFAULTS) ->
 
 def open_invoices(ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Open rows young enough to be forecast at the run's cutoff. Future-dated rows stay."""
-    oldest = settings.cutoff - timedelta(settings.max_age_days)
-    return open_as_of(dated_since(ledger, "doc", oldest), settings.cutoff_sql, settings)
+    return open_as_of(_recent(ledger, settings), settings.cutoff_sql, settings)
+
+
+def _recent(ledger: DataFrame, settings: Settings) -> DataFrame:
+    return dated_since(ledger, "doc", settings.cutoff - timedelta(settings.max_age_days))
+
+
+def _open_with_habits(ledger: DataFrame, habits: PaymentHabits, settings: Settings) -> DataFrame:
+    """:func:`open_invoices` with their habits. A row of a timeline is joined once for all its cutoffs."""
+    if not settings.timeline_days:
+        return habits.attach(open_invoices(ledger, settings))
+    invoices = as_of(habits.attach(_recent(ledger, settings).where(IS_OPEN)), settings.timeline_days)
+    return at_own_cutoff(open_invoices(invoices, settings), "ladder", "weekdays")
 
 
 def bundle(invoices: DataFrame, *also: str) -> DataFrame:
@@ -172,7 +188,7 @@ def predict_payments(
     """
     habits = habits or PaymentHabits.learn(ledger, settings, settings.scope)
     return (
-        date_by_ladder(habits.attach(open_invoices(ledger, settings)), settings)
+        date_by_ladder(_open_with_habits(ledger, habits, settings), settings)
         .withColumnRenamed("pred_date", "history_pred_date")
         .transform(derive, due_pred_date=due_date_prediction(settings))
         .transform(

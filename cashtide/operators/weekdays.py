@@ -7,6 +7,7 @@ customer, and the same code runs on a stream.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -14,11 +15,17 @@ from cashtide.functions.dates import WEEKDAYS
 from cashtide.functions.expressions import array_of, derive, literal, named
 from cashtide.functions.money import share
 from cashtide.operators.cleaning import PAYER, payments
+from cashtide.operators.timelines import PERIOD, as_of
 
 
-def _ranked(tallies: Sequence[str]) -> str:
-    """Tallies that occur, most frequent weekday first and ties by name."""
-    return f"sort_array(array_compact(array({', '.join(tallies)})))"
+def _ranked(counts: str) -> str:
+    """The numbers of the weekdays that have a count, most frequent first and ties by name."""
+    entries = (
+        f"IF({counts}[{number}] IS NULL, NULL, "
+        f"named_struct('fewest', -{counts}[{number}], 'name', {literal(name)}, 'number', {number}))"
+        for number, name in enumerate(WEEKDAYS)
+    )
+    return f"sort_array(array_compact(array({', '.join(entries)}))).number"
 
 
 def weekday_tallies(ledger: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -33,11 +40,6 @@ def weekday_tallies(ledger: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         sums = (f"sum(IF(paid_on = {number}, {value}, NULL))" for number in range(7))
         return f"array({', '.join(sums)})"
 
-    entries = [
-        f"IF(counts[{number}] IS NULL, NULL, "
-        f"named_struct('fewest', -counts[{number}], 'name', {literal(name)}, 'number', {number}))"
-        for number, name in enumerate(WEEKDAYS)
-    ]
     return (
         derive(payments(ledger), paid_on="weekday(collection_date)")
         .groupBy(*scope, *PAYER)
@@ -50,7 +52,7 @@ def weekday_tallies(ledger: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
                 last_payment_date="max(collection_date)",
             )
         )
-        .transform(derive, weekdays=f"{_ranked(entries)}.number")
+        .transform(derive, weekdays=_ranked("counts"))
     )
 
 
@@ -59,6 +61,17 @@ def preferred_weekdays(ledger: DataFrame, scope: Sequence[str] = ()) -> DataFram
     return weekday_tallies(ledger, scope).selectExpr(*scope, *PAYER, "weekdays")
 
 
+def preferred_weekdays_as_of(timeline: DataFrame, days: Sequence[date]) -> DataFrame:
+    """:func:`preferred_weekdays` per ``cutoff`` of a cleaned ledger timeline, from one tally per payer and period."""
+    tallies = weekday_tallies(timeline, PERIOD).select(*PERIOD, *PAYER, "counts").repartition(*PAYER)
+    return (
+        as_of(tallies, days)
+        .groupBy("cutoff", *PAYER)
+        .agg(*named(counts=f"array({', '.join(f'sum(counts[{number}])' for number in range(7))})"))
+        .selectExpr("cutoff", *PAYER, f"{_ranked('counts')} AS weekdays")
+    )
+
+
 def weekday_profile(ledger: DataFrame) -> DataFrame:
     """One row per payer and weekday on which it has paid, with counts, delays, share and rank."""
     count, days = "counts[weekday]", "days[weekday]"

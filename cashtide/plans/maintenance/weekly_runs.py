@@ -9,7 +9,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashtide.functions.expressions import array_of, derive, literal, named
+from cashtide.functions.expressions import derive, literal, named
 from cashtide.functions.money import total
 from cashtide.operators.changes import ledger_as_of, ledger_timeline
 from cashtide.operators.cleaning import IS_OPEN, clean_ledger
@@ -63,17 +63,16 @@ class ForecastArchive:
     ) -> DataFrame:
         """Run the cutoffs that are unfinished or listed in ``repeat``, and return the weekly totals of all.
 
-        The cutoff is one more key, so the runs share their scans and shuffles.
+        The runs share one timeline of the ledger, so a row that stands in several is summed and joined once.
         """
         if due := [cutoff for cutoff in cutoffs if cutoff in repeat or not self.is_finished(cutoff)]:
             with scratch_scope():
-                ledgers, each = _ledgers(raw_ledger, updates, due, settings)
+                ledgers, each = clean_ledger(ledger_timeline(raw_ledger, updates, due)), settings.on_timeline(due)
                 habits = PaymentHabits.learn(ledgers, each, each.scope)
                 habits = replace(habits, weekdays=materialize(habits.weekdays))
-                plans = derive(plan, cutoff=f"explode({array_of(due)})")
                 forecasts = materialize_all(
                     predict_payments(ledgers, each, habits).selectExpr(*DETAIL_COLUMNS, "cutoff"),
-                    forecast_records(schedule_plan(ledgers, plans, mapping, each, habits.weekdays), each),
+                    forecast_records(schedule_plan(ledgers, plan, mapping, each, habits.weekdays), each),
                 )
                 concurrently(self.spark, *(partial(self.store, cutoff, *forecasts) for cutoff in due))
         return self.spark.read.parquet(*(self.outputs(cutoff).path("weekly") for cutoff in cutoffs))
@@ -85,14 +84,6 @@ class ForecastArchive:
         return Outputs(self.spark, f"{self.folder}/{cutoff}/{number:06d}")
 
 
-def _ledgers(
-    raw_ledger: DataFrame, updates: DataFrame, cutoffs: Sequence[date], settings: Settings
-) -> tuple[DataFrame, Settings]:
-    """The cleaned ledger as it stood on each ``cutoff``, and the settings that forecast them all in one pass."""
-    timeline = materialize(ledger_timeline(raw_ledger, updates, cutoffs))
-    return clean_ledger(ledger_as_of(timeline, cutoffs)), replace(settings, cutoff=min(cutoffs), cutoff_column="cutoff")
-
-
 def explain_change(old: DataFrame, new: DataFrame, new_ledger: DataFrame) -> DataFrame:
     """The documents of two receivables details, summed by the first ``reason`` why they differ."""
     columns = ("ref_nbr", "amount", "pred_date")
@@ -151,7 +142,8 @@ def forecast_roll_forward(
 def forecast_change_bridge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Why the receivables forecast changed from the cutoff's run to that of a week later."""
     cutoffs = [settings.cutoff, settings.cutoff + timedelta(weeks=1)]
-    ledgers, each = _ledgers(*_read_ledger_and_feed(spark, data_dir), cutoffs, settings)
-    details = materialize(predict_payments(ledgers, each).select("cutoff", "ref_nbr", "amount", "pred_date"))
-    is_old, is_new = (f"cutoff = {literal(cutoff)}" for cutoff in cutoffs)
-    return explain_change(details.where(is_old), details.where(is_new), ledgers.where(is_new))
+    timeline = ledger_timeline(*_read_ledger_and_feed(spark, data_dir), cutoffs)
+    predicted = predict_payments(clean_ledger(timeline), settings.on_timeline(cutoffs))
+    details = materialize(predicted.select("cutoff", "ref_nbr", "amount", "pred_date"))
+    old, new = (details.where(f"cutoff = {literal(cutoff)}") for cutoff in cutoffs)
+    return explain_change(old, new, clean_ledger(ledger_as_of(timeline, cutoffs[1:])))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from cashtide.functions.business_days import BusinessCalendar
@@ -31,6 +32,8 @@ class Settings:
         plan_months: The number of consecutive month columns ``fcst_0``, ``fcst_1``, ...
         cutoff_column: A date column that gives each ledger and plan row its own cutoff, so that several
             runs share one pass. ``cutoff`` must then be no later than any of them.
+        timeline_days: The cutoffs of several runs on a ledger timeline, whose rows carry the period in which
+            they stood, and on one plan. :meth:`on_timeline` sets them.
     """
 
     cutoff: date = date(2024, 7, 28)
@@ -48,12 +51,17 @@ class Settings:
     plan_start: date = date(2024, 7, 1)
     plan_months: int = 4
     cutoff_column: str | None = None
+    timeline_days: tuple[date, ...] = ()
 
     def __post_init__(self) -> None:
         for name in ("due_date_step_days", "default_invoice_day", "plan_months"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1, not {getattr(self, name)}")
 
+    def on_timeline(self, cutoffs: Sequence[date]) -> Settings:
+        """These settings for a run at each of ``cutoffs``. Results name their run in the column ``cutoff``."""
+        return replace(self, cutoff=min(cutoffs), cutoff_column="cutoff", timeline_days=tuple(sorted(set(cutoffs))))
+
     @property
     def cutoff_sql(self) -> str:
         """The cutoff as a SQL expression."""

@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from random import Random
 
 import pytest
 from pyspark.sql import SparkSession
 
 from cashtide import build_session
 from cashtide.sources import outputs, tables
-from tests.books import AWKWARD_SEED, awkward_tables, write_books
+from tests.books import AWKWARD_SEED, awkward_tables, invoice, update, write_books
 
 
 @pytest.fixture(scope="session")
@@ -88,6 +89,30 @@ def bytes_moved(spark: SparkSession) -> Callable[[Callable[[], object]], int]:
     return measure
 
 
+@pytest.fixture
+def shuffled(spark: SparkSession) -> Callable[[Callable[[], object]], int]:
+    """Run an action, and return how many bytes Spark has shuffled for it."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def measure(action: Callable[[], object]) -> int:
+        before = so_far()
+        action()
+        return so_far() - before
+
+    return measure
+
+
+@pytest.fixture
+def as_if_large(configure: Callable[[dict[str, str]], None], monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat even a few rows as too many to broadcast, and as worth sifting."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("cashtide.operators.joins._BYTES_WORTH_SIFTING", 0)
+
+
 @pytest.fixture(scope="session")
 def small_books() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -103,6 +128,16 @@ def awkward_books(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_books(tmp_path_factory.mktemp("awkward"), **awkward_tables(AWKWARD_SEED))
 
 
+@pytest.fixture(scope="session")
+def bulky_books(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A ledger of 4 MB in which the feed changes one document. Made-up staff names give it its bulk."""
+    random, paid = Random(0), invoice(None, "2024-03-01", paid="2024-03-31")
+    rows = [paid | {"ref_nbr": str(number), "bu_leader": random.randbytes(1000).hex()} for number in range(2000)]
+    rows.append(invoice("open", "2024-07-20"))
+    updates = [update(1, "2024-08-01", invoice("open", "2024-07-20", 25))]
+    return write_books(tmp_path_factory.mktemp("bulky"), invoice_ledger=rows, ledger_updates=updates)
+
+
 @pytest.fixture(scope="session")
 def empty_books(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_books(tmp_path_factory.mktemp("empty"))
