@@ -18,7 +18,7 @@ from cashtide.operators.cleaning import ACCOUNT, clean_ledger, delay_history
 from cashtide.operators.joins import lookup
 from cashtide.operators.statistics import describe
 from cashtide.schemas import LEDGER, TABLE_SCHEMAS
-from cashtide.session import concurrently, materialize, materialize_all, new_folder, scratch_scope
+from cashtide.session import concurrently, materialize, new_folder, scratch_scope
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_table
 from cashtide.sources.tables import KeyedTable, Table
@@ -53,9 +53,13 @@ class StoredLedger:
         """The ledger as it stands, with the ``last_update_id`` of each changed document."""
         return self.documents.read().where(IS_UPSERT).selectExpr(*LEDGER.columns, "update_id AS last_update_id")
 
-    def pending(self, updates: DataFrame) -> DataFrame:
-        """The changes in a batch that are newer than what is stored, one per document."""
-        applied = self.documents.matching(valid_updates(updates)).where("update_id IS NOT NULL")
+    def pending(self, updates: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """The changes in a batch that are newer than what is stored, one per document.
+
+        A caller that has fetched the ``stored`` rows of the batch's documents may pass them along.
+        """
+        stored = self.documents.matching(valid_updates(updates)) if stored is None else stored
+        applied = stored.where("update_id IS NOT NULL")
         return (
             lookup(latest_changes(updates), applied.selectExpr("ref_nbr", f"{POSTING_ORDER} AS applied"), ["ref_nbr"])
             .where(f"applied IS NULL OR {POSTING_ORDER} > applied")
@@ -91,11 +95,14 @@ class StoredProfiles:
         self.seed_counts = Table(spark, f"{folder}/seed_counts")
         self._delays = KeyedTable(spark, f"{folder}/delays", [*ACCOUNT, "ref_nbr"], _DELAY_SCHEMA, found_by=ACCOUNT)
 
+    @scratch_scope()
     def seed(self, raw_ledger: DataFrame) -> None:
         """Store the exported ledger, its profiles and their ``previous_count``, unless they are stored already."""
         self.ledger.seed(raw_ledger)
         if not self.seed_counts.exists():
-            profiles = self.profiles.replace(self._describe(self._delays.replace(self._history(self.ledger.read()))))
+            delays = self._delays.replace(self._history(self.ledger.read()))
+            # Stored first: putting a table in order reads its rows twice.
+            profiles = self.profiles.replace(materialize(self._describe(delays)))
             self.seed_counts.replace(profiles.selectExpr(*ACCOUNT, "count AS previous_count"))
 
     @scratch_scope()
@@ -106,8 +113,8 @@ class StoredProfiles:
         finds the same accounts, so a stop in between loses nothing.
         """
         valid = valid_updates(updates)
-        stored = self.ledger.documents.matching(valid).where(IS_UPSERT)
-        before, changes = materialize_all(stored, self.ledger.pending(updates))
+        stored = materialize(self.ledger.documents.matching(valid))
+        before, changes = stored.where(IS_UPSERT), materialize(self.ledger.pending(updates, stored))
         mentioned = self._history(before).union(self._history(valid.where(IS_UPSERT)))
         touched = materialize(mentioned.drop("dso_days").distinct())
         self._delays.upsert(self._history(apply_changes(before, changes)), touched)

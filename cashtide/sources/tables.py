@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cashtide.functions.expressions import derive
-from cashtide.operators.joins import lookup
+from cashtide.operators.joins import lookup, sift
 from cashtide.session import estimated_bytes, hadoop_path, list_folder
 
 _CSV = {"header": "true", "escape": '"', "encoding": "UTF-8"}
@@ -40,6 +40,7 @@ _VERSION_NAME = re.compile(r"(?P<number>\d+)-(?:(?P<full>full)|part|since(?P<sin
 
 _BUCKETS = 2**16
 _MAX_BUCKET_RANGES = 256
+_MAX_BUCKETS_IN_RANGES = _BUCKETS // 4
 # A smaller table is read sooner than the buckets to skip in it are found.
 _BYTES_WORTH_SKIPPING = 4 * 1024**2
 
@@ -180,17 +181,21 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self.max_parts = max_parts
         self.found_by = list(found_by or keys)
-        self._bucket = f"pmod(hash({', '.join(f'string({column})' for column in self.found_by)}), {_BUCKETS})"
+        self._bucket = f"pmod({_hash_of(self.found_by)}, {_BUCKETS})"
 
     def read(self) -> DataFrame:
         return self._read_where("true")
 
     def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that equal a row of ``wanted`` in ``found_by``. Only bucket numbers are fetched."""
-        values, buckets = wanted.select(*self.found_by).distinct(), "true"
+        """The rows that equal a row of ``wanted`` in ``found_by``. Only bucket numbers are fetched.
+
+        A small batch skips pages. A large one scans them all, and shuffles only the rows that may match.
+        """
+        values, buckets = wanted.select(*self.found_by), "true"
         if estimated_bytes(self._load(self._current(), self.schema)) > _BYTES_WORTH_SKIPPING:
             buckets = _in_ranges(sorted(row[0] for row in values.selectExpr(self._bucket).distinct().collect()))
-        return lookup(self._read_where(buckets), values, self.found_by, "semi")
+        stored = self._read_where(buckets, values if buckets == "true" else None)
+        return _lookup_by_hash(stored, values.distinct(), self.found_by, "semi")
 
     def upsert(self, rows: DataFrame, touched: DataFrame | None = None, label: str | None = None) -> None:
         """Let ``rows`` replace all stored rows of their keys.
@@ -212,14 +217,17 @@ class KeyedTable(Table):
         """The same as :meth:`upsert`: stored rows with the same keys give way."""
         self.upsert(rows, label=label)
 
-    def _read_where(self, buckets: str) -> DataFrame:
+    def _read_where(self, buckets: str, sifted_by: DataFrame | None = None) -> DataFrame:
         current = self._current()
         base = self._load_stored([version for version in current if not version.since]).where(buckets)
+        if sifted_by is not None:
+            base, _ = sift(base, sifted_by, self.found_by)
         parts = [version for version in current if version.since]
         if parts:
             changes = self._load_stored(parts).where(buckets)
             latest = self._latest(changes) if len(parts) > 1 else changes
-            base = lookup(base, changes.select(*self.keys), self.keys, "anti").unionByName(latest.where("_is_row"))
+            kept = _lookup_by_hash(base, changes.select(*self.keys), self.keys, "anti")
+            base = kept.unionByName(latest.where("_is_row"))
         return base.select(*self.schema.names)
 
     def _load_stored(self, versions: Sequence[_Version]) -> DataFrame:
@@ -248,9 +256,25 @@ class KeyedTable(Table):
         super()._write(rows.sortWithinPartitions("_bucket"), kind, label)
 
 
+def _hash_of(columns: Sequence[str]) -> str:
+    return f"hash({', '.join(f'string({column})' for column in columns)})"
+
+
+def _lookup_by_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """With a hash as the first key, the join sorts by numbers instead of long and often equal names."""
+    rows, table = (derive(side, _hash=_hash_of(keys)) for side in (rows, table))
+    return lookup(rows, table, ["_hash", *keys], how).drop("_hash")
+
+
 def _in_ranges(buckets: Sequence[int]) -> str:
-    """A test for these ascending buckets, in a bounded number of ranges that leave out the widest gaps."""
+    """A test for these ascending buckets, in a bounded number of ranges that leave out the widest gaps.
+
+    Testing a row against many ranges costs several times more than reading it, so the test is ``true``
+    where they would cover too much of the table.
+    """
     by_gap = sorted(range(1, len(buckets)), key=lambda at: buckets[at - 1] - buckets[at])
     cuts = [0, *sorted(by_gap[: _MAX_BUCKET_RANGES - 1]), len(buckets)]
-    tests = [f"_bucket >= {buckets[at]} AND _bucket <= {buckets[stop - 1]}" for at, stop in pairwise(cuts) if stop]
-    return " OR ".join(tests) or "false"
+    ranges = [(buckets[at], buckets[stop - 1]) for at, stop in pairwise(cuts) if stop]
+    if sum(last - first + 1 for first, last in ranges) > _MAX_BUCKETS_IN_RANGES:
+        return "true"
+    return " OR ".join(f"_bucket >= {first} AND _bucket <= {last}" for first, last in ranges) or "false"
