@@ -55,7 +55,8 @@ def without_nan(rows: DataFrame) -> DataFrame:
 
 def apply_changes(raw_ledger: DataFrame, changes: DataFrame) -> DataFrame:
     """The raw ledger in which each change has replaced or removed all rows of its document."""
-    kept = lookup(raw_ledger, changes.select("ref_nbr"), ["ref_nbr"], "anti")
+    mentioned, untouched = sift(raw_ledger, changes, ["ref_nbr"])
+    kept = untouched.unionByName(lookup(mentioned, changes.select("ref_nbr"), ["ref_nbr"], "anti"))
     return kept.selectExpr(*LEDGER.columns).unionByName(changes.where(IS_UPSERT).selectExpr(*LEDGER.columns))
 
 

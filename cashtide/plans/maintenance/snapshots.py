@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cashtide.functions.expressions import array_of, derive, named
+from cashtide.functions.expressions import derive, literal, named
 from cashtide.functions.money import total
 from cashtide.operators.changes import apply_changes, latest_changes, without_nan
-from cashtide.operators.joins import lookup
+from cashtide.operators.joins import lookup, sift
 from cashtide.schemas import LEDGER
 from cashtide.session import materialize
 from cashtide.sources.books import read_table
 
+_COMPARED = [column for column in LEDGER.columns if column != "ref_nbr"]
+
 
 def diff_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
     """The documents that were 'added', 'removed' or 'changed' between two raw ledgers.
@@ -19,39 +23,78 @@ def diff_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
     A document is all rows of one ``ref_nbr``, null included, and it differs if any row occurs a
     different number of times. Values are compared exactly, with NaN as null. ``changed_columns`` lists
     the columns whose sets of values differ. Every step is an aggregate on whole rows or single values,
-    so a document with very many rows is never gathered in one task.
+    so a document with very many rows is never gathered in one task. Each snapshot is read twice: digests
+    of the rows say which documents to compare, and only those are shuffled with all their columns.
     """
     both = old.selectExpr(*LEDGER.columns, "false AS is_new").union(new.selectExpr(*LEDGER.columns, "true"))
     counts = named(old_rows="count_if(NOT is_new)", new_rows="count_if(is_new)")
-    counted = without_nan(both).groupBy(*LEDGER.columns).agg(*counts)
-    differing = counted.where("old_rows != new_rows").select("ref_nbr").distinct()
-    rows = materialize(lookup(counted, differing, ["ref_nbr"], "semi"))
-    documents = rows.groupBy("ref_nbr").agg(
+    suspects = materialize(_with_unequal_digests(without_nan(both)))
+    rows = materialize(without_nan(_rows_of(suspects, both)).groupBy(*LEDGER.columns).agg(*counts))
+    documents = materialize(_differing_documents(rows))
+    mixed = documents.where("is_mixed").drop("changed_columns")
+    explained = lookup(mixed, _changed_columns(_rows_of(mixed, rows)), ["ref_nbr"]).fillna({"changed_columns": ""})
+    return documents.where("NOT is_mixed").unionByName(explained).drop("is_mixed")
+
+
+def _with_unequal_digests(both: DataFrame) -> DataFrame:
+    """The documents in which a row's digest, two hashes of 64 bits, occurs more often on one side."""
+    # A hash skips nulls, so without the flags a value could move to an empty neighbour unnoticed.
+    fields = [f"isnull({column}), {column}" for column in _COMPARED]
+    digest = named(forwards=f"xxhash64({', '.join(fields)})", backwards=f"xxhash64({', '.join(fields[::-1])})")
+    return (
+        both.groupBy("ref_nbr", *digest)
+        .agg(*named(surplus="sum(IF(is_new, 1, -1))"))
+        .where("surplus != 0")
+        .select("ref_nbr")
+        .distinct()
+    )
+
+
+def _rows_of(documents: DataFrame, rows: DataFrame) -> DataFrame:
+    likely, _ = sift(rows, documents, ["ref_nbr"])
+    return lookup(likely, documents.select("ref_nbr"), ["ref_nbr"], "semi")
+
+
+def _differing_documents(rows: DataFrame) -> DataFrame:
+    """A row per document. ``changed_columns`` holds unless it ``is_mixed``: changed, with unlike rows on a side."""
+    sides, values = ("old", "new"), f"struct({', '.join(_COMPARED)})"
+    compared = rows.groupBy("ref_nbr").agg(
         *named(
             change="CASE 0 WHEN sum(old_rows) THEN 'added' WHEN sum(new_rows) THEN 'removed' ELSE 'changed' END",
-            **{f"{side}_rows": f"sum({side}_rows)" for side in ("old", "new")},
-            **{f"{side}_amount": total(f"CAST({side}_rows AS decimal(19,0)) * amount") for side in ("old", "new")},
+            **{f"{side}_rows": f"sum({side}_rows)" for side in sides},
+            **{f"{side}_amount": total(f"CAST({side}_rows AS decimal(19,0)) * amount") for side in sides},
+            **{f"{side}_row": f"any_value(IF({side}_rows > 0, {values}, NULL), true)" for side in sides},
+            differs="bool_or(old_rows != new_rows)",
+            is_mixed="greatest(count_if(old_rows > 0), count_if(new_rows > 0)) > 1",
         )
     )
-    explained = lookup(documents, _changed_columns(rows), ["ref_nbr"])
-    return derive(explained, changed_columns="IF(change = 'changed', coalesce(changed_columns, ''), NULL)")
+    unequal = _names_where(f"NOT (old_row.{column} <=> new_row.{column})" for column in _COMPARED)
+    return derive(
+        compared.where("differs"),
+        is_mixed="is_mixed AND change = 'changed'",
+        changed_columns=f"IF(change = 'changed', {unequal}, NULL)",
+    ).drop("old_row", "new_row", "differs")
 
 
 def _changed_columns(rows: DataFrame) -> DataFrame:
-    values = ", ".join(f"string({column})" for column in LEDGER.columns)
-    names = f"transform(sort_array(collect_set(place)), place -> {array_of(LEDGER.columns)}[place])"
+    values = ", ".join(f"string({column})" for column in _COMPARED)
     return (
         rows.selectExpr("ref_nbr", "old_rows", "new_rows", f"posexplode(array({values})) AS (place, value)")
         .groupBy("ref_nbr", "place", "value")
         .agg(*named(on_one_side="sum(old_rows) = 0 OR sum(new_rows) = 0"))
         .where("on_one_side")
         .groupBy("ref_nbr")
-        .agg(*named(changed_columns=f"array_join({names}, ',')"))
+        .agg(*named(changed_columns=_names_where(f"bool_or(place = {place})" for place in range(len(_COMPARED)))))
     )
 
 
+def _names_where(tests: Iterable[str]) -> str:
+    names = (f"IF({test}, {literal(column)}, NULL)" for test, column in zip(tests, _COMPARED, strict=True))
+    return f"concat_ws(',', {', '.join(names)})"
+
+
 def ledger_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents in which the exported ledger differs from the ledger after all its changes."""
     exported = read_table(spark, data_dir, "invoice_ledger")
-    changes = latest_changes(read_table(spark, data_dir, "ledger_updates"))
+    changes = materialize(latest_changes(read_table(spark, data_dir, "ledger_updates")))
     return diff_snapshots(exported, apply_changes(exported, changes))
