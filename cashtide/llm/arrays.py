@@ -36,6 +36,19 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return lists.values[offsets[0] : offsets[-1]].to_numpy(), offsets - offsets[0]
 
 
+def binary_runs(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each run of ``numbers`` as a binary value, uncopied. Those are gathered at the speed of copying memory."""
+    buffers = [None, pa.py_buffer((bounds * numbers.itemsize).astype(np.int32)), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def take_runs(numbers: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``chosen`` runs of ``numbers`` in a row, and their bounds, without making an index for every number."""
+    _, offsets, content = binary_runs(numbers, bounds).cast(pa.large_binary()).take(chosen).buffers()
+    taken_bounds = np.frombuffer(offsets, np.int64, len(chosen) + 1) // numbers.itemsize
+    return np.frombuffer(content, numbers.dtype, taken_bounds[-1]), taken_bounds
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """For sorted rows, whether each differs from the one before it."""
     starts = np.ones(len(columns[0]), bool)

@@ -9,15 +9,19 @@ whose bound still reaches the kth best score.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from cashtide.llm.arrays import bounds_of, ranges, run_starts
+from cashtide.llm.arrays import binary_runs, bounds_of, ranges, run_starts
 from cashtide.llm.terms import TermCounts, damped
 
 _QUERIES_PER_STEP = 64
+# Weighing and sorting postings takes several times their own memory, so an index is built from this many at a time.
+_POSTINGS_PER_STEP = 2**17
 # Covers the rounding of bounds, which are computed in single precision.
 _SLACK = 1 + 1e-4
 # Scores keep this many bits, so that the order in which they were summed breaks no tie.
@@ -57,6 +61,26 @@ class Hits(NamedTuple):
         return floors
 
 
+class _Postings(NamedTuple):
+    """Each entry says that the term of one of the ``lists`` occurs so often in the vector at this place."""
+
+    lists: np.ndarray
+    counts: np.ndarray
+    places: np.ndarray
+
+    def of_lists(self, first: int, stop: int) -> _Postings:
+        """Just those of the lists from ``first`` up to ``stop``."""
+        entries = np.flatnonzero((self.lists >= first) & (self.lists < stop))
+        return _Postings(*(column[entries] for column in self))
+
+    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The list, count and size of each run, and the places of all runs in a row."""
+        order = np.argsort(self.lists.astype(np.int64) << 32 | self.counts, kind="stable")
+        lists, counts, places = (column[order] for column in self)
+        firsts = np.flatnonzero(run_starts(lists, counts))
+        return lists[firsts], counts[firsts], np.diff(firsts, append=len(order)).astype(places.dtype), places
+
+
 class BlockMaxIndex:
     """The unit vectors of some texts: their damped ``counts`` times the ``term_weights``.
 
@@ -68,11 +92,15 @@ class BlockMaxIndex:
     def __init__(
         self, counts: TermCounts, term_weights: np.ndarray, common_terms: int = 256, block_size: int = 4
     ) -> None:
-        size, owners = len(counts.bounds) - 1, counts.owners
-        weights = damped(counts.counts) * term_weights[counts.terms]
-        lengths = np.sqrt(np.bincount(owners, weights**2, size))
-        self._list_maxima = np.zeros(len(term_weights), np.float32)
-        np.maximum.at(self._list_maxima, counts.terms, (_SLACK * weights / lengths[owners]).astype(np.float32))
+        size, list_sizes = len(counts.bounds) - 1, np.zeros(len(term_weights), np.int64)
+        lengths, self._list_maxima = np.zeros(size), np.zeros(len(term_weights), np.float32)
+        for first, stop in _steps(counts.bounds):
+            some = counts.of_texts(first, stop)
+            owners, weights = some.owners, damped(some.counts) * term_weights[some.terms]
+            lengths[first:stop] = np.sqrt(np.bincount(owners, weights**2, stop - first))
+            entries = _SLACK * weights / lengths[first + owners]
+            np.maximum.at(self._list_maxima, some.terms, entries.astype(np.float32))
+            np.add.at(list_sizes, some.terms, 1)
 
         # Row i of this grid of places holds the ith vector of every block.
         self._grid = (block_size, -(-size // block_size))
@@ -82,12 +110,13 @@ class BlockMaxIndex:
         self._vectors[places], self._scales[places] = np.arange(size), 1 / np.where(lengths > 0, lengths, np.inf)
 
         # Lists are numbered from the longest down, so that those which are read most lie close together.
-        commonest_first = np.argsort(-np.bincount(counts.terms, minlength=len(term_weights)), kind="stable")
+        commonest_first = np.argsort(-list_sizes, kind="stable")
         self._lists, list_weights = np.argsort(commonest_first).astype(np.int32), term_weights[commonest_first]
-        postings = (self._lists[counts.terms], counts.counts, places[owners])
-        is_common = postings[0] < common_terms
-        self._store_columns(*(part[is_common] for part in postings), list_weights[:common_terms])
-        self._store_runs(*(part[~is_common] for part in postings), list_weights)
+        postings = _Postings(self._lists[counts.terms], counts.counts, places.repeat(np.diff(counts.bounds)))
+        self._store_columns(*postings.of_lists(0, common_terms), list_weights[:common_terms])
+        steps = _steps(bounds_of(list_sizes[commonest_first[common_terms:]]))
+        others = (postings.of_lists(common_terms + first, common_terms + stop) for first, stop in steps)
+        self._store_runs(others, list_weights)
         self.postings_read = 0
 
     def ceilings(self, queries: Queries, count: int) -> np.ndarray:
@@ -112,16 +141,11 @@ class BlockMaxIndex:
         entries = _SLACK * damped(counts) * weights[lists] * self._scales[places]
         np.maximum.at(self._block_maxima, (lists, places % self._grid[1]), entries.astype(np.float32))
 
-    def _store_runs(self, lists: np.ndarray, counts: np.ndarray, places: np.ndarray, weights: np.ndarray) -> None:
-        order = np.argsort(lists.astype(np.int64) << 32 | counts, kind="stable")
-        bounds = np.append(np.flatnonzero(run_starts(lists[order], counts[order])), len(order))
-        firsts = order[bounds[:-1]]
-        self._run_weights = damped(counts[firsts]) * weights[lists[firsts]]
-        self._run_sizes = np.diff(bounds).astype(places.dtype)
-        self._list_runs = bounds_of(np.bincount(lists[firsts], minlength=len(weights))).astype(np.int32)
-        # As binary values, whole runs are gathered at the speed of copying memory.
-        buffers = [None, pa.py_buffer((bounds * places.itemsize).astype(np.int32)), pa.py_buffer(places[order])]
-        self._runs, self._place_type = pa.Array.from_buffers(pa.binary(), len(firsts), buffers), places.dtype
+    def _store_runs(self, postings: Iterable[_Postings], weights: np.ndarray) -> None:
+        lists, counts, self._run_sizes, places = map(np.concatenate, zip(*(some.runs() for some in postings)))
+        self._run_weights = damped(counts) * weights[lists]
+        self._list_runs = bounds_of(np.bincount(lists, minlength=len(weights))).astype(np.int32)
+        self._runs, self._place_type = binary_runs(places, bounds_of(self._run_sizes)), places.dtype
 
     def _search(self, queries: Queries, floors: np.ndarray, k: int) -> Hits:
         """Search for a few queries, whose terms are given by the numbers of their lists."""
@@ -172,3 +196,9 @@ class BlockMaxIndex:
         fractions, exponents = np.frexp(partial[queries, places] + added * self._scales[places])
         scores = np.ldexp(np.rint(np.ldexp(fractions, _SCORE_BITS)), exponents - _SCORE_BITS)
         return Hits(queries[scores > 0], self._vectors[places[scores > 0]], scores[scores > 0])
+
+
+def _steps(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of the vectors or lists with these ``bounds``, each with about one step's postings; at least one."""
+    cuts = np.searchsorted(bounds, np.arange(_POSTINGS_PER_STEP, bounds[-1], _POSTINGS_PER_STEP))
+    return pairwise([0, *np.unique(cuts).tolist(), len(bounds) - 1])

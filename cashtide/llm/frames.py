@@ -26,11 +26,12 @@ TEXT_KEY = "unhex(md5(coalesce(string(text), '')))"
 
 _FILTER_WORDS = 2**21
 _PARTS_MERGED_AT_ONCE = 64
+# A task holds several copies of the batch on its way to Python, all outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 _FRUGAL = {
     # A job's shuffle files go when it ends, not when Spark next collects garbage.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A task holds several copies of the batch on its way to Python, all outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    **_SMALL_BATCHES,
 }
 
 
@@ -62,6 +63,14 @@ def frugal_jobs(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Limit the batches sent to Python from now on, unless the session has its own limit.
+
+    It is for texts that reach Python only when the caller computes a result, outside any :func:`frugal_jobs`.
+    """
+    fill_in(spark, _SMALL_BATCHES)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffles behind them, and return them as read back."""
     with frugal_jobs(rows.sparkSession):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cashtide.functions.expressions import derive, literal, named
 from cashtide.llm.arrays import MARK, UPPER, character_classes, code_points, text_chunks
-from cashtide.llm.frames import TEXT, first_per_key, ship_library, stored, with_fields
+from cashtide.llm.frames import TEXT, first_per_key, keep_batches_small, ship_library, stored, with_fields
 from cashtide.session import spread
 
 UNDETERMINED = "und"
@@ -80,9 +80,10 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     A text that is null or has no letter is ``und`` with score 0 and not accepted, as is every text if
     there are no dictionaries. A tie goes to the language that comes first, with score 0.
     Every row comes back once, repeated or not, and no rows give no rows. Other columns pass through
-    unless they have one of the three names.
+    unless they have one of the three names. A session without a limit on the bytes of an Arrow batch is given one.
     """
     ship_library(docs.sparkSession)
+    keep_batches_small(docs.sparkSession)
     languages = list(dictionaries)
     contents = docs.sparkSession.sparkContext.broadcast(tuple(dictionaries[language] for language in languages))
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cashtide.functions.expressions import named
-from cashtide.llm.arrays import ranges, text_chunks
+from cashtide.llm.arrays import binary_runs, ranges, release_memory, text_chunks
 from cashtide.llm.frames import TEXT, ship_library, stored
 from cashtide.llm.tokens import Encoder
 from cashtide.session import spread
@@ -35,7 +35,6 @@ POOL_TOKENS = 4 * 1024**2
 _PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids", "carried"]
 _PACKED = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long, fill long"
 _WELL_FILLED = 0.99
-_ID_BYTES = 4
 # The encoder searches its whole memory once for each chunk of texts, so it gets larger ones than usual.
 _CHUNK_BYTES = 4 * 1024**2
 
@@ -94,11 +93,14 @@ def pack_documents(
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
-    def cut_and_pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary.value)
         chunks = (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"], _CHUNK_BYTES))
-        pieces = (_cut(chunk, encoder, end_id, capacity.piece_tokens) for chunk in chunks)
-        return _pack(pieces, capacity, pool_tokens, attempt=0)
+        return (_cut(chunk, encoder, end_id, capacity.piece_tokens) for chunk in chunks)
+
+    def cut_and_pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _pack(cut(batches), capacity, pool_tokens, attempt=0)
+        release_memory()
 
     def pack_again(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pack(batches, capacity, pool_tokens, attempt=1)
@@ -157,9 +159,7 @@ def _cut(docs: pa.RecordBatch, encoder: Encoder, end_id: int, piece_tokens: int)
     owners, numbers = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
     starts = numbers * piece_tokens
     edges = np.append(bounds[owners] + starts, len(ids))
-    buffers = [None, pa.py_buffer((edges * _ID_BYTES).astype(np.int32)), pa.py_buffer(ids)]
-    contents = pa.Array.from_buffers(pa.binary(), len(owners), buffers)
-    columns = [docs["doc_id"].take(owners), numbers.astype(np.int32), starts, np.diff(edges), contents]
+    columns = [docs["doc_id"].take(owners), numbers.astype(np.int32), starts, np.diff(edges), binary_runs(ids, edges)]
     return pa.record_batch([*columns, docs["carried"].take(owners)], _PIECE_COLUMNS)
 
 

@@ -29,6 +29,11 @@ class TermCounts(NamedTuple):
         """For each entry, the number of its text."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
+    def of_texts(self, first: int, stop: int) -> TermCounts:
+        """Just the texts from ``first`` up to ``stop``."""
+        entries = slice(self.bounds[first], self.bounds[stop])
+        return TermCounts(self.terms[entries], self.counts[entries], self.bounds[first : stop + 1] - entries.start)
+
 
 def damped(counts: np.ndarray) -> np.ndarray:
     """The logarithmic term frequency."""

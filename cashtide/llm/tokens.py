@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cashtide.llm.arrays import bounds_of, ranges, split_words
+from cashtide.llm.arrays import bounds_of, release_memory, split_words, take_runs
 
 _WORDS_PER_CALL = 256
 _PROBE = " It's  a\tProbe,\n\nof 12 3 \u0301words ... \r\n'll\vÉnd?!\f. "
@@ -48,9 +48,13 @@ class Encoder:
         if not self._by_words:
             encoded = [np.array(self._ids(text or ""), np.uint32) for text in texts.to_pylist()]
             return np.concatenate(encoded), bounds_of(list(map(len, encoded)))
+        # Arrow and NumPy cannot reuse what the other has freed, so without these releases their peaks would add up.
+        release_memory()
         spellings = split_words(texts)
         words = split_words(_simplified(spellings.distinct.cast(pa.string())))
+        release_memory()
         places = self._recall(words.distinct)[words.codes]
+        release_memory()
         ids, bounds = _spell_out(self._word_ids, bounds_of(self._lengths), places, words.bounds)
         return _spell_out(ids, bounds, spellings.codes, spellings.bounds)
 
@@ -110,5 +114,5 @@ def _spell_out(
     ids: np.ndarray, bounds: np.ndarray, words: np.ndarray, text_bounds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids and bounds of texts that are runs of numbered ``words``, from the ids and bounds of those."""
-    starts, stops = bounds[words], bounds[words + 1]
-    return ids[ranges(starts, stops)], bounds_of(stops - starts)[text_bounds]
+    spelt, word_bounds = take_runs(ids, bounds, words)
+    return spelt, word_bounds[text_bounds]
