@@ -5,14 +5,16 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from contextvars import copy_context
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JError
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ _FRUGAL = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     **_SMALL_BATCHES,
 }
+_TRIM_COMMAND = "systemTrimNativeHeap"
 
 
 @cache
@@ -54,13 +57,19 @@ def ship_library(spark: SparkSession) -> None:
 
 @contextmanager
 def frugal_jobs(spark: SparkSession) -> Iterator[None]:
-    """Within the block, jobs use little disk and memory, unless the session has its own settings for that."""
+    """Within the block, jobs use little disk and memory, unless the session has its own settings for that.
+
+    After it, the session's JVM hands back the memory that it has freed outside its heap, if it knows how.
+    Otherwise a long series of jobs keeps the peaks of all its compiler and network threads at once.
+    """
     borrowed = fill_in(spark, _FRUGAL)
     try:
         yield
     finally:
         for key in borrowed:
             spark.conf.unset(key)
+    with suppress(Py4JError):
+        _jvm_command(spark.sparkContext, _TRIM_COMMAND)()
 
 
 def keep_batches_small(spark: SparkSession) -> None:
@@ -164,5 +173,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame
     return labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
+@cache
+def _jvm_command(context: SparkContext, name: str) -> Callable[[], object]:
+    """One of the diagnostic commands that ``jcmd`` offers, run within the context's JVM."""
+    jvm, gateway = context._jvm, context._gateway
+    arguments = gateway.new_array(jvm.java.lang.Object, 4)
+    arguments[0], arguments[1] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand"), name
+    # The registry's own class is closed to Py4J, so the method is taken from its interface.
+    methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getDeclaredMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    return partial(invoke.invoke, jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+
+
 def _unused_name(rows: DataFrame) -> str:
     return "_" * (1 + max(map(len, rows.columns)))
