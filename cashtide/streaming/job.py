@@ -19,6 +19,8 @@ STATE_CONFIG = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every store reserves megabytes of disk however little it holds, and a join has four per partition.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 _PARTITIONS = "spark.sql.shuffle.partitions"

@@ -116,3 +116,15 @@ def test_a_limit_on_lateness_releases_old_state_and_keeps_the_result(spark, tmp_
     (bounded, result), (unbounded, full_result) = map(state_rows_and_result, ("14 days", None))
     assert bounded < unbounded / 2
     assert result == full_result and len(result) == (1 if job_class is SettlementMatcher else 3)
+
+
+def test_a_small_state_takes_little_local_disk(spark, tmp_path):
+    def on_disk():
+        folder = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.sc().conf()))
+        return {file: file.stat().st_blocks * 512 for file in folder.rglob("MANIFEST-*")}
+
+    land(tmp_path, "ledger_updates", [update(1, "2024-08-01", invoice("a", "2024-08-01"))])
+    before = on_disk()
+    JOBS["stream_settlement_match"](spark, str(tmp_path), state_partitions=2)
+    sizes = [size for file, size in on_disk().items() if file not in before]
+    assert sizes and max(sizes) < 1024**2
