@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -72,10 +74,10 @@ class FeedMonitor(TableJob):
 class SettlementMatcher(StreamJob):
     """Joins the stream of openings to the stream of settlements, and appends each pair once.
 
-    A document's openings are dealt out over ``salts`` join keys and its settlements go to each of
-    them, so a document with very many postings is shared by that many tasks. Every settlement is
-    kept as many times, and the number must stay the same for a folder. With ``max_lateness``, a
-    posting leaves the state once no partner for it can still arrive.
+    A document has ``salts`` join keys, so one with very many postings is shared by that many tasks. The keys
+    form a grid in which an opening takes one row and a settlement one column, so any two meet exactly once.
+    A square number needs the fewest copies of a posting, and the number must stay the same for a folder.
+    With ``max_lateness``, a posting leaves the state once no partner for it can still arrive.
     """
 
     def __init__(
@@ -92,8 +94,9 @@ class SettlementMatcher(StreamJob):
             salted = derive(first_deliveries(events), salt=salt)
             return salted.toDF(*(f"{prefix}_{column}" for column in salted.columns))
 
-        openings = postings(IS_OPEN, "open", f"pmod(hash(update_id), {self.salts})")
-        settlements = postings(IS_PAID, "paid", f"explode(sequence(0, {self.salts - 1}))")
+        grid_row, grid_column = _grid_lines(self.salts)
+        openings = postings(IS_OPEN, "open", f"explode({grid_row})")
+        settlements = postings(IS_PAID, "paid", f"explode({grid_column})")
         # Spark adds days on the session's clock, so the join allows one more and the filter is exact.
         may_pair = f"""open_ref_nbr = paid_ref_nbr AND open_salt = paid_salt
             AND paid_event_time >= open_event_time
@@ -116,6 +119,14 @@ class SettlementMatcher(StreamJob):
         return self.spark.read.schema(_PAIR_SCHEMA).parquet(f"{self.folder}/pairs")
 
 
+def _grid_lines(cells: int) -> tuple[str, str]:
+    """The cells in an update's row and those in its column, in the squarest grid of so many cells."""
+    width = max(side for side in range(1, isqrt(cells) + 1) if cells % side == 0)
+    row_start = f"pmod(xxhash64(update_id), {cells // width}) * {width}"
+    column_start = f"pmod(xxhash64(update_id), {width})"
+    return f"sequence({row_start}, {row_start} + {width - 1})", f"sequence({column_start}, {cells - 1}, {width})"
+
+
 def stream_feed_monitor(
     spark: SparkSession, data_dir: str, folder: str | None = None, state_partitions: int | None = None
 ) -> DataFrame:

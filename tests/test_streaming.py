@@ -9,7 +9,7 @@ from cashtide.jobs import JOBS
 from cashtide.sources.books import stream_table
 from cashtide.streaming.exports import ExportLoader
 from cashtide.streaming.feed import FeedMonitor, SettlementMatcher
-from tests.books import AWKWARD_SEED, awkward_tables, export, invoice, update, write_table
+from tests.books import AWKWARD_SEED, awkward_tables, export, invoice, update, write_books, write_table
 from tests.compare import assert_as_defined, rows_of
 from tests.test_exports import LEDGER_HEADER, ledger_line
 
@@ -128,3 +128,20 @@ def test_a_small_state_takes_little_local_disk(spark, tmp_path):
     JOBS["stream_settlement_match"](spark, str(tmp_path), state_partitions=2)
     sizes = [size for file, size in on_disk().items() if file not in before]
     assert sizes and max(sizes) < 1024**2
+
+
+@pytest.mark.parametrize(("salts", "copies"), [(16, 4 + 4), (6, 2 + 3), (5, 1 + 5), (1, 1 + 1)])
+def test_a_much_posted_document_gives_each_pair_once_from_few_copies(spark, tmp_path, salts, copies):
+    opened, paid = invoice("hot", "2024-08-01"), invoice("hot", "2024-08-01", paid="2024-08-09")
+    postings = [update(number, "2024-08-09", paid if number % 2 else opened) for number in range(60)]
+    odd = [{"ref_nbr": None}, {"amount": None}, {"status": None}]
+    unusable = [update(60 + number, "2024-08-09", opened | fault) for number, fault in enumerate(odd)]
+    books = write_books(tmp_path / "books", ledger_updates=postings + postings[:10] + unusable)
+
+    job = SettlementMatcher(spark, f"{tmp_path}/job", salts=salts)
+    query = job.start(stream_table(spark, books, "ledger_updates"), availableNow=True)
+    query.awaitTermination()
+    state = {operator.operatorName: operator.numRowsTotal for operator in query.lastProgress.stateOperators}
+    assert state["symmetricHashJoin"] == 30 * copies
+    assert job.result().count() == 30 * 30
+    assert_as_defined(job.result(), "stream_settlement_match", books)
