@@ -65,8 +65,8 @@ def ledger_timeline(raw_ledger: DataFrame, updates: DataFrame, days: Sequence[da
 
     Each row appears once, with the period in which it stood: from ``known_from`` until before
     ``known_until``, null meaning no limit. The ledger is thus joined to the feed once, however many
-    days are asked for. :func:`ledger_as_of` spells them out. Only documents that the feed may change
-    are shuffled and stored; the others are read where they lie.
+    days are asked for. :func:`ledger_as_of` spells them out. The feed is read once. Only documents that it
+    may change are shuffled and stored; the others are read where they lie.
     """
     first_day = " ".join(f"WHEN date(received_at) <= {day} THEN {day}" for day in map(literal, sorted(days)))
     arrived = derive(updates, known_from=f"CASE {first_day} END").where("known_from IS NOT NULL")
@@ -74,11 +74,12 @@ def ledger_timeline(raw_ledger: DataFrame, updates: DataFrame, days: Sequence[da
     posted_later = """PARTITION BY ref_nbr ORDER BY posted_at DESC, update_id DESC
                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     changes = derive(latest_changes(arrived, ["known_from"]), known_until=f"min(known_from) OVER ({posted_later})")
-    first_changes = valid_updates(arrived).groupBy("ref_nbr").agg(*named(known_until="min(known_from)"))
-    mentioned, untouched = sift(raw_ledger, valid_updates(arrived), ["ref_nbr"])
-    exported = derive(lookup(mentioned, first_changes, ["ref_nbr"]), known_from="date(NULL)")
     columns = (*LEDGER.columns, *PERIOD)
-    changing = materialize(exported.selectExpr(*columns).union(changes.where(IS_UPSERT).selectExpr(*columns)))
+    changes = materialize(changes.select("change_type", *columns))
+    first_changes = changes.groupBy("ref_nbr").agg(*named(known_until="min(known_from)"))
+    mentioned, untouched = sift(raw_ledger, changes, ["ref_nbr"])
+    exported = derive(lookup(mentioned, first_changes, ["ref_nbr"]), known_from="date(NULL)")
+    changing = materialize(exported.selectExpr(*columns)).union(changes.where(IS_UPSERT).selectExpr(*columns))
     return always(untouched).selectExpr(*columns).union(changing)
 
 

@@ -16,7 +16,7 @@ from cashtide.operators.prediction import with_week
 from cashtide.operators.timelines import PERIOD, always, as_of, at_own_cutoff, by_cutoff
 from cashtide.operators.weekdays import preferred_weekdays, preferred_weekdays_as_of
 from cashtide.schemas import BILLING_KEY
-from cashtide.session import spread
+from cashtide.session import materialize, spread
 from cashtide.settings import DEFAULTS, Settings
 
 SCHEDULE_COLUMNS = (
@@ -143,7 +143,7 @@ def with_billing_habits(rows: DataFrame, habits: DataFrame, settings: Settings =
 
     The missing id 'Not Available' and a literal 'NOT AVAILABLE' share a ``match_id``. That id alone
     can have two delays and two days, and a plan row gets every combination. With the habits of a timeline,
-    a row is joined once and then repeated for each ``cutoff``.
+    a row is joined and stored once and then repeated for each ``cutoff``, so reading one repeats no join.
     """
     default_dso = literal(float(settings.default_dso))
     default_day = literal(float(settings.default_invoice_day))
@@ -158,7 +158,7 @@ def with_billing_habits(rows: DataFrame, habits: DataFrame, settings: Settings =
         .withColumnRenamed("match_id", "cust_id")
     )
     if settings.timeline_days:
-        joined = lookup(rows, by_cutoff(by_id, ["cust_id"]), ["cust_id"])
+        joined = materialize(lookup(rows, by_cutoff(by_id, ["cust_id"]), ["cust_id"]))
         joined = at_own_cutoff(as_of(always(joined), settings.timeline_days), "delays", "days")
     else:
         joined = lookup(rows, by_id, [*settings.scope, "cust_id"])

@@ -26,7 +26,7 @@ from cashtide.operators.joins import lookup
 from cashtide.operators.statistics import describe, describe_grains
 from cashtide.operators.timelines import as_of, at_own_cutoff, by_cutoff
 from cashtide.operators.weekdays import preferred_weekdays, preferred_weekdays_as_of
-from cashtide.session import spread
+from cashtide.session import materialize, spread
 from cashtide.settings import DEFAULTS, Settings
 
 DELAY_GRAINS = (("company",), ("company_id",), ("customer_name",), PAYER, ACCOUNT)
@@ -116,11 +116,12 @@ def _recent(ledger: DataFrame, settings: Settings) -> DataFrame:
     return dated_since(ledger, "doc", settings.cutoff - timedelta(settings.max_age_days))
 
 
-def _open_with_habits(ledger: DataFrame, habits: PaymentHabits, settings: Settings) -> DataFrame:
+def _open_with_habits(ledger: DataFrame, habits: PaymentHabits, settings: Settings, stored: bool) -> DataFrame:
     """:func:`open_invoices` with their habits. A row of a timeline is joined once for all its cutoffs."""
     if not settings.timeline_days:
         return habits.attach(open_invoices(ledger, settings))
-    invoices = as_of(habits.attach(_recent(ledger, settings).where(IS_OPEN)), settings.timeline_days)
+    joined = habits.attach(_recent(ledger, settings).where(IS_OPEN))
+    invoices = as_of(materialize(joined) if stored else joined, settings.timeline_days)
     return at_own_cutoff(open_invoices(invoices, settings), "ladder", "weekdays")
 
 
@@ -179,16 +180,17 @@ def with_week(rows: DataFrame, cutoff: str) -> DataFrame:
 
 
 def predict_payments(
-    ledger: DataFrame, settings: Settings = DEFAULTS, habits: PaymentHabits | None = None
+    ledger: DataFrame, settings: Settings = DEFAULTS, habits: PaymentHabits | None = None, stored: bool = False
 ) -> DataFrame:
     """The receivables detail: each forecastable open row with its predicted date and week.
 
     An invoice without history, or past all its rungs, is flagged ``no_history_pred``. It stays
-    undated unless ``settings.due_date_tries`` lets its due date stand in.
+    undated unless ``settings.due_date_tries`` lets its due date stand in. With ``stored``, the rows of a
+    timeline are stored once they have their habits, so that reading one cutoff at a time repeats no join.
     """
     habits = habits or PaymentHabits.learn(ledger, settings, settings.scope)
     return (
-        date_by_ladder(_open_with_habits(ledger, habits, settings), settings)
+        date_by_ladder(_open_with_habits(ledger, habits, settings, stored), settings)
         .withColumnRenamed("pred_date", "history_pred_date")
         .transform(derive, due_pred_date=due_date_prediction(settings))
         .transform(

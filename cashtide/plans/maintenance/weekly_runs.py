@@ -12,16 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from cashtide.functions.expressions import derive, literal, named
 from cashtide.functions.money import total
 from cashtide.operators.changes import ledger_as_of, ledger_timeline
-from cashtide.operators.cleaning import IS_OPEN, clean_ledger
+from cashtide.operators.cleaning import IS_OPEN, LEDGER_KEYS, STAFF, clean_ledger
 from cashtide.operators.dashboards import dated, weekly_by_source
 from cashtide.operators.planning import forecast_records, schedule_plan
 from cashtide.operators.prediction import PaymentHabits, predict_payments
+from cashtide.operators.timelines import PERIOD
 from cashtide.plans.forecast.receivables import DETAIL_COLUMNS
-from cashtide.session import concurrently, list_folder, materialize, materialize_all, new_folder, scratch_scope
+from cashtide.session import concurrently, list_folder, materialize, new_folder, scratch_scope
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_mapping, read_plan, read_table
 from cashtide.sources.outputs import Outputs
 
+# What a prediction reads of an open invoice. The serial is there so that its filter reaches the scan.
+_OPEN_COLUMNS = ("ref_nbr", *LEDGER_KEYS, *STAFF, "doc_serial", "doc_date", "due_date", "amount", "status", *PERIOD)
+
 
 class ForecastArchive:
     """The detail and weekly totals of every run, each in a folder named after its cutoff.
@@ -47,9 +51,10 @@ class ForecastArchive:
         """Archive the rows of both forecasts that have this ``cutoff``, replacing that run and no other."""
         outputs, own = self._attempt(cutoff, self._attempts(cutoff) + 1), f"cutoff = {literal(cutoff)}"
         detail, records = detail.where(own).drop("cutoff"), records.where(own).drop("cutoff")
-        outputs.publish({"open_invoices": detail, "planned_invoices": records})
+        archived = outputs.publish({"open_invoices": detail, "planned_invoices": records})
+        weekly = weekly_by_source(archived["open_invoices"].rows, archived["planned_invoices"].rows)
         columns = (f"{literal(cutoff)} AS cutoff", "source", "week", "row_count", "amount")
-        outputs.table("weekly").replace(weekly_by_source(detail, records).selectExpr(*columns))
+        outputs.table("weekly").replace(weekly.selectExpr(*columns))
 
     def complete(
         self,
@@ -64,16 +69,19 @@ class ForecastArchive:
         """Run the cutoffs that are unfinished or listed in ``repeat``, and return the weekly totals of all.
 
         The runs share one timeline of the ledger, so a row that stands in several is summed and joined once.
+        Each run then dates its own rows and writes them straight to the archive.
         """
         if due := [cutoff for cutoff in cutoffs if cutoff in repeat or not self.is_finished(cutoff)]:
             with scratch_scope():
                 ledgers, each = clean_ledger(ledger_timeline(raw_ledger, updates, due)), settings.on_timeline(due)
                 habits = PaymentHabits.learn(ledgers, each, each.scope)
                 habits = replace(habits, weekdays=materialize(habits.weekdays))
-                forecasts = materialize_all(
-                    predict_payments(ledgers, each, habits).selectExpr(*DETAIL_COLUMNS, "cutoff"),
-                    forecast_records(schedule_plan(ledgers, plan, mapping, each, habits.weekdays), each),
+                detail, schedule = concurrently(
+                    self.spark,
+                    partial(predict_payments, ledgers.select(*_OPEN_COLUMNS), each, habits, stored=True),
+                    partial(schedule_plan, ledgers, plan, mapping, each, habits.weekdays),
                 )
+                forecasts = detail.selectExpr(*DETAIL_COLUMNS, "cutoff"), forecast_records(schedule, each)
                 concurrently(self.spark, *(partial(self.store, cutoff, *forecasts) for cutoff in due))
         return self.spark.read.parquet(*(self.outputs(cutoff).path("weekly") for cutoff in cutoffs))
 

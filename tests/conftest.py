@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from random import Random
@@ -106,6 +107,26 @@ def shuffled(spark: SparkSession) -> Callable[[Callable[[], object]], int]:
     return measure
 
 
+@pytest.fixture
+def rows_read(spark: SparkSession) -> Callable[[Callable[[], object]], int]:
+    """Run an action, and return how many rows Spark has read from files for it."""
+    context = spark.sparkContext
+
+    def measure(action: Callable[[], object]) -> int:
+        group, tracker = uuid.uuid4().hex, context.statusTracker()
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        known = filter(tracker.getStageInfo, stages)
+        return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+    return measure
+
+
 @pytest.fixture
 def as_if_large(configure: Callable[[dict[str, str]], None], monkeypatch: pytest.MonkeyPatch) -> None:
     """Treat even a few rows as too many to broadcast, and as worth sifting."""

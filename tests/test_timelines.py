@@ -5,8 +5,8 @@ from datetime import timedelta
 import pytest
 
 from cashtide.operators import joins
-from cashtide.plans.maintenance.weekly_runs import forecast_change_bridge, forecast_roll_forward
-from tests.books import CUTOFF
+from cashtide.plans.maintenance.weekly_runs import ForecastArchive, forecast_change_bridge, forecast_roll_forward
+from tests.books import CUTOFF, invoice, update, write_books
 from tests.compare import assert_as_defined, assert_same_rows, rows_of
 
 
@@ -16,6 +16,22 @@ def test_weekly_runs_do_not_shuffle_untouched_documents(spark, bulky_books, as_i
     assert rows_of(weekly[0], "cutoff", "amount") == [(CUTOFF, 10), (CUTOFF + timedelta(weeks=1), 25)]
 
 
+def test_a_run_does_not_read_the_detail_of_the_others(spark, tmp_path, rows_read):
+    # Copies without a document number, which all count.
+    ledger = [invoice("old", "2024-03-01", paid="2024-03-31"), *[invoice(None, "2024-07-25")] * 1000]
+    books, folder = write_books(tmp_path / "books", invoice_ledger=ledger), f"{tmp_path}/archive"
+    assert 1000 < rows_read(lambda: forecast_roll_forward(spark, books, folder=folder)) < 15 * 1000
+    for week in range(4):
+        run = ForecastArchive(spark, folder).outputs(CUTOFF + timedelta(weeks=week))
+        assert run.table("open_invoices").read().count() == run.table("weekly").read().first().row_count == 1000
+
+
+def test_weekly_runs_read_the_feed_once(spark, tmp_path, as_if_large, rows_read):
+    feed = [update(number, "2024-08-01", invoice("open", "2024-07-20", number)) for number in range(1000)]
+    books = write_books(tmp_path, invoice_ledger=[invoice("open", "2024-07-20")], ledger_updates=feed * 2)
+    assert 2000 <= rows_read(lambda: forecast_roll_forward(spark, books, runs=2)) < 2 * 2000
+
+
 @pytest.mark.parametrize("job", [forecast_roll_forward, forecast_change_bridge])
 def test_runs_on_a_sifted_ledger_are_as_defined(spark, awkward_books, as_if_large, job):
     assert_as_defined(job(spark, awkward_books), job.__name__, awkward_books)
