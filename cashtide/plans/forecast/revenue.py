dashboard_release: share parsing and profiles between releases

Symptom: Three releases from 279,795 export lines read 6,682,047 rows in 164 stages.
Evidence: Every cutoff scanned the lines three times and parsed them all again, and the second July release rebuilt the same profiles, billing habits and plan schedule as the first.
Fix: The releases of one call form a series that finds the headers, parses ledger and mapping and learns the profiles once. Habits and schedule are kept per month, and only the plan's lines are parsed again when other months are needed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1345 -> 823 s, shuffle 2.11 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 16.55 -> 7.62 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 149 -> 149 MB; at 6 GB of input CPU 3315 -> 1852 s, shuffle 5.52 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 96.53 -> 43.85 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 260 -> 260 MB; with hot keys, at 1 GB of input CPU 1310 -> 789 s, shuffle 2.11 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 16.55 -> 7.62 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 149 -> 149 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cashtide.functions.dates import month_start
 from cashtide.operators.dashboards import weekly_plan
 from cashtide.operators.planning import (
     SCHEDULE_COLUMNS,
@@ -16,7 +17,8 @@ from cashtide.operators.planning import (
     trailing_invoice_days,
 )
 from cashtide.operators.weekdays import preferred_weekdays
-from cashtide.session import materialize_all, materialized
+from cashtide.plans.series import Series
+from cashtide.session import materialize_all, scratch_scope
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_books
 from cashtide.sources.exports import unpack_extra_columns
@@ -30,14 +32,18 @@ def publish_plan_forecast(
     weekdays: DataFrame,
     outputs: Outputs,
     settings: Settings = DEFAULTS,
+    series: Series | None = None,
 ) -> dict[str, Published]:
     """Schedule a normalised plan and write the five plan outputs, all stamped with the run time.
 
     ``habits`` and ``weekdays`` are the ledger's billing habits and preferred weekdays. The habits
-    are read several times, so they should be stored.
+    are read several times, so they should be stored. Runs of a ``series`` in the same month share a schedule.
     """
-    expected = expected_invoices(plan, mapping, habits, weekdays, settings)
-    with materialized(date_invoices(expected, settings)) as schedule:
+    with scratch_scope():
+        schedule = (series or Series()).stored(
+            ("schedule", month_start(settings.cutoff, 0), month_start(settings.plan_start, 0)),
+            lambda: date_invoices(expected_invoices(plan, mapping, habits, weekdays, settings), settings),
+        )
         records = forecast_records(schedule, settings)
         return outputs.publish(
             stamped_csv={

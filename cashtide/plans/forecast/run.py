@@ -9,6 +9,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cashtide.functions.dates import month_start
 from cashtide.functions.expressions import literal, named
 from cashtide.functions.money import AMOUNT, TOTAL, total
 from cashtide.operators.dashboards import planned_rows, weekly_by_source
@@ -19,8 +20,9 @@ from cashtide.plans.forecast.receivables import publish_receivables
 from cashtide.plans.forecast.revenue import publish_plan_forecast
 from cashtide.plans.ingest.inputs import EmptyFeedError, prepare_exports
 from cashtide.plans.ingest.loads import load_whole
+from cashtide.plans.series import Series
 from cashtide.schemas import ORGANISATION
-from cashtide.session import concurrently, materialize, materialize_all, scratch_scope
+from cashtide.session import concurrently, materialize, scratch_scope
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_books, read_table
 from cashtide.sources.exports import read_export_files
@@ -39,31 +41,38 @@ def run_cash_forecast(
     outputs: Outputs,
     settings: Settings = DEFAULTS,
     stored_profile: DataFrame | None = None,
+    series: Series | None = None,
 ) -> dict[str, Published]:
     """Run both forecasts on cleaned inputs, write all outputs and return them as read back.
 
     ``outputs`` holds the output folder and run time, ``settings`` the cutoff and the start of the
     delay history. Both forecasts share one weekday profile, which is learned from the ledger unless
     it has been stored already. The outputs are released together or not at all, so a run that stopped
-    is simply started again.
+    is simply started again. A ``series`` learns the delays once, and the billing habits once per month.
     """
-    learned = [delay_profiles(ledger, settings), billing_habits(ledger, settings)]
-    if stored_profile is None:
-        delays, habits, profile = materialize_all(*learned, weekday_profile(ledger))
-    else:
-        delays, habits, profile = *materialize_all(*learned), stored_profile
+    learn, month = (series or Series()).stored, month_start(settings.cutoff, 0)
+    delays, habits, profile = concurrently(
+        outputs.spark,
+        lambda: learn("delays", partial(delay_profiles, ledger, settings)),
+        lambda: learn(("habits", month), partial(billing_habits, ledger, settings)),
+        lambda: learn("weekdays", partial(weekday_profile, ledger)) if stored_profile is None else stored_profile,
+    )
     weekdays = weekdays_from_profile(profile)
     with outputs.release() as draft:
         receivables, planned = concurrently(
             outputs.spark,
             partial(publish_receivables, ledger, profile, delays, draft, settings),
-            partial(publish_plan_forecast, plan, mapping, habits, weekdays, draft, settings),
+            partial(publish_plan_forecast, plan, mapping, habits, weekdays, draft, settings, series),
         )
     return receivables | planned
 
 
 def run_from_exports(
-    lines: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS, strict: bool = False
+    lines: DataFrame,
+    outputs: Outputs,
+    settings: Settings = DEFAULTS,
+    strict: bool = False,
+    series: Series | None = None,
 ) -> dict[str, Published]:
     """:func:`run_cash_forecast` on the lines of CSV exports, with bad records set aside.
 
@@ -71,12 +80,16 @@ def run_from_exports(
     schedule. With ``strict``, a run in which a whole feed is unusable is refused.
     """
     with outputs.release() as draft:
-        ledger, plan, mapping, profile = prepare_exports(lines, draft, settings, strict)
-        return run_cash_forecast(ledger, plan, mapping, draft, settings, profile)
+        ledger, plan, mapping, profile = prepare_exports(lines, draft, settings, strict, series)
+        return run_cash_forecast(ledger, plan, mapping, draft, settings, profile, series)
 
 
 def release_dashboards(
-    lines: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS, organisation_lines: DataFrame | None = None
+    lines: DataFrame,
+    outputs: Outputs,
+    settings: Settings = DEFAULTS,
+    organisation_lines: DataFrame | None = None,
+    series: Series | None = None,
 ) -> dict[str, Published]:
     """A strict :func:`run_from_exports` that ends in all three :data:`DASHBOARDS`, with its ``quarantine``.
 
@@ -85,7 +98,7 @@ def release_dashboards(
     Planned invoices get their company and staff from the organisation export, if there is one.
     """
     with scratch_scope(), outputs.release() as draft:
-        published = run_from_exports(lines, draft, settings, strict=True)
+        published = run_from_exports(lines, draft, settings, strict=True, series=series)
         organisation = None if organisation_lines is None else load_whole(organisation_lines, ORGANISATION, draft)
         planned = planned_rows(published["plan_forecast_records"].rows, organisation)
         both = published["receivables_dashboard"].rows.unionByName(planned)
@@ -157,20 +170,24 @@ def dashboard_release(
     """Release the dashboards for a series of cutoffs, and log what their addresses hold after each.
 
     Each cutoff needs a plan from its own month on. A release that is refused leaves the last one in place.
+    What does not depend on the cutoff is parsed and learned once for all of them.
     """
     lines, outputs, log = read_table(spark, data_dir, "export_lines"), outputs or Outputs(spark), []
-    for cutoff in (settings.cutoff + timedelta(weeks=week) for week in weeks):
-        try:
-            release_dashboards(lines, outputs, replace(settings, cutoff=cutoff, plan_start=cutoff))
-            outcome = named(status="'published'", empty_feeds="string(NULL)")
-        except EmptyFeedError as refusal:
-            outcome = named(status="'refused'", empty_feeds=literal(",".join(refusal.feeds)))
-        totals = named(row_count="count(*)", amount=total("amount"), first_pred_date="min(pred_date)")
-        held = (
-            _released(outputs, name).select(*named(cutoff=literal(cutoff), dashboard=literal(name)), *outcome, *totals)
-            for name in DASHBOARDS
-        )
-        log.append(materialize(reduce(DataFrame.union, held)))
+    with Series() as series:
+        for cutoff in (settings.cutoff + timedelta(weeks=week) for week in weeks):
+            try:
+                release_dashboards(lines, outputs, replace(settings, cutoff=cutoff, plan_start=cutoff), series=series)
+                outcome = named(status="'published'", empty_feeds="string(NULL)")
+            except EmptyFeedError as refusal:
+                outcome = named(status="'refused'", empty_feeds=literal(",".join(refusal.feeds)))
+            totals = named(row_count="count(*)", amount=total("amount"), first_pred_date="min(pred_date)")
+            held = (
+                _released(outputs, name).select(
+                    *named(cutoff=literal(cutoff), dashboard=literal(name)), *outcome, *totals
+                )
+                for name in DASHBOARDS
+            )
+            log.append(materialize(reduce(DataFrame.union, held)))
     return reduce(DataFrame.union, log)
 
 

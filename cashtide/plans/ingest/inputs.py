@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,12 @@ from cashtide.functions.money import TOTAL, total
 from cashtide.operators import cleaning
 from cashtide.operators.planning import map_customers
 from cashtide.operators.weekdays import weekday_profile
-from cashtide.schemas import LEDGER, MAPPING, plan_feed
+from cashtide.plans.series import Series
+from cashtide.schemas import LEDGER, MAPPING, Feed, plan_feed
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_ledger, read_mapping, read_plan, read_table
-from cashtide.sources.exports import Exports
-from cashtide.sources.outputs import Outputs
+from cashtide.sources.exports import Exports, first_lines, of_feed, of_other_feeds
+from cashtide.sources.outputs import Outputs, Published
 
 
 class PreparedInputs(NamedTuple):
@@ -37,32 +38,51 @@ class EmptyFeedError(ValueError):
 
 
 def prepare_exports(
-    lines: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS, strict: bool = False
+    lines: DataFrame,
+    outputs: Outputs,
+    settings: Settings = DEFAULTS,
+    strict: bool = False,
+    series: Series | None = None,
 ) -> PreparedInputs:
     """Parse and clean the three feeds, and store them so that no later stage parses CSV again.
 
     The tables ``prepared/<name>`` and the ``quarantine`` replace those of the previous run. With
     ``strict``, a feed without an accepted record raises :class:`EmptyFeedError` instead, and only
-    ``refused_quarantine`` is written.
+    ``refused_quarantine`` is written. Tables that an earlier run of the ``series`` has stored stay in
+    place: only the plan is parsed again, and only if other months of it are needed.
     """
+    series, feed = series or Series(), plan_feed(settings)
+    if feed != series.plan_feed:
+        series.prepared |= _store_feeds(lines, feed, outputs, strict, series)
+        series.plan_feed = feed
+    ledger, plan, mapping = (series.prepared[f"prepared/{name}"].rows for name in ("ledger", "plan", "mapping"))
+    if "prepared/weekday_profile" not in series.prepared:
+        series.prepared |= outputs.publish({"prepared/weekday_profile": weekday_profile(ledger)})
+    return PreparedInputs(ledger, plan, mapping, series.prepared["prepared/weekday_profile"].rows)
+
+
+def _store_feeds(lines: DataFrame, plan: Feed, outputs: Outputs, strict: bool, series: Series) -> dict[str, Published]:
+    headers = series.stored("headers", partial(first_lines, lines))
     steps = {
         LEDGER: lambda raw: cleaning.with_date_parts(cleaning.clean_ledger(raw)),
-        plan_feed(settings): cleaning.normalise_plan,
+        plan: cleaning.normalise_plan,
         MAPPING: cleaning.normalise_mapping,
     }
-    with Exports(lines, list(steps)) as exports:
+    if series.prepared:
+        lines, steps = of_feed(lines, plan), {plan: steps[plan]}
+    with Exports(lines, list(steps), headers) as exports:
+        rejected = exports.rejected()
+        if series.prepared:
+            rejected = rejected.unionByName(of_other_feeds(series.prepared["quarantine"].rows, plan))
         if strict and (empty := sorted({feed.name for feed in steps} - exports.feeds_with_records())):
             refused = outputs.immediate().table("refused_quarantine")
-            refused.write(exports.rejected())
+            refused.write(rejected)
             raise EmptyFeedError(empty, refused.path)
         tables = {
             f"prepared/{feed.name}": clean(exports.accepted(feed, keep=(), extras=True))
             for feed, clean in steps.items()
         }
-        stored = outputs.publish({**tables, "quarantine": exports.rejected()})
-    ledger, plan, mapping = (stored[name].rows for name in tables)
-    profile = outputs.table("prepared/weekday_profile").replace(weekday_profile(ledger))
-    return PreparedInputs(ledger, plan, mapping, profile)
+        return outputs.publish({**tables, "quarantine": rejected})
 
 
 def summarise_inputs(inputs: PreparedInputs, settings: Settings = DEFAULTS) -> DataFrame:

@@ -55,6 +55,11 @@ def of_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     return lines.where(f"startswith(file_name, {name}) AND {_FEED_NAME} = {name}")
 
 
+def of_other_feeds(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The lines that :func:`of_feed` leaves out."""
+    return lines.where(f"{_FEED_NAME} IS DISTINCT FROM {literal(feed.name)}")
+
+
 def first_lines(lines: DataFrame) -> DataFrame:
     """Per file, its first line that is not blank (null if none is) and the ``records`` after it."""
     blank = is_blank("raw_bytes")

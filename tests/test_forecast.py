@@ -2,9 +2,12 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from functools import reduce
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from cashtide import Settings
 from cashtide.cli import main
@@ -198,6 +201,38 @@ def test_releases_replace_the_dashboards_unless_they_are_refused(spark, tmp_path
     ]
 
 
+def test_a_series_reads_less_than_its_single_releases_and_leaves_the_same_outputs(spark, tmp_path, rows_read):
+    lines = export("notes", "a,b", "1,2")
+    plan_rows = [row | {"fcst_4": 7} for row in PLAN_ROWS]
+    feeds = {LEDGER: [*LEDGER_ROWS, {"amount": 1}] * 50, plan_feed(Settings(plan_months=5)): plan_rows}
+    for feed, rows in (feeds | {MAPPING: MAPPING_ROWS}).items():
+        records = (",".join(["memo", *(str(row.get(column)) for column in feed.columns)]) for row in rows)
+        header = ",".join([f"{feed.name} note", *(field.header for field in feed.fields)])
+        lines += export(f"{feed.name}/a.csv", header, *records, "", "cut short")
+    books = write_books(tmp_path / "books", export_lines=lines)
+
+    def release(folder, *weeks):
+        outputs = Outputs(spark, f"{tmp_path}/{folder}", datetime(2024, 7, 29))
+        return JOBS["dashboard_release"](spark, books, outputs=outputs, weeks=weeks)
+
+    def contents(folder):
+        tables = [*(tmp_path / folder).glob("[!_]*"), *(tmp_path / folder).glob("prepared/[!_]*")]
+        files = {table.name: sorted(table.glob("part-*")) for table in tables if table.name != "prepared"}
+        return {name: {row for file in parts for row in rows_in(file)} for name, parts in files.items()}
+
+    def rows_in(file):
+        return file.read_text().splitlines() if file.suffix == ".csv" else map(str, pq.read_table(file).to_pylist())
+
+    # Two runs in July, one in August, and a refused one in September.
+    logs = []
+    in_series = rows_read(lambda: logs.append(release("series", -1, 0, 1, 5)))
+    alone = rows_read(lambda: logs.extend(release("alone", week) for week in (-1, 0, 1, 5)))
+    assert in_series < 0.7 * alone
+    assert rows_of(logs[0]) == rows_of(reduce(DataFrame.union, logs[1:]))
+    assert rows_of(logs[0].where("dashboard = 'final'"), "status") == [("published",)] * 3 + [("refused",)]
+    assert contents("series") == contents("alone") and len(contents("series")["quarantine"]) == 4
+
+
 def test_the_command_line_lists_explains_and_runs_jobs(spark, small_books, tmp_path, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)
