@@ -12,6 +12,7 @@ from cashtide.operators.prediction import PaymentHabits, delay_ladders, delay_pr
 from cashtide.operators.statistics import at_grain
 from cashtide.operators.weekdays import weekday_profile, weekdays_from_profile
 from cashtide.plans.profiles.habits import grain_outputs
+from cashtide.plans.series import Series
 from cashtide.session import concurrently, materialize_all, materialized
 from cashtide.settings import DEFAULTS, Settings
 from cashtide.sources.books import read_ledger
@@ -40,17 +41,22 @@ def publish_receivables(
     delays: DataFrame,
     outputs: Outputs,
     settings: Settings = DEFAULTS,
+    series: Series | None = None,
 ) -> dict[str, Published]:
     """Predict a cleaned ledger's open invoices and release the nine receivables outputs.
 
     ``weekdays`` and ``delays`` are its weekday profile and delay profiles. They are read several
-    times, so they should be stored.
+    times, so they should be stored. They do not depend on the cutoff, so the six profile outputs
+    that an earlier run of the ``series`` has written stay in place.
     """
+    series = series or Series()
     ladders = delay_ladders(at_grain(delays, ACCOUNT), settings)
     habits = PaymentHabits(ladders, weekdays_from_profile(weekdays))
 
     def publish_profiles(draft: Outputs) -> dict[str, Published]:
-        return draft.publish(csv={"weekday_profile": weekdays, **grain_outputs(delays)})
+        if not series.profiles:
+            series.profiles = draft.publish(csv={"weekday_profile": weekdays, **grain_outputs(delays)})
+        return series.profiles
 
     def publish_predictions(draft: Outputs) -> dict[str, Published]:
         with materialized(predict_payments(ledger, settings, habits)) as detail:

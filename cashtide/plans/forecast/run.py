@@ -61,7 +61,7 @@ def run_cash_forecast(
     with outputs.release() as draft:
         receivables, planned = concurrently(
             outputs.spark,
-            partial(publish_receivables, ledger, profile, delays, draft, settings),
+            partial(publish_receivables, ledger, profile, delays, draft, settings, series),
             partial(publish_plan_forecast, plan, mapping, habits, weekdays, draft, settings, series),
         )
     return receivables | planned

@@ -16,13 +16,15 @@ class Series:
     """Runs that have the same inputs, outputs and settings, but for their ``cutoff`` and ``plan_start``.
 
     ``prepared`` are the tables that the runs so far have made of the exports, and ``plan_feed`` is the form in
-    which they last read the plan. A series may go on after a refused run, but not after any other failure.
+    which they last read the plan. ``profiles`` are the weekday and delay outputs that its first run has written.
+    A series may go on after a refused run, but not after any other failure.
     What it has :meth:`stored` is removed at the end of its ``with`` block.
     """
 
     def __init__(self) -> None:
         self.prepared: dict[str, Published] = {}
         self.plan_feed: Feed | None = None
+        self.profiles: dict[str, Published] = {}
         # Copies are made in the scratch scope in which the series began, since that of a run ends too soon.
         self._context = copy_context()
         self._stored: dict[Hashable, Scratch] = {}
